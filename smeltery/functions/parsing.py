@@ -7,6 +7,7 @@ pattern states the accepted spelling and the cast then checks the value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_NUMERAL = r"\A[0-9.]{1,20}+\z"
 _NUMERAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
@@ -15,7 +16,8 @@ _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 def parse_amount(text: Column) -> Column:
     """A finite double. Outer spaces and exponents are fine; NaN, Infinity, '$' and commas are not."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMERAL) & (F.abs(number) < float("inf")), number)
+    is_finite = text.rlike(_PLAIN_NUMERAL) | (text.rlike(_NUMERAL) & (F.abs(number) < float("inf")))
+    return F.when(is_finite, number)
 
 
 def parse_day(text: Column) -> Column:

@@ -1,11 +1,24 @@
-"""Expressions on timestamps without a zone. None depends on the session's time zone."""
+"""Expressions on dates and on timestamps without a zone. None depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import quoted_name
+
+
+def day_literal(day: date) -> Column:
+    """A date literal. Unlike `lit`, it also takes years before 1000, which open ranges and dirty data have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def among_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of `days`, as a list of literals by which scans can skip files."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{quoted_name(column)} IN ({listed})") if listed else F.lit(False)
+
 
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal without a zone; a date stands for the midnight that starts it."""

@@ -12,9 +12,9 @@ from smeltery.history.snapshot import BOOKKEEPING, snapshot_customers
 from smeltery.history.versions import CUSTOMER_HISTORY, versions_at
 from smeltery.operators.as_of import as_of_join
 from smeltery.plans import bronze
-from smeltery.plans.current import latest_valid_records
+from smeltery.plans.current import read_current_orders
 from smeltery.plans.silver import clean_customers
-from smeltery.sources.tables import raw_customers, raw_orders, split_at
+from smeltery.sources.tables import raw_customers, split_at
 from smeltery.storage.table import scratch_table
 
 MOMENTS = (date(2024, 1, 1), date(2024, 7, 1), date(2024, 12, 1))
@@ -47,7 +47,7 @@ def customers_as_of(spark: SparkSession, data_dir: str, *, moments: Sequence[dat
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's email and name as they were when the order was created."""
-    orders = latest_valid_records(raw_orders(spark, data_dir)).select("order_id", "customer_id", "created_at")
+    orders = read_current_orders(spark, data_dir).select("order_id", "customer_id", "created_at")
     seen = CUSTOMER_HISTORY.observations(clean_customers(raw_customers(spark, data_dir)))
     return as_of_join(
         orders,

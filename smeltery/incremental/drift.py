@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.parsing import parse_amount, parse_day
 from smeltery.functions.text import trimmed_upper
 from smeltery.operators.joins import having_key
 from smeltery.operators.latest import sorted_aggregate
 from smeltery.plans.current import ORDER_RECENCY
-from smeltery.plans.rules import order_is_valid
+from smeltery.plans.rules import valid_order_records
 
 
 def drifted_orders(landed_orders: DataFrame) -> DataFrame:
     """The orders that daily runs leave 'missing' or 'stale' compared with a full refresh, with both sets of values."""
-    valid = landed_orders.where(order_is_valid())
     seen_by_daily_run = F.col("dt").eqNullSafe(F.col("created_at").cast("date"))
-    # An order can drift only if one of its records went unseen, which spares most orders the sort below.
-    suspects = having_key(valid, landed_orders.where(~seen_by_daily_run).select("order_id"))
-    version = F.struct(*ORDER_RECENCY, "dt")
+    # An order can drift only if one of its records went unseen, which spares most orders parsing and sorting.
+    suspects = having_key(landed_orders, landed_orders.where(~seen_by_daily_run).select("order_id"))
+    version = F.struct(*ORDER_RECENCY, "dt", "order_date_only", "parsed_amount")
     versions = sorted_aggregate(
-        suspects,
+        valid_order_records(suspects),
         ["order_id"],
         F.max(version).alias("current"),
         F.max(F.when(seen_by_daily_run, version)).alias("stored"),
@@ -41,7 +39,7 @@ def drifted_orders(landed_orders: DataFrame) -> DataFrame:
 def _cleaned(record: Column) -> Column:
     return F.struct(
         record["customer_id"].alias("customer_id"),
-        parse_day(record["order_date"]).alias("day"),
-        parse_amount(record["amount"]).alias("amount"),
+        record["order_date_only"].alias("day"),
+        record["parsed_amount"].alias("amount"),
         trimmed_upper(record["status"]).alias("status"),
     )

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.labels import CANCELLED, DELIVERED, segment
 from smeltery.functions.measures import orders_in, revenue_in, trailing_revenue
+from smeltery.functions.times import among_days
 from smeltery.incremental.orders import CurrentOrders
-from smeltery.operators.joins import having_key, lacking_key, stack
+from smeltery.operators.calendar import distinct_days
+from smeltery.operators.joins import having_key, stack
+from smeltery.session import local_table
 from smeltery.storage.scratch import materialize
 from smeltery.storage.table import Notes, StoredTable
 
-_FACTS = ("customer_id", "order_date_only", "amount", "status")
 _AVERAGED_DAYS = 7
 
 
@@ -28,22 +30,21 @@ class Mart(ABC):
     grain: str
 
     def __init__(self, orders: CurrentOrders, path: str):
-        self.orders = orders.table
+        self.orders = orders
         self.table = StoredTable(orders.table.spark, path)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def refresh(self) -> None:
-        version, reflected = self.orders.version, self.table.notes.get("orders_version")
+        version, reflected = self.orders.table.version, self.table.notes.get("orders_version")
         if version == reflected:
             return
         orders, notes = self.orders.read(version), {"orders_version": version}
         if reflected is None:
             self.table.replace(self._build(orders), notes)
         else:
-            affected = materialize(self.orders.changes_since(reflected, _FACTS).select(self.grain).distinct())
-            self._update(orders, affected, notes)
+            self._update(orders, self.orders.affected_since(reflected, self.grain), notes)
 
     @abstractmethod
     def _build(self, orders: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ class CustomerTotals(Mart):
         )
 
     def _update(self, orders: DataFrame, affected: DataFrame, notes: Notes) -> None:
-        self.table.overwrite_keys(affected, self._build(having_key(orders, affected)), notes)
+        customers = materialize(affected)
+        self.table.overwrite_keys(customers, self._build(having_key(orders, customers)), notes)
 
 
 class DailyTotals(Mart):
@@ -84,12 +86,12 @@ class DailyTotals(Mart):
         return self._totals(orders).withColumn("revenue_7day_ma", trailing_revenue(_AVERAGED_DAYS))
 
     def _update(self, orders: DataFrame, affected: DataFrame, notes: Notes) -> None:
-        # The calendar bounds this list. As a filter it lets the scan skip the files of all other days.
-        days = [row.order_date_only for row in affected.collect()]
-        changed = affected.select(F.col(self.grain).alias("sales_date"))
-        fresh = changed.join(self._totals(orders.where(F.col(self.grain).isin(days))), "sales_date", "left")
-        merged = stack([lacking_key(self.read(), changed), fresh.withColumn("changed_on", F.col("sales_date"))])
+        days = distinct_days(affected, self.grain)
+        changed = local_table(orders.sparkSession, [(day, day) for day in days], "sales_date date, changed_on date")
+        fresh = changed.join(self._totals(orders.where(among_days(self.grain, days))), "sales_date", "left")
+        merged = stack([self.read().where(~among_days("sales_date", days)), fresh])
 
+        # An average is recomputed if a changed day, even one that has now vanished, lies within the days it spans.
         by_date = Window.orderBy("sales_date")
         remaining = merged.withColumn("changed_on", F.max("changed_on").over(by_date)).dropna(subset="total_orders")
         averaged_from = F.coalesce(F.lag("sales_date", _AVERAGED_DAYS - 1).over(by_date), "changed_on")

@@ -3,39 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from smeltery.operators.latest import latest_per_key
 from smeltery.plans import silver
-from smeltery.plans.current import ORDER_RECENCY, latest_valid_records
-from smeltery.plans.rules import order_is_valid
+from smeltery.plans.current import latest_versions, order_versions
 from smeltery.storage.table import Notes, StoredTable
 
-# Ties between versions are settled on the landed text, so the table keeps it beside the cleaned values.
-_LANDED_AS = {"amount": "landed_amount", "status": "landed_status"}
-_RECENCY = tuple(_LANDED_AS.get(name, name) for name in ORDER_RECENCY)
+# What the marts take from an order. A new version that changes none of these affects no mart.
+_FACTS = ("customer_id", "order_date_only", "parsed_amount", "status")
 
 
 class CurrentOrders:
-    """One row per order_id in the folder `path`: its latest valid version. Stale and invalid rows do no harm."""
+    """One row per order_id in the folder `path`: its latest valid version. Stale and invalid rows do no harm.
+
+    Ties between versions are settled on the landed text, so the table keeps that beside the parsed values.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, cluster_by="order_date_only")
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*silver.ORDER_COLUMNS)
+    def read(self, version: int | None = None) -> DataFrame:
+        return silver.with_order_types(self.table.read(version)).select(*silver.ORDER_COLUMNS)
 
     def upsert(self, landed_orders: DataFrame, notes: Notes | None = None) -> None:
         """Take in landed order records, all at once as far as readers can tell."""
-        if not self.table.exists():
-            self.table.replace(_typed(latest_valid_records(landed_orders)), notes)
-            return
-        arrivals = _typed(landed_orders.where(order_is_valid()).select("order_id", *ORDER_RECENCY))
-        self.table.merge(
-            arrivals.select("order_id"),
-            lambda stored: latest_per_key(stored.unionByName(arrivals), ["order_id"], _RECENCY),
-            notes,
-        )
+        self.table.fold(order_versions(landed_orders), ["order_id"], latest_versions, notes)
 
     def apply_load(self, load_id: str, landed_orders: DataFrame) -> None:
         """Upsert a named load and record its name, unless it has been applied before."""
@@ -43,6 +34,6 @@ class CurrentOrders:
         if load_id not in applied:
             self.upsert(landed_orders, {"loads": [*applied, load_id]})
 
-
-def _typed(records: DataFrame) -> DataFrame:
-    return silver.with_order_types(records.withColumns({kept: F.col(name) for name, kept in _LANDED_AS.items()}))
+    def affected_since(self, version: int, column: str) -> DataFrame:
+        """The customer_ids or the order_date_onlys that have gained, lost or changed an order after `version`."""
+        return self.table.changes_since(version, _FACTS).select(column).distinct()

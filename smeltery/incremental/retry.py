@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.operators.joins import having_key, lookup
-from smeltery.plans.rules import customer_is_valid, order_is_valid
+from smeltery.plans.rules import customer_is_valid, valid_order_records
 from smeltery.storage import files
 from smeltery.storage.scratch import materialize
 from smeltery.storage.table import StoredTable
@@ -30,7 +30,7 @@ class OrderHold:
         newcomers = landed_customers.where(customer_is_valid()).select("customer_id", F.col("dt").alias("known_on"))
         self._learn(newcomers)
 
-        candidates = landed_orders.where(order_is_valid())
+        candidates = valid_order_records(landed_orders).select(*landed_orders.columns)
         if self.held.exists():
             waiting = self.held.read().where(F.col("released_on").isNull()).drop("released_on")
             candidates = candidates.unionByName(having_key(waiting, newcomers.select("customer_id")))

@@ -8,6 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import day_literal
+
+
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
+    """The dates that occur in a column, ascending. However many rows there are, the calendar bounds this list."""
+    real = F.col(day).between(day_literal(date.min), day_literal(date.max))
+    return sorted(row[0] for row in rows.select(day).where(real).distinct().collect())
+
 
 def on_calendar(daily: DataFrame, day: str, first: date, last: date) -> DataFrame:
     """Spread one row per `day` over every date from `first` to `last`, with 0 for the numbers of missing dates."""

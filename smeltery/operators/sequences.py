@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.latest import hashed_first
-from smeltery.session import is_small, rows_per_task
+from smeltery.session import cores, is_small, rows_per_task
 from smeltery.storage.scratch import materialize
 
 # Bounds both broadcasts below: at most this many cut points, and at most twice as many block summaries.
 MAX_CUTS = 65_535
+# Blocks are made small enough to give every core several, down to a size at which a task takes no time anyway.
+BLOCKS_PER_CORE = 8
+MIN_BLOCK_ROWS = 1000
 
 _GROUP, _BLOCK = "_group", "_block"
 
@@ -123,18 +126,19 @@ def sequences(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Se
 
 
 def _cut_long_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the blocks of each group that holds a cut point; rows of other groups get a null block.
+    """Number the blocks of each group that holds several cut points; rows of other groups get a null block.
 
     About one row per block is made a cut point by its hash, so a task that is run again finds the same blocks.
     Which rows those are affects only how evenly the work is spread.
     """
-    total, block_rows = rows.count(), rows_per_task(rows.sparkSession)
+    spark, total = rows.sparkSession, rows.count()
+    block_rows = min(rows_per_task(spark), max(total // (BLOCKS_PER_CORE * cores(spark)), MIN_BLOCK_ROWS))
     if total <= block_rows:
         return rows
     block_rows = max(block_rows, 2 * total // MAX_CUTS)
     most_cuts = min(MAX_CUTS, 2 * total // block_rows + 16)
     lot = F.xxhash64(*group, *order)
-    cuts = (
+    cuts = materialize(
         rows.select(*group, *order)
         .where(F.pmod(lot, F.lit(block_rows)) == 0)
         .distinct()
@@ -142,8 +146,11 @@ def _cut_long_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]
         .limit(most_cuts)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
-    rows = _attach(rows, materialize(cuts), group).withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
+    if cuts.isEmpty():
+        return rows
+    rows = _attach(rows, cuts, group).withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
     # A row's block is the number of cut points up to it, found by binary search one bit at a time.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_BLOCK) + (1 << bit)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import schemas
 from smeltery.operators.latest import latest_per_key
-from smeltery.plans.rules import order_is_valid
+from smeltery.plans.rules import valid_order_records
 from smeltery.plans.silver import with_order_types
 from smeltery.sources.tables import raw_orders
 
@@ -15,15 +16,19 @@ ORDER_RECENCY = ("updated_at", "customer_id", "order_date", "quantity", "amount"
 CUSTOMER_RECENCY = ("updated_at", "email", "first_name", "last_name", "created_at")
 
 
-def latest_valid_records(landed_orders: DataFrame) -> DataFrame:
-    """One landed record per order_id, still as text. An invalid version never displaces a valid one."""
-    valid = landed_orders.where(order_is_valid()).select("order_id", *ORDER_RECENCY)
-    return latest_per_key(valid, ["order_id"], ORDER_RECENCY)
+def order_versions(landed_orders: DataFrame) -> DataFrame:
+    """The valid records without their dt. Only these compete, so an invalid version never displaces a valid one."""
+    return valid_order_records(landed_orders.select(*schemas.ORDER_COLUMNS))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest of the `order_versions` of each order_id."""
+    return latest_per_key(versions, ["order_id"], ORDER_RECENCY)
 
 
 def current_orders(landed_orders: DataFrame) -> DataFrame:
     """One typed row per order_id, whether or not its customer is known."""
-    return with_order_types(latest_valid_records(landed_orders))
+    return with_order_types(latest_versions(order_versions(landed_orders)))
 
 
 def read_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_amount, parse_day
 from smeltery.functions.text import looks_like_email
-
-
-def _present(name: str) -> Column:
-    return F.col(name).isNotNull()
+from smeltery.operators.columns import computed_once
 
 
 def customer_is_valid() -> Column:
@@ -20,12 +17,6 @@ def customer_is_valid() -> Column:
     return _present("customer_id") & _present("first_name") & _present("last_name") & looks_like_email(F.col("email"))
 
 
-def order_is_valid() -> Column:
-    """Both ids, a status of any spelling, a real day and a positive amount. Null counts as not valid."""
-    identified = _present("order_id") & _present("customer_id") & _present("status")
-    return identified & parse_day(F.col("order_date")).isNotNull() & (parse_amount(F.col("amount")) > 0)
-
-
 def customer_fault() -> Column:
     """The first reason why a record fails `customer_is_valid`; null if it passes."""
     return _first_unmet(
@@ -39,22 +30,43 @@ def customer_fault() -> Column:
     )
 
 
+def parse_orders(landed_orders: DataFrame) -> DataFrame:
+    """Add order_date_only and parsed_amount beside the landed text, each null where that cannot be read."""
+    return computed_once(
+        landed_orders, order_date_only=parse_day(F.col("order_date")), parsed_amount=parse_amount(F.col("amount"))
+    )
+
+
+def order_is_valid() -> Column:
+    """After `parse_orders`: both ids, any status, a real day and a positive amount. Null counts as not valid."""
+    identified = _present("order_id") & _present("customer_id") & _present("status")
+    return identified & _present("order_date_only") & (F.col("parsed_amount") > 0)
+
+
 def order_fault() -> Column:
     """The first reason why a record fails `order_is_valid`; null if it passes."""
-    amount = parse_amount(F.col("amount"))
     return _first_unmet(
         {
             "null_order_id": _present("order_id"),
             "null_customer_id": _present("customer_id"),
             "null_order_date": _present("order_date"),
-            "bad_order_date": parse_day(F.col("order_date")).isNotNull(),
+            "bad_order_date": _present("order_date_only"),
             "null_amount": _present("amount"),
-            "bad_amount": amount.isNotNull(),
-            "non_positive_amount": amount > 0,
+            "bad_amount": _present("parsed_amount"),
+            "non_positive_amount": F.col("parsed_amount") > 0,
             "null_status": _present("status"),
         }
     )
 
 
+def valid_order_records(landed_orders: DataFrame) -> DataFrame:
+    """The valid order records as they landed, with the two columns of `parse_orders`."""
+    return parse_orders(landed_orders).where(order_is_valid())
+
+
+def _present(name: str) -> Column:
+    return F.isnotnull(name)
+
+
 def _first_unmet(requirements: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(~met, reason) for reason, met in requirements.items()))

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.parsing import parse_amount, parse_day
 from smeltery.functions.text import trimmed_lower, trimmed_upper
-from smeltery.plans.rules import customer_is_valid, order_is_valid
+from smeltery.plans.rules import customer_is_valid, parse_orders, valid_order_records
 
 CUSTOMER_COLUMNS = ("customer_id", "email", "first_name", "last_name", "full_name", "created_at", "updated_at")
 ORDER_COLUMNS = (
@@ -51,26 +50,22 @@ def customer_copies(customers: DataFrame) -> DataFrame:
     return customer_ids(customers).groupBy("customer_id").agg(F.count("*").alias("copies"))
 
 
-def with_order_types(orders: DataFrame) -> DataFrame:
-    """Parse amount, standardize status and add the day as order_date_only. Other columns pass through."""
-    return orders.withColumns(
-        {
-            "order_date_only": parse_day(F.col("order_date")),
-            "amount": parse_amount(F.col("amount")),
-            "status": trimmed_upper("status"),
-        }
-    )
+def with_order_types(records: DataFrame) -> DataFrame:
+    """After `parse_orders`: put the number in the place of the amount's text, and standardize the status."""
+    cleaned = {"amount": F.col("parsed_amount"), "status": trimmed_upper("status")}
+    return records.withColumns(cleaned).drop("parsed_amount")
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Every valid order record, typed, whether or not its customer is known."""
-    return with_order_types(orders.where(order_is_valid()))
+    return with_order_types(valid_order_records(orders))
 
 
 def clean_orders(orders: DataFrame, customers: DataFrame, *, strict: bool = False) -> DataFrame:
     """Valid order records, once for each row of the cleaned `customers` that has their customer_id.
 
     A record whose amount or date cannot be read is dropped, unless `strict` asks to raise `UnparsableOrder`.
+    Neither side is grouped before the join, which lets adaptive execution split a hot customer on both of them.
     """
     if strict:
         _require_parsable(orders)
@@ -78,8 +73,8 @@ def clean_orders(orders: DataFrame, customers: DataFrame, *, strict: bool = Fals
 
 
 def _require_parsable(orders: DataFrame) -> None:
-    amount, day = F.col("amount"), F.col("order_date")
-    unparsable = (amount.isNotNull() & parse_amount(amount).isNull()) | (day.isNotNull() & parse_day(day).isNull())
-    example = orders.where(unparsable).select("order_id", "order_date", "amount").first()
+    bad_amount = F.col("amount").isNotNull() & F.col("parsed_amount").isNull()
+    bad_date = F.col("order_date").isNotNull() & F.col("order_date_only").isNull()
+    example = parse_orders(orders).where(bad_amount | bad_date).select("order_id", "order_date", "amount").first()
     if example:
         raise UnparsableOrder(f"cannot read the amount or date of {example.asDict()}")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.measures import sum_if
-from smeltery.functions.parsing import parse_amount
-from smeltery.operators.joins import having_key, lookup
+from smeltery.functions.times import among_days
+from smeltery.operators.calendar import distinct_days
+from smeltery.operators.joins import lookup
 from smeltery.plans import silver
-from smeltery.plans.rules import customer_fault, order_fault, order_is_valid
+from smeltery.plans.rules import customer_fault, order_fault, order_is_valid, parse_orders
 from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
 from smeltery.storage.table import StoredTable
@@ -24,9 +25,9 @@ def rejected_customers(landed_customers: DataFrame) -> DataFrame:
 
 def rejected_orders(landed_orders: DataFrame, landed_customers: DataFrame) -> DataFrame:
     """The records that `silver.clean_orders` drops, as they landed, each with its `reject_reason`."""
-    matched = lookup(landed_orders, silver.customer_copies(landed_customers), ["customer_id"])
+    matched = lookup(parse_orders(landed_orders), silver.customer_copies(landed_customers), ["customer_id"])
     reason = F.coalesce(order_fault(), F.when(F.col("copies").isNull(), "unknown_customer"))
-    return matched.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull()).drop("copies")
+    return matched.select(*landed_orders.columns, reason.alias("reject_reason")).dropna(subset="reject_reason")
 
 
 def reconcile(landed_orders: DataFrame, landed_customers: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def reconcile(landed_orders: DataFrame, landed_customers: DataFrame) -> DataFram
 
     silver_rows exceeds accepted_rows where a customer has several silver rows, since each repeats its orders.
     """
-    valid = order_is_valid()
-    judged = landed_orders.select("dt", "customer_id", F.when(valid, parse_amount(F.col("amount"))).alias("amount"))
+    valid_amount = F.when(order_is_valid(), F.col("parsed_amount"))
+    judged = parse_orders(landed_orders).select("dt", "customer_id", valid_amount.alias("amount"))
     amount, copies = F.col("amount"), F.col("copies")
     orphan, accepted = amount.isNotNull() & copies.isNull(), amount.isNotNull() & copies.isNotNull()
     return (
@@ -65,11 +66,13 @@ def publish_passing_loads(
     total, invalid = F.count("*"), F.count("*") - F.count_if(order_is_valid())
     passes = invalid * tolerance.denominator <= total * tolerance.numerator
     verdicts = materialize(
-        landed_orders.groupBy("dt").agg(total.alias("raw_rows"), invalid.alias("invalid_rows"), passes.alias("published"))
+        parse_orders(landed_orders)
+        .groupBy("dt")
+        .agg(total.alias("raw_rows"), invalid.alias("invalid_rows"), passes.alias("published"))
     )
     loads = verdicts.select("dt")
-    passed = having_key(landed_orders, verdicts.where(F.col("published")).select("dt"))
-    failed = having_key(landed_orders, verdicts.where(~F.col("published")).select("dt"))
+    is_held = among_days("dt", distinct_days(verdicts.where(~F.col("published")), "dt"))
+    passed, failed = landed_orders.where(~is_held), landed_orders.where(is_held)
     concurrently(
         published.spark,
         lambda: quarantine.overwrite_keys(loads, failed),

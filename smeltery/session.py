@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SMALL_INPUT_BYTES = "spark.smeltery.smallInputBytes"
 ROWS_PER_TASK = "spark.smeltery.rowsPerTask"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,11 +25,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Loads and micro-batches run the same stages again and again; these three let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides where it runs."""
@@ -36,32 +45,41 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings within a block and put the caller's own back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Apply session settings within a short block and put the caller's own back afterwards.
+
+    Threads take turns, since one would otherwise mistake another's passing value for the one to put back.
+    """
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one group a single task may take before an operator splits the group."""
+    """The most rows of one group that an operator leaves to a single task."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` stems from so few file bytes that dividing the work would cost more than it saves.
+    """Whether Spark would broadcast `rows`, in which case dividing the work costs more than it saves.
 
-    Runs no job. Where Spark cannot tell the size, the answer is no.
+    Runs no job. Where Spark cannot tell the size, or broadcasts are switched off, the answer is no.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(32 * 1024 * 1024)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+    number, unit = re.match(r"\s*(-?\d+)\s*([kmgtp]?)", rows.sparkSession.conf.get(BROADCAST_LIMIT).lower()).groups()
+    limit = int(number) * 1024 ** "bkmgtp".index(unit)
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
@@ -73,6 +91,8 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

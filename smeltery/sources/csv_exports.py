@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.csv import decode_file, field_named, split_fields, split_header, split_records, unquote
 from smeltery.functions.text import quoted_name
+from smeltery.operators.columns import computed_once
 from smeltery.operators.joins import lookup
 
 MAX_COLUMNS = 10_000
@@ -74,16 +75,19 @@ def header_columns(lines: DataFrame) -> list[str]:
 
 def with_line_fault(lines: DataFrame) -> DataFrame:
     """Add each line's `field_count`, and the `reason` why it is no record, which is null for a good line."""
-    expected = F.size(split_header(F.col("csv_header")))
-    counted = lines.withColumn("field_count", F.array_size(split_fields(F.col("csv_line"))))
-    found = F.col("field_count")
+    counted = computed_once(
+        lines,
+        field_count=F.array_size(split_fields(F.col("csv_line"))),
+        _expected=F.array_size(split_header(F.col("csv_header"))),
+    )
+    found, expected = F.col("field_count"), F.col("_expected")
     return counted.withColumn(
         "reason",
         F.when(F.col("csv_line") == "", "empty")
         .when(found.isNull(), "bad_quoting")
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields"),
-    )
+    ).drop("_expected")
 
 
 def read_records(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -91,9 +95,7 @@ def read_records(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
     An empty field stays empty text, and a column that the line's header lacks is null.
     """
-    # Producing the fields through a generator keeps later filters from splitting the line once per column.
-    both = F.struct(split_header(F.col("csv_header")).alias("_names"), split_fields(F.col("csv_line")).alias("_fields"))
-    split = lines.select(*keep, F.inline(F.array(both)))
+    split = computed_once(lines, _names=split_header(F.col("csv_header")), _fields=split_fields(F.col("csv_line")))
     names, fields = F.col("_names"), F.col("_fields")
     records = split.where(F.array_size(fields) == F.array_size(names))
     picked = records.select(*keep, *(field_named(fields, names, name).alias(name) for name in columns))

@@ -1,12 +1,17 @@
-"""The input tables of a data folder, which holds each as a Parquet file or folder called `<name>.parquet`."""
+"""The input tables of a data folder, which holds each as a Parquet file or folder called `<name>.parquet`.
+
+A landing folder serves as a data folder too: its `customers` and `orders` are raw_customers and raw_orders.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.functions.times import day_literal
 from smeltery.storage import files
 
 
@@ -14,10 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder, or a landing folder, keeps an input table."""
+    for path in (table_path(data_dir, name), files.join(data_dir, name.removeprefix("raw_"))):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds no table {name}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    path = find_table(spark, data_dir, name)
     with files.batched_listing(spark):
-        return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+        return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +42,10 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders")
 
 
-def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
+def split_at(rows: DataFrame, column: str, cuts: Sequence[date | int]) -> list[DataFrame]:
     """Divide a table into consecutive loads along a column without nulls; each of the ascending `cuts` starts one."""
     if not cuts:
         return [rows]
-    value = F.col(column)
-    inner = ((value >= low) & (value < high) for low, high in pairwise(cuts))
-    return [rows.where(part) for part in (value < cuts[0], *inner, value >= cuts[-1])]
+    value, starts = F.col(column), [day_literal(cut) if isinstance(cut, date) else F.lit(cut) for cut in cuts]
+    inner = ((value >= low) & (value < high) for low, high in pairwise(starts))
+    return [rows.where(part) for part in (value < starts[0], *inner, value >= starts[-1])]

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from smeltery.session import scoped_settings
+from smeltery.session import cores, is_small, scoped_settings
 
 join = posixpath.join
 
@@ -61,21 +61,37 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder of a new, unique name that Hadoop removes again when the application ends."""
-    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    system, location = _open(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made here and now under a new, unique name. Hadoop removes it when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def move_into(self, parent: str) -> None:
+        """Make the folder and all its files appear in `parent` in one step."""
+        _, destination = _open(self._spark, join(parent, posixpath.basename(self.path)))
+        if not self._system.rename(self._location, destination):
+            raise OSError(f"cannot move {self.path} into {parent}")
+        self._system.cancelDeleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark lists many folders with one task per core instead of one task per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)})
 
 
 def partitioned(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer for `column=value` folders: one file for a small partition, many tasks for a huge one."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    """A writer for `column=value` folders: one file for a small partition, many tasks for a huge one.
+
+    With few rows the time goes into creating files, so all cores take part, however little each has to write.
+    """
+    placed = rows.repartition(cores(rows.sparkSession), column) if is_small(rows) else rows.hint("rebalance", column)
+    return placed.write.partitionBy(column)

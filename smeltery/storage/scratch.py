@@ -4,27 +4,42 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.storage import files
+from smeltery.storage.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
-    return spark.sparkContext.getCheckpointDir()
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty shared folder that lasts until the application, or an enclosing `short_lived_scratch`, ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    _made_in_block.get([]).append(folder)
+    return folder
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), label)
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark, label).path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that an endless job doesn't fill the disk."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -36,3 +51,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_dir(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
+    return spark.sparkContext.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.session import scoped_settings
 from smeltery.storage import files
+from smeltery.storage.scratch import short_lived_scratch
 from smeltery.storage.table import Notes, StoredTable
 
 # Nothing is too late, so state is never dropped. RocksDB keeps it on disk and saves only each batch's changes.
@@ -42,6 +43,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
         self.interval = interval
+        self._tables: dict[str, StoredTable] = {}
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -74,7 +76,17 @@ class StreamJob(ABC):
         return files.join(self.path, *names)
 
     def table(self, name: str, cluster_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.folder(name), cluster_by)
+        return self._tables.setdefault(name, StoredTable(self.spark, self.folder(name), cluster_by))
+
+
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that gives `handle` each batch's new or changed rows, and then frees the scratch space it took."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
 
 
 def once(table: StoredTable, batch_id: int, write: Callable[[Notes], None]) -> bool:

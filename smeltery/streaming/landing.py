@@ -12,7 +12,7 @@ from smeltery.functions.csv import field_named, split_fields, split_header, unqu
 from smeltery.functions.parsing import leading_day
 from smeltery.ingest.job import with_timestamps
 from smeltery.sources.csv_exports import read_records, with_line_fault
-from smeltery.streaming.job import StreamJob, drain, once, track_keys
+from smeltery.streaming.job import StreamJob, drain, each_batch, once, track_keys
 
 
 class LandOrderLines(StreamJob):
@@ -43,7 +43,7 @@ class DedupeOrders(StreamJob):
 
     def writers(self, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         records = track_keys(landed_orders, schemas.ORDER_COLUMNS)
-        return {"records": records.writeStream.outputMode("update").foreachBatch(self._append)}
+        return {"records": each_batch(records, self._append)}
 
     def read(self) -> DataFrame:
         return self.table("records").read()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from smeltery.functions.labels import ORDER_STATUSES
 from smeltery.functions.parsing import parse_amount
 from smeltery.functions.text import trimmed_upper
-from smeltery.streaming.job import StreamJob
+from smeltery.streaming.job import StreamJob, each_batch
 
 
 def fault_counts(landed_orders: DataFrame, period: str = "24 hours", every: str = "6 hours") -> DataFrame:
@@ -41,7 +41,7 @@ class MonitorOrderQuality(StreamJob):
         def upsert(changed: DataFrame, _: int) -> None:
             periods.upsert(changed, ["period_start"])
 
-        return {"periods": fault_counts(landed_orders).writeStream.outputMode("update").foreachBatch(upsert)}
+        return {"periods": each_batch(fault_counts(landed_orders), upsert)}
 
     def read(self) -> DataFrame:
         return self.table("periods").read()

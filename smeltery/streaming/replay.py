@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from smeltery.session import concurrently
 from smeltery.sources.tables import split_at
-from smeltery.storage.scratch import scratch_dir
+from smeltery.storage import files
+from smeltery.storage.scratch import scratch_dir, scratch_folder
 from smeltery.streaming.job import StreamJob, arriving_files
 
 
@@ -21,14 +22,22 @@ def replay(job: StreamJob, *tables: DataFrame, clock: str = "dt", deliveries: in
     """
     spark = job.spark
     inboxes = [scratch_dir(spark, "inbox") for _ in tables]
-    streams = [arriving_files(spark, inbox, table.schema) for inbox, table in zip(inboxes, tables)]
+    streams = [arriving_files(spark, files.join(inbox, "*"), table.schema) for inbox, table in zip(inboxes, tables)]
     cuts = _even_cuts(tables[0], clock, deliveries)
-    for loads in zip(*(split_at(table, clock, cuts) for table in tables)):
-        concurrently(spark, *(partial(load.write.parquet, inbox, "append") for load, inbox in zip(loads, inboxes)))
+    for parcels in zip(*concurrently(spark, *(partial(_pack, table, clock, cuts) for table in tables))):
+        for parcel, inbox in zip(parcels, inboxes):
+            parcel.move_into(inbox)
         job.run(*streams)
     return job.read()
 
 
+def _pack(table: DataFrame, clock: str, cuts: list) -> list[files.TemporaryFolder]:
+    spark, loads = table.sparkSession, split_at(table, clock, cuts)
+    parcels = [scratch_folder(spark, "delivery") for _ in loads]
+    concurrently(spark, *(partial(load.write.parquet, parcel.path, "append") for load, parcel in zip(loads, parcels)))
+    return parcels
+
+
 def _even_cuts(table: DataFrame, clock: str, parts: int) -> list:
     if parts < 2:
         return []

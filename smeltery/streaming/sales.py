@@ -12,13 +12,15 @@ from smeltery import schemas
 from smeltery.dates import as_date
 from smeltery.functions.labels import CANCELLED, DELIVERED
 from smeltery.functions.measures import revenue_in, sum_if
+from smeltery.functions.times import among_days, day_literal
+from smeltery.operators.calendar import distinct_days
 from smeltery.operators.joins import lacking_key, lookup, stack
 from smeltery.plans import silver
-from smeltery.plans.rules import order_is_valid
+from smeltery.plans.rules import order_is_valid, parse_orders
 from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
 from smeltery.storage.table import Notes
-from smeltery.streaming.job import StreamJob, once, track_keys
+from smeltery.streaming.job import StreamJob, each_batch, once, track_keys
 
 # How the figures of a day combine across customers and batches.
 _DAILY_FIGURES = {
@@ -49,20 +51,23 @@ class TrackDailySales(StreamJob):
     def writers(self, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         sales_date = F.col("order_date_only").alias("sales_date")
         orders = silver.valid_orders(landed_orders).select(sales_date, "customer_id", "amount", "status")
-        return {"figures": orders.writeStream.foreachBatch(self._add)}
+        return {"figures": each_batch(orders, self._add)}
 
     def read(self) -> DataFrame:
         return self.figures.read()
 
     def _add(self, orders: DataFrame, batch_id: int) -> None:
-        visits = materialize(self._visits(orders))
-        first_visits = visits.where(F.col("unique_customers") == 1).select("sales_date", "customer_id")
+        visits = materialize(self._visits(orders), self.spark)
+        first_visits = visits.select("sales_date", "customer_id")
+        if self.buyers.exists():
+            seen = self.buyers.read().where(among_days("sales_date", distinct_days(visits, "sales_date")))
+            first_visits = lacking_key(first_visits, seen)
 
         def combined(rows: DataFrame) -> DataFrame:
             return rows.groupBy("sales_date").agg(*(merge(name).alias(name) for name, merge in _DAILY_FIGURES.items()))
 
         # The buyers go last: a batch that is replayed in between must still find them new.
-        additions = visits.select("sales_date", *_DAILY_FIGURES)
+        additions = stack([visits, first_visits.withColumn("unique_customers", F.lit(1))]).drop("customer_id")
         once(self.figures, batch_id, lambda notes: self.figures.fold(additions, ["sales_date"], combined, notes))
         once(self.buyers, batch_id, lambda notes: self.buyers.append(first_visits, notes))
 
@@ -80,11 +85,7 @@ class TrackDailySales(StreamJob):
         visits = lookup(totals, self.copies, ["customer_id"], "inner").withColumns(
             {name: F.col(name) * F.col("copies") for name in repeated}
         )
-        is_first = F.lit(True)
-        if self.buyers.exists():
-            visits = lookup(visits, self.buyers.read().withColumn("seen", F.lit(True)), key)
-            is_first = F.col("seen").isNull()
-        return visits.withColumn("unique_customers", is_first.cast("bigint")).select(*key, *_DAILY_FIGURES)
+        return visits.withColumn("unique_customers", F.lit(0)).select(*key, *_DAILY_FIGURES)
 
 
 class CloseSalesDays(StreamJob):
@@ -105,13 +106,13 @@ class CloseSalesDays(StreamJob):
 
     def writers(self, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         # Invalid records gather under a null id: they are never booked, but they do advance the clock.
-        keyed = landed_orders.withColumn("order_id", F.when(order_is_valid(), F.col("order_id")))
-        first = F.min(F.struct("dt", *schemas.ORDER_COLUMNS[1:])).alias("first")
+        keyed = parse_orders(landed_orders).withColumn("order_id", F.when(order_is_valid(), F.col("order_id")))
+        first = F.min(F.struct("dt", *schemas.ORDER_COLUMNS[1:], "order_date_only", "parsed_amount")).alias("first")
         orders = track_keys(keyed, ["order_id"], first, F.max("dt").alias("last_dt"))
-        return {"ledger": orders.writeStream.outputMode("update").foreachBatch(self._book)}
+        return {"ledger": each_batch(orders, self._book)}
 
     def read(self) -> DataFrame:
-        return self.ledger.read().withColumn("closed", self._is_over(F.lit(self._clock())))
+        return self.ledger.read().withColumn("closed", self._is_over(day_literal(self._clock())))
 
     def _clock(self) -> date:
         return as_date(self.ledger.notes.get("clock", date.min))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from smeltery.functions.times import among_days
+from smeltery.operators.calendar import distinct_days
 from smeltery.operators.joins import having_key, stack
 from smeltery.operators.sequences import first_after, last_before, sequences, sum_before
-from smeltery.plans.rules import customer_is_valid, order_is_valid
+from smeltery.plans.rules import customer_is_valid, valid_order_records
 from smeltery.storage.scratch import materialize
-from smeltery.streaming.job import StreamJob, once
+from smeltery.streaming.job import StreamJob, each_batch, once
 
 # The order of things that happen at one instant, which makes both ends of the 24 hours inclusive.
 _COMES_IN_REACH, _SIGN_UP, _ORDER = range(3)
@@ -55,21 +57,24 @@ class MatchSignups(StreamJob):
     def writers(self, landed_customers: DataFrame, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         at = F.col("created_at").alias("at")
         signups = landed_customers.where(customer_is_valid()).select("customer_id", at)
-        orders = landed_orders.where(order_is_valid()).select("customer_id", at, "order_id")
+        orders = valid_order_records(landed_orders).select("customer_id", at, "order_id")
         events = stack([signups, orders]).dropna(subset="at").withColumn("day", F.col("at").cast("date"))
-        return {"matches": events.writeStream.foreachBatch(self._match)}
+        return {"matches": each_batch(events, self._match)}
 
     def read(self) -> DataFrame:
         return self.table("matches").read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         log, matches = self.table("events", cluster_by="day"), self.table("matches")
-        once(log, batch_id, lambda notes: log.append(batch, notes))
+        arrivals = materialize(batch, self.spark)
+        once(log, batch_id, lambda notes: log.append(arrivals, notes))
+        reach = arrivals.select(F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day"))
+        nearby = log.read().where(among_days("day", distinct_days(reach, "day")))
 
         def days_near(events: DataFrame, offset: int) -> DataFrame:
             return events.select("customer_id", F.explode(F.array("day", F.date_add("day", offset))).alias("day"))
 
         is_signup = F.col("order_id").isNull()
-        signups = materialize(having_key(log.read().where(is_signup), days_near(batch, -1)))
-        orders = having_key(log.read().where(~is_signup), days_near(signups, 1))
+        signups = materialize(having_key(nearby.where(is_signup), days_near(arrivals, -1)))
+        orders = having_key(nearby.where(~is_signup), days_near(signups, 1))
         matches.upsert(early_orders(signups, orders), ["customer_id", "signed_up_at"])

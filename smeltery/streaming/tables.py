@@ -10,7 +10,7 @@ from smeltery.incremental.marts import CustomerTotals
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.operators.joins import having_key
 from smeltery.plans import silver
-from smeltery.streaming.job import StreamJob
+from smeltery.streaming.job import StreamJob, each_batch
 
 
 class UpsertOrders(StreamJob):
@@ -25,7 +25,7 @@ class UpsertOrders(StreamJob):
         def upsert(batch: DataFrame, _: int) -> None:
             self.orders.upsert(having_key(batch, self.known))
 
-        return {"orders": landed_orders.writeStream.foreachBatch(upsert)}
+        return {"orders": each_batch(landed_orders, upsert)}
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -40,7 +40,7 @@ class TrackCustomerHistory(StreamJob):
         def merge(batch: DataFrame, _: int) -> None:
             CUSTOMER_HISTORY.merge(timeline, batch)
 
-        return {"timeline": silver.clean_customers(landed_customers).writeStream.foreachBatch(merge)}
+        return {"timeline": each_batch(silver.clean_customers(landed_customers), merge)}
 
     def read(self) -> DataFrame:
         return CUSTOMER_HISTORY.versions(self.table("timeline").read())
@@ -59,7 +59,7 @@ class TrackCustomerTotals(StreamJob):
             self.orders.upsert(batch)
             self.totals.refresh()
 
-        return {"totals": landed_orders.writeStream.foreachBatch(refresh)}
+        return {"totals": each_batch(landed_orders, refresh)}
 
     def read(self) -> DataFrame:
         return self.totals.read()
