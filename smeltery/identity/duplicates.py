@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import trimmed_lower
 from smeltery.operators.components import connected_components, star_links
-from smeltery.operators.joins import lacking_key
+from smeltery.operators.joins import having_key
 from smeltery.operators.latest import latest_per_key
 from smeltery.operators.one_edit import one_edit_pairs
 from smeltery.plans.current import CUSTOMER_RECENCY
@@ -19,10 +19,12 @@ from smeltery.storage.scratch import materialize
 MAX_EMAIL_HOLDERS = 50
 
 
-def without_placeholders(rows: DataFrame, holder: str) -> DataFrame:
-    """The rows whose email says something about who their `holder` is."""
-    holders = rows.groupBy("email").agg(F.count_distinct(holder).alias("holders"))
-    return lacking_key(rows, holders.where(F.col("holders") > MAX_EMAIL_HOLDERS).select("email"))
+def shared_emails(rows: DataFrame, holder: str) -> tuple[DataFrame, DataFrame]:
+    """The emails that several holders have had: those that say something about who they are, and the placeholders."""
+    holders = F.col("holders")
+    shared = materialize(rows.groupBy("email").agg(F.count_distinct(holder).alias("holders")).where(holders > 1))
+    is_placeholder = holders > MAX_EMAIL_HOLDERS
+    return shared.where(~is_placeholder).select("email"), shared.where(is_placeholder).select("email")
 
 
 def mistyped_registrations(landed_customers: DataFrame) -> DataFrame:
@@ -45,8 +47,9 @@ def mistyped_registrations(landed_customers: DataFrame) -> DataFrame:
 
 def email_clusters(landed_customers: DataFrame) -> DataFrame:
     """Each customer_id with the cluster of ids that it shares, or once shared, an email with, directly or not."""
-    held = materialize(clean_customers(landed_customers).select("customer_id", "email").distinct())
-    clusters = connected_components(star_links(without_placeholders(held, "customer_id"), "customer_id", ["email"]))
+    held = clean_customers(landed_customers).select("customer_id", "email")
+    telling, _ = shared_emails(held, "customer_id")
+    clusters = connected_components(star_links(having_key(held, telling), "customer_id", ["email"]))
     ids = held.select("customer_id").distinct()
     return ids.join(clusters, F.col("customer_id") == F.col("node"), "left").select(
         "customer_id",

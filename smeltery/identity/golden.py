@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.identity.duplicates import without_placeholders
+from smeltery.identity.duplicates import shared_emails
 from smeltery.operators.components import connected_components, star_links
-from smeltery.operators.joins import lookup, stack, stack_labelled
+from smeltery.operators.joins import having_key, lacking_key, lookup, stack, stack_labelled
 from smeltery.operators.latest import sorted_aggregate
 from smeltery.operators.one_edit import one_edit_pairs
+from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
 
 SOURCES = ("raw_customers", "customer_csv_lines", "db_users")
@@ -58,14 +59,15 @@ def with_person_id(records: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.translate(F.lower("name"), _ACCENTED + "'", _PLAIN), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     keys = {"given_name": F.get(words, 0), "name_key": F.array_join(F.sort_array(words), " ")}
     records = materialize(records.withColumns(keys))
-    telling = without_placeholders(records.select("account", "email", *keys), "account")
-    claims = materialize(telling.dropna().distinct())
-    links = [
-        star_links(claims, "account", ["email", "name_key"]),
-        star_links(claims, "account", ["email", "given_name"]),
-        _typo_links(claims, same="email", mistyped="name_key"),
-        _typo_links(claims, same="name_key", mistyped="email"),
-    ]
+    telling, placeholders = shared_emails(records, "account")
+    claims = lacking_key(records.select("account", "email", *keys).dropna(), placeholders)
+    sharing = materialize(having_key(claims, telling).distinct())
+    links = concurrently(
+        records.sparkSession,
+        lambda: materialize(stack(star_links(sharing, "account", ["email", key]) for key in keys)),
+        lambda: _typo_links(sharing, same="email", mistyped="name_key"),
+        lambda: _typo_links(claims, same="name_key", mistyped="email"),
+    )
     people = connected_components(stack(links)).select(F.col("node").alias("account"), "component")
     identified = lookup(records, people, ["account"]).withColumn("person_id", F.coalesce("component", "account"))
     return identified.drop("component", *keys)
@@ -100,8 +102,10 @@ def _squeezed(text: Column) -> Column:
 
 def _typo_links(claims: DataFrame, same: str, mistyped: str) -> DataFrame:
     """Link one account of each spelling; the others of that spelling are already linked to it."""
-    delegates = sorted_aggregate(claims, [same, mistyped], F.min("account"))
+    ends = {"one": f"{mistyped}_a", "other": f"{mistyped}_b"}
     pairs = one_edit_pairs(claims, [same], mistyped)
-    for side, end in (("a", "one"), ("b", "other")):
-        pairs = pairs.join(delegates.toDF(same, f"{mistyped}_{side}", end), [same, f"{mistyped}_{side}"])
-    return pairs.select("one", "other")
+    paired = having_key(claims, pairs.select(same, F.explode(F.array(*ends.values())).alias(mistyped)))
+    delegates = materialize(sorted_aggregate(paired, [same, mistyped], F.min("account").alias("account")))
+    for end, spelling in ends.items():
+        pairs = lookup(pairs, delegates.toDF(same, spelling, end), [same, spelling])
+    return pairs.select(*ends)

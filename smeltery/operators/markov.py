@@ -89,4 +89,5 @@ def _solve(chain: pd.DataFrame, ends: list[str]) -> list[tuple]:
             reaching |= found
         system = np.eye(reaching.sum()) - step[np.ix_(reaching, reaching)]
         chances[reaching, end] = np.linalg.solve(system, arrived[reaching].astype(float))
-    return [(state, *row) for state, row in zip(states, chances.clip(0, 1).tolist())]
+    reported = {*ends, *chain["state"]}
+    return [(state, *row) for state, row in zip(states, chances.clip(0, 1).tolist()) if state in reported]

@@ -10,29 +10,32 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import having_key
 from smeltery.storage.scratch import materialize
 
+# The first pass divides a text into this many stretches. More cost more there and leave fewer texts for the second.
+STRETCHES = 4
+
 
 def one_edit_pairs(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     """Within each group, every pair `<text>_a` < `<text>_b` one inserted, deleted or replaced code point apart.
 
-    Each text is filed under itself and under all its one-character deletions. A replacement makes two deletions at
+    Each text is filed under itself and under its one-character deletions. A replacement makes two deletions at
     the same place equal; an insertion makes a deletion equal to a whole text. So the join meets only true pairs,
     however large a group is, and the edit distance is computed just to rule out hash collisions.
     """
-    distinct = rows.select(*group, text).dropna().distinct()
-    contested = distinct.groupBy(*group).count().where(F.col("count") > 1).select(*group)
-    spellings = materialize(having_key(distinct, contested).withColumn("_id", F.monotonically_increasing_id()))
+    suspects = _alike_but_for_a_stretch(rows.select(*group, text).dropna(), group, text)
+    spellings = materialize(suspects.withColumn("_id", F.monotonically_increasing_id()))
 
     place = F.col("_place")
     variant = F.when(place == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), place, 1))
-    filed = spellings.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
+    filed = spellings.withColumn("_place", F.explode("_places")).select(
         "_id", F.xxhash64(*group, variant).alias("_variant"), place
     )
     searches = filed.where(place > 0).select(
         F.col("_id").alias("_other_id"), "_variant", F.explode(F.array(place, F.lit(0))).alias("_place")
     )
-    others = spellings.select(F.col("_id").alias("_other_id"), F.struct(*group).alias("_group"), F.col(text).alias("_other"))
-    return (
-        searches.join(filed, ["_variant", "_place"])
+    others = spellings.select("_id", F.struct(*group), text).toDF("_other_id", "_group", "_other")
+    # Spark's size estimate ignores the explosion, so without the hint it would broadcast all the deletions.
+    return materialize(
+        searches.join(filed.hint("merge"), ["_variant", "_place"])
         .where(F.col("_id") != F.col("_other_id"))
         .join(spellings, "_id")
         .join(others, "_other_id")
@@ -40,3 +43,28 @@ def one_edit_pairs(rows: DataFrame, group: Sequence[str], text: str) -> DataFram
         .select(*group, F.least(text, "_other").alias(f"{text}_a"), F.greatest(text, "_other").alias(f"{text}_b"))
         .distinct()
     )
+
+
+def _alike_but_for_a_stretch(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
+    """The texts that agree with another of their group but for one stretch, with the `_places` worth deleting.
+
+    A single edit lies within one stretch of the longer text, so no pair is lost. To meet that text, the shorter one
+    is also divided as if it had one character more. Place 0 stands for deleting nothing.
+    """
+    length, stretch = F.col("_length"), F.col("_stretch")
+    start, end = (F.floor(length * edge / STRETCHES).cast("int") for edge in (stretch, stretch + 1))
+    outlined = (
+        rows.withColumns({"_text": F.xxhash64(text), "_group": F.xxhash64(F.lit(0), *group)})
+        .select("*", F.posexplode(F.array(F.length(text), F.length(text) + 1)).alias("_padding", "_length"))
+        .withColumn("_stretch", F.explode(F.lit(list(range(STRETCHES)))))
+        .withColumn("_outline", F.xxhash64("_group", length, stretch, F.left(text, start), F.right(text, length - end)))
+    )
+    whole = F.col("_padding") == 0
+    is_promising = (F.min("_text") != F.max("_text")) & F.bool_or(whole)
+    promising = outlined.groupBy("_outline").agg(is_promising.alias("_promising")).where("_promising")
+    places = F.sequence(F.min(F.when(whole, start + 1)), F.max(F.when(whole, end)))
+    return (
+        having_key(outlined, materialize(promising.select("_outline")))
+        .groupBy(*group, text)
+        .agg(F.coalesce(F.array_append(places, 0), F.lit([0])).alias("_places"))
+    )

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from smeltery.operators.columns import computed_once
 from smeltery.operators.latest import hashed_first
 from smeltery.session import cores, is_small, rows_per_task
 from smeltery.storage.scratch import materialize
@@ -148,15 +149,18 @@ def _cut_long_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") > 1)
     )
-    if cuts.isEmpty():
-        return rows
-    rows = _attach(rows, cuts, group).withColumn(_BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
-    # A row's block is the number of cut points up to it, found by binary search one bit at a time.
+    return rows if cuts.isEmpty() else _with_block(_attach(rows, cuts, group), order, most_cuts)
+
+
+def _with_block(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """A row's block is the number of its group's `_cuts` up to it, found by binary search one bit at a time."""
+    rows = rows.withColumns({"_passed": F.when(F.col("_cuts").isNotNull(), 0), "_position": F.struct(*order)})
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_BLOCK) + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
-    return rows.drop("_cuts")
+        further = F.col("_passed") + (1 << bit)
+        reached = F.get("_cuts", further - 1) <= F.col("_position")
+        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
+    # Each step names the one before three times, so a filter pushed through them would triple in size at each.
+    return computed_once(rows.drop("_cuts", "_position"), **{_BLOCK: F.col("_passed")}).drop("_passed")
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.joins import having_key, lacking_key
 from smeltery.session import is_small
 from smeltery.storage import files
-from smeltery.storage.scratch import scratch_dir
+from smeltery.storage.scratch import materialize, scratch_dir
 
 Notes = Mapping[str, object]
 
@@ -31,6 +31,7 @@ class _Version:
     paths: list[str]
     schema: StructType
     notes: dict
+    partition_by: str | None = None
 
 
 _UNWRITTEN = _Version(0, [], StructType(), {})
@@ -100,12 +101,12 @@ class StoredTable:
             folder = self._write(self._clustered(rows))
         if check:
             check(self._scan([folder], rows.schema))
-        self._publish(base, [folder], rows.schema, {**(notes or {}), "partition_by": partition_by})
+        self._publish(replace(base, schema=rows.schema, partition_by=partition_by), [folder], notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows`, creating the table if need be."""
         base = self._changeable(rows.schema)
-        self._publish(base, [*base.paths, self._write(self._clustered(rows))], base.schema, notes)
+        self._publish(base, [*base.paths, self._write(self._clustered(rows))], notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
         """Remove the stored rows whose `key` occurs in `rows` and add all of `rows`. A null key matches nothing."""
@@ -115,17 +116,21 @@ class StoredTable:
         touched, kept = self._locate(base, keys)
         if touched:
             kept.append(self._write(lacking_key(self._scan(touched, base.schema), keys)))
-        self._publish(base, [*kept, added], base.schema, notes)
+        self._publish(base, [*kept, added], notes)
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Hand the stored rows that match `keys` to `combine`, and store what it returns in their place."""
-        base = self._changeable(self.read().schema)
+        current = self.read()
+        base = self._changeable(current.schema)
+        if not is_small(current):
+            # Knowing their true size, Spark sends a few keys to the stored rows instead of shuffling the table.
+            keys = materialize(keys.distinct(), self.spark)
         touched, kept = self._locate(base, keys)
         stored = self._scan(touched, base.schema)
         combined = combine(having_key(stored, keys))
         self._require_columns(base, combined.schema)
         rewritten = self._write(lacking_key(stored, keys).unionByName(self._clustered(combined)))
-        self._publish(base, [*kept, rewritten], base.schema, notes)
+        self._publish(base, [*kept, rewritten], notes)
 
     def fold(
         self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], notes: Notes | None = None
@@ -145,7 +150,18 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table in well-sized files, after many small writes."""
-        self.replace(self.read())
+        self.replace(self.read(), partition_by=self._current().partition_by)
+
+    def unused_files(self, keep_versions: int = 1) -> list[str]:
+        """The data files that the latest `keep_versions` don't need. Whoever knows the readers may remove them.
+
+        The files of a write that is under way are among them, so ask only while no job is writing.
+        """
+        latest = self.version
+        kept = map(self._load, range(latest, max(latest - max(keep_versions, 1), 0), -1))
+        needed = {path for state in kept for path in self._files(state)}
+        written = self._files(replace(self._current(), paths=["data/*"])) if latest else []
+        return [files.join(self.path, path) for path in written if path not in needed]
 
     def _locate(self, state: _Version, keys: DataFrame) -> tuple[list[str], list[str]]:
         """Divide a version's paths into those that a change to `keys` must rewrite and those it can keep."""
@@ -160,11 +176,13 @@ class StoredTable:
         return touched, kept
 
     def _files(self, state: _Version) -> list[str]:
-        return sorted("/".join(uri.split("/")[-3:]) for uri in self._scan(state.paths, state.schema).inputFiles())
+        """A version's files one by one, by their paths within the table's folder."""
+        uris = self._scan(state.paths, state.schema, recursiveFileLookup=True).inputFiles()
+        return sorted(uri[uri.rindex("/data/") + 1 :] for uri in uris)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType, **options) -> DataFrame:
         with files.batched_listing(self.spark):
-            return self.spark.read.schema(schema).parquet(*(files.join(self.path, path) for path in paths))
+            return self.spark.read.schema(schema).parquet(*(files.join(self.path, path) for path in paths), **options)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if self.cluster_by is None or is_small(rows):
@@ -185,7 +203,7 @@ class StoredTable:
         base = self._current()
         if not base.number:
             return _Version(0, [], schema, {})
-        if base.notes.get("partition_by"):
+        if base.partition_by:
             raise ValueError(f"{self.path} is partitioned and can only be replaced")
         self._require_columns(base, schema)
         return base
@@ -209,11 +227,11 @@ class StoredTable:
         if not number:
             return _UNWRITTEN
         entry = json.loads(files.read_text(self.spark, self._version_file(number)))
-        return _Version(number, entry["paths"], StructType.fromJson(entry["schema"]), entry["notes"])
+        return _Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
-    def _publish(self, base: _Version, paths: list[str], schema: StructType, notes: Notes | None) -> None:
-        state = _Version(base.number + 1, paths, schema, {**base.notes, **(notes or {})})
-        entry = {"paths": state.paths, "schema": schema.jsonValue(), "notes": state.notes}
+    def _publish(self, base: _Version, paths: list[str], notes: Notes | None) -> None:
+        state = replace(base, number=base.number + 1, paths=paths, notes={**base.notes, **(notes or {})})
+        entry = {**vars(state), "schema": state.schema.jsonValue()}
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(entry))
         self._known = state
 
