@@ -59,7 +59,7 @@ def decode_file(content: Column, encoding: Column) -> Column:
 
     def decode(data: bytes, name: str) -> str | None:
         try:
-            return bytes(data).decode(name).removeprefix("﻿")
+            return bytes(data).decode(name).removeprefix("\N{BYTE ORDER MARK}")
         except (LookupError, ValueError):
             return None
 

@@ -1 +1 @@
-"""Type 2 histories of customers, and reading them as they stood at a point in time."""
+"""Type 2 histories of customers and orders, and reading them as they stood at a point in time."""

@@ -1,4 +1,4 @@
-"""Customer histories as ready-made queries."""
+"""Histories as ready-made queries."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.dates import EXECUTION_DATE, ONE_DAY
 from smeltery.history.snapshot import BOOKKEEPING, snapshot_customers
-from smeltery.history.versions import CUSTOMER_HISTORY, versions_at
+from smeltery.history.versions import CUSTOMER_HISTORY, ORDER_HISTORY, versions_at
 from smeltery.operators.as_of import as_of_join
 from smeltery.plans import bronze
 from smeltery.plans.current import read_current_orders
-from smeltery.plans.silver import clean_customers
-from smeltery.sources.tables import raw_customers, split_at
+from smeltery.plans.silver import clean_customers, valid_orders
+from smeltery.sources.tables import raw_customers, raw_orders, split_at
 from smeltery.storage.table import scratch_table
 
 MOMENTS = (date(2024, 1, 1), date(2024, 7, 1), date(2024, 12, 1))
@@ -45,6 +45,16 @@ def customers_as_of(spark: SparkSession, data_dir: str, *, moments: Sequence[dat
     return versions_at(CUSTOMER_HISTORY.versions(timeline).drop("version_no", "is_current"), moments)
 
 
+def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the customers: when each email and name was changed, from what and to what."""
+    return CUSTOMER_HISTORY.changes(clean_customers(raw_customers(spark, data_dir)))
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A type 2 history of every order's status, customer, day and amount, which the upserted table overwrites."""
+    return ORDER_HISTORY.versions(ORDER_HISTORY.timeline(valid_orders(raw_orders(spark, data_dir))))
+
+
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's email and name as they were when the order was created."""
     orders = read_current_orders(spark, data_dir).select("order_id", "customer_id", "created_at")

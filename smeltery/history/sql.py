@@ -7,8 +7,9 @@ offers AS (
     FROM valid_customers WHERE created_at IS NOT NULL AND updated_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id, created_at::DATE ORDER BY {CUSTOMER_RECENCY}) = 1)
 SELECT customer_id, lower(trim(o.email, ' ')) AS email, trim(o.first_name, ' ') AS first_name,
-       trim(o.last_name, ' ') AS last_name, concat_ws(' ', o.first_name, o.last_name) AS full_name, created_at, updated_at,
-       updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
+       trim(o.last_name, ' ') AS last_name, concat_ws(' ', o.first_name, o.last_name) AS full_name,
+       created_at, updated_at, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
 FROM offers o
 WHERE NOT EXISTS (
     FROM offers e WHERE e.customer_id = o.customer_id AND e.created_at < o.created_at AND e.updated_at >= o.updated_at)"""
@@ -25,6 +26,26 @@ SELECT customer_id, (row_number() OVER in_time)::INT AS version_no, tracked.emai
        updated_at AS valid_from, lead(updated_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW in_time AS (PARTITION BY customer_id ORDER BY updated_at)"""
 
+_EDITS = " UNION ALL ".join(
+    f"""SELECT customer_id, later.valid_from AS changed_at, '{name}' AS column_name, earlier.{name} AS old_value,
+               later.{name} AS new_value
+        FROM versions earlier JOIN versions later USING (customer_id)
+        WHERE later.version_no = earlier.version_no + 1 AND earlier.{name} <> later.{name}"""
+    for name in ("email", "first_name", "last_name")
+)
+
+CUSTOMER_CHANGES = f"WITH versions AS ({CUSTOMER_VERSIONS}) {_EDITS}"
+
+ORDER_VERSIONS = f"""{CLEANING},
+observed AS (
+    SELECT order_id, updated_at, max(struct_pack(status, customer_id, order_date_only := sold_on, amount)) AS tracked
+    FROM valid_orders WHERE updated_at IS NOT NULL GROUP BY ALL),
+changes AS (
+    FROM observed QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY order_id ORDER BY updated_at))
+SELECT order_id, (row_number() OVER in_time)::INT AS version_no, tracked.*, updated_at AS valid_from,
+       lead(updated_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+FROM changes WINDOW in_time AS (PARTITION BY order_id ORDER BY updated_at)"""
+
 CUSTOMERS_AS_OF = f"""
 SELECT as_of, versions.* EXCLUDE (version_no, is_current)
 FROM (VALUES (TIMESTAMP '2024-01-01'), (TIMESTAMP '2024-07-01'), (TIMESTAMP '2024-12-01')) moments(as_of)

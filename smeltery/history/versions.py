@@ -59,12 +59,31 @@ class History:
             F.col("valid_to").isNull().alias("is_current"),
         )
 
+    def changes(self, records: DataFrame) -> DataFrame:
+        """One row per tracked column that a version changed, with the old and the new value as text."""
+        compared = sequences(self.observations(records), [self.key], [self.time])
+        edits = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col("_before")[name].cast("string").alias("old_value"),
+                F.col(name).cast("string").alias("new_value"),
+            )
+            for name in self.tracked
+        )
+        return (
+            compared.measure(_before=last_before(F.struct(*self.tracked)))
+            .rows.where(F.col("_before").isNotNull())
+            .select(self.key, F.col(self.time).alias("changed_at"), F.inline(F.array(*edits)))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        )
+
     def merge(self, table: StoredTable, records: DataFrame, notes: Notes | None = None) -> None:
         """Take records into a stored timeline, rewriting only their keys. Order and repetition don't matter."""
         table.fold(records.select(self.key, *self.tracked, self.time), [self.key], self.timeline, notes)
 
 
 CUSTOMER_HISTORY = History("customer_id", ("email", "first_name", "last_name"))
+ORDER_HISTORY = History("order_id", ("status", "customer_id", "order_date_only", "amount"))
 
 
 def versions_at(versions: DataFrame, moments: Sequence[date | datetime]) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import leading_day
 from smeltery.ingest.job import TIMESTAMP_COLUMNS, record_date, with_timestamps
-from smeltery.sources.csv_exports import read_records, with_line_fault
+from smeltery.sources.csv_exports import parse_lines, read_records
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no records: 'empty', 'bad_quoting', 'too_few_fields' or 'too_many_fields'."""
-    judged = with_line_fault(lines).where(F.col("reason").isNotNull())
+    judged = parse_lines(lines).where(F.col("reason").isNotNull())
     return judged.select("line_id", "file_name", "reason", "field_count", "csv_line")
 
 

@@ -49,6 +49,8 @@ def extract(spark: SparkSession, config: IngestConfig, first: date, last: date)
     """The records of the execution dates `first` to `last`, with the columns that they will land with."""
     source, target = config.source, config.target
     records = source.read(spark, first, last)
+    if target.keep_timestamp_text:
+        records = records.withColumns({f"{name}_raw": F.col(name) for name in _timestamps_as_text(records)})
     if target.write_disposition == "merge":
         return with_timestamps(records)
     if target.partition_column:
@@ -58,8 +60,11 @@ def extract(spark: SparkSession, config: IngestConfig, first: date, last: date)
 
 def with_timestamps(records: DataFrame) -> DataFrame:
     """Turn created_at and updated_at into timestamps where they are text. What doesn't parse becomes null."""
-    text = [name for name, kind in records.dtypes if name in TIMESTAMP_COLUMNS and kind == "string"]
-    return records.withColumns({name: parse_timestamp(F.col(name)) for name in text})
+    return records.withColumns({name: parse_timestamp(F.col(name)) for name in _timestamps_as_text(records)})
+
+
+def _timestamps_as_text(records: DataFrame) -> list[str]:
+    return [name for name, kind in records.dtypes if name in TIMESTAMP_COLUMNS and kind == "string"]
 
 
 def record_date(records: DataFrame) -> Column:

@@ -71,14 +71,26 @@ def completeness(landed: DataFrame) -> DataFrame:
     ).select("dt", "row_count", "missing", "repeated_rows", "late_rows", "max_lag_days")
 
 
+def lag_distribution(landed: DataFrame) -> DataFrame:
+    """How many `records` landed each number of days after their creation, and the share that had landed by then."""
+    lag = F.datediff("dt", F.col("created_at").cast("date")).alias("lag_days")
+    lags = landed.where(F.col("created_at").isNotNull()).groupBy(lag).agg(F.count("*").alias("records"))
+    # One row per number of days is left here, which the calendar bounds.
+    so_far = Window.orderBy("lag_days")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lags.withColumn("share_landed", F.sum("records").over(so_far) / F.sum("records").over(everything))
+
+
 def compact(landed: DataFrame, table: StoredTable) -> DataFrame:
     """Make `table` a folder of daily partitions that holds each different row of `landed` once, and report per dt.
 
     `landed` may be the table's own current rows. The new folder takes the old one's place only after its row counts
     have been read back and found right, so a stop at any point loses nothing.
     """
-    copies = materialize(landed.groupBy(*landed.columns).agg(F.count("*").alias("_copies")))
-    expected = copies.groupBy("dt").agg(F.sum("_copies").alias("rows_before"), F.count("*").alias("different_rows"))
+    # The check counts by 128-bit fingerprints: a narrow shuffle, and independent of how the copies were removed.
+    values = [part for name in landed.columns for part in (F.col(name), F.isnull(name))]
+    different = F.count_distinct(*(F.xxhash64(F.lit(seed), *values) for seed in range(2)))
+    expected = landed.groupBy("dt").agg(F.count("*").alias("rows_before"), different.alias("different_rows"))
     report = None
 
     def verify(written: DataFrame) -> None:
@@ -93,7 +105,7 @@ def compact(landed: DataFrame, table: StoredTable) -> DataFrame:
         if wrong:
             raise CompactionMismatch(f"the row counts differ: {wrong.asDict()}")
 
-    table.replace(copies.drop("_copies"), partition_by="dt", check=verify)
+    table.replace(landed.distinct(), partition_by="dt", check=verify)
     removed = F.col("rows_before") - F.col("rows_after")
     return report.select("dt", "rows_before", "rows_after", removed.alias("rows_removed"), "files_after")
 
@@ -101,7 +113,8 @@ def compact(landed: DataFrame, table: StoredTable) -> DataFrame:
 def orders_with_buyers(database_orders: DataFrame, users: DataFrame) -> DataFrame:
     """The second shop's orders with each buyer's name and email. Orders of unknown users are left out."""
     buyers = users.select(F.col("id").alias("user_id"), F.col("name").alias("customer_name"), "email")
-    return database_orders.join(buyers, "user_id").select("order_id", "product_name", "amount", "customer_name", "email")
+    shown = ("order_id", "product_name", "amount", "customer_name", "email")
+    return database_orders.join(buyers, "user_id").select(*shown)
 
 
 def orders_of_both_shops(landed_orders: DataFrame, database_orders: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from smeltery.storage.scratch import scratch_dir
 from smeltery.storage.table import scratch_table
 
 EXPORTS = {"order_csv_lines": schemas.ORDER_COLUMNS, "customer_csv_lines": schemas.CUSTOMER_COLUMNS}
+LANDED = ("raw_orders", "raw_customers")
 
 
 def ingest_users_csv(spark: SparkSession, data_dir: str, *, execution_date: date = EXECUTION_DATE) -> DataFrame:
@@ -132,8 +133,14 @@ def partition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both landed tables day by day: missing loads, loads that ran twice, and late records."""
-    tables = ("raw_orders", "raw_customers")
-    return stack_labelled("table_name", {name: landing.completeness(read_table(spark, data_dir, name)) for name in tables})
+    reports = {name: landing.completeness(read_table(spark, data_dir, name)) for name in LANDED}
+    return stack_labelled("table_name", reports)
+
+
+def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their creation records land, which tells how far ahead a daily run has to look."""
+    reports = {name: landing.lag_distribution(read_table(spark, data_dir, name)) for name in LANDED}
+    return stack_labelled("table_name", reports)
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

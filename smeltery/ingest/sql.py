@@ -53,7 +53,8 @@ SELECT coalesce(created_at, updated_at)::DATE AS dt, count(*) AS records, record
 FROM {parsed_export("order_csv_lines")} parsed GROUP BY 1"""
 
 _ALL_LINES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, {list(declared)} AS declared, * FROM {table}" for table, declared in _EXPORTS.items()
+    f"SELECT '{table}' AS table_name, {list(declared)} AS declared, * FROM {table}"
+    for table, declared in _EXPORTS.items()
 )
 
 BAD_LINES = f"""
@@ -77,7 +78,8 @@ placed AS (SELECT *, [list_position(names, d) FOR d IN declared IF list_contains
 SELECT table_name, csv_header, n_files, n_lines,
        coalesce(array_to_string([d FOR d IN declared IF NOT list_contains(names, d)], ','), '') AS missing_columns,
        coalesce(array_to_string(
-           [n FOR n, i IN names IF NOT list_contains(declared, n) AND list_position(names, n) = i], ','), '') AS extra_columns,
+           [n FOR n, i IN names IF NOT list_contains(declared, n) AND list_position(names, n) = i], ','),
+           '') AS extra_columns,
        places <> list_sort(places) AS reordered, list_contains(names, 'created_at') AS sliceable
 FROM placed"""
 
@@ -98,6 +100,13 @@ PARTITION_COMPLETENESS = " UNION ALL ".join(
     for table in ("raw_orders", "raw_customers")
 )
 
+LAG_DISTRIBUTION = " UNION ALL ".join(
+    f"""SELECT DISTINCT '{table}' AS table_name, lag_days, count(*) OVER (PARTITION BY lag_days) AS records,
+               cume_dist() OVER (ORDER BY lag_days) AS share_landed
+        FROM (SELECT (dt - created_at::DATE)::INT AS lag_days FROM {table}) WHERE lag_days IS NOT NULL"""
+    for table in ("raw_orders", "raw_customers")
+)
+
 ORDERS_OF_BOTH_SHOPS = f"""
 SELECT 'raw_orders' AS origin, order_id, customer_id, NULL::VARCHAR AS product_name, {amount_of("o.amount")} AS amount,
        upper(trim(o.status, ' ')) AS status, created_at

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from smeltery.ingest.backfill import backfill
 from smeltery.ingest.config import IngestConfig, Source, Target
-from smeltery.plans.warehouse import LAYERS, Run, Warehouse
+from smeltery.plans.warehouse import LAYERS, TEST_RESULTS, Run, Warehouse
 from smeltery.quality.runner import QualityReport, run_tests
 from smeltery.quality.suites import KEY_TESTS
 from smeltery.session import concurrently
@@ -50,4 +50,4 @@ def run_chain(
     built = warehouse.build(select, run or Run(full_refresh=True))
     built.raise_for_failures()
     tests = [test for test in KEY_TESTS if test.table in built.statuses]
-    return ChainResult(warehouse, run_tests(tests, warehouse.read, warehouse.table("test_results")))
+    return ChainResult(warehouse, run_tests(tests, warehouse.read, warehouse.table(TEST_RESULTS)))

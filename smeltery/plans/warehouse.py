@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery import dates
 from smeltery.functions.times import instant, on_dates
+from smeltery.history.snapshot import snapshot_customers
 from smeltery.operators.joins import stack
 from smeltery.plans import bronze, gold, silver
 from smeltery.session import concurrently
@@ -25,6 +26,7 @@ from smeltery.storage.table import StoredTable
 log = logging.getLogger(__name__)
 
 LOADED_AT = "loaded_at"
+SNAPSHOT, TEST_RESULTS = "silver_customers_snapshot", "test_results"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,11 @@ class Run:
     """The parameters of one build.
 
     An existing silver_orders table takes in only the orders whose `change_column` falls on `execution_date`, unless
-    `full_refresh` is set. Activity statuses are as of `as_of`. `strict` fails on an unreadable amount or date.
-    Building again under the same `run_id` resumes with the tables that run has not finished.
+    `full_refresh` is set. They are sought in every partition, or with `landed_within_days` only in those from the
+    execution date to that many days later, which spares a large table nearly all of its scan.
+
+    Activity statuses are as of `as_of`. `strict` fails on an unreadable amount or date. Building again under the
+    same `run_id` resumes with the tables that run has not finished.
     """
 
     execution_date: date = field(default_factory=dates.yesterday)
@@ -71,9 +76,17 @@ class Run:
     full_refresh: bool = False
     strict: bool = False
     change_column: str = "created_at"
+    landed_within_days: int | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     loaded_at: datetime = field(default_factory=dates.now)
 
+    def batch_of(self, landed: DataFrame) -> DataFrame:
+        """The landed records that this run takes in when it is incremental."""
+        day = dates.as_date(self.execution_date)
+        if self.landed_within_days is not None:
+            landed = landed.where(F.col("dt").between(day, day + timedelta(self.landed_within_days)))
+        return landed.where(on_dates(F.col(self.change_column), day, day))
+
 
 @dataclass
 class BuildReport:
@@ -101,7 +114,7 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> Warehouse:
-        """A warehouse over the raw tables of a data folder, kept at `path` or else in scratch space."""
+        """A warehouse over a data folder or a landing folder, kept at `path` or else in scratch space."""
         path = path or scratch_dir(spark, "warehouse")
         return cls(spark, path, lambda name: read_table(spark, data_dir, f"raw_{name}"))
 
@@ -133,6 +146,17 @@ class Warehouse:
                 log.info("%s: %s", model.name, status)
         return report
 
+    def snapshot(self, first: date | None = None, last: date | None = None) -> None:
+        """Bring the customer snapshot up to date with the execution dates `first`, by default yesterday, to `last`."""
+        snapshot_customers(self.read("customers"), self.table(SNAPSHOT), first, last)
+
+    def register_views(self) -> None:
+        """Make everything that has been built available to Spark SQL under its name, bronze as `bronze_<name>`."""
+        self.build(["bronze"]).raise_for_failures()
+        for name in (*MODELS, SNAPSHOT, TEST_RESULTS):
+            if self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)
+
     def summary(self) -> DataFrame:
         """One row per model: its layer, its row count and, where it holds money, the total."""
         return stack(
@@ -178,7 +202,7 @@ class Warehouse:
             case "silver_orders":
                 orders, customers = inputs
                 if incremental:
-                    orders = orders.where(on_dates(F.col(run.change_column), *dates.date_range(run.execution_date)))
+                    orders = bronze.project("orders", run.batch_of(self.landed("orders")))
                 return silver.clean_orders(orders, customers, strict=run.strict)
             case "gold_customer_metrics":
                 return gold.customer_metrics(*inputs, dates.as_date(run.as_of))

@@ -17,6 +17,7 @@ from smeltery.operators.joins import stack_labelled
 from smeltery.plans.warehouse import LAYERS, Run, Warehouse
 from smeltery.quality import failures, rejects
 from smeltery.quality.checks import DataTest, NotNull
+from smeltery.quality.inflation import sales_inflation
 from smeltery.quality.profile import text_profile
 from smeltery.quality.runner import run_rules, run_warehouse_tests
 from smeltery.quality.suites import GOLD_TESTS, SILVER_TESTS, SOURCE_TESTS
@@ -88,6 +89,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.reconcile(raw_orders(spark, data_dir), raw_customers(spark, data_dir))
 
 
+def daily_sales_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's revenue in the sales mart comes only from repeated orders and repeated customers."""
+    return sales_inflation(raw_orders(spark, data_dir), raw_customers(spark, data_dir))
+
+
 def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's cleaned orders unless more than a tenth of its load is invalid."""
     published, quarantine = (scratch_table(spark, name, cluster_by="dt") for name in ("published", "quarantine"))

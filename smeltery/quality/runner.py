@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import stack
-from smeltery.plans.warehouse import Warehouse
+from smeltery.plans.warehouse import TEST_RESULTS, Warehouse
 from smeltery.quality.checks import AcceptedValues, DataTest, NotNull, Relationships, Tables, Unique
 from smeltery.session import local_table
 from smeltery.storage.table import StoredTable
@@ -67,7 +67,7 @@ def run_warehouse_tests(warehouse: Warehouse, tests: Sequence[DataTest]) -> Qual
     def tables(name: str) -> DataFrame:
         return warehouse.landed(name.removeprefix("raw_")) if name.startswith("raw_") else warehouse.read(name)
 
-    return run_tests(tests, tables, warehouse.table("test_results"))
+    return run_tests(tests, tables, warehouse.table(TEST_RESULTS))
 
 
 def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], results: StoredTable) -> DataFrame:

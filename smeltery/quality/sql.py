@@ -1,6 +1,7 @@
 """What the data quality queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from smeltery import schemas
+from smeltery.incremental.sql import LATEST_ACCEPTED_ORDERS
 from smeltery.plans.sql import CLEANING, GOLD_CUSTOMER_METRICS, GOLD_DAILY_SALES, SILVER_CUSTOMERS, SILVER_ORDERS
 
 _STATUSES = "('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED')"
@@ -153,6 +154,20 @@ SELECT dt, count(*) AS raw_rows, count(*) FILTER (NOT is_valid) AS invalid_rows,
        sum(if(copies > 0, amount, 0)) AS accepted_amount, sum(copies * amount) AS silver_amount
 FROM weighted GROUP BY dt"""
 
+SALES_INFLATION = f"""{CLEANING},
+mart AS (SELECT sold_on, count(*) AS orders, sum(amount) AS revenue FROM clean_orders GROUP BY ALL),
+accepted AS (
+    SELECT sold_on, sum(amount) AS revenue FROM valid_orders SEMI JOIN valid_customers USING (customer_id)
+    GROUP BY ALL),
+actual AS (
+    SELECT order_date_only AS sold_on, count(*) AS orders, sum(amount) AS revenue FROM ({LATEST_ACCEPTED_ORDERS})
+    GROUP BY ALL)
+SELECT sold_on AS sales_date, mart.orders AS mart_orders, mart.revenue AS mart_revenue,
+       ifnull(actual.orders, 0) AS actual_orders, ifnull(actual.revenue, 0) AS actual_revenue,
+       accepted.revenue - actual_revenue AS repeated_order_revenue,
+       mart.revenue - accepted.revenue AS repeated_customer_revenue
+FROM mart JOIN accepted USING (sold_on) LEFT JOIN actual USING (sold_on)"""
+
 GATE_VERDICTS = f"""{CLEANING}
 SELECT dt, count(*) AS raw_rows, count(*) FILTER (NOT is_valid) AS invalid_rows, invalid_rows * 10 <= raw_rows AS published,
        if(published, raw_rows - invalid_rows, 0) AS published_rows,

@@ -73,30 +73,28 @@ def header_columns(lines: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
-def with_line_fault(lines: DataFrame) -> DataFrame:
-    """Add each line's `field_count`, and the `reason` why it is no record, which is null for a good line."""
-    counted = computed_once(
-        lines,
-        field_count=F.array_size(split_fields(F.col("csv_line"))),
-        _expected=F.array_size(split_header(F.col("csv_header"))),
-    )
-    found, expected = F.col("field_count"), F.col("_expected")
-    return counted.withColumn(
-        "reason",
-        F.when(F.col("csv_line") == "", "empty")
-        .when(found.isNull(), "bad_quoting")
-        .when(found < expected, "too_few_fields")
-        .when(found > expected, "too_many_fields"),
-    ).drop("_expected")
-
-
-def read_records(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The named columns of every good line, as unchanged text, after the columns `keep` of `lines` itself.
+def parse_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Add each line's `field_count`, the `reason` why it is no record, and its `record`, to use if there is none.
 
-    An empty field stays empty text, and a column that the line's header lacks is null.
+    A record holds the named columns as unchanged text. An empty field stays empty text, and a column that the line's
+    header lacks is null.
     """
     split = computed_once(lines, _names=split_header(F.col("csv_header")), _fields=split_fields(F.col("csv_line")))
     names, fields = F.col("_names"), F.col("_fields")
-    records = split.where(F.array_size(fields) == F.array_size(names))
-    picked = records.select(*keep, *(field_named(fields, names, name).alias(name) for name in columns))
-    return picked.select(*keep, *(unquote(F.col(quoted_name(name))).alias(name) for name in columns))
+    found, expected = F.array_size(fields), F.array_size(names)
+    reason = (
+        F.when(found == expected, None)
+        .when(F.col("csv_line") == "", "empty")
+        .when(found.isNull(), "bad_quoting")
+        .when(found < expected, "too_few_fields")
+        .otherwise("too_many_fields")
+    )
+    quoted = {f"_field_{place}": field_named(fields, names, name) for place, name in enumerate(columns)}
+    record = F.struct(*(unquote(F.col(field)).alias(name) for field, name in zip(quoted, columns)))
+    parsed = {"field_count": found, "reason": reason, "record": record}
+    return split.withColumns(quoted).withColumns(parsed).select(*lines.columns, *parsed)
+
+
+def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of every good line."""
+    return parse_lines(lines, columns).where(F.col("reason").isNull()).select("record.*")

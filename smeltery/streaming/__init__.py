@@ -1 +1,19 @@
 """The warehouse's jobs on Structured Streaming. None drops a record for being late, and all resume after a stop."""
+
+from smeltery.streaming.landing import DedupeOrders, LandOrderLines
+from smeltery.streaming.monitor import MonitorOrderQuality
+from smeltery.streaming.sales import CloseSalesDays, TrackDailySales
+from smeltery.streaming.signups import MatchSignups
+from smeltery.streaming.tables import TrackCustomerHistory, TrackCustomerTotals, UpsertOrders
+
+JOBS = {
+    "land-order-lines": LandOrderLines,
+    "dedupe-orders": DedupeOrders,
+    "silver-orders": UpsertOrders,
+    "customer-history": TrackCustomerHistory,
+    "customer-totals": TrackCustomerTotals,
+    "daily-sales": TrackDailySales,
+    "daily-close": CloseSalesDays,
+    "quality-monitor": MonitorOrderQuality,
+    "signup-orders": MatchSignups,
+}

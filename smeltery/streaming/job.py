@@ -37,6 +37,9 @@ class StreamJob(ABC):
     With an `interval` such as '1 minute' it runs until stopped; without one it handles what has arrived and ends.
     """
 
+    # The input tables that `start` takes as streams, and those that the constructor takes as they stand.
+    streamed: tuple[str, ...] = ("raw_orders",)
+    fixed: tuple[str, ...] = ()
     state_grows_with_rows = False
 
     def __init__(self, spark: SparkSession, path: str, *, interval: str | None = None):

@@ -8,24 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from smeltery import schemas
-from smeltery.functions.csv import field_named, split_fields, split_header, unquote
 from smeltery.functions.parsing import leading_day
 from smeltery.ingest.job import with_timestamps
-from smeltery.sources.csv_exports import read_records, with_line_fault
+from smeltery.operators.columns import computed_once
+from smeltery.sources.csv_exports import parse_lines
 from smeltery.streaming.job import StreamJob, drain, each_batch, once, track_keys
 
 
 class LandOrderLines(StreamJob):
     """Lands each export line once under orders/dt=<creation date>, and the lines that can't land in quarantine/."""
 
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        records = read_records(lines, schemas.ORDER_COLUMNS, keep=["line_id"])
-        landed = with_timestamps(records.withColumn("dt", leading_day(F.col("created_at"))).dropna(subset="dt"))
-
-        created_at = field_named(split_fields(F.col("csv_line")), split_header(F.col("csv_header")), "created_at")
-        undated = F.when(leading_day(unquote(created_at)).isNull(), "no_creation_date")
-        refused = with_line_fault(lines).withColumn("reason", F.coalesce("reason", undated)).dropna(subset="reason")
+    streamed = ("order_csv_lines",)
 
+    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
+        parsed = parse_lines(lines, schemas.ORDER_COLUMNS)
+        dated = computed_once(parsed, dt=F.when(F.col("reason").isNull(), leading_day(F.col("record.created_at"))))
+        landed = with_timestamps(dated.where(F.col("dt").isNotNull()).select("line_id", "record.*", "dt"))
+        reason = F.coalesce("reason", F.lit("no_creation_date")).alias("reason")
+        refused = dated.where(F.col("dt").isNull()).select(*lines.columns, reason)
         return {
             "orders": landed.writeStream.format("parquet").partitionBy("dt").option("path", self.folder("orders")),
             "quarantine": refused.writeStream.format("parquet").option("path", self.folder("quarantine")),

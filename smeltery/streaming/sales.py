@@ -42,6 +42,8 @@ class TrackDailySales(StreamJob):
     bought on which day tells a batch which of its buyers are new to a day.
     """
 
+    fixed = ("raw_customers",)
+
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, *, interval: str | None = None):
         super().__init__(spark, path, interval=interval)
         self.copies = silver.customer_copies(customers)

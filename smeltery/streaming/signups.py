@@ -54,6 +54,8 @@ class MatchSignups(StreamJob):
     streams go into one stored log, and a batch recomputes only the sign-ups within a day of something it brought.
     """
 
+    streamed = ("raw_customers", "raw_orders")
+
     def writers(self, landed_customers: DataFrame, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         at = F.col("created_at").alias("at")
         signups = landed_customers.where(customer_is_valid()).select("customer_id", at)

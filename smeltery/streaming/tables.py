@@ -16,6 +16,8 @@ from smeltery.streaming.job import StreamJob, each_batch
 class UpsertOrders(StreamJob):
     """Keeps one cleaned row per order whose customer is accepted in the fixed table `customers`."""
 
+    fixed = ("raw_customers",)
+
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, *, interval: str | None = None):
         super().__init__(spark, path, interval=interval)
         self.known = silver.customer_ids(customers)
@@ -34,6 +36,8 @@ class UpsertOrders(StreamJob):
 class TrackCustomerHistory(StreamJob):
     """Keeps a type 2 history of customers, in which a late record takes its place by updated_at."""
 
+    streamed = ("raw_customers",)
+
     def writers(self, landed_customers: DataFrame) -> dict[str, DataStreamWriter]:
         timeline = self.table("timeline")
 
