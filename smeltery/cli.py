@@ -1,6 +1,6 @@
 """Land a shop's exports, build and test its warehouse, and run reports and streams on it.
 
-The exit code is 0 on success, 1 if a model, declaration or data test failed, and 2 for unusable arguments.
+The exit code is 0 on success, 1 if a model, declaration, data test or load failed, and 2 for unusable arguments.
 """
 
 from __future__ import annotations
@@ -16,17 +16,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import catalog, schemas
-from smeltery.dates import as_date, yesterday
+from smeltery.dates import as_date, date_range, yesterday
+from smeltery.functions.times import day_literal
+from smeltery.incremental.daily import IncrementalTables
 from smeltery.ingest.backfill import backfill
 from smeltery.ingest.config import IngestConfig
 from smeltery.ingest.job import run_ingestion
+from smeltery.ingest.landing import compact
 from smeltery.plans.end_to_end import run_chain
 from smeltery.plans.warehouse import LAYERS, MODELS, Run, Warehouse
+from smeltery.quality.rejects import publish_passing_loads
 from smeltery.quality.runner import QualityReport, run_warehouse_tests
 from smeltery.quality.suites import SUITES
 from smeltery.session import build_session
 from smeltery.sources.external import declare_tables, landing_tables
 from smeltery.sources.tables import find_table, read_table
+from smeltery.storage import files
+from smeltery.storage.table import StoredTable
 from smeltery.streaming import JOBS
 from smeltery.streaming.job import arriving_files
 
@@ -67,6 +73,18 @@ def _declare(args: Namespace) -> int:
     return FAILED if any(outcome.status == "failed" for outcome in outcomes) else SUCCEEDED
 
 
+def _compact(args: Namespace) -> int:
+    """Write the landed tables without repeated rows to a folder that builds and queries take as a landing folder."""
+    spark = _session(args)
+    if files.absolute(spark, args.into) == files.absolute(spark, args.landing):
+        raise ValueError("--into must differ from --landing, where new dates keep arriving")
+    for name in ("customers", "orders"):
+        table = StoredTable(spark, files.join(args.into, name))
+        report = compact(read_table(spark, args.landing, f"raw_{name}"), table)
+        print(f"{name}: {report.groupBy().sum('rows_removed').first()[0] or 0} repeated rows left out")
+    return SUCCEEDED
+
+
 def _build(args: Namespace) -> int:
     """Build all models, or the selected layers and models."""
     given = {field.name: getattr(args, field.name, None) for field in fields(Run)}
@@ -83,6 +101,23 @@ def _snapshot(args: Namespace) -> int:
     return SUCCEEDED
 
 
+def _refresh(args: Namespace) -> int:
+    """Take the loads of one execution date, or a range, into the once-per-order tables and their totals."""
+    IncrementalTables(_session(args), args.warehouse).take_in(_loads(args, "raw_customers"), _loads(args, "raw_orders"))
+    return SUCCEEDED
+
+
+def _publish(args: Namespace) -> int:
+    """Publish the order loads of one execution date, or a range, that pass the quality gate; quarantine the others."""
+    places = (files.join(args.warehouse, name) for name in ("published_orders", "quarantined_loads"))
+    tables = (StoredTable(_session(args), place, cluster_by="dt") for place in places)
+    held = publish_passing_loads(_loads(args, "raw_orders"), *tables).where("NOT published")
+    if held.isEmpty():
+        return SUCCEEDED
+    held.orderBy("dt").show(held.count())
+    return FAILED
+
+
 def _test(args: Namespace) -> int:
     """Run the declared data tests and store their results."""
     tests = [test for suite in args.suites for test in SUITES[suite]]
@@ -106,7 +141,8 @@ def _sql(args: Namespace) -> int:
 def _stream(args: Namespace) -> int:
     """Run a streaming job on the files that arrive in a landing folder, from its saved progress."""
     spark, kind = _session(args), JOBS[args.job]
-    job = kind(spark, args.path, *(read_table(spark, args.landing, name) for name in kind.fixed), interval=args.interval)
+    fixed = [read_table(spark, args.landing, name) for name in kind.fixed]
+    job = kind(spark, args.path, *fixed, interval=args.interval)
     folders = {name: find_table(spark, args.landing, name) for name in kind.streamed}
     job.run(*(arriving_files(spark, path, schemas.TABLES[name], args.batch_bytes) for name, path in folders.items()))
     return SUCCEEDED
@@ -136,6 +172,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.over(_session(args), args.landing, args.warehouse)
 
 
+def _loads(args: Namespace, table: str) -> DataFrame:
+    landed = read_table(_session(args), args.landing, table)
+    return landed.where(landed.dt.between(*map(day_literal, date_range(args.execution_date, args.last))))
+
+
 def _verdict(report: QualityReport) -> int:
     report.results.orderBy("passed", "table_name", "column_name").show(sum(map(len, SUITES.values())), truncate=False)
     return FAILED if report.failed else SUCCEEDED
@@ -168,11 +209,13 @@ def _parser() -> ArgumentParser:
         own.set_defaults(handle=handle)
         return own.add_argument
 
-    config, landing, warehouse, database, result = (ArgumentParser(add_help=False) for _ in range(5))
+    config, landing, warehouse, database, dates, result = (ArgumentParser(add_help=False) for _ in range(6))
     config.add_argument("--config", required=True, help="a YAML, TOML or JSON file with a source and a target")
     landing.add_argument("--landing", required=True, help="the folder that holds customers/ and orders/")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the silver and gold tables")
     database.add_argument("--database", default="bronze", help="the catalog database of the external tables")
+    dates.add_argument("--execution-date", **day, default=yesterday(), help="by default yesterday")
+    dates.add_argument("--last", **day, help="also take the following dates up to this one")
     result.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     result.add_argument("--show", type=int, default=20, metavar="ROWS")
 
@@ -189,6 +232,9 @@ def _parser() -> ArgumentParser:
     option("--dry-run", action="store_true", help="check the declarations and create nothing")
     option("--continue-on-error", action="store_true")
 
+    option = command("compact", _compact, landing)
+    option("--into", required=True, help="the folder whose tables are replaced, once their row counts are checked")
+
     option = command("build", _build, landing, warehouse)
     option("--select", nargs="+", default=LAYERS, choices=[*LAYERS, *MODELS], metavar="LAYER_OR_MODEL")
     option("--execution-date", **day, help="the orders of this date are upserted; by default yesterday")
@@ -199,9 +245,9 @@ def _parser() -> ArgumentParser:
     option("--landed-within-days", type=int, help="read no partition later than this after the execution date")
     option("--run-id", help="resume the run of this name")
 
-    option = command("snapshot", _snapshot, landing, warehouse)
-    option("--execution-date", **day, help="by default yesterday")
-    option("--last", **day, help="also apply the following dates up to this one")
+    command("snapshot", _snapshot, landing, warehouse, dates)
+    command("refresh", _refresh, landing, warehouse, dates)
+    command("publish", _publish, landing, warehouse, dates)
 
     option = command("test", _test, landing, warehouse)
     option("--suites", nargs="+", default=list(SUITES), choices=SUITES)

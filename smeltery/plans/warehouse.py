@@ -151,10 +151,10 @@ class Warehouse:
         snapshot_customers(self.read("customers"), self.table(SNAPSHOT), first, last)
 
     def register_views(self) -> None:
-        """Make everything that has been built available to Spark SQL under its name, bronze as `bronze_<name>`."""
+        """Make every table in the folder available to Spark SQL under its name, and bronze as `bronze_<name>`."""
         self.build(["bronze"]).raise_for_failures()
-        for name in (*MODELS, SNAPSHOT, TEST_RESULTS):
-            if self.table(name).exists():
+        for name in files.list_names(self.spark, self.path):
+            if name.isidentifier() and self.table(name).exists():
                 self.table(name).read().createOrReplaceTempView(name)
 
     def summary(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.times import day_literal
 from smeltery.storage import files
+from smeltery.storage.table import StoredTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,8 +29,11 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema; of a compacted one, the current version."""
     path = find_table(spark, data_dir, name)
+    compacted = StoredTable(spark, path)
+    if compacted.exists():
+        return compacted.read().to(schemas.TABLES[name])
     with files.batched_listing(spark):
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
 

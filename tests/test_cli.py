@@ -8,8 +8,10 @@ import pytest
 
 from smeltery import catalog
 from smeltery.cli import main
+from smeltery.sources.tables import raw_orders
 from smeltery.storage.table import StoredTable
 from tests.compare import rows_of
+from tests.rows import DAY, customer, order, write_tables
 
 EXPORTS = {
     "customers": """customer_id,email,first_name,last_name,created_at,updated_at
@@ -62,12 +64,31 @@ def test_reports_and_streams_run_on_what_the_whole_chain_landed(spark, run, tmp_
     assert rows_of(StoredTable(spark, f"{tmp_path}/stream/orders").read(), "order_id") == [("R1",), ("R2",)]
 
 
+def test_refresh_releases_an_early_order_and_publish_holds_a_bad_load(spark, run, tmp_path):
+    next_day = date(2024, 12, 2)
+    landed = [order("R1", "late"), order("R1", "late"), order("R2", "late", amount="N/A", dt=next_day)]
+    write_tables(tmp_path / "landing", raw_customers=[customer("late", dt=next_day)], raw_orders=landed)
+    for day, publish_exits_with, totals in ((DAY, 0, []), (next_day, 1, [(1,)])):
+        assert run(f"refresh {{places}} --execution-date {day}") == 0
+        assert run(f"publish {{places}} --execution-date {day}") == publish_exits_with
+        for name in ("daily_totals", "customer_totals"):
+            assert rows_of(StoredTable(spark, f"{tmp_path}/warehouse/{name}").read(), "total_orders") == totals
+
+
+def test_a_date_that_landed_twice_counts_once_after_compaction(spark, run, tmp_path):
+    for name in ("customers", "orders", "orders"):
+        run(f"ingest --config {{here}}/{name}.json --execution-date 2024-12-01")
+    assert run("compact --landing {here}/landing --into {here}/compacted") == 0
+    assert [raw_orders(spark, f"{tmp_path}/{folder}").count() for folder in ("landing", "compacted")] == [2, 1]
+
+
 @pytest.mark.parametrize(
     ("command", "exit_code"),
     [
         ("build {places}", 1),
         ("declare --landing {here}/landing", 1),
         ("ingest --config {here}/absent.json --execution-date 2024-12-01", 2),
+        ("compact --landing {here}/landing --into {here}/landing/", 2),
         ("query no_such_query --data {here}", 2),
         ("query rfm_scores --data {here} --set colour=red", 2),
     ],
