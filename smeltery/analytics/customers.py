@@ -52,14 +52,12 @@ def status_migration(orders: DataFrame, year: int) -> DataFrame:
     """How many customers go from each activity status to each, between one month's end and the next in `year`."""
     month_ends = [date(year + month // 12, month % 12 + 1, 1) - ONE_DAY for month in range(13)]
     day = F.col("order_date_only")
-    last_days = orders.groupBy("customer_id").agg(*(F.max(F.when(day <= end, day)).alias(str(end)) for end in month_ends))
-    statuses = last_days.select(*(activity_status(F.col(str(end)), end).alias(str(end)) for end in month_ends))
-    moves = (
-        F.struct(F.lit(end).alias("month_end"), F.col(str(start)).alias("from_status"), F.col(str(end)).alias("to_status"))
-        for start, end in pairwise(month_ends)
+    statuses = orders.groupBy("customer_id").agg(
+        *(activity_status(F.max(F.when(day <= end, day)), end).alias(str(end)) for end in month_ends)
     )
+    moves = [part for start, end in pairwise(month_ends) for part in (F.lit(end), str(start), str(end))]
     return (
-        statuses.select(F.inline(F.array(*moves)))
+        statuses.select(F.stack(F.lit(12), *moves).alias("month_end", "from_status", "to_status"))
         .where(F.col("to_status") != NEVER_ORDERED)
         .groupBy("month_end", "from_status", "to_status")
         .agg(F.count("*").alias("customers"))

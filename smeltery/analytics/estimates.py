@@ -63,7 +63,8 @@ def heavy_customers(landed_orders: DataFrame, share: float = 0.004, error: float
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
         F.sum("records").alias("total_records"),
     )
-    estimates = merged.select(F.inline("top"), "total_records").toDF("customer_id", "estimated_records", "total_records")
+    listed = merged.select(F.inline("top"), "total_records")
+    estimates = listed.toDF("customer_id", "estimated_records", "total_records")
     return estimates.where(F.col("estimated_records") > F.col("total_records") * share)
 
 

@@ -67,7 +67,8 @@ def outcome_probabilities(landed_orders: DataFrame) -> DataFrame:
 def open_backlog(landed_orders: DataFrame, first: date, last: date, stalled_after_days: int = 7) -> DataFrame:
     """At the end of every date, the orders in each open status, and those among them that have long been untouched."""
     since, until = F.col("updated_at").cast("date"), F.col("until")
-    states = status_log(landed_orders).measure(until=first_after(since)).rows.where(F.col("status").isin(*OPEN_STATUSES))
+    log = status_log(landed_orders).measure(until=first_after(since))
+    states = log.rows.where(F.col("status").isin(*OPEN_STATUSES))
     starts = {"open_orders": since, "stalled_orders": F.date_add(since, stalled_after_days + 1)}
     spans = [span(F.concat("status", F.lit(f"_{kind}")), start, until) for kind, start in starts.items()]
     labels = [f"{status}_{kind}" for status in OPEN_STATUSES for kind in starts]

@@ -9,7 +9,8 @@ dates AS (SELECT d::DATE AS d FROM generate_series(DATE '2022-01-01', DATE '2024
 _STATUS_LOG = """
 WITH entries AS (
     SELECT order_id, updated_at, max(upper(trim(status, ' '))) AS status
-    FROM raw_orders WHERE order_id IS NOT NULL AND updated_at IS NOT NULL AND raw_orders.status IS NOT NULL GROUP BY ALL)"""
+    FROM raw_orders WHERE order_id IS NOT NULL AND updated_at IS NOT NULL AND raw_orders.status IS NOT NULL
+    GROUP BY ALL)"""
 
 SEGMENT_STATUS_MATRIX = f"""{_ORDERS},
 labelled AS (
@@ -32,7 +33,8 @@ SELECT month_end, {activity_of("last_day_before", "month_before")} AS from_statu
 FROM seen GROUP BY ALL"""
 
 DAILY_STATUS_COUNTS = f"""{_ORDERS},
-idle AS (SELECT d, d - max(sold_on) AS days FROM dates LEFT JOIN sold ON sold_on <= d WHERE year(d) = 2024 GROUP BY d, customer_id)
+idle AS (SELECT d, d - max(sold_on) AS days FROM dates LEFT JOIN sold ON sold_on <= d WHERE year(d) = 2024
+    GROUP BY d, customer_id)
 SELECT d AS as_of_date, count(*) FILTER (days <= 30) AS active_customers,
        count(*) FILTER (days BETWEEN 31 AND 90) AS at_risk_customers, count(*) FILTER (days > 90) AS churned_customers
 FROM idle GROUP BY d"""
@@ -42,7 +44,8 @@ cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM (SELECT customer_id, date_trunc('month', min(sold_on))::DATE AS cohort_month FROM sold GROUP BY ALL))
 SELECT cohort_month, date_diff('month', cohort_month, sold_on)::INT AS months_since, cohort_size,
-       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention, sum(amount) AS revenue
+       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+       sum(amount) AS revenue
 FROM sold JOIN cohorts USING (customer_id) GROUP BY 1, 2, 3"""
 
 RFM_SCORES = f"""{_ORDERS},
@@ -60,7 +63,8 @@ placed AS (
     SELECT sum(cents)::BIGINT AS spent,
            (1 + 10 * (row_number() OVER (ORDER BY sum(cents) DESC, customer_id) - 1) // count(*) OVER ())::INT AS decile
     FROM sold GROUP BY customer_id)
-SELECT decile, count(*) AS customers, min(spent) AS min_cents, max(spent) AS max_cents, sum(spent)::BIGINT AS total_cents,
+SELECT decile, count(*) AS customers, min(spent) AS min_cents, max(spent) AS max_cents,
+       sum(spent)::BIGINT AS total_cents,
        sum(spent) / nullif(sum(sum(spent)) OVER (), 0) AS revenue_share,
        sum(sum(spent)) OVER (ORDER BY decile) / nullif(sum(sum(spent)) OVER (), 0) AS cumulative_share
 FROM placed GROUP BY decile"""
@@ -70,7 +74,8 @@ spend AS (
     SELECT date_trunc('month', sold_on)::DATE AS sales_month, customer_id, count(*) AS total_orders,
            sum(cents)::BIGINT AS revenue_cents
     FROM sold SEMI JOIN valid_customers USING (customer_id) GROUP BY ALL)
-SELECT sales_month, (row_number() OVER (PARTITION BY sales_month ORDER BY revenue_cents DESC, customer_id))::INT AS place,
+SELECT sales_month,
+       (row_number() OVER (PARTITION BY sales_month ORDER BY revenue_cents DESC, customer_id))::INT AS place,
        customer_id, total_orders, revenue_cents,
        revenue_cents / nullif(sum(revenue_cents) OVER (PARTITION BY sales_month), 0) AS revenue_share
 FROM spend QUALIFY place <= 10"""
@@ -83,26 +88,32 @@ FROM sold WINDOW in_time AS (PARTITION BY customer_id ORDER BY sold_on, order_id
 
 SALES_CALENDAR = f"""{_ORDERS},
 daily AS (SELECT sold_on, count(*) AS n, sum(amount) AS revenue FROM sold GROUP BY ALL)
-SELECT d AS sales_date, sum(if(sold_on = d, n, 0))::BIGINT AS total_orders, sum(if(sold_on = d, revenue, 0)) AS total_revenue,
-       sum(if(d - sold_on < 7, revenue, 0)) / 7 AS revenue_7day_ma, sum(if(d - sold_on < 30, revenue, 0)) / 30 AS revenue_30day_ma,
+SELECT d AS sales_date, sum(if(sold_on = d, n, 0))::BIGINT AS total_orders,
+       sum(if(sold_on = d, revenue, 0)) AS total_revenue,
+       sum(if(d - sold_on < 7, revenue, 0)) / 7 AS revenue_7day_ma,
+       sum(if(d - sold_on < 30, revenue, 0)) / 30 AS revenue_30day_ma,
        sum(if(d - sold_on = 364, revenue, 0)) AS revenue_364_days_before
 FROM dates LEFT JOIN daily ON sold_on BETWEEN d - 364 AND d WHERE year(d) >= 2023 GROUP BY d"""
 
 PERIOD_ROLLUP = f"""{_ORDERS},
 periods AS (
     SELECT grain, date_trunc(grain, sold_on)::DATE AS period_start, count(*) AS total_orders,
-           count(DISTINCT customer_id) AS unique_customers, sum(amount) AS total_revenue, avg(amount) AS avg_order_value,
+           count(DISTINCT customer_id) AS unique_customers, sum(amount) AS total_revenue,
+           avg(amount) AS avg_order_value,
            count(*) FILTER (status = 'CANCELLED') AS cancelled_orders
     FROM sold, unnest(['week', 'month', 'quarter', 'year']) g(grain) GROUP BY ALL)
 SELECT p.*, earlier.total_revenue AS previous_revenue
 FROM periods p
-LEFT JOIN periods earlier ON earlier.grain = p.grain AND earlier.period_start + ('1 ' || earlier.grain)::INTERVAL = p.period_start"""
+LEFT JOIN periods earlier ON earlier.grain = p.grain
+    AND earlier.period_start + ('1 ' || earlier.grain)::INTERVAL = p.period_start"""
 
 NEW_VS_RETURNING = f"""{_ORDERS},
 visits AS (
-    SELECT sold_on, sum(amount) AS revenue, sold_on - lag(sold_on) OVER (PARTITION BY customer_id ORDER BY sold_on) AS gap
+    SELECT sold_on, sum(amount) AS revenue,
+           sold_on - lag(sold_on) OVER (PARTITION BY customer_id ORDER BY sold_on) AS gap
     FROM sold GROUP BY customer_id, sold_on)
-SELECT sold_on AS sales_date, count(*) - count(gap) AS new_customers, count(*) FILTER (gap <= 90) AS returning_customers,
+SELECT sold_on AS sales_date, count(*) - count(gap) AS new_customers,
+       count(*) FILTER (gap <= 90) AS returning_customers,
        count(*) FILTER (gap > 90) AS reactivated_customers, sum(if(gap IS NULL, revenue, 0)) AS new_revenue,
        sum(if(gap <= 90, revenue, 0)) AS returning_revenue, sum(if(gap > 90, revenue, 0)) AS reactivated_revenue
 FROM visits GROUP BY sold_on"""
@@ -158,6 +169,8 @@ WITH bought AS (
     SELECT *, count(*) OVER (PARTITION BY product) AS buyers, count(DISTINCT user_id) OVER () AS users
     FROM (SELECT DISTINCT user_id, lower(trim(product_name, ' ')) AS product FROM db_orders)
     WHERE user_id IS NOT NULL AND product IS NOT NULL)
-SELECT a.product AS product_a, b.product AS product_b, a.buyers AS buyers_a, b.buyers AS buyers_b, count(*) AS buyers_both,
+SELECT a.product AS product_a, b.product AS product_b, a.buyers AS buyers_a, b.buyers AS buyers_b,
+       count(*) AS buyers_both,
        count(*) * any_value(a.users) / (a.buyers * b.buyers) AS lift
-FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product < b.product GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
+FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product < b.product
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""

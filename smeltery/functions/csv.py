@@ -17,33 +17,28 @@ _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, quotes still on; null if the record is empty or wrongly quoted."""
+    """The texts that the fields of one record stand for; null if the record is empty or wrongly quoted."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_LINE_FIELD})"), 1)
     return (
         F.when(record == "", None)
         .when(~record.contains('"'), F.split(record, ","))
-        .when(
-            record.rlike(_WELL_QUOTED_LINE),
-            F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_LINE_FIELD})"), 1),
-        )
+        .when(record.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote))
     )
 
 
-def split_header(header: Column) -> Column:
-    """The entries of a header line, quotes still on. One that is no well-quoted record is split at its commas."""
-    return F.coalesce(split_fields(header), F.split(header, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a well-quoted field stands for."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_named(fields: Column, header_fields: Column, name: str) -> Column:
-    """The field under the first header entry called `name`, quotes still on; null if there is no such entry."""
-    bare = F.array_position(header_fields, name)
-    quoted = F.array_position(header_fields, '"' + name.replace('"', '""') + '"')
-    return F.get(fields, F.when(bare > 0, bare).otherwise(quoted).cast("int") - 1)
+def split_header(header: Column) -> Column:
+    """The column names in a header line. One that is no well-quoted record is split at its commas."""
+    return F.coalesce(split_fields(header), F.split(header, ","))
+
+
+def field_named(fields: Column, names: Column, name: str) -> Column:
+    """The field under the first of the header's `names` that is `name`; null if there is none."""
+    return F.get(fields, F.array_position(names, name).cast("int") - 1)
 
 
 def split_records(text: Column) -> Column:

@@ -12,7 +12,8 @@ SELECT customer_id, lower(trim(o.email, ' ')) AS email, trim(o.first_name, ' ')
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
 FROM offers o
 WHERE NOT EXISTS (
-    FROM offers e WHERE e.customer_id = o.customer_id AND e.created_at < o.created_at AND e.updated_at >= o.updated_at)"""
+    FROM offers e WHERE e.customer_id = o.customer_id AND e.created_at < o.created_at
+        AND e.updated_at >= o.updated_at)"""
 
 _OBSERVED = f"""{CLEANING},
 observed AS (
@@ -22,7 +23,8 @@ observed AS (
 CUSTOMER_VERSIONS = f"""{_OBSERVED},
 changes AS (
     FROM observed QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY updated_at))
-SELECT customer_id, (row_number() OVER in_time)::INT AS version_no, tracked.email, tracked.first_name, tracked.last_name,
+SELECT customer_id, (row_number() OVER in_time)::INT AS version_no, tracked.email, tracked.first_name,
+       tracked.last_name,
        updated_at AS valid_from, lead(updated_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW in_time AS (PARTITION BY customer_id ORDER BY updated_at)"""
 

@@ -40,8 +40,9 @@ def person_records(landed_customers: DataFrame, exported_customers: DataFrame, u
     def unified(rows: DataFrame, prefix: str, account_id: Column, name: Column) -> DataFrame:
         name, email = _squeezed(name), F.lower(_squeezed(F.col("email")))
         unidentified = F.concat(F.lit("unidentified:"), F.md5(F.concat_ws("\n", name, email)))
+        account = F.when(F.trim(account_id) != "", F.concat(F.lit(prefix), account_id)).otherwise(unidentified)
         return rows.select(
-            F.when(F.trim(account_id) != "", F.concat(F.lit(prefix), account_id)).otherwise(unidentified).alias("account"),
+            account.alias("account"),
             F.nullif(name, F.lit("")).alias("name"),
             F.when(email.rlike(_DELIVERABLE), email).alias("email"),
             "created_at",
@@ -83,6 +84,7 @@ def golden_records(identified: DataFrame) -> DataFrame:
         ranking = F.struct(*preferences, F.coalesce("updated_at", "created_at"), name)
         return F.max(F.when(F.col(name).isNotNull(), ranking))[name].alias(name)
 
+    seen_in = (F.when(F.bool_or(F.col("source") == source), source) for source in SOURCES)
     return sorted_aggregate(
         identified,
         ["person_id"],
@@ -92,7 +94,7 @@ def golden_records(identified: DataFrame) -> DataFrame:
         F.max("updated_at").alias("last_updated_at"),
         F.count_distinct("account").alias("n_accounts"),
         F.count("*").alias("n_records"),
-        F.concat_ws(",", *(F.when(F.bool_or(F.col("source") == source), source) for source in SOURCES)).alias("sources"),
+        F.concat_ws(",", *seen_in).alias("sources"),
     )
 
 

@@ -6,7 +6,8 @@ from smeltery.plans.sql import CLEANING, CUSTOMER_RECENCY
 MISTYPED_REGISTRATIONS = f"""{CLEANING},
 latest AS (FROM valid_customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_RECENCY}) = 1),
 people AS (
-    SELECT customer_id, lower(trim(email, ' ')) AS address, [lower(trim(first_name, ' ')), lower(trim(last_name, ' '))] AS name
+    SELECT customer_id, lower(trim(email, ' ')) AS address,
+           [lower(trim(first_name, ' ')), lower(trim(last_name, ' '))] AS name
     FROM latest)
 SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, a.address AS email_a, b.address AS email_b
 FROM people a JOIN people b ON a.name = b.name AND a.customer_id < b.customer_id AND a.address <> b.address

@@ -29,7 +29,8 @@ GROUP BY ALL"""
 BACKFILL_TOTALS = f"SELECT created_at::DATE AS dt, {_CONTROL_TOTALS} FROM db_orders WHERE dt IS NOT NULL GROUP BY ALL"
 
 _LATEST_CUSTOMER = f"""
-    WHERE customer_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_RECENCY}) = 1"""
+    WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {CUSTOMER_RECENCY}) = 1"""
 
 MERGED_CUSTOMERS = f"""
 WITH kept AS (SELECT * EXCLUDE (dt) FROM raw_customers {_LATEST_CUSTOMER}),
@@ -112,5 +113,6 @@ SELECT 'raw_orders' AS origin, order_id, customer_id, NULL::VARCHAR AS product_n
        upper(trim(o.status, ' ')) AS status, created_at
 FROM raw_orders o
 UNION ALL
-SELECT 'db_orders', order_id::VARCHAR, user_id::VARCHAR, product_name, amount::DOUBLE, upper(trim(status, ' ')), created_at
+SELECT 'db_orders', order_id::VARCHAR, user_id::VARCHAR, product_name, amount::DOUBLE, upper(trim(status, ' ')),
+       created_at
 FROM db_orders"""

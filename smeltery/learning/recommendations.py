@@ -42,7 +42,8 @@ def recommend(database_orders: DataFrame, places: int = 10) -> DataFrame:
     rankings = sequences(materialize(scores), ["taste"], ["descending", "item"]).measure(rank=sum_before(F.lit(1))).rows
 
     reach = F.least(F.col("size") + places, F.lit(products))
-    candidates = lookup(members.withColumn("rank", F.explode(F.sequence(F.lit(0), reach - 1))), rankings, ["taste", "rank"])
+    ranks = members.withColumn("rank", F.explode(F.sequence(F.lit(0), reach - 1)))
+    candidates = lookup(ranks, rankings, ["taste", "rank"])
     place = F.row_number().over(Window.partitionBy("holder").orderBy("rank"))
     return (
         lookup(candidates, bought, ["holder", "item"], "left_anti")

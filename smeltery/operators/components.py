@@ -54,7 +54,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("lot"), F.col(name).alias("node"))
 
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(drawn("one"), drawn("other")).alias("best"))
+    best = F.least(drawn("one"), drawn("other"))
+    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), best.alias("best"))
     return materialize(sorted_aggregate(offers, ["node"], F.min("best")["node"].alias("leader")))
 
 

@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key, in a form whose hot keys adaptive execution can split."""
+"""Joins of many rows to a table of keys, in a form whose hot keys adaptive execution can split."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to `table`, which has at most one row per `key`. The columns of `rows` keep their order.
+    """Join `rows` to the rows of `table` that have their `key`. The columns of `rows` keep their order.
 
     Spark broadcasts `table` if it measures small, and otherwise splits the partitions of hot keys. It can split
     only where both sides come straight from a shuffle, which a table just grouped by `key` does not. Joining on

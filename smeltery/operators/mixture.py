@@ -27,7 +27,8 @@ def taste_groups(holdings: DataFrame, items: int, groups: int, steps: int = 8, s
     """
     slots = min(16 * max(items, 1), MAX_SLOTS)
     slot = F.pmod(F.xxhash64("item"), F.lit(slots)).cast("int")
-    baskets = materialize(holdings.groupBy("holder").agg(F.count("*").alias("size"), F.collect_set(slot).alias("slots")))
+    contents = F.count("*").alias("size"), F.collect_set(slot).alias("slots")
+    baskets = materialize(holdings.groupBy("holder").agg(*contents))
 
     memberships = _memberships(np.zeros(groups), np.random.default_rng(seed).normal(size=(slots, groups)))
     for _ in range(steps):

@@ -18,12 +18,12 @@ from smeltery.storage.scratch import scratch_dir
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed customers, one to one, through the view `bronze_customers`."""
+    """The landed customers, one to one, published as the view `bronze_customers`."""
     return _build(spark, data_dir, "customers")
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed orders, one to one, through the view `bronze_orders`."""
+    """The landed orders, one to one, published as the view `bronze_orders`."""
     return _build(spark, data_dir, "orders")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import trimmed_lower, trimmed_upper
+from smeltery.operators.joins import lookup
 from smeltery.plans.rules import customer_is_valid, parse_orders, valid_order_records
 
 CUSTOMER_COLUMNS = ("customer_id", "email", "first_name", "last_name", "full_name", "created_at", "updated_at")
@@ -65,11 +66,11 @@ def clean_orders(orders: DataFrame, customers: DataFrame, *, strict: bool = Fals
     """Valid order records, once for each row of the cleaned `customers` that has their customer_id.
 
     A record whose amount or date cannot be read is dropped, unless `strict` asks to raise `UnparsableOrder`.
-    Neither side is grouped before the join, which lets adaptive execution split a hot customer on both of them.
     """
     if strict:
         _require_parsable(orders)
-    return valid_orders(orders).join(customers.select("customer_id"), "customer_id").select(*ORDER_COLUMNS)
+    valid = valid_orders(orders).select(*ORDER_COLUMNS)
+    return lookup(valid, customers.select("customer_id"), ["customer_id"], "inner")
 
 
 def _require_parsable(orders: DataFrame) -> None:

@@ -14,7 +14,10 @@ def amount_of(text: str) -> str:
 
 
 def day_of(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    return (
+        rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+        f" AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    )
 
 
 def timestamp_of(text: str) -> str:
@@ -59,7 +62,9 @@ def csv_records(table: str, columns: tuple[str, ...]) -> str:
         WHERE len(fields) = len(names))"""
 
 
-ORDER_RECENCY = newest_first("updated_at", "customer_id", "order_date", "quantity", "raw_amount", "raw_status", "created_at", "dt")
+ORDER_RECENCY = newest_first(
+    "updated_at", "customer_id", "order_date", "quantity", "raw_amount", "raw_status", "created_at", "dt"
+)
 CUSTOMER_RECENCY = newest_first("updated_at", "email", "first_name", "last_name", "created_at")
 ORDER_COLUMNS = "order_id, customer_id, order_date, sold_on AS order_date_only, amount, status, created_at, updated_at"
 
@@ -111,7 +116,8 @@ per_id AS (
            count(*) FILTER (status = 'DELIVERED') AS delivered_orders,
            count(*) FILTER (status = 'CANCELLED') AS cancelled_orders,
            sum(ifnull(amount, 0)) AS lifetime_value, lifetime_value / count(*) AS avg_order_value,
-           min(order_date) AS first_order_date, max(order_date) AS last_order_date, max(sold_on) AS last_order_date_only,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+           max(sold_on) AS last_order_date_only,
            {segment_of("total_orders")} AS customer_segment, {activity_of("max(sold_on)")} AS customer_status
     FROM (SELECT DISTINCT customer_id FROM valid_customers) LEFT JOIN clean_orders USING (customer_id)
     GROUP BY customer_id)

@@ -37,7 +37,9 @@ def repeated_values(landed: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
         versions.select(F.explode(tested).alias("column_name", "tested_value"), "copies", "first_dt", "last_dt")
         .where(F.col("tested_value").isNotNull())
         .groupBy("column_name", "tested_value")
-        .agg(F.sum("copies").alias("n_records"), F.count("*").alias("n_versions"), *_landing_span("first_dt", "last_dt"))
+        .agg(
+            F.sum("copies").alias("n_records"), F.count("*").alias("n_versions"), *_landing_span("first_dt", "last_dt")
+        )
         .where(F.col("n_records") > 1)
     )
 

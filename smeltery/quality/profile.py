@@ -22,7 +22,8 @@ def text_profile(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     # A count of no rows for each column keeps it in the profile of an empty table.
-    none = local_table(rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, n long")
+    zeros = [(name, None, 0) for name in columns]
+    none = local_table(rows.sparkSession, zeros, "column_name string, value string, n long")
     value, trimmed = F.col("value"), F.trim("value")
     top = F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("rarity"), value)))
     return (

@@ -123,6 +123,7 @@ def _tally(tests: Sequence[DataTest], tables: Tables) -> dict[DataTest, _Tally]:
         parts.append(tables(table).agg(F.create_map(*counts).alias("counts")))
     for test in tests:
         if not isinstance(test, NotNull):
-            parts.append(test.count_failures(tables).select(F.create_map(F.lit(labels[test]), "failures").alias("counts")))
+            labelled = F.create_map(F.lit(labels[test]), "failures")
+            parts.append(test.count_failures(tables).select(labelled.alias("counts")))
     found = {label: count for part in stack(parts).collect() for label, count in part.counts.items()}
     return {test: _Tally(found[f"table {test.table}"], found[labels[test]]) for test in tests}

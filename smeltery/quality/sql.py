@@ -49,7 +49,8 @@ _SILVER_ORDER_TESTS = _tests(
 )
 SILVER_TEST_RESULTS = f"""
 WITH silver_customers AS ({SILVER_CUSTOMERS}), silver_orders AS ({SILVER_ORDERS})
-SELECT * EXCLUDE (rows_checked), failures = 0 AS passed FROM ({_SILVER_CUSTOMER_TESTS} UNION ALL {_SILVER_ORDER_TESTS})"""
+SELECT * EXCLUDE (rows_checked), failures = 0 AS passed
+FROM ({_SILVER_CUSTOMER_TESTS} UNION ALL {_SILVER_ORDER_TESTS})"""
 
 _CUSTOMER_MART_TESTS = _tests(
     "gold_customer_metrics",
@@ -65,7 +66,8 @@ _DAILY_MART_TESTS = _tests(
     unique="sales_date",
 )
 GOLD_TEST_RESULTS = f"""
-WITH gold_customer_metrics AS MATERIALIZED ({GOLD_CUSTOMER_METRICS}), gold_daily_sales AS MATERIALIZED ({GOLD_DAILY_SALES})
+WITH gold_customer_metrics AS MATERIALIZED ({GOLD_CUSTOMER_METRICS}),
+gold_daily_sales AS MATERIALIZED ({GOLD_DAILY_SALES})
 SELECT *, failures = 0 AS passed FROM ({_CUSTOMER_MART_TESTS} UNION ALL {_DAILY_MART_TESTS})"""
 
 _TESTABLE = [
@@ -133,7 +135,8 @@ FROM raw_customers WHERE reject_reason IS NOT NULL"""
 
 REJECTED_ORDERS = f"""{CLEANING}
 FROM (
-    SELECT order_id, customer_id, order_date, quantity, raw_amount AS amount, raw_status AS status, created_at, updated_at, dt,
+    SELECT order_id, customer_id, order_date, quantity, raw_amount AS amount, raw_status AS status, created_at,
+           updated_at, dt,
            CASE WHEN order_id IS NULL THEN 'null_order_id' WHEN customer_id IS NULL THEN 'null_customer_id'
                 WHEN order_date IS NULL THEN 'null_order_date' WHEN sold_on IS NULL THEN 'bad_order_date'
                 WHEN raw_amount IS NULL THEN 'null_amount' WHEN o.amount IS NULL THEN 'bad_amount'
@@ -169,7 +172,8 @@ SELECT sold_on AS sales_date, mart.orders AS mart_orders, mart.revenue AS mart_r
 FROM mart JOIN accepted USING (sold_on) LEFT JOIN actual USING (sold_on)"""
 
 GATE_VERDICTS = f"""{CLEANING}
-SELECT dt, count(*) AS raw_rows, count(*) FILTER (NOT is_valid) AS invalid_rows, invalid_rows * 10 <= raw_rows AS published,
+SELECT dt, count(*) AS raw_rows, count(*) FILTER (NOT is_valid) AS invalid_rows,
+       invalid_rows * 10 <= raw_rows AS published,
        if(published, raw_rows - invalid_rows, 0) AS published_rows,
        if(published, sum(amount) FILTER (is_valid), 0) AS published_amount
 FROM judged_orders GROUP BY dt"""
@@ -180,7 +184,8 @@ TEXT_PROFILE = " UNION ALL ".join(
          SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                 count(*) - count(v) AS null_count, count(*) FILTER (regexp_full_match(v, ' *')) AS blank_count,
                 count(*) FILTER (NOT regexp_full_match(v, ' *') AND (v LIKE ' %' OR v LIKE '% ')) AS padded_count,
-                count(DISTINCT v) AS distinct_count, min(length(v))::INT AS min_length, max(length(v))::INT AS max_length,
+                count(DISTINCT v) AS distinct_count, min(length(v))::INT AS min_length,
+                max(length(v))::INT AS max_length,
                 (SELECT v FROM commonest) AS top_value, (SELECT n FROM commonest) AS top_count
          FROM cells)"""
     for table, columns in (

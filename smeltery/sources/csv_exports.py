@@ -6,22 +6,35 @@ Each record is then read under its own header, so exports whose columns drift fr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.csv import decode_file, field_named, split_fields, split_header, split_records, unquote
-from smeltery.functions.text import quoted_name
+from smeltery.functions.csv import decode_file, field_named, split_fields, split_header, split_records
 from smeltery.operators.columns import computed_once
 from smeltery.operators.joins import lookup
+from smeltery.storage.scratch import materialize
 
 MAX_COLUMNS = 10_000
 
 
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of UTF-8 files that hold one record per line. A large file is read by many tasks.
+class Exports(NamedTuple):
+    """The `lines` of some exports, and the cheapest table in which all their `headers` can be found."""
 
-    A line that repeats its file's header, as in concatenated exports, is not a data line.
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Exports:
+        return cls(lines, lines)
+
+
+def split_files(spark: SparkSession, path: str, needed_column: str) -> Exports:
+    """UTF-8 files that hold one record per line. A large file is read by many tasks.
+
+    A header that doesn't mention `needed_column` counts as empty, so that the search for headers need not keep the
+    text of ordinary lines. A line that repeats its file's header, as in concatenated exports, is not a data line.
     """
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     value = F.col("value")
@@ -30,14 +43,17 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("csv_line"),
         F.col("_metadata.file_block_start").alias("_offset"),
     )
-    headers = (
+    line = F.col("csv_line")
+    headers = materialize(
         lines.where(F.col("_offset") == 0)
         .withColumn("_position", F.monotonically_increasing_id())
+        .groupBy("file_name", F.when(line.contains(needed_column), line).otherwise("").alias("_candidate"))
+        .agg(F.min("_position").alias("_position"))
         .groupBy("file_name")
-        .agg(F.min_by("csv_line", "_position").alias("csv_header"))
+        .agg(F.min_by("_candidate", "_position").alias("csv_header"))
     )
     with_header = lookup(lines.drop("_offset"), headers, ["file_name"], "inner")
-    return with_header.where(F.col("csv_line") != F.col("csv_header"))
+    return Exports(with_header.where(line != F.col("csv_header")), headers)
 
 
 def whole_files(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -57,20 +73,20 @@ def lines_of_whole_files(exports: DataFrame) -> DataFrame:
     return numbered.where(F.col("_position") > 0).drop("_position")
 
 
-def header_columns(lines: DataFrame) -> list[str]:
+def header_columns(headers: DataFrame) -> list[str]:
     """Every column name that some header holds, by its earliest position and then by name."""
     names = (
-        lines.select("csv_header")
+        headers.select("csv_header")
         .distinct()
         .select(F.posexplode(split_header(F.col("csv_header"))))
-        .groupBy(unquote(F.col("col")).alias("name"))
+        .groupBy(F.col("col").alias("name"))
         .agg(F.min("pos").alias("pos"))
         .orderBy("pos", "name")
         .take(MAX_COLUMNS + 1)
     )
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do these files have headers?")
-    return [row["name"] for row in names]
+    return [row["name"] for row in names if row["name"]]
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -89,10 +105,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         .when(found < expected, "too_few_fields")
         .otherwise("too_many_fields")
     )
-    quoted = {f"_field_{place}": field_named(fields, names, name) for place, name in enumerate(columns)}
-    record = F.struct(*(unquote(F.col(field)).alias(name) for field, name in zip(quoted, columns)))
-    parsed = {"field_count": found, "reason": reason, "record": record}
-    return split.withColumns(quoted).withColumns(parsed).select(*lines.columns, *parsed)
+    record = F.struct(*(field_named(fields, names, name).alias(name) for name in columns))
+    return split.withColumns({"field_count": found, "reason": reason, "record": record}).drop("_names", "_fields")
 
 
 def read_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -24,6 +24,9 @@ from smeltery.storage.scratch import materialize, scratch_dir
 
 Notes = Mapping[str, object]
 
+# This many dates are spread over all shuffle partitions: one date each on a cluster, runs of them with few partitions.
+_DATES_PER_SHUFFLE = 256
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -40,8 +43,8 @@ _UNWRITTEN = _Version(0, [], StructType(), {})
 class StoredTable:
     """The table in folder `path`, for one writer at a time and any number of readers.
 
-    `cluster_by` names a column whose equal values are stored together. Choose one that follows time: changes to
-    recent rows then rewrite only recent files, and filters on it skip the others.
+    `cluster_by` names a date column by which rows are stored together. Changes to recent rows then rewrite only
+    recent files, and filters on it skip the others.
 
     Every write takes `notes`, a few JSON values that are published together with the rows and carried on to later
     versions. Jobs keep their progress there, which is what makes them safe to repeat.
@@ -115,7 +118,7 @@ class StoredTable:
         keys = self._scan([added], base.schema).select(*key)
         touched, kept = self._locate(base, keys)
         if touched:
-            kept.append(self._write(lacking_key(self._scan(touched, base.schema), keys)))
+            kept.append(self._write(self._untouched(self._scan(touched, base.schema), keys)))
         self._publish(base, [*kept, added], notes)
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
@@ -129,7 +132,7 @@ class StoredTable:
         stored = self._scan(touched, base.schema)
         combined = combine(having_key(stored, keys))
         self._require_columns(base, combined.schema)
-        rewritten = self._write(lacking_key(stored, keys).unionByName(self._clustered(combined)))
+        rewritten = self._write(self._untouched(stored, keys).unionByName(self._clustered(combined)))
         self._publish(base, [*kept, rewritten], notes)
 
     def fold(
@@ -187,7 +190,14 @@ class StoredTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if self.cluster_by is None or is_small(rows):
             return rows
-        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+        run_length = max(_DATES_PER_SHUFFLE // int(self.spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        by_run = rows.withColumn("_dates", F.floor(F.unix_date(self.cluster_by) / run_length))
+        return by_run.hint("rebalance", "_dates").drop("_dates").sortWithinPartitions(self.cluster_by)
+
+    def _untouched(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored rows without `keys`. If these are too many to broadcast, the join scatters the dates."""
+        rows = lacking_key(stored, keys)
+        return rows if is_small(keys) else self._clustered(rows)
 
     @staticmethod
     def _new_folder() -> str:

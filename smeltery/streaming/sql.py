@@ -23,7 +23,7 @@ FROM ({GOLD_DAILY_SALES})"""
 
 _EARLIEST_FIRST = ", ".join(
     f"{column} NULLS FIRST"
-    for column in ("dt", "customer_id", "order_date", "quantity", "raw_amount", "raw_status", "created_at", "updated_at")
+    for column in "dt customer_id order_date quantity raw_amount raw_status created_at updated_at".split()
 )
 
 CLOSED_DAYS = f"""{CLEANING},
@@ -41,13 +41,16 @@ faults AS (
            order_id IS NULL OR customer_id IS NULL AS no_key, coalesce(amount, 0) <= 0 AS bad_amount,
            coalesce(status, '') NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'CANCELLED') AS bad_status
     FROM typed_orders WHERE created_at IS NOT NULL)
-SELECT period_start, count(*) AS records, count(*) FILTER (no_key) AS null_keys, count(*) FILTER (bad_amount) AS bad_amounts,
-       count(*) FILTER (bad_status) AS bad_statuses, count(*) FILTER (no_key OR bad_amount OR bad_status) AS bad_records,
+SELECT period_start, count(*) AS records, count(*) FILTER (no_key) AS null_keys,
+       count(*) FILTER (bad_amount) AS bad_amounts,
+       count(*) FILTER (bad_status) AS bad_statuses,
+       count(*) FILTER (no_key OR bad_amount OR bad_status) AS bad_records,
        bad_records * 10 > records AS alert
 FROM faults GROUP BY period_start"""
 
 SIGNUP_ORDERS = f"""{CLEANING}
-SELECT c.customer_id, c.created_at AS signed_up_at, count(DISTINCT order_id) AS orders_24h, min(o.created_at) AS first_order_at
+SELECT c.customer_id, c.created_at AS signed_up_at, count(DISTINCT order_id) AS orders_24h,
+       min(o.created_at) AS first_order_at
 FROM valid_customers c
 LEFT JOIN valid_orders o
     ON o.customer_id = c.customer_id AND o.created_at BETWEEN c.created_at AND c.created_at + INTERVAL 24 HOUR

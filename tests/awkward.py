@@ -21,14 +21,14 @@ DAYS += [date(2024, 6, 30), date(2024, 7, 1), date(2024, 10, 2), date(2024, 10,
 DAYS += [date(2024, 11, 27) + timedelta(days) for days in range(8)]
 TIMES_OF_DAY = [timedelta(seconds=seconds) for seconds in (0, 600, 600.000001, 9000, 21600, 86399.999999)]
 
-ODD_IDS = [None, "", " ", "c1", " C1", "Ω", "\U0001f600", "￿"]
+ODD_IDS = [None, "", " ", "c1", " C1", "Ω", "\U0001f600", "\uffff"]
 ODD_DATES = [None, "", "2024", "2024-02-30", "01/12/2024", " 2024-12-01", "2024-12-1", "0000-01-01", "٢٠٢٤-١٢-٠١"]
 ODD_DATES += ["2024-12-011", "0999-01-01", "1582-10-10", "1970-01-01", "2022-12-30", "2025-03-01", "9999-12-31"]
 ODD_AMOUNTS = [None, "", " ", "0", "-0", "-1", "NaN", "Infinity", "inf", "1e999", "1e-999", "N/A", "$5", "1,000", "1d"]
 ODD_AMOUNTS += ["0x1p3", "1_0", ".", "1.2.3", " 12.50 ", "1e2", "+7", ".5", "5.", "10.005", "0.001"]
 ODD_STATUSES = [None, "", " ", " pending ", "Delivered", "cancelled ", "SHIPPED\t", "retourné", "X" * 300]
 ODD_EMAILS = [None, "", "@.", "a.b@c", "no-at.example", " ÉVA@Shop.Example ", "a@\nb.example", "\tp1@shop.example"]
-ODD_NAMES = [None, "", " ", " Ada ", "ADA", "Ada\t", " Bo", "李", 'O"Quill, Jr.', "back\\slash", "n" * 3000]
+ODD_NAMES = [None, "", " ", " Ada ", "ADA", "Ada\t", "\u00a0Bo", "李", 'O"Quill, Jr.', "back\\slash", "n" * 3000]
 ODD_CLOCKS = ["", "2024-12-01", "2024-12-01T10:00:00", "2024-12-01 25:00:00", " 2024-12-01 10:00:00", "2024-13-01"]
 ODD_CLOCKS += ["2024-12-01 10:00", "2024-12-01 10:00:00.1234567", "2024-12-01\t10:00:00", "2024-12-01 10:00:00Z"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery import dates
 from smeltery.functions import labels
-from smeltery.functions.csv import split_fields, split_records, unquote
+from smeltery.functions.csv import split_fields, split_records
 from smeltery.functions.parsing import cents, leading_day, parse_amount, parse_day, parse_timestamp
 from smeltery.functions.text import looks_like_email, trimmed_upper
 from smeltery.functions.times import among_days, on_dates
@@ -72,7 +72,7 @@ def test_an_email_needs_a_dot_after_an_at_sign(check):
 
 
 def test_trimming_removes_only_spaces(check):
-    check(trimmed_upper, {" retourné ": "RETOURNÉ", "\tpaid": "\tPAID", "paid ": "PAID "})
+    check(trimmed_upper, {" retourné ": "RETOURNÉ", "\tpaid": "\tPAID", "paid\u00a0": "PAID\u00a0"})
 
 
 def test_segment_boundaries(check):
@@ -94,7 +94,7 @@ def test_any_fields_come_back_from_their_csv_line(check):
         csv.writer(line, quoting=quoting).writerow(fields)
         expected[line.getvalue().removesuffix("\r\n")] = list(fields)
     wrongly_quoted = ["", '"', 'a"b', '"a"b', '"a,b', ' "a"', '"a" ,b', '"a\\"b"']
-    check(lambda line: F.transform(split_fields(line), unquote), expected | dict.fromkeys(wrongly_quoted))
+    check(split_fields, expected | dict.fromkeys(wrongly_quoted))
 
 
 def test_long_csv_texts_are_read_whole(check):

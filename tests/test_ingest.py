@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from smeltery import schemas
 from smeltery.ingest import landing, queries
 from smeltery.ingest.backfill import backfill, completed_ranges, pending_ranges
 from smeltery.ingest.config import CsvFiles, IngestConfig, ParquetTable, Target
@@ -56,9 +55,9 @@ def landed(spark, folder: Path, *columns: str) -> list[tuple]:
 
 def test_each_file_is_read_under_its_own_header(spark, exports, folder):
     config = exports(
-        '﻿id,note,created_at\r\n1," a, ""b"" ",2024-12-01 12:00:00\r\n2,,2024-12-01 25:00:00\r\n',
+        '\ufeffid,note,created_at\r\n1," a, ""b"" ",2024-12-01 12:00:00\r\n2,,2024-12-01 25:00:00\r\n',
         "created_at,id\n2024-12-01 12:00:00,007\n2024-12-01T12:00:00,4\n2024-12-02 12:00:00,2024-12-01\n,6",
-        "id\n2024-12-01\n",
+        "id\ncreated_at\n2024-12-01\n",
         "",
     )
     assert run_ingestion(spark, config, "2024-12-01") == 3
@@ -76,7 +75,7 @@ def test_a_large_file_is_divided_among_tasks_without_losing_its_header(spark, ex
     config = exports("id,created_at\n" + "".join(f"{number},2024-12-01\n" for number in range(2000)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    assert config.source.lines(session).rdd.getNumPartitions() > 1
+    assert config.source.exports(session).lines.rdd.getNumPartitions() > 1
     assert run_ingestion(session, config, DAY) == len(set(landed(spark, folder, "id"))) == 2000
 
 
@@ -215,7 +214,7 @@ def test_whole_files_land_as_the_standard_csv_module_reads_them(spark, request,
     data_dir, expected = request.getfixturevalue(data), []
     for export in pq.read_table(table_path(data_dir, "user_csv_files")).to_pylist():
         try:
-            text = export["file_bytes"].decode(export["file_encoding"]).removeprefix("﻿")
+            text = export["file_bytes"].decode(export["file_encoding"]).removeprefix("\ufeff")
             header, *records = csv.reader(io.StringIO(text, newline=""), strict=True)
         except (UnicodeError, csv.Error):
             continue

@@ -41,7 +41,8 @@ def test_churn_is_ranked_as_well_as_by_recency_and_beats_any_constant(spark, dat
         FROM current_orders GROUP BY customer_id HAVING recency_days IS NOT NULL"""
     rows = checked(queries.churn_prediction(spark, data_dir), facts, data_dir)
     assert rows.churn_probability.between(0, 1).all()
-    assert area_under_roc(rows.churn_probability, rows.churned) >= area_under_roc(rows.recency_days, rows.churned) - 0.03
+    by_recency = area_under_roc(rows.recency_days, rows.churned)
+    assert area_under_roc(rows.churn_probability, rows.churned) >= by_recency - 0.03
     assert ((rows.churn_probability - rows.churned) ** 2).mean() < rows.churned.var(ddof=0)
 
 

@@ -8,25 +8,34 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.ingest.config import CsvLines, IngestConfig, Target
+from smeltery.ingest.job import extract
 from smeltery.operators.joins import having_key, lacking_key, lookup
 from smeltery.operators.sequences import last_before, sequences, sum_before
 from smeltery.plans import gold, silver
 from smeltery.plans.current import current_orders
 from smeltery.plans.warehouse import Run
-from smeltery.session import BROADCAST_LIMIT, ROWS_PER_TASK
-from smeltery.sources.tables import raw_orders
+from smeltery.session import BROADCAST_LIMIT, ROWS_PER_TASK, scoped_settings
+from smeltery.sources.tables import raw_customers, raw_orders, table_path
 from tests.compare import rows_of
 from tests.rows import DAY, order, orders
 
 ROWS = 60_000
+# The JVM never compiles a method of more bytes than this, and runs it many times more slowly.
+COMPILABLE_BYTES = 8000
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
+def largest_method(rows: DataFrame) -> int:
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows.select("*"), "codegen"))))
+
+
 def largest_task(rows: DataFrame, column: str) -> int:
     """The most rows that one task of the last stage produced."""
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(column))
@@ -81,10 +90,17 @@ def test_the_plan_of_a_sequence_stays_small_with_the_most_cut_points(cluster):
     session.conf.set(ROWS_PER_TASK, 2)
     numbered = sequences(session.range(ROWS), [], ["id"]).measure(earlier=sum_before(F.lit(1)))
     chained = numbered.measure(previous=last_before(F.col("earlier"))).rows
-    assert len(plan_of(chained)) < 100_000
+    assert len(plan_of(chained)) < 100_000 and largest_method(chained) <= COMPILABLE_BYTES
     assert chained.where("earlier = id AND previous = id - 1").count() == ROWS - 1
 
 
+def test_parsing_and_cleaning_generate_methods_that_the_jvm_compiles(spark, sample_data):
+    config = IngestConfig(CsvLines(table_path(sample_data, "order_csv_lines")), Target("unused"))
+    cleaned = silver.clean_orders(raw_orders(spark, sample_data), raw_customers(spark, sample_data))
+    assert largest_method(extract(spark, config, DAY, DAY)) <= COMPILABLE_BYTES
+    assert largest_method(cleaned) <= COMPILABLE_BYTES
+
+
 def test_versions_of_a_hot_order_are_reduced_before_the_shuffle(spark, sample_data):
     plan = plan_of(current_orders(raw_orders(spark, sample_data)))
     assert plan.count("hashpartitioning(") == 1 and plan.index("1, Partial") < plan.index("hashpartitioning(")

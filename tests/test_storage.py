@@ -17,7 +17,7 @@ from tests.faults import STOPPED, failing_when_read, stops_before_publishing
 
 @pytest.fixture
 def table(any_spark, tmp_path) -> StoredTable:
-    return StoredTable(any_spark, str(tmp_path / "data" / "a table"), cluster_by="value")
+    return StoredTable(any_spark, str(tmp_path / "data" / "a table"))
 
 
 def pairs(table: StoredTable, *rows: tuple):
@@ -42,11 +42,22 @@ def test_a_large_table_rewrites_only_the_files_that_hold_a_changed_key(spark_at_
     for key in (0, 10, 20):
         table.append(pairs(table, (key, "old"), (key + 1, "old")))
     before = set(table.read().inputFiles())
-    table.fold(pairs(table, (10, "recent")), ["key"], lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
+    greatest = F.max("value").alias("value")
+    table.fold(pairs(table, (10, "recent")), ["key"], lambda rows: rows.groupBy("key").agg(greatest))
     assert len(before - set(table.read().inputFiles())) == 1
     assert rows_of(table.read().where("key in (10, 11)")) == [(10, "recent"), (11, "old")]
 
 
+def test_dates_stay_together_when_a_merge_shuffles_the_stored_rows(spark_at_scale, tmp_path):
+    table = StoredTable(spark_at_scale, str(tmp_path), cluster_by="day")
+    rows = spark_at_scale.range(4000).withColumn("day", F.date_from_unix_date((F.col("id") / 4).cast("int")))
+    with scoped_settings(spark_at_scale, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.replace(rows)
+        table.overwrite_keys(rows.where("id % 100 = 0").select("id"), rows.limit(0))
+    places = table.read().select("day", "_metadata.file_name").distinct()
+    assert places.count() == 1000 and places.select("file_name").distinct().count() > 1
+
+
 def test_a_failed_or_stopped_write_leaves_the_previous_version(table):
     table.replace(pairs(table, (1, "a")), {"load": 1})
     with pytest.raises(Exception, match=STOPPED):
