@@ -71,8 +71,11 @@ def heavy_customers(landed_orders: DataFrame, share: float = 0.004, error: float
 def orphan_screen(landed_orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Customer ids in the orders that are certainly unknown. It raises no false alarm and misses about 1 in 600."""
     named = landed_orders.select("customer_id", "dt").where(F.col("customer_id").isNotNull())
-    orphans = BloomFilter.of(customer_ids, "customer_id").surely_absent(named, "customer_id")
-    return orphans.groupBy("customer_id").agg(F.count("*").alias("n_records"), F.min("dt").alias("first_dt"))
+    known = BloomFilter.of(customer_ids, "customer_id")
+    totals = F.count("*").alias("n_records"), F.min("dt").alias("first_dt")
+    if known.fits_in_memory:
+        return known.surely_absent(named, "customer_id").groupBy("customer_id").agg(*totals)
+    return known.surely_absent(named.groupBy("customer_id").agg(*totals), "customer_id")
 
 
 def in_sample(key: Column, fraction: float, seed: int) -> Column:

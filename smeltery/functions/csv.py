@@ -46,8 +46,8 @@ def split_records(text: Column) -> Column:
     return F.when(text.rlike(_WELL_QUOTED_FILE), F.regexp_extract_all(text, F.lit(_RECORD), 0))
 
 
-def decode_file(content: Column, encoding: Column) -> Column:
-    """A file's text without its byte-order mark; null if the bytes are not in the named encoding.
+def decode_text(content: Column, encoding: Column) -> Column:
+    """The text of a file or line without a byte-order mark; null if the bytes are not in the named encoding.
 
     This runs in Python because Spark's `decode` either fails the job or replaces the bad bytes.
     """

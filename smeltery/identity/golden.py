@@ -24,6 +24,8 @@ from smeltery.session import concurrently
 from smeltery.storage.scratch import materialize
 
 SOURCES = ("raw_customers", "customer_csv_lines", "db_users")
+# An account's name is its id after one of these, since the ids of the two shops are unrelated.
+CUSTOMER, USER = "customer:", "user:"
 
 # Latin letters with diacritics, and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -49,8 +51,8 @@ def person_records(landed_customers: DataFrame, exported_customers: DataFrame, u
             "updated_at",
         )
 
-    customer = ("customer:", F.col("customer_id"), F.concat_ws(" ", "first_name", "last_name"))
-    user = ("user:", F.col("id").cast("string"), F.col("name"))
+    customer = (CUSTOMER, F.col("customer_id"), F.concat_ws(" ", "first_name", "last_name"))
+    user = (USER, F.col("id").cast("string"), F.col("name"))
     records = unified(landed_customers, *customer), unified(exported_customers, *customer), unified(users, *user)
     return stack_labelled("source", dict(zip(SOURCES, records)))
 
@@ -98,6 +100,30 @@ def golden_records(identified: DataFrame) -> DataFrame:
     )
 
 
+def person_values(links: DataFrame, orders: DataFrame, database_orders: DataFrame) -> DataFrame:
+    """Per person_id of `links`, which has one row per account: the orders in each shop and their joint value.
+
+    `orders` are the first shop's current orders. In the second shop, those with a positive amount count.
+    """
+
+    def totals(rows: DataFrame, prefix: str, buyer: str, shop: str) -> DataFrame:
+        account = F.concat(F.lit(prefix), F.col(buyer).cast("string")).alias("account")
+        return rows.groupBy(account).agg(F.count("*").alias(shop), F.sum("amount").cast("double").alias("value"))
+
+    first = totals(orders, CUSTOMER, "customer_id", "first_shop_orders")
+    second = totals(database_orders.where(F.col("amount") > 0), USER, "user_id", "second_shop_orders")
+    return (
+        lookup(links, stack([first, second]), ["account"])
+        .fillna(0)
+        .groupBy("person_id")
+        .agg(
+            F.count("*").alias("n_accounts"),
+            *(F.sum(shop).alias(shop) for shop in ("first_shop_orders", "second_shop_orders")),
+            F.sum("value").alias("lifetime_value"),
+        )
+    )
+
+
 def _squeezed(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery import schemas
 from smeltery.identity import duplicates, golden
 from smeltery.ingest.job import with_timestamps
+from smeltery.plans.current import read_current_orders
 from smeltery.sources.csv_exports import read_records
 from smeltery.sources.tables import raw_customers, read_table
 
@@ -31,6 +32,12 @@ def customer_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _identified_records(spark, data_dir).select("account", "person_id").distinct()
 
 
+def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's orders and lifetime value over all their accounts in both shops."""
+    orders = read_current_orders(spark, data_dir), read_table(spark, data_dir, "db_orders")
+    return golden.person_values(customer_account_links(spark, data_dir), *orders)
+
+
 def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "customer_csv_lines")
     exported = with_timestamps(read_records(lines, schemas.CUSTOMER_COLUMNS))

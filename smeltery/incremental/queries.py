@@ -1,6 +1,6 @@
 """Incremental maintenance as ready-made queries.
 
-Each builds its tables in scratch space from the loads before `execution_date`, then takes in the later loads.
+Those with an `execution_date` build their tables in scratch space from the loads before it, then take in the others.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from smeltery.dates import AS_OF_DATE, EXECUTION_DATE, ONE_DAY
 from smeltery.incremental.drift import drifted_orders
 from smeltery.incremental.marts import CustomerTotals, DailyTotals, Mart
 from smeltery.incremental.orders import CurrentOrders
+from smeltery.incremental.restatements import revenue_by_load
 from smeltery.incremental.retry import OrderHold
 from smeltery.operators.joins import having_key
 from smeltery.plans.gold import with_customer_labels
@@ -35,6 +36,11 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return drifted_orders(raw_orders(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each load changed each day's revenue, which explains why a figure differs from what was reported before."""
+    return revenue_by_load(raw_orders(spark, data_dir))
+
+
 def late_customer_retry(spark: SparkSession, data_dir: str, *, execution_date: date = EXECUTION_DATE) -> DataFrame:
     """The orders that landed before their customer, and how long each was held."""
     hold = OrderHold(spark, scratch_dir(spark, "order_hold"))

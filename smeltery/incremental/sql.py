@@ -16,6 +16,23 @@ FROM current_orders c LEFT JOIN seen s ON s.order_id = c.order_id
 WHERE s.order_id IS NULL OR s.customer_id <> c.customer_id OR s.sold_on <> c.sold_on OR s.amount <> c.amount
    OR s.status <> c.status"""
 
+REVENUE_BY_LOAD = f"""{CLEANING},
+states AS (
+    SELECT order_id, loaded_on, {{day: sold_on, amount: amount}} AS sale
+    FROM (SELECT DISTINCT order_id, dt AS loaded_on FROM valid_orders) JOIN valid_orders USING (order_id)
+    WHERE dt <= loaded_on
+    QUALIFY row_number() OVER (PARTITION BY order_id, loaded_on ORDER BY {ORDER_RECENCY}) = 1),
+moves AS (
+    SELECT *, lag(sale) OVER (PARTITION BY order_id ORDER BY loaded_on) AS was FROM states
+    QUALIFY sale IS DISTINCT FROM was),
+entries AS (
+    SELECT sale.day, loaded_on, sale.amount FROM moves
+    UNION ALL SELECT was.day, loaded_on, -was.amount FROM moves WHERE was IS NOT NULL)
+SELECT day AS sales_date, loaded_on AS dt, count(*) FILTER (amount > 0) AS orders_booked,
+       count(*) FILTER (amount < 0) AS orders_withdrawn, sum(amount) AS revenue_change,
+       sum(sum(amount)) OVER (PARTITION BY day ORDER BY loaded_on) AS revenue_after
+FROM entries GROUP BY day, loaded_on"""
+
 HELD_ORDERS = f"""{CLEANING},
 known AS (SELECT customer_id, min(dt) AS known_on FROM valid_customers GROUP BY ALL),
 landed AS (SELECT order_id, customer_id, min(dt) AS landed_on FROM valid_orders GROUP BY ALL)

@@ -31,9 +31,14 @@ class BloomFilter:
         words = rows.groupBy(_word(key, size).alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
         return cls(materialize(words), size)
 
+    @property
+    def fits_in_memory(self) -> bool:
+        """Whether every executor can hold the filter, so that a probe needs no shuffle."""
+        return self.size <= MAX_BROADCAST_WORDS
+
     def surely_absent(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is certainly not in the set. A few others that aren't in it go unnoticed."""
-        words = F.broadcast(self.words) if self.size <= MAX_BROADCAST_WORDS else self.words
+        words = F.broadcast(self.words) if self.fits_in_memory else self.words
         probed = lookup(rows.withColumn("_word", _word(key, self.size)), words, ["_word"])
         unset = F.bitwise_not(F.coalesce("_bits", F.lit(0).cast("bigint")))
         return probed.where(_bits(key).bitwiseAND(unset) != 0).drop("_word", "_bits")

@@ -5,13 +5,14 @@ Each record is then read under its own header, so exports whose columns drift fr
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.csv import decode_file, field_named, split_fields, split_header, split_records
+from smeltery.functions.csv import decode_text, field_named, split_fields, split_header, split_records
 from smeltery.operators.columns import computed_once
 from smeltery.operators.joins import lookup
 from smeltery.storage.scratch import materialize
@@ -30,20 +31,20 @@ class Exports(NamedTuple):
         return cls(lines, lines)
 
 
-def split_files(spark: SparkSession, path: str, needed_column: str) -> Exports:
-    """UTF-8 files that hold one record per line. A large file is read by many tasks.
+def split_files(spark: SparkSession, path: str, encoding: str, needed_column: str) -> Exports:
+    """Files with one record per line and single-byte line feeds. A large file is read by many tasks.
 
     A header that doesn't mention `needed_column` counts as empty, so that the search for headers need not keep the
     text of ordinary lines. A line that repeats its file's header, as in concatenated exports, is not a data line.
     """
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    value = F.col("value")
+    value, line = F.col("value"), F.col("csv_line")
+    decoded = value if codecs.lookup(encoding).name == "utf-8" else decode_text(value.cast("binary"), F.lit(encoding))
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("csv_line"),
         F.col("_metadata.file_block_start").alias("_offset"),
-    )
-    line = F.col("csv_line")
+        decoded.alias("csv_line"),
+    ).withColumn("csv_line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
     headers = materialize(
         lines.where(F.col("_offset") == 0)
         .withColumn("_position", F.monotonically_increasing_id())
@@ -66,7 +67,7 @@ def whole_files(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 def lines_of_whole_files(exports: DataFrame) -> DataFrame:
     """The records of whole files, quoted line breaks included. Undecodable and wrongly quoted files give none."""
-    text = decode_file(F.col("file_bytes"), F.col("file_encoding"))
+    text = decode_text(F.col("file_bytes"), F.col("file_encoding"))
     split = exports.select("file_name", split_records(text).alias("_records"))
     headed = split.withColumn("csv_header", F.get("_records", 0))
     numbered = headed.select("file_name", "csv_header", F.posexplode_outer("_records").alias("_position", "csv_line"))

@@ -41,6 +41,8 @@ class StreamJob(ABC):
     streamed: tuple[str, ...] = ("raw_orders",)
     fixed: tuple[str, ...] = ()
     state_grows_with_rows = False
+    # Every state partition costs files in every batch. Unless this is set, there is one per shuffle partition.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, path: str, *, interval: str | None = None):
         self.spark = spark
@@ -59,7 +61,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries from their saved progress."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with scoped_settings(self.spark, _DISK_STATE if self.state_grows_with_rows else {}):
+        settings = dict(_DISK_STATE) if self.state_grows_with_rows else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        with scoped_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", self.folder("progress", name)).start()
                 for name, writer in self.writers(*streams).items()

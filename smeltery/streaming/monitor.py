@@ -35,6 +35,8 @@ def fault_counts(landed_orders: DataFrame, period: str = "24 hours", every: str
 class MonitorOrderQuality(StreamJob):
     """Keeps `fault_counts` up to date. Its state is one row per period, so it needs no watermark."""
 
+    state_partitions = 4
+
     def writers(self, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         periods = self.table("periods")
 

@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.session import concurrently
+from smeltery.session import concurrently, is_small
 from smeltery.sources.tables import split_at
 from smeltery.storage import files
 from smeltery.storage.scratch import scratch_dir, scratch_folder
 from smeltery.streaming.job import StreamJob, arriving_files
 
+SMALL_STATE_PARTITIONS = 4
+
 
 def replay(job: StreamJob, *tables: DataFrame, clock: str = "dt", deliveries: int = 3) -> DataFrame:
     """Send every row of `tables` through `job` in `clock` order, and return what the job then holds.
@@ -21,6 +23,8 @@ def replay(job: StreamJob, *tables: DataFrame, clock: str = "dt", deliveries: in
     each and started again from its saved progress for the next.
     """
     spark = job.spark
+    if job.state_grows_with_rows and all(map(is_small, tables)):
+        job.state_partitions = SMALL_STATE_PARTITIONS
     inboxes = [scratch_dir(spark, "inbox") for _ in tables]
     streams = [arriving_files(spark, files.join(inbox, "*"), table.schema) for inbox, table in zip(inboxes, tables)]
     cuts = _even_cuts(tables[0], clock, deliveries)

@@ -1,8 +1,10 @@
 """The command line, from exports to reports. The exports are made up."""
 
 import json
+import re
 import shlex
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -108,6 +110,11 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert all(f"{name}(" in listing and query.__doc__ for name, query in catalog.all_queries().items())
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(catalog.all_queries())
+
+
 def test_parameters_take_the_types_of_their_defaults():
     queries = catalog.all_queries()
     assert catalog.parse_parameters(queries["silver_orders"], {"strict": "False"}) == {"strict": False}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.analytics import estimates, order_flow, queries
+from smeltery.operators import bloom
 from smeltery.plans.sql import CLEANING
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import december, order, orders
@@ -60,7 +61,9 @@ def test_heavy_customers_outlast_a_flood_of_ids_that_overflows_the_sketch(spark)
     assert_heavy_customers(rows_of(estimates.heavy_customers(rows)), {"first": 2100, "": 2100}, 400_000)
 
 
-def test_the_orphan_screen_raises_no_false_alarm_and_misses_few(spark, data_dir):
+@pytest.mark.parametrize("broadcast_words", [bloom.MAX_BROADCAST_WORDS, 0])
+def test_the_orphan_screen_raises_no_false_alarm_and_misses_few(spark, data_dir, monkeypatch, broadcast_words):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", broadcast_words)
     orphans = exact(
         """SELECT customer_id, count(*), min(dt) FROM raw_orders ANTI JOIN valid_customers USING (customer_id)
            WHERE customer_id IS NOT NULL GROUP BY ALL""",

@@ -1,11 +1,14 @@
 """Linking accounts to people, on made-up people whose accounts are known."""
 
+from decimal import Decimal
+
 import pytest
 
 from smeltery.identity import duplicates, golden
+from smeltery.plans.current import current_orders
 from smeltery.storage.scratch import materialize
 from tests.compare import rows_of
-from tests.rows import customer, customers, december, table, user
+from tests.rows import customer, customers, december, order, orders, purchase, table, user
 
 
 def named(customer_id: str | None, name: str, email: str | None, **changes) -> dict:
@@ -50,6 +53,15 @@ def test_the_golden_record_takes_the_newest_usable_values_and_loses_no_record(id
     assert sum(person.n_records for person in people.values()) == identified.count() == 63
 
 
+def test_a_persons_value_adds_up_all_their_accounts(spark, identified):
+    links = identified.select("account", "person_id").distinct()
+    first = orders(spark, order("R1", "eva1"), order("R1", "eva1"), order("R2", "eva2"), order("R3", "1"))
+    second = table(spark, "db_orders", [purchase(1), purchase(2, amount=Decimal(-5)), purchase(3, None)])
+    values = rows_of(golden.person_values(links, current_orders(first), second))
+    assert [row for row in values if row[2:] != (0, 0, 0)] == [("customer:eva1", 3, 2, 1, pytest.approx(29.99))]
+    assert sum(n_accounts for _, n_accounts, *_ in values) == links.count()
+
+
 def test_an_email_links_up_to_fifty_holders(spark):
     rows = [customer(f"{size}-{number}", f"{size}@shop.example") for size in (50, 51) for number in range(size)]
     sizes = rows_of(duplicates.email_clusters(customers(spark, *rows, *rows)), "cluster_size")

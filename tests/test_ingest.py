@@ -71,12 +71,15 @@ def test_a_bad_line_costs_only_itself(spark, exports, folder):
     assert landed(spark, folder, "id") == [("2",), ("4",)]
 
 
-def test_a_large_file_is_divided_among_tasks_without_losing_its_header(spark, exports, folder):
-    config = exports("id,created_at\n" + "".join(f"{number},2024-12-01\n" for number in range(2000)))
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "cp1252"])
+def test_a_large_file_is_divided_among_tasks_without_losing_its_header(spark, exports, folder, encoding):
+    ids = sorted(f"é€{number}" for number in range(2000))
+    config = exports("id,created_at\r\n" + "".join(f"{key},2024-12-01\r\n" for key in ids), encoding=encoding)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
     assert config.source.exports(session).lines.rdd.getNumPartitions() > 1
-    assert run_ingestion(session, config, DAY) == len(set(landed(spark, folder, "id"))) == 2000
+    assert run_ingestion(session, config, DAY) == 2000
+    assert landed(spark, folder, "id") == [(key,) for key in ids]
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "iso-8859-1", "utf-16"])

@@ -62,6 +62,7 @@ SQL = {
     "column_profile": quality_sql.TEXT_PROFILE,
     "orders_upsert_latest": incremental_sql.LATEST_ACCEPTED_ORDERS,
     "incremental_drift_audit": incremental_sql.DRIFTED_ORDERS,
+    "revenue_restatements": incremental_sql.REVENUE_BY_LOAD,
     "late_customer_retry": incremental_sql.HELD_ORDERS,
     "daily_sales_incremental_refresh": incremental_sql.DAILY_TOTALS,
     "customer_metrics_incremental_refresh": incremental_sql.CUSTOMER_TOTALS,
