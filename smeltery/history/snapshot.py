@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery import dates
 from smeltery.functions.times import instant, on_dates
 from smeltery.operators.joins import stack
-from smeltery.operators.latest import hashed_first, latest_per_key
+from smeltery.operators.latest import latest_per_key
 from smeltery.plans import silver
 from smeltery.plans.current import CUSTOMER_RECENCY
 from smeltery.plans.rules import customer_is_valid
@@ -58,11 +58,12 @@ def _chain(versions: DataFrame) -> DataFrame:
 
     A customer has at most one offer per date, so the calendar bounds these windows.
     """
-    in_turn = Window.partitionBy(*hashed_first(["customer_id"])).orderBy("_run", "valid_from")
+    in_turn = Window.partitionBy("_hash", "customer_id").orderBy("_run", "valid_from")
     newest_so_far = F.max("valid_from").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        versions.withColumn("_opens", F.coalesce(F.col("valid_from") > newest_so_far, F.lit(True)))
+        versions.withColumn("_hash", F.xxhash64("customer_id"))
+        .withColumn("_opens", F.coalesce(F.col("valid_from") > newest_so_far, F.lit(True)))
         .where("_opens")
         .withColumn("valid_to", F.lead("valid_from").over(in_turn))
-        .drop("_run", "_opens")
+        .drop("_hash", "_run", "_opens")
     )

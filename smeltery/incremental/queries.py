@@ -15,19 +15,18 @@ from smeltery.incremental.marts import CustomerTotals, DailyTotals, Mart
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.incremental.restatements import revenue_by_load
 from smeltery.incremental.retry import OrderHold
-from smeltery.operators.joins import having_key
 from smeltery.plans.gold import with_customer_labels
-from smeltery.plans.silver import customer_ids
+from smeltery.plans.silver import customer_copies, of_customers
 from smeltery.sources.tables import raw_customers, raw_orders, split_at
-from smeltery.storage.scratch import scratch_dir
+from smeltery.storage.scratch import materialize, scratch_dir
 
 
 def orders_upsert_latest(spark: SparkSession, data_dir: str, *, execution_date: date = EXECUTION_DATE) -> DataFrame:
     """One cleaned row per order of an accepted customer, after two daily upserts and one of all later loads."""
-    known = customer_ids(raw_customers(spark, data_dir))
+    accepted = materialize(customer_copies(raw_customers(spark, data_dir)))
     orders = CurrentOrders(spark, scratch_dir(spark, "orders"))
     for load in split_at(raw_orders(spark, data_dir), "dt", [execution_date + timedelta(days) for days in range(3)]):
-        orders.upsert(having_key(load, known))
+        orders.upsert(of_customers(load, accepted))
     return orders.read()
 
 

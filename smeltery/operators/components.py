@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import sorted_aggregate
-from smeltery.session import rows_per_task
 from smeltery.storage.scratch import materialize
 
 
@@ -26,21 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named after the least node in it, and that component's `size`.
 
     `links` has the text columns `one` and `other`. In each step every node merges into whichever of itself and its
-    neighbours draws the lowest lot, which shrinks any graph, even a long chain, by a steady share. The steps go on
-    until what is left fits into one task.
+    neighbours draws the lowest lot. That shrinks any graph, even a long chain, by a steady share, so the number of
+    steps grows only with the logarithm of its size.
     """
     edges, merges = _simple_edges(links), []
-    while edges.count() > rows_per_task(links.sparkSession):
+    while not merges or not edges.isEmpty():
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("one", "other"):
             edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
         edges = _simple_edges(edges)
 
-    roots = materialize(_roots_of_few(edges))
+    roots = merges.pop().toDF("node", "root")
     for leaders in reversed(merges):
         resolved = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
-        roots = materialize(resolved.select("node", F.coalesce("root", "leader").alias("root")))
+        roots = resolved.select("node", F.coalesce("root", "leader").alias("root"))
+    roots = materialize(roots)
     names = sorted_aggregate(roots, ["root"], F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, names, ["root"]).drop("root")
 
@@ -57,21 +56,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     best = F.least(drawn("one"), drawn("other"))
     offers = edges.select(F.explode(F.array("one", "other")).alias("node"), best.alias("best"))
     return materialize(sorted_aggregate(offers, ["node"], F.min("best")["node"].alias("leader")))
-
-
-def _roots_of_few(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"], batch["other"]):
-                parent[root(one)] = root(other)
-        yield pd.DataFrame({"node": list(parent), "root": [root(node) for node in parent]}, dtype=object)
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, root string")

@@ -41,7 +41,9 @@ def absorption_chances(moves: DataFrame, ends: Mapping[str, str], max_dense_move
         onward = lookup(exits, chances.withColumnRenamed("state", "next_state"), ["next_state"]).fillna(0.0)
         means = (F.least(F.sum(F.col("share") * F.col(name)), F.lit(1.0)).alias(name) for name in ends)
         chances = materialize(stack([chances, onward.groupBy("state").agg(*means)]))
-    return chances
+    # A state whose only moves formed a loop has lost them all on the way, and reaches no end.
+    stranded = lacking_key(moves.select("state").distinct(), chances.select("state"))
+    return stack([chances, stranded]).fillna(0.0)
 
 
 def _shares(chain: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.columns import computed_once
-from smeltery.operators.latest import hashed_first
 from smeltery.session import cores, is_small, rows_per_task
 from smeltery.storage.scratch import materialize
 
@@ -24,7 +23,7 @@ MAX_CUTS = 65_535
 BLOCKS_PER_CORE = 8
 MIN_BLOCK_ROWS = 1000
 
-_GROUP, _BLOCK = "_group", "_block"
+_GROUP, _BLOCK, _HASH = "_group", "_block", "_block_hash"
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_GROUP, _BLOCK)
+        return self._rows.drop(_GROUP, _BLOCK, _HASH)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Filter rows or add columns between two calls of `measure`, keeping the blocks."""
@@ -93,10 +92,9 @@ class Sequences:
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one column for each named measure."""
-        is_cut = _BLOCK in self._rows.columns
-        blocks = Window.partitionBy(*hashed_first([*self._group, _BLOCK] if is_cut else self._group))
+        blocks = Window.partitionBy(_HASH, *_block_key(self._rows, self._group))
         rows = self._rows.withColumns({name: m.over(m.value, blocks, self._order) for name, m in measures.items()})
-        if is_cut:
+        if _BLOCK in self._rows.columns:
             rows = _attach(rows, self._carries(measures), [*self._group, _BLOCK])
             totals = {name: m.with_carry(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
             rows = rows.withColumns(totals).drop("_carry")
@@ -123,7 +121,12 @@ def sequences(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Se
         rows, group = rows.withColumn(_GROUP, F.hash(*order).bitwiseAND(0)), [_GROUP]
     if not is_small(rows):
         rows = _cut_long_groups(materialize(rows), group, order)
-    return Sequences(rows, tuple(group), tuple(order))
+    # The hash makes sorting fast. As a column of its own it also lets all later windows share one shuffle.
+    return Sequences(rows.withColumn(_HASH, F.xxhash64(*_block_key(rows, group))), tuple(group), tuple(order))
+
+
+def _block_key(rows: DataFrame, group: Sequence[str]) -> list[str]:
+    return [*group, _BLOCK] if _BLOCK in rows.columns else list(group)
 
 
 def _cut_long_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

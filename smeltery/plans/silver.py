@@ -51,6 +51,11 @@ def customer_copies(customers: DataFrame) -> DataFrame:
     return customer_ids(customers).groupBy("customer_id").agg(F.count("*").alias("copies"))
 
 
+def of_customers(orders: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The order rows, each once, whose customer is in `accepted`, a table like that of `customer_copies`."""
+    return lookup(orders, accepted, ["customer_id"], "left_semi")
+
+
 def with_order_types(records: DataFrame) -> DataFrame:
     """After `parse_orders`: put the number in the place of the amount's text, and standardize the status."""
     cleaned = {"amount": F.col("parsed_amount"), "status": trimmed_upper("status")}

@@ -7,11 +7,11 @@ that file appears, readers see the previous version, whatever became of the job.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ Notes = Mapping[str, object]
 _DATES_PER_SHUFFLE = 256
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Version:
     number: int
     paths: list[str]
@@ -104,7 +104,7 @@ class StoredTable:
             folder = self._write(self._clustered(rows))
         if check:
             check(self._scan([folder], rows.schema))
-        self._publish(replace(base, schema=rows.schema, partition_by=partition_by), [folder], notes)
+        self._publish(dataclasses.replace(base, schema=rows.schema, partition_by=partition_by), [folder], notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows`, creating the table if need be."""
@@ -123,24 +123,15 @@ class StoredTable:
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Hand the stored rows that match `keys` to `combine`, and store what it returns in their place."""
-        current = self.read()
-        base = self._changeable(current.schema)
-        if not is_small(current):
-            # Knowing their true size, Spark sends a few keys to the stored rows instead of shuffling the table.
-            keys = materialize(keys.distinct(), self.spark)
-        touched, kept = self._locate(base, keys)
-        stored = self._scan(touched, base.schema)
-        combined = combine(having_key(stored, keys))
-        self._require_columns(base, combined.schema)
-        rewritten = self._write(self._untouched(stored, keys).unionByName(self._clustered(combined)))
-        self._publish(base, [*kept, rewritten], notes)
+        self._merge(self._measured(keys), combine, notes)
 
     def fold(
         self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> None:
         """Store what `reduce` makes of `rows` together with the stored rows of their keys, if there are any."""
         if self.exists():
-            self.merge(rows.select(*key), lambda stored: reduce(stored.select(*rows.columns).union(rows)), notes)
+            rows = self._measured(rows)
+            self._merge(rows.select(*key), lambda stored: reduce(stored.select(*rows.columns).union(rows)), notes)
         else:
             self.replace(reduce(rows), notes)
 
@@ -163,9 +154,22 @@ class StoredTable:
         latest = self.version
         kept = map(self._load, range(latest, max(latest - max(keep_versions, 1), 0), -1))
         needed = {path for state in kept for path in self._files(state)}
-        written = self._files(replace(self._current(), paths=["data/*"])) if latest else []
+        written = self._files(dataclasses.replace(self._current(), paths=["data/*"])) if latest else []
         return [files.join(self.path, path) for path in written if path not in needed]
 
+    def _merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None) -> None:
+        base = self._changeable(self._current().schema)
+        touched, kept = self._locate(base, keys)
+        stored = self._scan(touched, base.schema)
+        combined = combine(having_key(stored, keys))
+        self._require_columns(base, combined.schema)
+        rewritten = self._write(self._untouched(stored, keys).unionByName(self._clustered(combined)))
+        self._publish(base, [*kept, rewritten], notes)
+
+    def _measured(self, batch: DataFrame) -> DataFrame:
+        """A batch that is cheap to read again, and whose true size lets Spark broadcast its keys if they are few."""
+        return batch if is_small(self.read()) and is_small(batch) else materialize(batch, self.spark)
+
     def _locate(self, state: _Version, keys: DataFrame) -> tuple[list[str], list[str]]:
         """Divide a version's paths into those that a change to `keys` must rewrite and those it can keep."""
         stored = self._scan(state.paths, state.schema)
@@ -240,7 +244,7 @@ class StoredTable:
         return _Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
     def _publish(self, base: _Version, paths: list[str], notes: Notes | None) -> None:
-        state = replace(base, number=base.number + 1, paths=paths, notes={**base.notes, **(notes or {})})
+        state = dataclasses.replace(base, number=base.number + 1, paths=paths, notes={**base.notes, **(notes or {})})
         entry = {**vars(state), "schema": state.schema.jsonValue()}
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(entry))
         self._known = state

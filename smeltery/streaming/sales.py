@@ -46,7 +46,7 @@ class TrackDailySales(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, *, interval: str | None = None):
         super().__init__(spark, path, interval=interval)
-        self.copies = silver.customer_copies(customers)
+        self.copies = materialize(silver.customer_copies(customers))
         self.figures = self.table("figures")
         self.buyers = self.table("buyers", cluster_by="sales_date")
 

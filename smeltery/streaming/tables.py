@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from smeltery.history.versions import CUSTOMER_HISTORY
 from smeltery.incremental.marts import CustomerTotals
 from smeltery.incremental.orders import CurrentOrders
-from smeltery.operators.joins import having_key
 from smeltery.plans import silver
+from smeltery.storage.scratch import materialize
 from smeltery.streaming.job import StreamJob, each_batch
 
 
@@ -20,12 +20,12 @@ class UpsertOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, *, interval: str | None = None):
         super().__init__(spark, path, interval=interval)
-        self.known = silver.customer_ids(customers)
+        self.accepted = materialize(silver.customer_copies(customers))
         self.orders = CurrentOrders(spark, self.folder("orders"))
 
     def writers(self, landed_orders: DataFrame) -> dict[str, DataStreamWriter]:
         def upsert(batch: DataFrame, _: int) -> None:
-            self.orders.upsert(having_key(batch, self.known))
+            self.orders.upsert(silver.of_customers(batch, self.accepted))
 
         return {"orders": each_batch(landed_orders, upsert)}
 

@@ -84,6 +84,12 @@ def test_sequences_split_a_hot_group(skewed, group):
     assert largest_task(numbered.rows, "earlier") < ROWS / 5
 
 
+def test_chained_measures_share_one_shuffle(spark):
+    numbered = sequences(spark.range(10).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    chained = numbered.measure(earlier=sum_before(F.lit(1))).measure(previous=last_before(F.col("earlier")))
+    assert plan_of(chained.rows).count("hashpartitioning(") == 1
+
+
 def test_the_plan_of_a_sequence_stays_small_with_the_most_cut_points(cluster):
     session = cluster.newSession()
     session.conf.set(BROADCAST_LIMIT, -1)
