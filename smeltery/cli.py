@@ -27,8 +27,9 @@ from smeltery.plans.end_to_end import run_chain
 from smeltery.plans.warehouse import LAYERS, MODELS, Run, Warehouse
 from smeltery.quality.rejects import publish_passing_loads
 from smeltery.quality.runner import QualityReport, run_warehouse_tests
-from smeltery.quality.suites import SUITES
+from smeltery.quality.suites import SUITES, TESTED_TABLES
 from smeltery.session import build_session
+from smeltery.settings import read_settings
 from smeltery.sources.external import declare_tables, landing_tables
 from smeltery.sources.tables import find_table, read_table
 from smeltery.storage import files
@@ -67,7 +68,8 @@ def _backfill(args: Namespace) -> int:
 def _declare(args: Namespace) -> int:
     """Declare the landing folders as external tables in the session's catalog."""
     options = {"patterns": args.tables, "dry_run": args.dry_run, "continue_on_error": args.continue_on_error}
-    outcomes = declare_tables(_session(args), args.database, landing_tables(args.landing), **options)
+    tables = landing_tables(args.landing, read_settings(args.schemas) if args.schemas else None)
+    outcomes = declare_tables(_session(args), args.database, tables, **options)
     for outcome in outcomes:
         print(": ".join(filter(None, (outcome.name, outcome.status, outcome.error))))
     return FAILED if any(outcome.status == "failed" for outcome in outcomes) else SUCCEEDED
@@ -120,7 +122,9 @@ def _publish(args: Namespace) -> int:
 
 def _test(args: Namespace) -> int:
     """Run the declared data tests and store their results."""
-    tests = [test for suite in args.suites for test in SUITES[suite]]
+    tests = [test for suite in args.suites for test in SUITES[suite] if test.table in args.tables]
+    if not tests:
+        raise ValueError("these suites declare no test on these tables")
     return _verdict(run_warehouse_tests(_warehouse(args), tests))
 
 
@@ -228,6 +232,7 @@ def _parser() -> ArgumentParser:
     option("--dates-per-step", type=int, help="record progress after this many dates")
 
     option = command("declare", _declare, landing, database)
+    option("--schemas", metavar="FILE", help="the columns of further landed tables, by table name")
     option("--tables", nargs="+", default=["*"], metavar="PATTERN")
     option("--dry-run", action="store_true", help="check the declarations and create nothing")
     option("--continue-on-error", action="store_true")
@@ -251,6 +256,7 @@ def _parser() -> ArgumentParser:
 
     option = command("test", _test, landing, warehouse)
     option("--suites", nargs="+", default=list(SUITES), choices=SUITES)
+    option("--tables", nargs="+", default=TESTED_TABLES, choices=TESTED_TABLES, metavar="TABLE")
 
     option = command("run", _run, landing, warehouse, database)
     option("--customers", required=True, metavar="CONFIG")

@@ -50,3 +50,4 @@ KEY_TESTS = (
 )
 
 SUITES = {"source": SOURCE_TESTS, "silver": SILVER_TESTS, "gold": GOLD_TESTS}
+TESTED_TABLES = sorted({test.table for suite in SUITES.values() for test in suite})

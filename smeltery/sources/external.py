@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -39,12 +39,10 @@ class Outcome:
     error: str | None = None
 
 
-def landing_tables(landing_dir: str) -> list[Declaration]:
-    """The customers and orders tables over the folders of those names."""
-    return [
-        Declaration("customers", files.join(landing_dir, "customers"), schemas.RAW_CUSTOMERS),
-        Declaration("orders", files.join(landing_dir, "orders"), schemas.RAW_ORDERS),
-    ]
+def landing_tables(landing_dir: str, further: Mapping[str, str] | None = None) -> list[Declaration]:
+    """Tables over the folders of their names: customers, orders, and `further` ones given with their DDL columns."""
+    columns = {"customers": schemas.RAW_CUSTOMERS, "orders": schemas.RAW_ORDERS, **(further or {})}
+    return [Declaration(name, files.join(landing_dir, name), schema) for name, schema in columns.items()]
 
 
 def declare_tables(

@@ -10,11 +10,13 @@ import pytest
 
 from smeltery import catalog
 from smeltery.cli import main
+from smeltery.schemas import LANDED_CSV_USERS
 from smeltery.sources.tables import raw_orders
 from smeltery.storage.table import StoredTable
 from tests.compare import rows_of
 from tests.rows import DAY, customer, order, write_tables
 
+PROJECT = Path(__file__).parent.parent
 EXPORTS = {
     "customers": """customer_id,email,first_name,last_name,created_at,updated_at
 C1,ada@shop.example,Ada,Quill,2024-12-01 09:00:00,2024-12-01 09:00:00
@@ -48,7 +50,7 @@ def test_two_days_in_the_life_of_the_warehouse(spark, run, tmp_path):
         assert run(f"build {{places}} --execution-date {day} --as-of 2025-01-01 --landed-within-days 0") == 0
         assert run(f"snapshot {{places}} --execution-date {day}") == 0
         assert run("test {places}") == tests_exit_with
-    assert run("declare --landing {here}/landing --dry-run") == 0
+    assert run("test {places} --tables silver_orders") == 0
 
     columns = "customer_id, lifetime_value, customer_status"
     statement = f"SELECT {columns} FROM gold_customer_metrics JOIN silver_customers_snapshot USING (customer_id)"
@@ -77,6 +79,14 @@ def test_refresh_releases_an_early_order_and_publish_holds_a_bad_load(spark, run
             assert rows_of(StoredTable(spark, f"{tmp_path}/warehouse/{name}").read(), "total_orders") == totals
 
 
+def test_further_tables_are_declared_from_a_file(spark, run, tmp_path):
+    (tmp_path / "landing" / "users").mkdir(parents=True)
+    schemas = PROJECT / "examples" / "further_tables.yaml"
+    command = f"declare --landing {{here}}/landing --database further --schemas {schemas} --tables users"
+    assert run(f"{command} --dry-run") == 0 and not spark.catalog.tableExists("further.users")
+    assert run(command) == 0 and spark.table("further.users").schema == LANDED_CSV_USERS
+
+
 def test_a_date_that_landed_twice_counts_once_after_compaction(spark, run, tmp_path):
     for name in ("customers", "orders", "orders"):
         run(f"ingest --config {{here}}/{name}.json --execution-date 2024-12-01")
@@ -111,7 +121,7 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
 
 
 def test_the_documentation_lists_every_query():
-    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    listing = (PROJECT / "docs" / "queries.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(catalog.all_queries())
 
 

@@ -205,7 +205,8 @@ def test_the_example_configurations_load_and_never_show_a_password(monkeypatch):
     pytest.importorskip("yaml")
     # A made-up password.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "made-up-password")
-    configs = {path.stem: IngestConfig.from_file(path) for path in EXAMPLES.glob("*.yaml")}
+    sources = (path for path in EXAMPLES.glob("*.yaml") if path.stem != "further_tables")
+    configs = {path.stem: IngestConfig.from_file(path) for path in sources}
     database = configs["users_from_postgres"].source
     assert (database.connection.url, database.schema) == ("jdbc:postgresql://db.example.com:5432/shop", "public")
     assert database.connection.options["password"] == "made-up-password"
