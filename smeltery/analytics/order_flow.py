@@ -14,6 +14,7 @@ from smeltery.functions.labels import CANCELLED, DELIVERED, OPEN_STATUSES
 from smeltery.functions.text import trimmed_upper
 from smeltery.functions.times import seconds_between
 from smeltery.operators.calendar import count_spans, span
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_per_key
 from smeltery.operators.markov import absorption_chances
 from smeltery.operators.ranking import exact_median
@@ -27,11 +28,18 @@ def status_log(landed_orders: DataFrame) -> Sequences:
     return sequences(latest_per_key(entries, ["order_id", "updated_at"], ["status"]), ["order_id"], ["updated_at"])
 
 
+def _with_several_statuses(landed_orders: DataFrame) -> DataFrame:
+    """The records of the orders that can have changed their status. Most land only once, and need not be sorted."""
+    statuses = landed_orders.groupBy("order_id").agg(F.count("status").alias("statuses"))
+    several = materialize(statuses.where(F.col("statuses") > 1).select("order_id"))
+    return lookup(landed_orders, several, ["order_id"], "left_semi")
+
+
 def status_transitions(landed_orders: DataFrame) -> DataFrame:
     """For each change of status: how often and in how many orders it happens, and the hours spent before it."""
     status, updated_at = F.col("status"), F.col("updated_at")
     stays = (
-        status_log(landed_orders)
+        status_log(_with_several_statuses(landed_orders))
         .measure(from_status=last_before(status))
         .where(~status.eqNullSafe(F.col("from_status")))
         .measure(since=last_before(updated_at))

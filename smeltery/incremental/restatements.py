@@ -27,7 +27,8 @@ def revenue_by_load(landed_orders: DataFrame) -> DataFrame:
         return of["sale"].withField("sign", F.lit(direction))
 
     changes = (
-        offered.select("dt", version.alias("new"), F.max(version).over(loads).alias("old"))
+        offered.withColumn("new", version)
+        .withColumn("old", F.max(new).over(loads))
         .where(old.isNull() | ((new > old) & (new["sale"] != old["sale"])))
         .select("dt", F.inline(F.array(entry(new, 1), entry(old, -1))))
         .where(sign.isNotNull())

@@ -6,6 +6,7 @@ Each record is then read under its own header, so exports whose columns drift fr
 from __future__ import annotations
 
 import codecs
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -87,7 +88,12 @@ def header_columns(headers: DataFrame) -> list[str]:
     )
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do these files have headers?")
-    return [row["name"] for row in names if row["name"]]
+    columns = [row["name"] for row in names if row["name"]]
+    spellings = Counter(map(str.lower, columns))
+    clashing = sorted(name for name in columns if spellings[name.lower()] > 1)
+    if clashing:
+        raise ValueError(f"the headers {clashing} differ only in case; list the source's columns to choose among them")
+    return columns
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

@@ -75,6 +75,11 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(state.paths, state.schema)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest write to a table that is only ever appended to."""
+        state = self._current()
+        return self._scan(state.paths[-1:], state.schema)
+
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
         """The values of `columns` that were added or removed after `version`. Reads only the files that differ."""
         old, new = self._load(version), self._current()

@@ -68,8 +68,8 @@ class MatchSignups(StreamJob):
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         log, matches = self.table("events", cluster_by="day"), self.table("matches")
-        arrivals = materialize(batch, self.spark)
-        once(log, batch_id, lambda notes: log.append(arrivals, notes))
+        once(log, batch_id, lambda notes: log.append(batch, notes))
+        arrivals = log.last_appended()
         reach = arrivals.select(F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day"))
         nearby = log.read().where(among_days("day", distinct_days(reach, "day")))
 

@@ -65,6 +65,14 @@ def test_each_file_is_read_under_its_own_header(spark, exports, folder):
     assert landed(spark, folder, "id", "note", "created_at", "dt") == expected
 
 
+def test_headers_that_differ_only_in_case_need_a_list_of_columns(spark, exports, folder):
+    config = exports("id,created_at\n1,2024-12-01", "ID,created_at\n2,2024-12-01")
+    with pytest.raises(ValueError, match="only in case"):
+        run_ingestion(spark, config, DAY)
+    run_ingestion(spark, replace(config, source=replace(config.source, columns=["id", "created_at"])), DAY)
+    assert landed(spark, folder, "id") == [(None,), ("1",)]
+
+
 def test_a_bad_line_costs_only_itself(spark, exports, folder):
     lines = ["id,created_at", '"1,2024-12-01', "2,2024-12-01", "", "3,2024-12-01,x", "2024-12-01", "4,2024-12-01"]
     run_ingestion(spark, exports("\n".join(lines)), DAY)
