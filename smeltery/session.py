@@ -81,7 +81,12 @@ def is_small(rows: DataFrame) -> bool:
     """
     number, unit = re.match(r"\s*(-?\d+)\s*([kmgtp]?)", rows.sparkSession.conf.get(BROADCAST_LIMIT).lower()).groups()
     limit = int(number) * 1024 ** "bkmgtp".index(unit)
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size of `rows`, which for a stored table is that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

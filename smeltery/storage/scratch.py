@@ -19,7 +19,7 @@ _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders"
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty shared folder that lasts until the application, or an enclosing `short_lived_scratch`, ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
     _made_in_block.get([]).append(folder)
     return folder
 
@@ -53,7 +53,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
