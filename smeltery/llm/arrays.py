@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +64,11 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return values[kept], np.searchsorted(kept, offsets)
 
 
+def positions_in(distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each of `values` stands among the `distinct` ones, or -1."""
+    return pc.index_in(values, value_set=pa.array(distinct)).fill_null(-1).to_numpy()
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Divide rows into consecutive ranges, each of which exceeds the size `limit` by less than its last row."""
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist())
@@ -72,6 +78,10 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists of numbers."""
     lists = whole(lists)

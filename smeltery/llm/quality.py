@@ -62,7 +62,7 @@ def fit_voters(
     """
 
     def weigh(texts: pa.Array) -> Columns:
-        return [arrays.to_lists(term_weights(texts).ravel(), np.arange(len(texts) + 1) * TERMS)]
+        return [arrays.matrix_to_lists(term_weights(texts))]
 
     keep = ["label", F.xxhash64("text", "label").alias("lot")]
     examples = map_texts(labelled_examples(docs, labels, max_examples), weigh, "weights array<float>", keep=keep)

@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm import corpus, packing, quality, token_counts, toxicity
+from smeltery.llm import (
+    corpus,
+    decontamination,
+    language_model,
+    minhash,
+    packing,
+    pii,
+    quality,
+    spotsigs,
+    substrings,
+    token_counts,
+    toxicity,
+)
 
 # Which of how many folds each classifier never learns from, so that its accuracy can be measured there.
 TOXICITY_FOLD = 0, 5
 QUALITY_FOLD = 2, 4
 
+SURROGATE_SECRET = "spark.smeltery.surrogateSecret"
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a lexicon learned from the labels outside the held-out fold."""
@@ -47,3 +61,45 @@ def token_budgets(spark: SparkSession, data_dir: str, *, limit: int = 512) -> Da
         (token_counts.total_tokens() > limit).alias("over_limit"),
         token_counts.characters_within(limit).cast("long").alias("n_chars_within_limit"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents whose spot signatures are at least 75% alike, directly or through others."""
+    return spotsigs.similar_groups(corpus.documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, whose five-word shingles are at least 75% alike, and whether it is kept."""
+    return minhash.near_duplicate_groups(corpus.documents(spark, data_dir))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and how many there are."""
+    docs = corpus.id_and_text(corpus.documents(spark, data_dir))
+    return pii.replace_personal_data(docs, surrogate_key(spark), count_column="n_replaced")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret. The default is public, so it serves for trials only."""
+    return spark.conf.get(SURROGATE_SECRET, "trial")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one has too, and a digest of the rest."""
+    return substrings.remove_repeats(corpus.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains items of the `benchmark` table, and which."""
+    return decontamination.contamination_report(corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log score and perplexity under a trigram model of all the other documents."""
+    return language_model.score_documents(corpus.documents(spark, data_dir))
