@@ -39,7 +39,8 @@ def score_documents(
 
     A word scores its relative frequency after the `order` - 1 words before it. Where the model lacks that n-gram, it
     scores `backoff` times its score after one word less, down to its count, or a half if it is unknown, over the
-    model's number of words plus one. The start of a text is a context of its own. N-grams are told apart by 64-bit hashes.
+    model's number of words plus one. The start of a text is a context of its own. N-grams are told apart by their
+    64-bit hashes.
 
     The model counts all of `training`. Without it, each row is scored by the counts of all other rows, since a model
     that contains a document never backs off on it; a repeated row thus does count for its twin. A text without words,
@@ -61,7 +62,8 @@ def score_documents(
         joined.append(stored(counts.withColumn("length", F.lit(length))))
 
     summing = partial(_sum_scores, order, backoff, leave_out, words, texts)
-    sums = join_groups(blocks, stack(joined), "block", summing, "doc_id long, n_words long, n_unknown long, log_score double")
+    fields = "doc_id long, n_words long, n_unknown long, log_score double"
+    sums = join_groups(blocks, stack(joined), "block", summing, fields)
     return sums.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
@@ -134,7 +136,7 @@ def _sum_scores(
         if not leave_out:
             return table[ngram]
         _, in_text, own = np.unique(text << 32 | ngram, return_inverse=True, return_counts=True)
-        return table[ngram] - own[in_text]
+        return np.maximum(table[ngram] - own[in_text], 0)
 
     counts = counts_of(1)
     unknown = np.bincount(text[counts == 0], minlength=len(sizes))
