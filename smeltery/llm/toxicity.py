@@ -41,7 +41,9 @@ EXCEPTIONS = (
 
 # A term is considered if it is this many times as dense in toxic texts as in clean ones.
 MIN_DENSITY_RATIO = 8
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
+# New texts use terms that the examples lack, so each known term stands for more in them than it did in the fit.
+UNSEEN_TERMS_ALLOWANCE = 1.4
 
 _HOMOGLYPHS = {**dict(zip(*CYRILLIC_HOMOGLYPHS)), **dict(zip(*GREEK_HOMOGLYPHS)), **dict.fromkeys(INVISIBLE, "")}
 _HOMOGLYPH = re.compile(f"[{''.join(_HOMOGLYPHS)}]")
@@ -104,30 +106,35 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn up to `max_terms` terms from at most `max_examples` documents with a `label`, which is 1 if toxic.
 
-    Spark proposes the words and stems that are much denser in toxic texts. A sparse logistic regression on their
-    matches then keeps those that explain the labels, and drops those that merely occur beside them. Without
-    examples of both kinds the lexicon is empty, and its bias reflects their shares.
+    Spark proposes the words and stems that are much denser in toxic texts, and measures the evidence for each. A
+    sparse logistic regression then scales the evidence into weights, and adds to those terms that the labels need
+    beyond that. Without examples of both kinds the lexicon is empty, and its bias reflects their shares.
     """
     examples = labelled_examples(docs, labels, max_examples)
     folded = map_texts(examples, lambda texts: [list(map(fold, texts.to_pylist()))], "text string", keep=["label"])
     folded = stored(folded.where(F.col("text") != ""))
-    terms = _candidate_terms(folded, max_terms)
+    terms, evidence = _candidate_terms(folded, max_terms)
     matcher = _Matcher(terms, exceptions)
 
-    def densities(texts: pa.Array) -> Columns:
-        found = [(Counter(matcher.find(text)), _word_count(text) ** 0.5) for text in texts.to_pylist()]
-        return [list(hits) for hits, _ in found], [[n / scale for n in hits.values()] for hits, scale in found]
+    def features(text: str) -> tuple[list[int], np.ndarray]:
+        """The density of each term that occurs, and as a last feature that of their joint evidence."""
+        found = matcher.find(text)
+        hits = {**Counter(found), len(terms): evidence[found].sum()}
+        return list(hits), np.array(list(hits.values())) / _word_count(text) ** 0.5
 
-    matches = map_texts(folded, densities, "terms array<int>, densities array<double>", keep=["label"]).toArrow()
-    weights, bias = _fit_weights(matches, len(terms))
-    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight}, bias, exceptions)
+    fields = "terms array<int>, densities array<double>"
+    matches = map_texts(folded, lambda texts: list(zip(*map(features, texts.to_pylist()))), fields, keep=["label"])
+    fitted, bias = _fit_weights(matches.toArrow(), len(terms) + 1)
+    weights = (UNSEEN_TERMS_ALLOWANCE * (fitted[:-1] + fitted[-1] * evidence)).round(2).tolist()
+    return Lexicon({term: weight for term, weight in zip(terms, weights) if weight}, round(bias, 2), exceptions)
 
 
-def _candidate_terms(folded: DataFrame, limit: int) -> list[str]:
+def _candidate_terms(folded: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
+    """The terms, and for each the log of a cautious estimate of its density ratio, which is 0 for rare terms."""
     words, toxic = F.split("text", " "), F.col("label") == 1
     vocabulary = stored(
-        folded.select("label", (1 / F.sqrt(F.size(words))).alias("density"), words.alias("words"))
-        .select("label", "density", F.explode("words").alias("word"))
+        folded.select("label", (1 / F.sqrt(F.size(words))).alias("density"), F.array_distinct(words).alias("set"))
+        .select("label", "density", F.explode("set").alias("word"))
         .groupBy("word")
         .agg(
             F.sum(F.when(toxic, F.col("density")).otherwise(0)).alias("toxic"),
@@ -137,7 +144,7 @@ def _candidate_terms(folded: DataFrame, limit: int) -> list[str]:
     )
     all_toxic, all_clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
-        return []
+        return [], np.zeros(0)
 
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS)
     next_letter = F.when(F.col("uses") > 0, F.substring("word", F.length("term"), 1))
@@ -154,16 +161,18 @@ def _candidate_terms(folded: DataFrame, limit: int) -> list[str]:
     # A stem that always goes on with the same letter adds only false matches to the longer stem.
     needed = F.col("branches") | ~F.col("term").endswith("*")
     best = terms.where(telling & needed).orderBy(F.round("toxic", 6).desc(), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    cautious_ratio = (F.col("toxic") * all_clean / all_toxic + 1) / (F.col("clean") + 1) / 3
+    found = best.select("term", F.log(F.greatest(cautious_ratio, F.lit(1))).alias("evidence")).toArrow()
+    return found["term"].to_pylist(), found["evidence"].to_numpy()
 
 
-def _fit_weights(matches: pa.Table, terms: int, penalty: float = 0.01) -> tuple[np.ndarray, float]:
+def _fit_weights(matches: pa.Table, terms: int, penalty: float = 0.05) -> tuple[np.ndarray, float]:
     """Non-negative logistic regression with an elastic-net penalty, by damped Newton steps on one weight at a time."""
     toxic = matches["label"].to_numpy()
     (term, offsets), (density, _) = arrays.from_lists(matches["terms"]), arrays.from_lists(matches["densities"])
     order = np.argsort(term, kind="stable")
     cuts = np.searchsorted(term[order], np.arange(1, terms))
-    columns = list(zip(np.split(arrays.row_numbers(offsets)[order], cuts), np.split(density[order], cuts)))[:terms]
+    columns = list(zip(np.split(arrays.row_numbers(offsets)[order], cuts), np.split(density[order], cuts)))
     weights, sums, bias, ridge = np.zeros(terms), np.zeros(len(toxic)), 0.0, penalty / 100
 
     def likelihood(log_odds: np.ndarray) -> np.ndarray:
@@ -184,7 +193,7 @@ def _fit_weights(matches: pa.Table, terms: int, penalty: float = 0.01) -> tuple[
         loss = np.logaddexp(0, np.where(toxic, -1, 1) * (sums + bias)).sum() + np.logaddexp(0, bias) - 0.4 * bias
         loss += penalty * weights.sum() + ridge / 2 * weights @ weights
         if loss > best * (1 - 1e-3):
-            return weights.round(3), round(float(bias), 3)
+            return weights, float(bias)
         best = loss
 
 
