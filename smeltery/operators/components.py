@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import sorted_aggregate
-from smeltery.storage.scratch import materialize
+from smeltery.storage.scratch import Successive, materialize
 
 
 def star_links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -23,17 +23,18 @@ def star_links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named after the least node in it, and that component's `size`.
 
-    `links` has the text columns `one` and `other`. In each step every node merges into whichever of itself and its
+    `links` has the id columns `one` and `other`. In each step every node merges into whichever of itself and its
     neighbours draws the lowest lot. That shrinks any graph, even a long chain, by a steady share, so the number of
     steps grows only with the logarithm of its size.
     """
-    edges, merges = _simple_edges(links), []
+    graphs, merges = Successive(), []
+    edges = graphs.materialize(_simple_edges(links))
     while not merges or not edges.isEmpty():
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("one", "other"):
             edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
-        edges = _simple_edges(edges)
+        edges = graphs.materialize(_simple_edges(edges))
 
     roots = merges.pop().toDF("node", "root")
     for leaders in reversed(merges):
@@ -46,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simple_edges(links: DataFrame) -> DataFrame:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    return materialize(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

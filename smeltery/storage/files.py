@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,8 +15,14 @@ from smeltery.session import cores, is_small, scoped_settings
 join = posixpath.join
 
 
+@cache
+def _path_class(jvm):
+    """Looking a class up by its name takes several slow calls into the JVM."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -65,25 +73,43 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-class TemporaryFolder:
-    """A folder made here and now under a new, unique name. Hadoop removes it when the application ends."""
+def move(spark: SparkSession, names: Iterable[str], folder: str, into: str) -> None:
+    """Move the named files or folders, each in one step, from one folder into another, which is made if need be."""
+    (system, destination), path = _open(spark, into), _path_class(spark._jvm)
+    system.mkdirs(destination)
+    for name in names:
+        if not system.rename(path(join(folder, name)), path(join(into, name))):
+            raise OSError(f"cannot move {name} from {folder} into {into}")
+
+
+class NewFolder:
+    """A folder made here and now under a new, unique name, and so the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
-        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._location = _open(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that Hadoop removes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._system.deleteOnExit(self._location)
 
     def move_into(self, parent: str) -> None:
         """Make the folder and all its files appear in `parent` in one step."""
-        _, destination = _open(self._spark, join(parent, posixpath.basename(self.path)))
-        if not self._system.rename(self._location, destination):
-            raise OSError(f"cannot move {self.path} into {parent}")
+        move(self._spark, [self.name], posixpath.dirname(self.path), parent)
         self._system.cancelDeleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)
 
 

@@ -48,7 +48,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The copy survives the loss of executors, has no lineage, and gives the planner its true size.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_dir(spark, "rows")
+    return _write_and_read(rows, spark, scratch_dir(spark, "rows"))
+
+
+class Successive:
+    """`materialize` for the states of a loop: storing one frees the one before it, which can then not be read."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        superseded, self._latest = self._latest, scratch_folder(rows.sparkSession, "state")
+        state = _write_and_read(rows, rows.sparkSession, self._latest.path)
+        if superseded:
+            superseded.remove()
+        return state
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
