@@ -47,7 +47,9 @@ GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _SURNAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}+?"
 _ENDING = f"(?:{'|'.join(GENDERED_ENDINGS)})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET_NAME = r"(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret|private)[_-]?key)"
+_SECRET_NAME = r"(?i:password|passwd|passwort|pwd|secret|token|(?:api|access|secret|private)[_-]?key)[\"']?"
+_SECRET = r"[^\s\"',;]{5,511}[\p{L}\d]"
+_HEXTET = r"\p{XDigit}{1,4}"
 
 
 class Form(NamedTuple):
@@ -75,11 +77,14 @@ FORMS = (
     Form("email", r"[\p{L}\d]", "", r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}", r"\p{L}{2,24}"),
     Form("secret", "A", "AKIA|ASIA", r"[A-Z\d]{16}"),
     Form("secret", "[gsx]", "gh[pousr]_|sk-|xox[abp]-", r"[\w-]{16,512}"),
-    Form("secret", "[pPsStTaA]", _SECRET_NAME + r"""["']? ?[=:] ?["']?""", r"""(?=\S{0,511}\d)[^\s"',;]{6,512}"""),
+    Form("secret", "[pPsStTaA]", _SECRET_NAME + " ?= ?[\"']?", _SECRET),
+    # A colon also follows these words in prose, so the value must then have a digit.
+    Form("secret", "[pPsStTaA]", _SECRET_NAME + " ?: ?[\"']?", r"(?=\S{0,511}\d)" + _SECRET),
     Form("iban", "[A-Z]", "[A-Z]{2}", r"\d\d ?[A-Z\d]{4} ?\d{4}(?: ?[A-Z\d]{4}){1,5}(?: ?\d{1,3})?"),
     Form("card", "[2-6]", "", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Form("ssn", r"\d", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", r"\d", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
+    Form("ipv6", r"\p{XDigit}", "", f"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Form("phone", r"[+(\d]", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+", r"\+(?:[17]|\d\d|\d{3}(?=[ .-]))[ .-]?(?:\(0\) ?)?", r"\d(?:[ .-]?\d){6,11}"),
     Form(

@@ -33,7 +33,7 @@ _ROW = ["id_hash", "text_hash"]
 def replace_personal_data(docs: DataFrame, key: str, count_column: str | None = None) -> DataFrame:
     """Every row with all its columns, and surrogates in its `text`; `count_column` gets the number of replacements.
 
-    Emails, phone, card, social security and bank account numbers, IPv4 addresses, credentials and names are replaced.
+    Emails, phone, card, social security and bank account numbers, IP addresses, credentials and names are replaced.
     Surrogates keep length, case, separators, script, a name's gender and a valid checksum. Different entities get
     different surrogates, none of which is an entity of the corpus; only given names are swapped among themselves.
     Whoever knows `key` can test guesses against the result, so keep it secret.
@@ -56,7 +56,7 @@ def replace_personal_data(docs: DataFrame, key: str, count_column: str | None =
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """A row for each mention: its `position` among its text's, its `kind`, `lead`, `core` and `tail`, and `identity`."""
+    """A row for each mention: its `position` in its text, its `kind`, `lead`, `core`, `tail` and `identity`."""
     found = computed_once(docs.select(*_row_key(), "text"), found=F.regexp_extract_all("text", _pattern(F.lit("")), 0))
     full_names = F.filter("found", lambda mention: mention.rlike(entities.FORMS[-1].in_three_groups))
     words = F.array_except(F.split(F.array_join(full_names, " "), r"\.? "), F.lit(["", *entities.TITLES]))
@@ -71,13 +71,14 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         return F.struct(F.lit(form.kind).alias("kind"), *cut)
 
     cases = ((F.col("mention").rlike(form.in_three_groups), parts(form)) for form in entities.FORMS)
-    parsed = mentions.select(*_ROW, "names", "position", F.inline(F.array(_first_of(cases, parts(entities.NAME_ALONE)))))
+    parsed = mentions.select("*", F.inline(F.array(_first_of(cases, parts(entities.NAME_ALONE))))).drop("mention")
     identity = (
         F.when(F.col("kind").isin(_GROUPED_NUMBERS), F.regexp_replace("core", _SEPARATORS, ""))
         .when(F.col("kind") == "secret", F.col("core"))
         .otherwise(F.lower("core"))
     )
-    return parsed.withColumn("identity", F.when(F.col("kind") == "iban", F.concat("lead", identity)).otherwise(identity))
+    country = F.when(F.col("kind") == "iban", F.col("lead"))
+    return parsed.withColumn("identity", F.concat_ws("", country, identity))
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _draw(key: str, attempt: int) -> Column:
             ((place == 0) & (kind == "card"), character),
             ((place == 0) & kind.isin("phone", "ssn"), "2345678"),
             ((place < 2) & (kind == "iban"), character),
-            ((kind == "secret") & character.rlike("[a-f]") & identity.rlike(r"^\p{XDigit}+$"), "abcdef"),
+            (kind.isin("secret", "ipv6") & character.rlike("[a-f]") & identity.rlike(r"^[\p{XDigit}:]+$"), "abcdef"),
         ]
         usual = [(character.rlike(pattern), alphabet) for pattern, alphabet in entities.ALPHABETS.items()]
         alphabet = _first_of(special + usual, character)
