@@ -174,7 +174,10 @@ class _Searcher:
             if run in runs:
                 covered[start : start + len(run)] = [True] * len(run)
         question, answer = covered[: self._question_words[item]], covered[self._question_words[item] :]
-        enough = (sum(side) >= max(criteria.min_words, criteria.min_overlap * len(side)) for side in (question, covered))
-        if not (all(covered) or any(enough)):
+
+        def enough(side: list[bool]) -> bool:
+            return sum(side) >= max(criteria.min_words, criteria.min_overlap * len(side))
+
+        if not (enough(question) or enough(covered) or all(covered)):
             return None
         return sum(covered), *(sum(side) / len(side) if side else None for side in (question, answer))

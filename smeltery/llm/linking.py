@@ -62,7 +62,8 @@ def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return [arrays.to_binary(members.astype(np.uint64).view(np.uint8), offsets * 8)]
 
     docs = id_and_text(docs)
-    described = stored(map_texts(docs, describe, "set_size long, digest binary, sketch array<long>, buckets array<long>"))
+    fields = "set_size long, digest binary, sketch array<long>, buckets array<long>"
+    described = stored(map_texts(docs, describe, fields))
     linkable = described.where(F.col("doc_id").isNotNull() & (F.col("set_size") > 0))
     originals = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("set_size", "buckets"))
@@ -74,7 +75,8 @@ def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
     near_pivots = compare.links(_around_pivots(members))
     groups = stored(_components(near_pivots.unionByName(star_links(linkable, "doc_id", ["digest"]))))
     merged = _components(compare.links(_still_mixed(_relabelled(members, groups))))
-    return _relabelled(described.select("doc_id", "set_size"), groups, merged).withColumnRenamed("label", "component_id")
+    labelled = _relabelled(described.select("doc_id", "set_size"), groups, merged)
+    return labelled.withColumnRenamed("label", "component_id")
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -135,8 +137,8 @@ class _Comparison:
         def confirm(tiles: pa.Table) -> Iterator[Columns]:
             data, offsets = arrays.from_binary(tiles["members"])
             sets, labels = np.split(data.view(np.uint64), offsets[1:-1] // 8), tiles["label"].to_numpy().copy()
-            found = (link for tile in _candidates(tiles, may_match) for link in _confirmed(*tile, sets, labels, percent))
-            yield list(zip(*found))
+            candidates = _candidates(tiles, may_match)
+            yield list(zip(*(link for tile in candidates for link in _confirmed(*tile, sets, labels, percent))))
 
         sketched = lookup(_tiles(stored(members)), self.sketches, ["doc_id"], "inner")
         passed = map_small_groups(sketched, "tile", screen, sketched.schema.toDDL())

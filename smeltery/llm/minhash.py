@@ -1,4 +1,4 @@
-"""Near-duplicate documents by b-bit MinHash (Li and König, 2010), with every link confirmed on the full shingle sets."""
+"""Near duplicates by b-bit MinHash (Li and König, 2010), with every link confirmed on the full shingle sets."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from smeltery.llm.words import spaced_words
 
 @dataclass(frozen=True)
 class MinHash:
-    """Texts are linked if their sets of `shingle_words` words have a Jaccard similarity of `percent` hundredths or more.
+    """Texts are linked if their sets of `shingle_words` words reach a Jaccard similarity of `percent` hundredths.
 
     Candidates agree in all `rows` minima of one of `bands` bands. A candidate is given up without a look at its sets
     if the low `bits` of the minima put its similarity more than `deviations` standard errors below the threshold.

@@ -152,6 +152,7 @@ def _piece_columns(windows: Iterable[Window], numbers: Iterator[int], *further:
     for window, number in zip(windows, numbers):
         offset = 0
         for piece in window.pieces:
-            rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, number, offset, piece.ids, *further))
+            doc_id, start, doc_tokens, ids = piece
+            rows.append((doc_id, start, piece.length, doc_tokens, number, offset, ids, *further))
             offset += piece.length
     return [list(column) for column in zip(*rows)]

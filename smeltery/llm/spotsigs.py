@@ -115,7 +115,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, method: SpotSigs = SpotSi
     return group_similar(docs, similarity).withColumnRenamed("set_size", "n_signatures")
 
 
-def _lengths_and_buckets(percent: int, signatures: np.ndarray, offsets: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+def _lengths_and_buckets(percent: int, signatures: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """File each set under its first signatures, in the partitions of its own length and of its shortest partner.
 
     Partitions grow so that similar sets lie in the same or in adjacent ones. Similar sets have so much in common that

@@ -35,7 +35,7 @@ def test_wand_retrieves_exactly_what_reaches_the_threshold(threshold):
 @pytest.mark.parametrize("max_index_words", [1_000_000, 500], ids=["one pass", "two passes"])
 def test_items_are_found_anywhere_and_in_disguise_but_not_by_their_words_alone(spark, items, max_index_words):
     cases = [
-        *((f"{prose(shift, shift)} {ITEMS[shift % 12]} {prose(-shift, shift % 40)}", [shift % 12]) for shift in range(70)),
+        *((f"{prose(n, n)} {ITEMS[n % 12]} {prose(-n, n % 40)}", [n % 12]) for n in range(70)),
         (f"{prose(1, 20_000)} {ITEMS[0]}", [0]),
         (f"{ITEMS[5]} {ITEMS[2]} {ITEMS[5]}", [2, 5]),
         (ITEMS[4].upper().replace(" ", " -\n"), [4]),
@@ -56,7 +56,8 @@ def test_question_and_answer_are_verified_apart(spark):
     question, answer = prose("question", 20), prose("answer", 6)
     benchmark = local_table(spark, [(1, question, answer)], "item_id int, question string, answer string")
     docs = documents(spark, enumerate([f"{question} So: {answer}", question, answer]))
-    overlaps = contamination_report(docs, benchmark).select("doc_id", "matches.question_overlap", "matches.answer_overlap")
+    report = contamination_report(docs, benchmark)
+    overlaps = report.select("doc_id", "matches.question_overlap", "matches.answer_overlap")
     assert rows_of(overlaps) == [(0, [1.0], [1.0]), (1, [1.0], [0.0]), (2, [], [])]
 
 

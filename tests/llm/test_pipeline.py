@@ -56,4 +56,5 @@ def test_a_classifier_is_right_on_both_classes_of_the_held_out_labels(spark, sam
     scored = query(spark, str(samples / "sf0.1")).toArrow().to_pandas()
     held_out = scored[scored.held_out].merge(pd.read_parquet(samples / "sf0.1" / "labels.parquet"))
     right = held_out.predicted == held_out[label]
-    assert scored.score.between(0, 1).all() and right.mean() > 0.98 and right.groupby(held_out[label]).mean().min() > 0.9
+    assert scored.score.between(0, 1).all()
+    assert right.mean() > 0.98 and right.groupby(held_out[label]).mean().min() > 0.9

@@ -20,7 +20,8 @@ def voters(spark):
     texts = [text for seed in range(20) for text in variants(seed)]
     known = [(number, int(number % 4 == 0)) for number in range(len(texts))]
     odd_labels = [(0, 1), (1, None), (None, 1), (-9001, 1), (-9004, 0), (-9004, 1)]
-    return fit_voters(documents(spark, [*enumerate(texts), *ODD_ROWS]), labels(spark, known + odd_labels), dimensions=16)
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    return fit_voters(docs, labels(spark, known + odd_labels), dimensions=16)
 
 
 def test_unseen_junk_goes_and_good_texts_stay_with_all_their_columns(spark, voters):

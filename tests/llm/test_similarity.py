@@ -5,7 +5,6 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from smeltery.llm import arrays, linking, spotsigs
 from smeltery.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -71,7 +70,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
     pairs = [(text, edited(text, 1, changes)) for text in (prose(1), prose(2, 12), listing) for changes in (0, 2, 9)]
     rows = local_table(spark, [(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, a string, b string")
     signed = spotsigs.fingerprint(rows, {"a": "a", "b": "b"}, method=SpotSigs(chain_length=length, distance=distance))
-    compared = signed.select("doc_id", spotsigs.likeness("a", "b").alias("all"), spotsigs.likeness("a", "b", 0.6).alias("high"))
+    compared = signed.select("doc_id", *(spotsigs.likeness("a", "b", least).alias(str(least)) for least in (0, 0.6)))
     for pair, (_, likeness, pruned) in zip(pairs, rows_of(compared), strict=True):
         one, other = (chains(text, length, distance) for text in pair)
         assert likeness == pytest.approx(len(one & other) / len(one | other)) and pruned == likeness * (likeness >= 0.6)
@@ -79,7 +78,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
 
 def test_fingerprints_depend_on_the_text_alone_and_are_empty_without_words(spark):
     signed = spotsigs.fingerprint(documents(spark, ODD_ROWS), {"marks": "text"}, keep=["text"])
-    rows = rows_of(signed.select("text", spotsigs.as_text("marks").alias("a"), spotsigs.likeness("marks", "marks").alias("b")))
+    results = {"marks": spotsigs.as_text("marks"), "to_itself": spotsigs.likeness("marks", "marks")}
+    rows = rows_of(signed.withColumns(results))
     alone = {text: SpotSigs().signatures(pa.array([text], pa.string()))[0] for _, text in ODD_ROWS}
     assert rows == in_order((text, " ".join(f"{mark:X}" for mark in alone[text]), 1.0) for _, text in ODD_ROWS)
     assert {text for text, fingerprint, _ in rows if not fingerprint} == {None, "", " \t\n"}
