@@ -37,6 +37,7 @@ class Mart(ABC):
         return self.table.read()
 
     def refresh(self) -> None:
+        self.orders.table.settle()
         version, reflected = self.orders.table.version, self.table.notes.get("orders_version")
         if version == reflected:
             return

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans import silver
-from smeltery.plans.current import latest_versions, order_versions
+from smeltery.plans.current import ORDER_RECENCY, order_versions
 from smeltery.storage.table import Notes, StoredTable
 
 # What the marts take from an order. A new version that changes none of these affects no mart.
 _FACTS = ("customer_id", "order_date_only", "parsed_amount", "status")
+# Applying a load again changes nothing, so its name is remembered only to save work.
+REMEMBERED_LOADS = 1000
 
 
 class CurrentOrders:
@@ -26,13 +28,13 @@ class CurrentOrders:
 
     def upsert(self, landed_orders: DataFrame, notes: Notes | None = None) -> None:
         """Take in landed order records, all at once as far as readers can tell."""
-        self.table.fold(order_versions(landed_orders), ["order_id"], latest_versions, notes)
+        self.table.upsert(order_versions(landed_orders), ["order_id"], notes, recency=ORDER_RECENCY)
 
     def apply_load(self, load_id: str, landed_orders: DataFrame) -> None:
-        """Upsert a named load and record its name, unless it has been applied before."""
+        """Upsert a named load and record its name, unless it is among the latest applied."""
         applied = self.table.notes.get("loads", [])
         if load_id not in applied:
-            self.upsert(landed_orders, {"loads": [*applied, load_id]})
+            self.upsert(landed_orders, {"loads": [*applied, load_id][-REMEMBERED_LOADS:]})
 
     def affected_since(self, version: int, column: str) -> DataFrame:
         """The customer_ids or the order_date_onlys that have gained, lost or changed an order after `version`."""

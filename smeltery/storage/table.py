@@ -2,7 +2,10 @@
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it if the job fails. So every write goes to a new
 folder under `data/`, and then one small file under `_versions/` lists the paths that now make up the table. Until
-that file appears, readers see the previous version, whatever became of the job. Nothing is ever deleted.
+that file appears, readers see the previous version, whatever became of the job.
+
+An upsert only writes its batch and lists it as pending; readers apply it. Pending batches are settled into the
+table's own files once they amount to a fair share of it, so that upserts cost in proportion to what they bring.
 """
 
 from __future__ import annotations
@@ -17,13 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.joins import having_key, lacking_key
-from smeltery.session import is_small
+from smeltery.functions.text import quoted_name
+from smeltery.operators.joins import having_key, lacking_key, lookup, stack
+from smeltery.operators.latest import latest_per_key
+from smeltery.session import estimated_bytes, is_small
 from smeltery.storage import files
 from smeltery.storage.scratch import materialize, scratch_dir
 
 Notes = Mapping[str, object]
 
+# So many pending batches are combined into one, or settled if they hold this share of the table's bytes.
+MAX_PENDING = 8
+SETTLING_SHARE = 0.25
+
 # This many dates are spread over all shuffle partitions: one date each on a cluster, runs of them with few partitions.
 _DATES_PER_SHUFFLE = 256
 
@@ -34,7 +43,9 @@ class _Version:
     paths: list[str]
     schema: StructType
     notes: dict
-    partition_by: str | None = None
+    pending: Sequence[str] = ()
+    key: Sequence[str] = ()
+    recency: Sequence[str] = ()
 
 
 _UNWRITTEN = _Version(0, [], StructType(), {})
@@ -48,13 +59,18 @@ class StoredTable:
 
     Every write takes `notes`, a few JSON values that are published together with the rows and carried on to later
     versions. Jobs keep their progress there, which is what makes them safe to repeat.
+
+    A folder that this object wrote is removed once the latest `keep_versions` don't need it, which keeps a stream
+    from filling the disk. What earlier runs wrote is never removed; see `unused_files`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cluster_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, cluster_by: str | None = None, keep_versions: int = 100):
         self.spark = spark
         self.path = path
         self.cluster_by = cluster_by
+        self.keep_versions = keep_versions
         self._known = _UNWRITTEN
+        self._last_needed: dict[files.NewFolder, int] = {}
 
     @property
     def version(self) -> int:
@@ -73,7 +89,13 @@ class StoredTable:
         state = self._current() if version is None else self._load(version)
         if not state.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._scan(state.paths, state.schema)
+        return self._rows(state)
+
+    def as_sql(self) -> str:
+        """Settle the table, and return a Spark SQL query for its current rows that needs nothing of this library."""
+        self.settle()
+        paths = files.join(files.absolute(self.spark, self.path), f"{{{','.join(self._current().paths)}}}")
+        return f"SELECT * FROM parquet.{quoted_name(paths)}"
 
     def last_appended(self) -> DataFrame:
         """The rows of the latest write to a table that is only ever appended to."""
@@ -81,50 +103,66 @@ class StoredTable:
         return self._scan(state.paths[-1:], state.schema)
 
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that were added or removed after `version`. Reads only the files that differ."""
+        """The values of `columns` that were added or removed after `version`.
+
+        If both that version and the current one are settled, only the files that differ are read.
+        """
         old, new = self._load(version), self._current()
-        old_files, new_files = set(self._files(old)), set(self._files(new))
-        removed = self._scan(sorted(old_files - new_files), old.schema).select(*columns, F.lit(-1).alias("_copies"))
-        added = self._scan(sorted(new_files - old_files), new.schema).select(*columns, F.lit(1).alias("_copies"))
-        balance = added.union(removed).groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
+        if old.pending or new.pending:
+            removed, added = self._rows(old), self._rows(new)
+        else:
+            old_files, new_files = set(self._files(old)), set(self._files(new))
+            removed = self._scan(sorted(old_files - new_files), old.schema)
+            added = self._scan(sorted(new_files - old_files), new.schema)
+        signed = (rows.select(*columns, F.lit(sign).alias("_copies")) for rows, sign in ((added, 1), (removed, -1)))
+        balance = stack(signed).groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
         return balance.where(F.col("_copies") != 0).drop("_copies")
 
     def replace(
-        self,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        *,
-        partition_by: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, notes: Notes | None = None, *, check: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Make `rows` the whole table. `check` sees them as written, and can raise to keep the previous version.
-
-        With `partition_by` the version is one folder of `column=value` subfolders, which can only be replaced.
-        """
+        """Make `rows` the whole table. `check` sees them as written, and can raise to keep the previous version."""
         base = self._current()
-        if partition_by:
-            folder = self._new_folder()
-            files.partitioned(rows, partition_by).parquet(files.join(self.path, folder))
-        else:
-            folder = self._write(self._clustered(rows))
+        folder = self._write(self._clustered(rows))
         if check:
             check(self._scan([folder], rows.schema))
-        self._publish(dataclasses.replace(base, schema=rows.schema, partition_by=partition_by), [folder], notes)
+        self._publish(base, notes, paths=[folder], schema=rows.schema, pending=[])
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add `rows`, creating the table if need be."""
+        self.settle()
         base = self._changeable(rows.schema)
-        self._publish(base, [*base.paths, self._write(self._clustered(rows))], notes)
+        self._publish(base, notes, paths=[*base.paths, self._write(self._clustered(rows))])
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
-        """Remove the stored rows whose `key` occurs in `rows` and add all of `rows`. A null key matches nothing."""
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None, *, recency: Sequence[str] = ()
+    ) -> None:
+        """Remove the stored rows whose `key` occurs in `rows` and add all of `rows`. A null key matches nothing.
+
+        With `recency`, each key instead keeps the one row, stored or new, that is greatest in these columns, and keys
+        must not be null.
+        """
+        rule = {"key": list(key), "recency": list(recency)}
+        if any(getattr(self._current(), name) != columns for name, columns in rule.items()):
+            self.settle()
         base = self._changeable(rows.schema)
-        added = self._write(self._clustered(rows))
-        keys = self._scan([added], base.schema).select(*key)
-        touched, kept = self._locate(base, keys)
-        if touched:
-            kept.append(self._write(self._untouched(self._scan(touched, base.schema), keys)))
-        self._publish(base, [*kept, added], notes)
+        if not base.number:
+            self.replace(latest_per_key(rows, key, recency) if recency else rows, notes)
+            return
+        state = self._publish(base, notes, pending=[*base.pending, self._write(rows)], **rule)
+        if len(state.pending) >= MAX_PENDING:
+            pending, settled = (self._scan(paths, state.schema) for paths in (state.pending, state.paths))
+            if estimated_bytes(pending) >= SETTLING_SHARE * estimated_bytes(settled):
+                self.settle()
+            else:
+                self._publish(state, None, pending=[self._write(self._winners(state, self._scan([], state.schema)))])
+
+    def settle(self) -> None:
+        """Apply the pending upserts to the files that hold their keys, which spares readers that work."""
+        state = self._current()
+        if state.pending:
+            keys = self._scan(state.pending, state.schema).select(*state.key)
+            self._rewrite(state, keys, lambda stored: self._winners(state, stored), None)
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Hand the stored rows that match `keys` to `combine`, and store what it returns in their place."""
@@ -149,7 +187,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table in well-sized files, after many small writes."""
-        self.replace(self.read(), partition_by=self._current().partition_by)
+        self.replace(self.read())
 
     def unused_files(self, keep_versions: int = 1) -> list[str]:
         """The data files that the latest `keep_versions` don't need. Whoever knows the readers may remove them.
@@ -158,18 +196,41 @@ class StoredTable:
         """
         latest = self.version
         kept = map(self._load, range(latest, max(latest - max(keep_versions, 1), 0), -1))
-        needed = {path for state in kept for path in self._files(state)}
+        needed = {path for state in kept for path in self._files(state, *state.pending)}
         written = self._files(dataclasses.replace(self._current(), paths=["data/*"])) if latest else []
         return [files.join(self.path, path) for path in written if path not in needed]
 
+    def _rows(self, state: _Version) -> DataFrame:
+        stored = self._scan(state.paths, state.schema)
+        if not state.pending:
+            return stored
+        keys = self._scan(state.pending, state.schema).select(*state.key)
+        return lacking_key(stored, keys).unionByName(self._winners(state, having_key(stored, keys)))
+
+    def _winners(self, state: _Version, stored: DataFrame) -> DataFrame:
+        """The rows that the keys of the pending batches have now, given the `stored` rows of these keys."""
+        if state.recency:
+            return latest_per_key(stored.union(self._scan(state.pending, state.schema)), state.key, state.recency)
+        if len(state.pending) == 1:
+            return self._scan(state.pending, state.schema)
+        batches = enumerate(self._scan([folder], state.schema) for folder in state.pending)
+        numbered = stack(batch.withColumn("_batch", F.lit(number)) for number, batch in batches)
+        marked = lookup(numbered, numbered.groupBy(*state.key).agg(F.max("_batch").alias("_last")), state.key)
+        return marked.where(F.col("_batch") == F.coalesce("_last", "_batch")).drop("_batch", "_last")
+
     def _merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None) -> None:
-        base = self._changeable(self._current().schema)
+        self.settle()
+        self._rewrite(self._current(), keys, combine, notes)
+
+    def _rewrite(
+        self, base: _Version, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None
+    ) -> None:
         touched, kept = self._locate(base, keys)
         stored = self._scan(touched, base.schema)
         combined = combine(having_key(stored, keys))
         self._require_columns(base, combined.schema)
         rewritten = self._write(self._untouched(stored, keys).unionByName(self._clustered(combined)))
-        self._publish(base, [*kept, rewritten], notes)
+        self._publish(base, notes, paths=[*kept, rewritten], pending=[])
 
     def _measured(self, batch: DataFrame) -> DataFrame:
         """A batch that is cheap to read again, and whose true size lets Spark broadcast its keys if they are few."""
@@ -187,9 +248,9 @@ class StoredTable:
             (touched if posixpath.basename(path) in names else kept).append(path)
         return touched, kept
 
-    def _files(self, state: _Version) -> list[str]:
-        """A version's files one by one, by their paths within the table's folder."""
-        uris = self._scan(state.paths, state.schema, recursiveFileLookup=True).inputFiles()
+    def _files(self, state: _Version, *further: str) -> list[str]:
+        """The files of a version's settled paths and of `further` ones, by their paths within the table's folder."""
+        uris = self._scan([*state.paths, *further], state.schema, recursiveFileLookup=True).inputFiles()
         return sorted(uri[uri.rindex("/data/") + 1 :] for uri in uris)
 
     def _scan(self, paths: Sequence[str], schema: StructType, **options) -> DataFrame:
@@ -208,22 +269,17 @@ class StoredTable:
         rows = lacking_key(stored, keys)
         return rows if is_small(keys) else self._clustered(rows)
 
-    @staticmethod
-    def _new_folder() -> str:
-        return files.join("data", uuid.uuid4().hex)
-
     def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        rows.write.parquet(files.join(self.path, folder))
-        return folder
+        folder = files.NewFolder(self.spark, files.join(self.path, "data"), "rows")
+        self._last_needed[folder] = self._known.number
+        rows.write.mode("append").parquet(folder.path)
+        return files.join("data", folder.name)
 
     def _changeable(self, schema: StructType) -> _Version:
         """The version that rows of `schema` are about to be added to."""
         base = self._current()
         if not base.number:
             return _Version(0, [], schema, {})
-        if base.partition_by:
-            raise ValueError(f"{self.path} is partitioned and can only be replaced")
         self._require_columns(base, schema)
         return base
 
@@ -248,11 +304,22 @@ class StoredTable:
         entry = json.loads(files.read_text(self.spark, self._version_file(number)))
         return _Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
-    def _publish(self, base: _Version, paths: list[str], notes: Notes | None) -> None:
-        state = dataclasses.replace(base, number=base.number + 1, paths=paths, notes={**base.notes, **(notes or {})})
+    def _publish(self, base: _Version, notes: Notes | None, **changes) -> _Version:
+        state = dataclasses.replace(base, number=base.number + 1, notes={**base.notes, **(notes or {})}, **changes)
         entry = {**vars(state), "schema": state.schema.jsonValue()}
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(entry))
         self._known = state
+        self._retire_own_folders(state)
+        return state
+
+    def _retire_own_folders(self, state: _Version) -> None:
+        needed = {path.split("/")[1] for path in (*state.paths, *state.pending)}
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder.name in needed:
+                self._last_needed[folder] = state.number
+            elif state.number - last_needed >= self.keep_versions:
+                folder.remove()
+                del self._last_needed[folder]
 
 
 def scratch_table(spark: SparkSession, name: str, cluster_by: str | None = None) -> StoredTable:

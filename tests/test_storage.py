@@ -4,11 +4,13 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.session import BROADCAST_LIMIT, concurrently, is_small, local_table, scoped_settings
 from smeltery.storage import files
+from smeltery.storage import table as stored_tables
 from smeltery.storage.scratch import materialize, scratch_dir, short_lived_scratch
 from smeltery.storage.table import StoredTable
 from tests.compare import rows_of
@@ -91,10 +93,47 @@ def test_rows_of_other_columns_and_reads_of_no_table_are_refused(table):
         table.append(pairs(table).drop("value"))
 
 
-@pytest.mark.parametrize("partition_by", [None, "value"])
-def test_unused_files_are_those_that_compaction_left_behind(spark, tmp_path, partition_by):
+def test_pending_upserts_read_alike_before_and_after_they_are_combined_and_settled(table, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PENDING", 3)
+    monkeypatch.setattr(stored_tables, "SETTLING_SHARE", 100)
+    table.replace(pairs(table, (0, "kept"), (1, "first")))
+    for batch in ([(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (2, "b"), (3, "b")], [(None, "c")], [(3, "d")]):
+        table.upsert(pairs(table, *batch), ["key"])
+    unsettled = table.version
+    table.append(pairs(table))
+    expected = [(None, "a"), (None, "c"), (0, "kept"), (1, "a"), (2, "b"), (2, "b"), (3, "d")]
+    assert rows_of(table.read(unsettled)) == rows_of(table.read()) == expected
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_an_upsert_reads_nothing_of_the_table_and_writes_only_its_batch(spark, tmp_path, size):
     table = StoredTable(spark, str(tmp_path))
-    table.replace(pairs(table, (1, "a"), (2, "b")), partition_by=partition_by)
+    table.replace(spark.range(size).select(F.col("id").cast("int").alias("key"), F.lit("m").alias("value")))
+    stored = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    # Made-up damage, which would fail the upsert if it opened these files.
+    for path in stored:
+        path.write_bytes(b"not Parquet")
+    table.upsert(pairs(table, (1, "z"), (2, "a"), (-1, "a")), ["key"], recency=["value"])
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - set(stored)) == 3
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert rows_of(table.read().where("key < 3")) == [(-1, "a"), (0, "m"), (1, "z"), (2, "m")]
+
+
+def test_a_long_run_retires_its_own_old_folders_and_no_others(spark, tmp_path):
+    earlier_run, table = (StoredTable(spark, str(tmp_path), keep_versions=2) for _ in range(2))
+    earlier_run.replace(pairs(table, (0, "a")))
+    for number in range(1, 5):
+        table.replace(pairs(table, (number, "a")))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/data/*"), "key") == [(0,), (3,), (4,)]
+    assert rows_of(table.read(table.version - 1), "key") == [(3,)]
+
+
+def test_unused_files_are_those_that_compaction_left_behind(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(pairs(table, (1, "a")))
+    table.upsert(pairs(table, (2, "b")), ["key"])
+    assert table.unused_files() == []
     first = sorted(map(str, tmp_path.rglob("*.parquet")))
     table.compact()
     assert (table.unused_files(), table.unused_files(keep_versions=2)) == (first, [])
