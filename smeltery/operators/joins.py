@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Adaptive execution sizes tasks by what they read, so no row may turn into many more rows than this within one.
+MAX_FAN_OUT = 32
+
 _KEY_HASH = "_key_hash"
 
 
@@ -26,6 +29,33 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.select(*own, *(name for name in joined.columns if name not in (_KEY_HASH, *own)))
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in which a key may be frequent on both sides. The rows of `table` must differ from each other.
+
+    A key's rows in `table` are hashed into blocks of about MAX_FAN_OUT, and each of `rows` is sent to every block.
+    """
+    counts = table.groupBy(*key).agg(F.ceil(F.count("*") / MAX_FAN_OUT).alias("_blocks")).where(F.col("_blocks") > 1)
+    blocks = F.coalesce("_blocks", F.lit(1))
+    sent = lookup(rows, counts, key).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    placed = lookup(table, counts, key).withColumn("_block", F.pmod(F.xxhash64(*table.columns), blocks))
+    return lookup(sent.drop("_blocks"), placed.drop("_blocks"), [*key, "_block"], "inner").drop("_block")
+
+
+def once_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each row once for each row of `keys` that it equals in all of its columns, however frequent a key is in both.
+
+    The keys are counted, and the rows of the frequent ones are dealt out to all tasks before they are repeated.
+    """
+    copies, at_once = F.col("_copies"), 10_000
+    counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("_copies"))
+    is_few = copies <= MAX_FAN_OUT
+    few, many = (lookup(rows, counts.where(part), keys.columns, "inner") for part in (is_few, ~is_few))
+    shares = many.withColumn("_copies", F.explode(F.sequence(copies, F.lit(1), F.lit(-at_once))))
+    dealt = shares.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    repeats = F.explode(F.array_repeat(F.lit(True), F.least(copies, F.lit(at_once)).cast("int")))
+    return few.union(dealt).withColumn("_copies", repeats).drop("_copies")
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns. Repeated keys multiply nothing."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")

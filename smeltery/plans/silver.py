@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import trimmed_lower, trimmed_upper
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, once_per_key
 from smeltery.plans.rules import customer_is_valid, parse_orders, valid_order_records
 
 CUSTOMER_COLUMNS = ("customer_id", "email", "first_name", "last_name", "full_name", "created_at", "updated_at")
@@ -75,7 +75,7 @@ def clean_orders(orders: DataFrame, customers: DataFrame, *, strict: bool = Fals
     if strict:
         _require_parsable(orders)
     valid = valid_orders(orders).select(*ORDER_COLUMNS)
-    return lookup(valid, customers.select("customer_id"), ["customer_id"], "inner")
+    return once_per_key(valid, customers.select("customer_id"))
 
 
 def _require_parsable(orders: DataFrame) -> None:

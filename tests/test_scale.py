@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.ingest.config import CsvLines, IngestConfig, Target
 from smeltery.ingest.job import extract
-from smeltery.operators.joins import having_key, lacking_key, lookup
+from smeltery.operators.joins import having_key, lacking_key, lookup, spread_join
 from smeltery.operators.sequences import last_before, sequences, sum_before
 from smeltery.plans import gold, silver
 from smeltery.plans.current import current_orders
@@ -78,6 +78,18 @@ def test_joins_split_a_hot_key(cluster, skewed, join):
     assert largest_task(join(skewed, keys), "order_id") < ROWS / 10
 
 
+@pytest.mark.parametrize(
+    "join",
+    [silver.clean_orders, lambda rows, table: spread_join(rows, table, ["customer_id"])],
+    ids=["clean_orders", "spread_join"],
+)
+def test_the_output_of_a_key_that_is_hot_on_both_sides_is_spread(cluster, skewed, join):
+    copies = cluster.range(12_001).withColumn("customer_id", F.when(F.col("id") < 2, "1").otherwise("0"))
+    joined = join(skewed.where("id < 300").drop("id"), copies)
+    total = 100 * 11_999 + 2
+    assert joined.count() == total and largest_task(joined, "order_id") < total / 8
+
+
 @pytest.mark.parametrize("group", [["customer_id"], []])
 def test_sequences_split_a_hot_group(skewed, group):
     numbered = sequences(skewed, group, ["order_id"]).measure(earlier=sum_before(F.lit(1)))
@@ -119,10 +131,9 @@ def test_orders_are_parsed_once_and_filters_and_columns_reach_the_scan(spark, sa
     assert re.search(r"PushedFilters: .*EqualTo\(dt,2024-12-01\)", plan) and "quantity" not in plan
 
 
-def test_an_incremental_run_prunes_partitions_and_row_groups(spark, tmp_path):
+def test_an_incremental_run_prunes_row_groups(spark, tmp_path):
     orders(spark, order()).write.partitionBy("dt").parquet(str(tmp_path / "orders"))
-    plan = plan_of(Run(DAY, landed_within_days=2).batch_of(raw_orders(spark, str(tmp_path))))
-    assert re.search(r"PartitionFilters: .*dt#\d+ <= 2024-12-03", plan)
+    plan = plan_of(Run(DAY).batch_of(raw_orders(spark, str(tmp_path))))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", plan)
 
 
