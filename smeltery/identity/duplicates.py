@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import trimmed_lower
 from smeltery.operators.components import connected_components, star_links
-from smeltery.operators.joins import having_key
+from smeltery.operators.joins import having_key, spread_join
 from smeltery.operators.latest import latest_per_key
 from smeltery.operators.one_edit import one_edit_pairs
 from smeltery.plans.current import CUSTOMER_RECENCY
@@ -19,12 +19,10 @@ from smeltery.storage.scratch import materialize
 MAX_EMAIL_HOLDERS = 50
 
 
-def shared_emails(rows: DataFrame, holder: str) -> tuple[DataFrame, DataFrame]:
-    """The emails that several holders have had: those that say something about who they are, and the placeholders."""
-    holders = F.col("holders")
-    shared = materialize(rows.groupBy("email").agg(F.count_distinct(holder).alias("holders")).where(holders > 1))
-    is_placeholder = holders > MAX_EMAIL_HOLDERS
-    return shared.where(~is_placeholder).select("email"), shared.where(is_placeholder).select("email")
+def shared_emails(rows: DataFrame, holder: str) -> DataFrame:
+    """Each `email` that several `holders` have had, with their number."""
+    counted = rows.groupBy("email").agg(F.count_distinct(holder).alias("holders"))
+    return materialize(counted.where(F.col("holders") > 1))
 
 
 def mistyped_registrations(landed_customers: DataFrame) -> DataFrame:
@@ -34,7 +32,7 @@ def mistyped_registrations(landed_customers: DataFrame) -> DataFrame:
     people = materialize(latest.select("customer_id", *(trimmed_lower(part).alias(part) for part in ("email", *name))))
     pairs = one_edit_pairs(people, name, "email")
     for side in "ab":
-        pairs = pairs.join(people.toDF(f"id_{side}", f"email_{side}", *name), [*name, f"email_{side}"])
+        pairs = spread_join(pairs, people.toDF(f"id_{side}", f"email_{side}", *name), [*name, f"email_{side}"])
     sides = [F.struct(F.col(f"id_{side}").alias("id"), F.col(f"email_{side}").alias("email")) for side in "ab"]
     lesser, greater = F.least(*sides), F.greatest(*sides)
     return pairs.select(
@@ -48,7 +46,7 @@ def mistyped_registrations(landed_customers: DataFrame) -> DataFrame:
 def email_clusters(landed_customers: DataFrame) -> DataFrame:
     """Each customer_id with the cluster of ids that it shares, or once shared, an email with, directly or not."""
     held = clean_customers(landed_customers).select("customer_id", "email")
-    telling, _ = shared_emails(held, "customer_id")
+    telling = shared_emails(held, "customer_id").where(F.col("holders") <= MAX_EMAIL_HOLDERS).select("email")
     clusters = connected_components(star_links(having_key(held, telling), "customer_id", ["email"]))
     ids = held.select("customer_id").distinct()
     return ids.join(clusters, F.col("customer_id") == F.col("node"), "left").select(

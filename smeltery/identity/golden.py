@@ -12,12 +12,14 @@ An email alone links nobody, since addresses are shared and handed on; nor does
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.identity.duplicates import shared_emails
 from smeltery.operators.components import connected_components, star_links
-from smeltery.operators.joins import having_key, lacking_key, lookup, stack, stack_labelled
+from smeltery.operators.joins import having_key, lookup, stack
 from smeltery.operators.latest import sorted_aggregate
 from smeltery.operators.one_edit import one_edit_pairs
 from smeltery.session import concurrently
@@ -26,6 +28,9 @@ from smeltery.storage.scratch import materialize
 SOURCES = ("raw_customers", "customer_csv_lines", "db_users")
 # An account's name is its id after one of these, since the ids of the two shops are unrelated.
 CUSTOMER, USER = "customer:", "user:"
+UNATTRIBUTED = "unattributed"
+# What tills enter for customers who give no address.
+PLACEHOLDER_EMAILS = ("no-address@till.example",)
 
 # Latin letters with diacritics, and the plain letters that people type for them.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -33,28 +38,37 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 _DELIVERABLE = r"\A[^@\s]++@[^@\s.]++\.[^@\s]++\z"
 
 
-def person_records(landed_customers: DataFrame, exported_customers: DataFrame, users: DataFrame) -> DataFrame:
-    """All records under one schema: source, account, name, email and timestamps. Unusable values become null.
+def person_records(
+    landed_customers: DataFrame,
+    exported_customers: DataFrame,
+    users: DataFrame,
+    placeholders: Sequence[str] = PLACEHOLDER_EMAILS,
+) -> DataFrame:
+    """All records under one schema: source, account, name, email and timestamps.
 
-    A record without an id gets an account named after its name and email, so that it still reaches its person.
+    Unusable values, and the emails that are `placeholders`, become null. A record without an id gets an account named
+    after its name and email, so that it still reaches its person; if it lacks either, after the whole record.
     """
 
-    def unified(rows: DataFrame, prefix: str, account_id: Column, name: Column) -> DataFrame:
-        name, email = _squeezed(name), F.lower(_squeezed(F.col("email")))
-        unidentified = F.concat(F.lit("unidentified:"), F.md5(F.concat_ws("\n", name, email)))
-        account = F.when(F.trim(account_id) != "", F.concat(F.lit(prefix), account_id)).otherwise(unidentified)
+    def unified(source: str, rows: DataFrame, prefix: str, account_id: Column, name: Column) -> DataFrame:
+        name, email = F.nullif(_squeezed(name), F.lit("")), F.lower(_squeezed(F.col("email")))
+        email = F.when(email.rlike(_DELIVERABLE) & ~email.isin(list(placeholders)), email)
+        whole_record = F.concat(F.lit(source), F.to_json(F.struct(*rows.drop("dt").columns)))
+        unidentified = F.md5(F.coalesce(F.concat(name, F.lit("\n"), email), whole_record))
+        identified = F.when(F.trim(account_id) != "", F.concat(F.lit(prefix), account_id))
         return rows.select(
-            account.alias("account"),
-            F.nullif(name, F.lit("")).alias("name"),
-            F.when(email.rlike(_DELIVERABLE), email).alias("email"),
+            F.lit(source).alias("source"),
+            F.coalesce(identified, F.concat(F.lit("unidentified:"), unidentified)).alias("account"),
+            name.alias("name"),
+            email.alias("email"),
             "created_at",
             "updated_at",
         )
 
     customer = (CUSTOMER, F.col("customer_id"), F.concat_ws(" ", "first_name", "last_name"))
     user = (USER, F.col("id").cast("string"), F.col("name"))
-    records = unified(landed_customers, *customer), unified(exported_customers, *customer), unified(users, *user)
-    return stack_labelled("source", dict(zip(SOURCES, records)))
+    tables = (landed_customers, *customer), (exported_customers, *customer), (users, *user)
+    return stack(unified(source, *table) for source, table in zip(SOURCES, tables))
 
 
 def with_person_id(records: DataFrame) -> DataFrame:
@@ -62,9 +76,8 @@ def with_person_id(records: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.translate(F.lower("name"), _ACCENTED + "'", _PLAIN), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     keys = {"given_name": F.get(words, 0), "name_key": F.array_join(F.sort_array(words), " ")}
     records = materialize(records.withColumns(keys))
-    telling, placeholders = shared_emails(records, "account")
-    claims = lacking_key(records.select("account", "email", *keys).dropna(), placeholders)
-    sharing = materialize(having_key(claims, telling).distinct())
+    claims = records.select("account", "email", *keys).dropna()
+    sharing = materialize(having_key(claims, shared_emails(claims, "account").select("email")).distinct())
     links = concurrently(
         records.sparkSession,
         lambda: materialize(stack(star_links(sharing, "account", ["email", key]) for key in keys)),
@@ -104,20 +117,22 @@ def person_values(links: DataFrame, orders: DataFrame, database_orders: DataFram
     """Per person_id of `links`, which has one row per account: the orders in each shop and their joint value.
 
     `orders` are the first shop's current orders. In the second shop, those with a positive amount count.
+    A buyer that `links` lacks is a person of its own, and orders without a buyer are UNATTRIBUTED, so none is lost.
     """
 
     def totals(rows: DataFrame, prefix: str, buyer: str, shop: str) -> DataFrame:
-        account = F.concat(F.lit(prefix), F.col(buyer).cast("string")).alias("account")
+        buyer_id = F.col(buyer).cast("string")
+        account = F.when(F.trim(buyer_id) != "", F.concat(F.lit(prefix), buyer_id)).alias("account")
         return rows.groupBy(account).agg(F.count("*").alias(shop), F.sum("amount").cast("double").alias("value"))
 
     first = totals(orders, CUSTOMER, "customer_id", "first_shop_orders")
     second = totals(database_orders.where(F.col("amount") > 0), USER, "user_id", "second_shop_orders")
     return (
-        lookup(links, stack([first, second]), ["account"])
+        links.join(stack([first, second]), "account", "full")
         .fillna(0)
-        .groupBy("person_id")
+        .groupBy(F.coalesce("person_id", "account", F.lit(UNATTRIBUTED)).alias("person_id"))
         .agg(
-            F.count("*").alias("n_accounts"),
+            F.count("account").alias("n_accounts"),
             *(F.sum(shop).alias(shop) for shop in ("first_shop_orders", "second_shop_orders")),
             F.sum("value").alias("lifetime_value"),
         )

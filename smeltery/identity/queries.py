@@ -22,24 +22,30 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.email_clusters(raw_customers(spark, data_dir))
 
 
-def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_golden_records(
+    spark: SparkSession, data_dir: str, *, placeholders: tuple[str, ...] = golden.PLACEHOLDER_EMAILS
+) -> DataFrame:
     """One best record per person, linked across both shops and the exports by similar names and emails."""
-    return golden.golden_records(_identified_records(spark, data_dir))
+    return golden.golden_records(_identified_records(spark, data_dir, placeholders))
 
 
-def customer_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_account_links(
+    spark: SparkSession, data_dir: str, *, placeholders: tuple[str, ...] = golden.PLACEHOLDER_EMAILS
+) -> DataFrame:
     """The person_id of every account in either shop, through which orders are joined to the golden records."""
-    return _identified_records(spark, data_dir).select("account", "person_id").distinct()
+    return _identified_records(spark, data_dir, placeholders).select("account", "person_id").distinct()
 
 
-def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_lifetime_value(
+    spark: SparkSession, data_dir: str, *, placeholders: tuple[str, ...] = golden.PLACEHOLDER_EMAILS
+) -> DataFrame:
     """Each person's orders and lifetime value over all their accounts in both shops."""
     orders = read_current_orders(spark, data_dir), read_table(spark, data_dir, "db_orders")
-    return golden.person_values(customer_account_links(spark, data_dir), *orders)
+    return golden.person_values(customer_account_links(spark, data_dir, placeholders=placeholders), *orders)
 
 
-def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _identified_records(spark: SparkSession, data_dir: str, placeholders: tuple[str, ...]) -> DataFrame:
     lines = read_table(spark, data_dir, "customer_csv_lines")
     exported = with_timestamps(read_records(lines, schemas.CUSTOMER_COLUMNS))
-    records = golden.person_records(raw_customers(spark, data_dir), exported, read_table(spark, data_dir, "db_users"))
-    return golden.with_person_id(records)
+    users = read_table(spark, data_dir, "db_users")
+    return golden.with_person_id(golden.person_records(raw_customers(spark, data_dir), exported, users, placeholders))

@@ -1,14 +1,17 @@
 """Linking accounts to people, on made-up people whose accounts are known."""
 
+import random
+from collections import defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
-from smeltery.identity import duplicates, golden
+from smeltery.identity import duplicates, golden, queries
 from smeltery.plans.current import current_orders
 from smeltery.storage.scratch import materialize
 from tests.compare import rows_of
-from tests.rows import customer, customers, december, order, orders, purchase, table, user
+from tests.rows import customer, customers, december, order, orders, purchase, table, user, write_tables
 
 
 def named(customer_id: str | None, name: str, email: str | None, **changes) -> dict:
@@ -27,7 +30,9 @@ def identified(spark):
         named("jon's wife", "Mia/Reed", "reed@shop.example"),
         named("namesake", "Jon/Reed", "another@post.example"),
         named("nameless", " /", None),
-        *(named(f"guest{number}", "Walk/In", "none@shop.example") for number in range(51)),
+        *(named(f"guest{number}", "Walk/In", golden.PLACEHOLDER_EMAILS[0]) for number in range(3)),
+        *(named(f"seller{number}", "Re/Seller", "seller@shop.example") for number in range(51)),
+        *(named(None, "Jon/Reed", None, created_at=december(day)) for day in (1, 2)),
     ]
     exported = [named("eva1", "Éva/Lind", "eva.lind@post.example", updated_at=december(5))]
     users = [user(1, "BRUCK, Eva", " EVA@shop.example "), user(2, "Mia Stone", "reed@shop.example"), user(3, None)]
@@ -42,6 +47,7 @@ def test_accounts_are_linked_by_name_and_email_together_never_by_one(identified)
         "user:1": "customer:eva1",
         "customer:jon2": "customer:jon1",
         "user:2": "customer:jon's wife",
+        **{f"customer:seller{number}": "customer:seller0" for number in range(1, 51)},
     }
 
 
@@ -50,7 +56,8 @@ def test_the_golden_record_takes_the_newest_usable_values_and_loses_no_record(id
     eva = people["customer:eva1"]
     assert (eva.name, eva.email, eva.n_accounts, eva.n_records) == ("Éva Lind", "eva.lind@post.example", 3, 5)
     assert eva.sources == "raw_customers,customer_csv_lines,db_users"
-    assert sum(person.n_records for person in people.values()) == identified.count() == 63
+    assert sum(person.n_records for person in people.values()) == identified.count() == 68
+    assert sum(person_id.startswith("unidentified:") for person_id in people) == 2
 
 
 def test_a_persons_value_adds_up_all_their_accounts(spark, identified):
@@ -58,8 +65,48 @@ def test_a_persons_value_adds_up_all_their_accounts(spark, identified):
     first = orders(spark, order("R1", "eva1"), order("R1", "eva1"), order("R2", "eva2"), order("R3", "1"))
     second = table(spark, "db_orders", [purchase(1), purchase(2, amount=Decimal(-5)), purchase(3, None)])
     values = rows_of(golden.person_values(links, current_orders(first), second))
-    assert [row for row in values if row[2:] != (0, 0, 0)] == [("customer:eva1", 3, 2, 1, pytest.approx(29.99))]
-    assert sum(n_accounts for _, n_accounts, *_ in values) == links.count()
+    assert [row for row in values if row[2:] != (0, 0, 0)] == [
+        ("customer:1", 1, 1, 0, 10),
+        ("customer:eva1", 3, 2, 1, pytest.approx(29.99)),
+        (golden.UNATTRIBUTED, 0, 0, 1, 9.99),
+    ]
+    assert sum(n_accounts for _, n_accounts, *_ in values) == links.count() + 1
+
+
+def test_generated_people_are_linked_across_both_shops_with_few_errors(spark, tmp_path):
+    draw, landed, users, truth = random.Random(1), [], [], {}
+
+    def word() -> str:
+        return "".join(draw.choice("bdklmnrst") + draw.choice("aeiou") for _ in range(3))
+
+    def as_typed(text: str) -> str:
+        place = draw.randrange(5)
+        return text[:place] + "x" + text[place + 1 :] if draw.random() < 0.1 else draw.choice([text, text.upper()])
+
+    given_names, surnames = ([word() for _ in range(15)] for _ in range(2))
+    for person in range(300):
+        name, email = (draw.choice(given_names), draw.choice(surnames)), f"{word()}{word()}@post.example"
+        for copy in range(draw.randint(1, 2)):
+            landed.append(named(f"{person}-{copy}", as_typed("/".join(name)), as_typed(email)))
+            truth[f"customer:{person}-{copy}"] = person
+        users.append(user(person, as_typed(" ".join(name)), as_typed(email)))
+        truth[f"user:{person}"] = person
+    first, second = [order(f"R{n}", f"{n}-1") for n in range(300)], [purchase(n, n) for n in range(9)]
+    data_dir = write_tables(tmp_path, raw_customers=landed, db_users=users, raw_orders=first, db_orders=second)
+
+    def pairs(person_of: dict) -> set:
+        accounts = defaultdict(list)
+        for account, person in sorted(person_of.items()):
+            accounts[person].append(account)
+        return {pair for own in accounts.values() for pair in combinations(own, 2)}
+
+    links = dict(rows_of(queries.customer_account_links(spark, data_dir)))
+    right = len(pairs(links) & pairs(truth))
+    assert right / len(pairs(links)) > 0.99 and right / len(pairs(truth)) > 0.9
+    people = queries.customer_golden_records(spark, data_dir)
+    assert rows_of(people, "person_id") == [(person_id,) for person_id in sorted(set(links.values()))]
+    values = rows_of(queries.person_lifetime_value(spark, data_dir), "lifetime_value")
+    assert sum(value for (value,) in values) == pytest.approx(300 * 10 + 9 * 9.99)
 
 
 def test_an_email_links_up_to_fifty_holders(spark):
