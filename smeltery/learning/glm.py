@@ -9,8 +9,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples per coefficient a fit is mostly noise, and the mean of the labels predicts better.
-MIN_EXAMPLES_PER_FEATURE = 5
+# The ridge penalty weighs as much as this many examples, so few of them give nearly the mean and many a free fit.
+PRIOR_EXAMPLES = 5
+MIN_PENALTY = 1e-4
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | int = 1) -> Column:
@@ -33,9 +34,10 @@ def _fit(family: str, examples: DataFrame, features: Sequence[Column], label: Co
     try:
         weighted = F.sum(F.col("label") * F.col("weight"))
         size, total, varies = training.agg(F.sum("weight"), weighted, F.min("label") < F.max("label")).first()
-        if not varies or size < MIN_EXAMPLES_PER_FEATURE * len(features):
+        if not varies:
             return F.lit(total / size if size else 0.0)
-        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-2)
+        penalty = MIN_PENALTY + PRIOR_EXAMPLES / size
+        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-2)
         model = estimator.fit(training)
     finally:
         training.unpersist()

@@ -12,7 +12,7 @@ from smeltery.functions.times import instant
 from smeltery.learning import customers
 from smeltery.learning.cancellation import cancellation_risk
 from smeltery.learning.forecast import revenue_forecast
-from smeltery.learning.recommendations import recommend
+from smeltery.learning.recommendations import TASTES, recommend
 from smeltery.plans.current import read_current_orders
 from smeltery.sources.tables import read_table
 
@@ -44,6 +44,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
     return customers.behaviour_clusters(read_current_orders(spark, data_dir), as_of)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, tastes: int = TASTES
+) -> DataFrame:
     """Ten products for each user of the second shop that they hadn't bought by the cutoff."""
-    return recommend(read_table(spark, data_dir, "db_orders").where(F.col("created_at") < instant(cutoff)))
+    known = read_table(spark, data_dir, "db_orders").where(F.col("created_at") < instant(cutoff))
+    return recommend(known, tastes=tastes)

@@ -11,24 +11,21 @@ from smeltery.operators.mixture import taste_groups
 from smeltery.operators.sequences import sequences, sum_before
 from smeltery.storage.scratch import materialize
 
-MAX_TASTES = 24
-# A taste needs about this many purchases before its favourites are more than noise.
-PURCHASES_PER_TASTE = 500
+TASTES = 24
 # A taste's liking for a product is blended with that of this many average users.
 PRIOR_USERS = 20
 
 
-def recommend(database_orders: DataFrame, places: int = 10) -> DataFrame:
+def recommend(database_orders: DataFrame, places: int = 10, tastes: int = TASTES) -> DataFrame:
     """For each user, the `places` best products they haven't bought, or all such if fewer remain.
 
-    Users are grouped into tastes by what they bought. A product's `score` is the smoothed share of the user's group
+    Users are grouped into `tastes` by what they bought. A product's `score` is the smoothed share of the user's group
     that bought it. Every product is ranked in every group, and a user who owns k products finds their list among the
     group's first k + `places`, so the lists are exact without scoring each product for each user.
     """
     bought = materialize(purchases(database_orders))
-    total, products, users = bought.agg(F.count("*"), F.count_distinct("item"), F.count_distinct("holder")).first()
-    tastes = min(max(total // PURCHASES_PER_TASTE, 1), MAX_TASTES)
-    members = materialize(taste_groups(bought, products, tastes))
+    products, users = bought.agg(F.count_distinct("item"), F.count_distinct("holder")).first()
+    members = materialize(taste_groups(bought, tastes))
 
     popularity = bought.groupBy("item").agg((F.count("*") / users).alias("popularity"))
     buyers = lookup(bought, members, ["holder"]).groupBy("taste", "item").agg(F.count("*").alias("buyers"))

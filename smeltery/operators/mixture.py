@@ -2,76 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.storage.scratch import materialize
+from smeltery.operators.columns import computed_once
+from smeltery.operators.joins import lookup
+from smeltery.storage.scratch import Successive
 
-# Items are hashed into at most this many slots, which bounds both the model and the largest basket.
-MAX_SLOTS = 65_536
 # How many holdings' worth of the overall popularity every group starts from.
 PRIOR_HOLDINGS = 50.0
 
-Memberships = Callable[[pa.ListArray], np.ndarray]
 
-
-def taste_groups(holdings: DataFrame, items: int, groups: int, steps: int = 8, seed: int = 1) -> DataFrame:
+def taste_groups(holdings: DataFrame, groups: int, tolerance: float = 2e-3, seed: int = 1) -> DataFrame:
     """Each `holder` with its most likely `taste`, from 0 to `groups` - 1, and the `size` of its basket.
 
-    `holdings` has one row per holder and item, and `items` different items in all. Each step is one pass over the
-    baskets, whose tasks send back only their sums per slot and group.
+    `holdings` has one row per holder and item. The model is a table with a row for each item, so a step is two joins
+    and two sums, whatever the size of the catalogue or of a basket. Steps go on until one raises the log-likelihood
+    by less than the share `tolerance`.
     """
-    slots = min(16 * max(items, 1), MAX_SLOTS)
-    slot = F.pmod(F.xxhash64("item"), F.lit(slots)).cast("int")
-    contents = F.count("*").alias("size"), F.collect_set(slot).alias("slots")
-    baskets = materialize(holdings.groupBy("holder").agg(*contents))
-
-    memberships = _memberships(np.zeros(groups), np.random.default_rng(seed).normal(size=(slots, groups)))
-    for _ in range(steps):
-        members, held = _expected_counts(baskets, memberships, slots, groups)
-        smoothed = held + PRIOR_HOLDINGS * (held.sum(axis=1, keepdims=True) + 1e-9) / (held.sum() + 1)
-        memberships = _memberships(np.log(members + 1), np.log(smoothed / smoothed.sum(axis=0)))
-
-    @F.arrow_udf("int")
-    def likeliest(basket: pa.Array) -> pa.Array:
-        return pa.array(memberships(basket).argmax(axis=1), pa.int32())
-
-    return baskets.select("holder", likeliest("slots").alias("taste"), "size")
-
-
-def _memberships(log_sizes: np.ndarray, log_shares: np.ndarray) -> Memberships:
-    """A function from baskets to their chances of belonging to each group."""
-
-    def memberships(baskets: pa.ListArray) -> np.ndarray:
-        scores = np.tile(log_sizes, (len(baskets), 1))
-        np.add.at(scores, baskets.value_parent_indices().to_numpy(), log_shares[baskets.flatten().to_numpy()])
-        weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return weights / weights.sum(axis=1, keepdims=True)
-
-    return memberships
-
-
-def _expected_counts(
-    baskets: DataFrame, memberships: Memberships, slots: int, groups: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The expected members of each group, and its expected holdings per slot. The members travel as an extra slot."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((slots + 1, groups))
-        for batch in batches:
-            basket = batch["slots"]
-            chances = memberships(basket)
-            np.add.at(sums, basket.flatten().to_numpy(), chances[basket.value_parent_indices().to_numpy()])
-            sums[slots] += chances.sum(axis=0)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
-
-    tallies = baskets.select("slots").mapInArrow(tally, "cell long, total double")
-    totals = tallies.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    counts = np.zeros((slots + 1, groups))
-    counts.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-    return counts[slots], counts[:slots]
+    if groups < 1 or tolerance <= 0:
+        raise ValueError("there must be at least one group, and the tolerance must be positive")
+    names, steps = [f"group_{number}" for number in range(groups)], Successive()
+    at_random = ((F.xxhash64("item", F.lit(name), F.lit(seed)) / 2**62).alias(name) for name in names)
+    members, likelihood = _memberships(holdings.select("holder", *at_random), dict.fromkeys(names, 0.0)), None
+    members = steps.materialize(members.withColumn("likelihood", F.lit(-math.inf)))
+    while True:
+        sums = (F.struct(F.sum(name), F.sum(F.col(name) * F.col("size"))).alias(name) for name in names)
+        totals = members.agg(F.count("*"), F.sum("size"), F.sum("likelihood"), *sums).first()
+        (holders, held, likelihood), before = totals[:3], likelihood
+        if not holders or before is not None and likelihood - before <= tolerance * (1 - likelihood):
+            chances = F.array(*names)
+            taste = (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
+            return members.select("holder", taste.alias("taste"), "size")
+
+        prior = PRIOR_HOLDINGS * F.count("*") / held
+        log_shares = (F.log((F.sum(name) + prior) / (totals[name][1] + PRIOR_HOLDINGS)).alias(name) for name in names)
+        model = lookup(holdings, members, ["holder"]).groupBy("item").agg(*log_shares)
+        log_sizes = {name: math.log((totals[name][0] + 1) / (holders + groups)) for name in names}
+        members = steps.materialize(_memberships(lookup(holdings, model, ["item"]), log_sizes))
+
+
+def _memberships(scored_holdings: DataFrame, log_sizes: dict[str, float]) -> DataFrame:
+    """Per holder: its `size`, its log-`likelihood`, and under each group's name its chance of belonging there."""
+    scores = ((F.sum(name) + log_size).alias(name) for name, log_size in log_sizes.items())
+    baskets = scored_holdings.groupBy("holder").agg(F.count("*").alias("size"), *scores)
+    baskets = computed_once(baskets, best=F.array_max(F.array(*log_sizes)))
+    total = sum(F.exp(F.col(name) - F.col("best")) for name in log_sizes)
+    baskets = computed_once(baskets, likelihood=F.col("best") + F.log(total))
+    return baskets.withColumns({name: F.exp(F.col(name) - F.col("likelihood")) for name in log_sizes}).drop("best")

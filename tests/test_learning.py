@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from smeltery.learning import customers, queries
 from smeltery.learning.cancellation import cancellation_risk
 from smeltery.learning.forecast import revenue_forecast
+from smeltery.learning.glm import fit_probability
 from smeltery.learning.queries import CUTOFF
 from smeltery.learning.recommendations import recommend
+from smeltery.operators.mixture import taste_groups
 from smeltery.plans.current import current_orders, read_current_orders
 from smeltery.plans.sql import CLEANING
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -128,6 +130,19 @@ def test_recommendations_hit_at_least_as_often_as_bestsellers(spark, data_dir):
     assert hits >= plain_hits
 
 
+def test_a_few_examples_get_a_fitted_but_cautious_model(spark):
+    examples = spark.range(4)
+    chance = fit_probability(examples, [F.col("id"), F.lit(1)], F.col("id") > 1)
+    chances = [value for _, value in rows_of(examples.withColumn("chance", chance))]
+    assert chances == sorted(set(chances)) and 0.02 < chances[0] < 0.45 and 0.55 < chances[-1] < 0.98
+
+
+def test_even_a_few_holders_are_grouped_by_their_items(spark):
+    holdings = spark.range(60).selectExpr("id % 20 AS holder", "concat(id % 2, ':', id div 20) AS item")
+    tastes = rows_of(taste_groups(holdings, 4).selectExpr("holder % 2 AS kind", "taste").distinct())
+    assert len(tastes) == len({taste for _, taste in tastes}) == 2
+
+
 def test_a_user_is_offered_all_that_remains_and_nothing_owned(spark):
     names = [f"pan {number}" for number in range(12)]
     bought = [(1, name) for name in names] + [(2, f" {name.upper()} ") for name in names[3:]] + [(None, "x"), (3, None)]
