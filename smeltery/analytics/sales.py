@@ -84,11 +84,8 @@ def revenue_anomalies(orders: DataFrame, first: date, last: date, weeks: int = 7
         return F.sort_array(values)[weeks // 2]
 
     revenue, baseline, spread = F.col("total_revenue"), F.col("baseline_cents"), F.col("spread_cents")
-    verdict = (
-        F.when(revenue - baseline > tolerance * spread, "high")
-        .when(baseline - revenue > tolerance * spread, "low")
-        .otherwise("normal")
-    )
+    allowed = tolerance * spread.cast("decimal(20,0)")
+    verdict = F.when(revenue - baseline > allowed, "high").when(baseline - revenue > allowed, "low").otherwise("normal")
     return (
         calendar_totals(in_cents, first - timedelta(weeks=weeks), last)
         .withColumn("history", F.array(*earlier))

@@ -3,7 +3,7 @@
 from smeltery.plans.sql import CLEANING, activity_of, segment_of
 
 _ORDERS = f"""{CLEANING},
-sold AS (SELECT *, (amount::VARCHAR::DECIMAL(18, 2) * 100)::BIGINT AS cents FROM current_orders),
+sold AS (SELECT *, (amount::VARCHAR::DECIMAL(21, 2) * 100)::BIGINT AS cents FROM current_orders),
 dates AS (SELECT d::DATE AS d FROM generate_series(DATE '2022-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d))"""
 
 _STATUS_LOG = """

@@ -30,11 +30,23 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}(?:[ T]{_CLOCK})?\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_zoned_timestamp(text: Column) -> Column:
+    """Like `parse_timestamp`, but seconds may be missing, and a time that ends in Z or an offset is put into UTC."""
+    zoned = r"\A(.{11}[0-9]{2}:[0-9]{2})(:[0-9.]++)?(?:Z|([+-])([01][0-9])(?::?([0-5][0-9]))?)?\z"
+    minute, seconds, sign, *offset = (F.regexp_extract(text, zoned, group) for group in range(1, 6))
+    local = parse_timestamp(F.concat(minute, F.when(seconds == "", ":00").otherwise(seconds)))
+    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in offset)
+    return F.coalesce(parse_timestamp(text), local - F.make_dt_interval(F.lit(0), hours, minutes))
+
+
 def leading_day(text: Column) -> Column:
     """The first whitespace-separated token, if it is a real day: '2024-12-01 x' has one, '2024-12-01T10' none."""
     return F.regexp_extract(text, rf"(?U)\A\s*+({_DAY})(?:\s|\z)", 1).try_cast("date")
 
 
 def cents(amount: Column) -> Column:
-    """Dollars as whole cents, rounded half up on the decimal digits, so that 10.005 gives 1001."""
-    return (amount.cast("decimal(18,2)") * 100).cast("bigint")
+    """Dollars as whole cents, rounded half up on the decimal digits, so that 10.005 gives 1001.
+
+    Cents, or a sum of them, beyond a bigint (9.2e16 dollars) fail the job with an overflow; they are never cut off.
+    """
+    return (amount.cast("decimal(21,2)") * 100).cast("bigint")

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from smeltery import dates
 from smeltery.functions import labels
 from smeltery.functions.csv import split_fields, split_records
-from smeltery.functions.parsing import cents, leading_day, parse_amount, parse_day, parse_timestamp
+from smeltery.functions.parsing import (
+    cents,
+    leading_day,
+    parse_amount,
+    parse_day,
+    parse_timestamp,
+    parse_zoned_timestamp,
+)
 from smeltery.functions.text import looks_like_email, trimmed_upper
 from smeltery.functions.times import among_days, on_dates
 from smeltery.session import local_table
@@ -27,6 +34,13 @@ def check(spark):
     return check
 
 
+def test_zoned_timestamps_are_put_into_utc(check):
+    noon = datetime(2024, 12, 1, 12)
+    readable = ["2024-12-01 12:00:00", "2024-12-01T12:00", "2024-12-01T12:00:00.0Z", "2024-12-01T08:30-03:30"]
+    unreadable = ["2024-12-01T25:00Z", "2024-12-01T12:00+1", "noon", None]
+    check(parse_zoned_timestamp, dict.fromkeys([*readable, "2024-12-02T01:00+13"], noon) | dict.fromkeys(unreadable))
+
+
 def test_amounts_are_finite_decimal_numerals(check):
     unreadable = [None, "", ".", "1.2.3", "NaN", "Infinity", "1e999", "9" * 400, "$5", "1,000", "1d", "0x1p3", "1 2"]
     readable = {"12.50": 12.5, " 1e3 ": 1000.0, "-1": -1.0, "+.5": 0.5, "5.": 5.0, "0": 0.0, "1" + "0" * 30: 1e30}
