@@ -2,62 +2,65 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from smeltery.dates import as_date, date_range
+from smeltery.functions.times import among_days
 from smeltery.ingest.config import IngestConfig, Target
-from smeltery.ingest.job import extract, land
+from smeltery.ingest.job import extraction, land
 from smeltery.storage import files
 
 log = logging.getLogger(__name__)
 
-DateRange = tuple[date, date]
-
-# Holds one empty file per completed range of dates. Readers of the landing folder skip names that start with '_'.
-_LEDGER = "_completed"
+# Holds one numbered file per step, with the dates that it landed. Readers of the landing folder skip it.
+_LEDGER = "_landed_dates"
 
 
 def backfill(
     spark: SparkSession, config: IngestConfig, first: date | str, last: date | str, *, dates_per_step: int | None = None
-) -> list[DateRange]:
-    """Land the dates `first` to `last` that aren't recorded as complete, and return the ranges that it landed.
+) -> list[date]:
+    """Land those of the dates `first` to `last` that aren't complete, and return them.
+
+    A date is complete if the source still has the very records, by their number and checksum, that were landed for
+    it. So a new date lands whenever it appears, and a late file makes its dates land again. A date for which the
+    source now has fewer records is left alone with a warning, as its older exports may have been cleared away.
 
-    A step lands adjoining dates in one Spark job, all of them unless `dates_per_step` limits what a stop can cost.
-    It replaces its partitions and is recorded only afterwards, so an unfinished step is simply done again.
+    A step lands all dates in one Spark job, unless `dates_per_step` limits what a stop can cost. It replaces its
+    partitions and is recorded only afterwards, so an unfinished step is simply done again.
     """
     if config.target.write_disposition == "merge" or not config.target.partition_column:
         raise ValueError("a backfill needs a partitioned target folder")
+    if dates_per_step is not None and dates_per_step < 1:
+        raise ValueError("a step must take at least one date")
     target = replace(config.target, write_disposition="replace")
-    steps = list(pending_ranges(*date_range(first, last), completed_ranges(spark, target), dates_per_step))
-    for start, end in steps:
-        land(extract(spark, config, start, end), target)
-        files.publish_text(spark, files.join(target.path, _LEDGER, f"{start}_{end}"), "")
-        log.info("landed %s to %s in %s", start, end, target.path)
-    return steps
+    completed, pending = completed_dates(spark, target), []
+    with extraction(spark, config, *date_range(first, last)) as (records, tally, digests):
+        for day, digest in sorted(digests.items()):
+            if digest[0] < completed.get(day, digest)[0]:
+                log.warning("%s keeps its %d records; the source now has only %d", day, completed[day][0], digest[0])
+            elif digest != completed.get(day):
+                pending.append(day)
+        step = dates_per_step or len(pending) or 1
+        for days in (pending[start : start + step] for start in range(0, len(pending), step)):
+            land(records.where(among_days(target.partition_column, days)), target)
+            _record(spark, target, {str(day): digests[day] for day in days})
+    log.info("landed %d dates in %s; %d lines are in quarantine", len(pending), target.path, tally.quarantined)
+    return pending
 
 
-def completed_ranges(spark: SparkSession, target: Target) -> list[DateRange]:
-    """The ranges of dates that backfills have completed in a target."""
-    entries = (name.split("_") for name in files.list_names(spark, files.join(target.path, _LEDGER)))
-    return [(as_date(start), as_date(end)) for start, end in entries]
+def completed_dates(spark: SparkSession, target: Target) -> dict[date, tuple[int, int]]:
+    """The dates that backfills have landed in a target, each with the number and the checksum of its records."""
+    ledger = files.join(target.path, _LEDGER)
+    steps = (json.loads(files.read_text(spark, files.join(ledger, name))) for name in files.list_names(spark, ledger))
+    return {as_date(day): tuple(digest) for step in steps for day, digest in step.items()}
 
 
-def pending_ranges(
-    first: date, last: date, completed: Iterable[DateRange], longest: int | None = None
-) -> Iterator[DateRange]:
-    """The dates `first` to `last` outside the `completed` ranges, as ranges of at most `longest` dates."""
-    if longest is not None and longest < 1:
-        raise ValueError("a step must take at least one date")
-    day, stop = first.toordinal(), last.toordinal() + 1
-    step = longest or stop - day
-    done = sorted((start.toordinal(), end.toordinal() + 1) for start, end in completed)
-    for done_from, done_until in [*done, (stop, stop)]:
-        gap_end = min(done_from, stop)
-        for start in range(day, gap_end, step):
-            yield date.fromordinal(start), date.fromordinal(min(start + step, gap_end) - 1)
-        day = max(day, done_until)
+def _record(spark: SparkSession, target: Target, digests: dict[str, tuple[int, int]]) -> None:
+    ledger = files.join(target.path, _LEDGER)
+    name = f"{len(files.list_names(spark, ledger)):010d}_{min(digests)}_{max(digests)}.json"
+    files.publish_text(spark, files.join(ledger, name), json.dumps(digests))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.dates import as_date
-from smeltery.functions.parsing import parse_timestamp
-from smeltery.ingest.config import IngestConfig, Target
+from smeltery.functions.parsing import parse_timestamp, parse_zoned_timestamp
+from smeltery.ingest.config import NO_DATE_COLUMN, OTHER_DATE, REFUSAL, IngestConfig, Target
 from smeltery.ingest.merge import merge_newer
 from smeltery.storage import files
 from smeltery.storage.table import StoredTable
@@ -19,6 +22,8 @@ from smeltery.storage.table import StoredTable
 log = logging.getLogger(__name__)
 
 TIMESTAMP_COLUMNS = ("created_at", "updated_at")
+# Readers of a landing folder skip names that start with '_'.
+QUARANTINE = "_quarantine"
 
 _SPARK_FORMATS = {"parquet": "parquet", "jsonl": "json"}
 _FORMAT_OPTIONS = {
@@ -31,36 +36,73 @@ _FORMAT_OPTIONS = {
 }
 
 
-def run_ingestion(spark: SparkSession, config: IngestConfig, execution_date: date | str) -> int:
-    """Land the records of one execution date and return their number. A date without records writes nothing."""
+class Tally(NamedTuple):
+    """What became of everything that a run read. Sources that select the dates themselves have no `other_dates`."""
+
+    landed: int
+    quarantined: int
+    other_dates: int
+
+
+class Extraction(NamedTuple):
+    """The `records` to land, the `tally`, and for each partition's date the number and a checksum of its records."""
+
+    records: DataFrame
+    tally: Tally
+    digests: dict[date, tuple[int, int]]
+
+
+def run_ingestion(spark: SparkSession, config: IngestConfig, execution_date: date | str) -> Tally:
+    """Land the records of one execution date, and quarantine what is refused. A date without records lands nothing."""
     day = as_date(execution_date)
-    rows = extract(spark, config, day, day).persist()
+    with extraction(spark, config, day, day) as (records, tally, _):
+        if tally.landed:
+            land(records, config.target)
+    log.info("%s in %s: %s", day, config.target.path, tally)
+    return tally
+
+
+@contextmanager
+def extraction(spark: SparkSession, config: IngestConfig, first: date, last: date) -> Iterator[Extraction]:
+    """Read the source once for the block, and store each refused line with its reason in the target's QUARANTINE.
+
+    A run that refuses the same lines as an earlier one stores nothing anew.
+    """
+    rows, reason, target = extract(spark, config, first, last).persist(), F.col(f"{REFUSAL}.reason"), config.target
     try:
-        count = rows.count()
-        if count:
-            land(rows, config.target)
+        day = F.col(target.partition_column) if target.partition_column in rows.columns else F.lit(None)
+        totals = F.count("*").alias("size"), F.sum(F.xxhash64("*").cast("decimal(20,0)")).alias("checksum")
+        groups = rows.groupBy(reason, day.alias("day")).agg(*totals).collect()
+        if {group.reason for group in groups} == {NO_DATE_COLUMN}:
+            raise ValueError(f"the source has no date column {config.source.date_column!r}")
+        landing, elsewhere = ([group for group in groups if group.reason == fate] for fate in (None, OTHER_DATE))
+        refused = [group for group in groups if group.reason not in (None, OTHER_DATE)]
+        folder = files.join(target.path, QUARANTINE, f"{int(sum(group.checksum for group in refused)) % 2**64:016x}")
+        if refused and not files.exists(spark, files.join(folder, "_SUCCESS")):
+            rows.where(reason != OTHER_DATE).select(f"{REFUSAL}.*").write.mode("append").parquet(folder)
+        tally = Tally(*(sum(group.size for group in fate) for fate in (landing, refused, elsewhere)))
+        digests = {group.day: (group.size, int(group.checksum)) for group in landing}
+        yield Extraction(rows.where(F.isnull(REFUSAL)).drop(REFUSAL), tally, digests)
     finally:
         rows.unpersist()
-    log.info("landed %d records of %s in %s", count, day, config.target.path)
-    return count
 
 
 def extract(spark: SparkSession, config: IngestConfig, first: date, last: date) -> DataFrame:
-    """The records of the execution dates `first` to `last`, with the columns that they will land with."""
+    """What the source examines for the dates `first` to `last`, with the columns that its records will land with."""
     source, target = config.source, config.target
-    records = source.read(spark, first, last)
+    records = source.examine(spark, first, last)
     if target.keep_timestamp_text:
         records = records.withColumns({f"{name}_raw": F.col(name) for name in _timestamps_as_text(records)})
-    if target.write_disposition == "merge":
-        return with_timestamps(records)
-    if target.partition_column:
-        return with_timestamps(records.withColumn(target.partition_column, source.execution_date(records)))
-    return with_timestamps(records).withColumn("dt", record_date(records))
+    merged = target.write_disposition == "merge"
+    if target.partition_column and not merged:
+        records = records.withColumn(target.partition_column, source.execution_date(records))
+    records = with_timestamps(records, parse_zoned_timestamp if target.zoned_timestamps else parse_timestamp)
+    return records if target.partition_column or merged else records.withColumn("dt", record_date(records))
 
 
-def with_timestamps(records: DataFrame) -> DataFrame:
+def with_timestamps(records: DataFrame, parse: Callable[[Column], Column] = parse_timestamp) -> DataFrame:
     """Turn created_at and updated_at into timestamps where they are text. What doesn't parse becomes null."""
-    return records.withColumns({name: parse_timestamp(F.col(name)) for name in _timestamps_as_text(records)})
+    return records.withColumns({name: parse(F.col(name)) for name in _timestamps_as_text(records)})
 
 
 def _timestamps_as_text(records: DataFrame) -> list[str]:

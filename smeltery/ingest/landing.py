@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.functions.measures import sum_if
 from smeltery.functions.parsing import parse_amount
-from smeltery.functions.text import trimmed_upper
+from smeltery.functions.text import quoted_name, trimmed_upper
+from smeltery.functions.times import among_days, day_literal
 from smeltery.operators.joins import stack
+from smeltery.storage import files
 from smeltery.storage.scratch import materialize
-from smeltery.storage.table import StoredTable
+
+# Where compaction puts the files that it has replaced. Readers of the landing folder skip it.
+REPLACED = "_replaced"
+SMALL_FILE_BYTES = 16 << 20
 
 
 class CompactionMismatch(RuntimeError):
-    """The compacted files don't hold the rows they should, so the previous folder stays in place."""
+    """The compacted files don't hold the rows they should, so the previous ones stay in place."""
 
 
 def partition_inventory(landed: DataFrame, key: str) -> DataFrame:
@@ -81,31 +89,45 @@ def lag_distribution(landed: DataFrame) -> DataFrame:
     return lags.withColumn("share_landed", F.sum("records").over(so_far) / F.sum("records").over(everything))
 
 
-def compact(landed: DataFrame, table: StoredTable) -> DataFrame:
-    """Make `table` a folder of daily partitions that holds each different row of `landed` once, and report per dt.
+def compact(
+    spark: SparkSession, folder: str, first: date = date.min, last: date = date.max, schema: StructType | None = None
+) -> DataFrame:
+    """Leave each different row once, in few files, in a landing folder's partitions `first` to `last`; report per dt.
 
-    `landed` may be the table's own current rows. The new folder takes the old one's place only after its row counts
-    have been read back and found right, so a stop at any point loses nothing.
+    Only partitions with repeated rows or several small files are rewritten, with all the columns that their files
+    have unless a `schema` is given. The new files are moved in after their row counts have been read back and found
+    right, and only then are the old ones moved out, to REPLACED. A stop at any point therefore loses nothing: at
+    worst a partition has copies again until the next compaction. Files that land meanwhile are not touched.
     """
-    # The check counts by 128-bit fingerprints: a narrow shuffle, and independent of how the copies were removed.
-    values = [part for name in landed.columns for part in (F.col(name), F.isnull(name))]
-    different = F.count_distinct(*(F.xxhash64(F.lit(seed), *values) for seed in range(2)))
-    expected = landed.groupBy("dt").agg(F.count("*").alias("rows_before"), different.alias("different_rows"))
-    report = None
-
-    def verify(written: DataFrame) -> None:
-        nonlocal report
-        found = (
-            written.select("dt", F.col("_metadata.file_name").alias("file"))
-            .groupBy("dt")
-            .agg(F.count("*").alias("rows_after"), F.count_distinct("file").alias("files_after"))
-        )
-        report = materialize(expected.join(found, "dt", "full"))
-        wrong = report.where(~F.col("rows_after").eqNullSafe(F.col("different_rows"))).first()
-        if wrong:
-            raise CompactionMismatch(f"the row counts differ: {wrong.asDict()}")
 
-    table.replace(landed.distinct(), partition_by="dt", check=verify)
+    def read(path: str) -> DataFrame:
+        with files.batched_listing(spark):
+            rows = (spark.read.schema(schema) if schema else spark.read).parquet(path, mergeSchema=True)
+        return rows.where(F.col("dt").between(day_literal(first), day_literal(last)))
+
+    landed, names = read(folder), F.collect_set("_metadata.file_name").alias("names")
+    # The check counts by 128-bit fingerprints: a narrow shuffle, and independent of how the copies were removed.
+    values = [part for name in map(quoted_name, landed.columns) for part in (F.col(name), F.isnull(name))]
+    different = F.count_distinct(*(F.xxhash64(F.lit(seed), *values) for seed in range(2))).alias("different_rows")
+    is_fragmented = ((F.size(names) > 1) & (F.avg("_metadata.file_size") < SMALL_FILE_BYTES)).alias("is_fragmented")
+    before = materialize(landed.groupBy("dt").agg(F.count("*").alias("rows_before"), different, names, is_fragmented))
+    chosen = {row.dt: row for row in before.where("is_fragmented OR different_rows < rows_before").collect()}
+
+    if chosen:
+        staging = files.TemporaryFolder(spark, files.join(folder, "_compacting"), "run")
+        files.partitioned(landed.where(among_days("dt", list(chosen))).distinct(), "dt").parquet(staging.path, "append")
+        written = read(staging.path).groupBy("dt").agg(F.count("*").alias("size"), names).collect()
+        if {row.dt: row.size for row in written} != {day: row.different_rows for day, row in chosen.items()}:
+            raise CompactionMismatch(f"the rewritten partitions of {folder} don't have the expected numbers of rows")
+        for row in written:
+            partition = f"dt={row.dt}"
+            place, aside = files.join(folder, partition), files.join(folder, REPLACED, staging.name, partition)
+            files.move(spark, row.names, files.join(staging.path, partition), place)
+            files.move(spark, chosen[row.dt].names, place, aside)
+        staging.remove()
+
+    sizes = F.count("*").alias("rows_after"), F.size(names).cast("long").alias("files_after")
+    report = before.join(read(folder).groupBy("dt").agg(*sizes), "dt")
     removed = F.col("rows_before") - F.col("rows_after")
     return report.select("dt", "rows_before", "rows_after", removed.alias("rows_removed"), "files_after")
 

@@ -138,14 +138,16 @@ def partition_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their creation records land, which tells how far ahead a daily run has to look."""
+    """How many days after their creation records land, which tells how long a date's figures keep changing."""
     reports = {name: landing.lag_distribution(read_table(spark, data_dir, name)) for name in LANDED}
     return stack_labelled("table_name", reports)
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed orders without the copies that reruns left, and report what each partition lost."""
-    return landing.compact(read_table(spark, data_dir, "raw_orders"), scratch_table(spark, "orders"))
+    folder = scratch_dir(spark, "orders")
+    files.partitioned(read_table(spark, data_dir, "raw_orders"), "dt").mode("append").parquet(folder)
+    return landing.compact(spark, folder, schema=schemas.RAW_ORDERS)
 
 
 def orders_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV exports, brought into one shape: a row per record, as `csv_line`, with its file's `csv_header`.
 
-Each record is then read under its own header, so exports whose columns drift from file to file load together.
+Each record is then read under its own header, so exports whose columns drift from file to file load together. Nothing
+is dropped on the way: a line or file that yields no text has a `fault`, and a line's bytes are kept as its `content`.
 """
 
 from __future__ import annotations
@@ -10,15 +11,19 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.csv import decode_text, field_named, split_fields, split_header, split_records
 from smeltery.operators.columns import computed_once
 from smeltery.operators.joins import lookup
+from smeltery.operators.sequences import last_before, sequences, sum_before
 from smeltery.storage.scratch import materialize
 
-MAX_COLUMNS = 10_000
+# Headers with more names than this setting allows are taken for a sign that the files have none.
+MAX_COLUMNS = "spark.smeltery.maxCsvColumns"
+# What follows a quote that is never closed is refused in pieces of this many lines, not gathered in one value.
+MAX_RECORD_LINES = 100_000
 
 
 class Exports(NamedTuple):
@@ -32,30 +37,55 @@ class Exports(NamedTuple):
         return cls(lines, lines)
 
 
-def split_files(spark: SparkSession, path: str, encoding: str, needed_column: str) -> Exports:
-    """Files with one record per line and single-byte line feeds. A large file is read by many tasks.
+def split_files(spark: SparkSession, path: str, encoding: str, needed_column: str, multiline: bool = False) -> Exports:
+    """Files with single-byte line feeds, each read by many tasks. With `multiline`, those in quotes end no record.
 
-    A header that doesn't mention `needed_column` counts as empty, so that the search for headers need not keep the
+    A first line that doesn't mention `needed_column` is no header, so that the search for headers need not keep the
     text of ordinary lines. A line that repeats its file's header, as in concatenated exports, is not a data line.
     """
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    value, line = F.col("value"), F.col("csv_line")
-    decoded = value if codecs.lookup(encoding).name == "utf-8" else decode_text(value.cast("binary"), F.lit(encoding))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        decoded.alias("csv_line"),
-    ).withColumn("csv_line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    places = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_offset")
+    lines = text.select(*places, F.monotonically_increasing_id().alias("_place"), "value")
+    if multiline:
+        lines = _joined_within_quotes(materialize(lines))
+    line = F.col("csv_line")
+    lines = lines.withColumn("csv_line", _decoded(F.col("value"), encoding)).withColumns(
+        {
+            "csv_line": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
+            "fault": F.when(line.isNull(), "bad_encoding"),
+            "content": F.col("value").cast("binary"),
+        }
+    )
     headers = materialize(
         lines.where(F.col("_offset") == 0)
-        .withColumn("_position", F.monotonically_increasing_id())
         .groupBy("file_name", F.when(line.contains(needed_column), line).otherwise("").alias("_candidate"))
-        .agg(F.min("_position").alias("_position"))
+        .agg(F.min("_place").alias("_place"))
         .groupBy("file_name")
-        .agg(F.min_by("_candidate", "_position").alias("csv_header"))
+        .agg(F.min_by("_candidate", "_place").alias("csv_header"))
     )
-    with_header = lookup(lines.drop("_offset"), headers, ["file_name"], "inner")
-    return Exports(with_header.where(line != F.col("csv_header")), headers)
+    with_header = lookup(lines.drop("_offset", "_place", "value"), headers, ["file_name"], "inner")
+    return Exports(with_header.where(~line.eqNullSafe(F.col("csv_header"))), headers)
+
+
+def _decoded(value: Column, encoding: str) -> Column:
+    match codecs.lookup(encoding).name:
+        case "utf-8":
+            return F.try_validate_utf8(value)
+        case "iso8859-1":
+            return F.decode(value.cast("binary"), "ISO-8859-1")
+    return decode_text(value.cast("binary"), F.lit(encoding))
+
+
+def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+    """Join each line that follows an odd number of quotes in its file to the line before it."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    number, opening = F.col("_number"), F.when(F.col("_quotes") % 2 == 0, F.col("_number"))
+    in_order = sequences(lines, ["file_name"], ["_offset", "_place"])
+    counted = in_order.measure(_number=sum_before(F.lit(1)), _quotes=sum_before(quotes))
+    lines = counted.measure(_opened=last_before(opening)).rows
+    record = number - (number - F.coalesce(opening, "_opened")) % MAX_RECORD_LINES
+    value = F.array_join(F.sort_array(F.collect_list(F.struct(number, "value")))["value"], "\n")
+    return lines.groupBy("file_name", record.alias("_place")).agg(value.alias("value"), F.lit(0).alias("_offset"))
 
 
 def whole_files(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -67,16 +97,19 @@ def whole_files(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 
 def lines_of_whole_files(exports: DataFrame) -> DataFrame:
-    """The records of whole files, quoted line breaks included. Undecodable and wrongly quoted files give none."""
-    text = decode_text(F.col("file_bytes"), F.col("file_encoding"))
-    split = exports.select("file_name", split_records(text).alias("_records"))
-    headed = split.withColumn("csv_header", F.get("_records", 0))
-    numbered = headed.select("file_name", "csv_header", F.posexplode_outer("_records").alias("_position", "csv_line"))
-    return numbered.where(F.col("_position") > 0).drop("_position")
+    """The records of whole files, quoted line breaks included. An undecodable or wrongly quoted file is one fault."""
+    decoded = exports.select("file_name", decode_text(F.col("file_bytes"), F.col("file_encoding")).alias("_text"))
+    split = decoded.withColumn("_records", split_records(F.col("_text")))
+    fault = F.when(F.col("_text").isNull(), "bad_encoding").when(F.col("_records").isNull(), "bad_quoting")
+    headed = split.select("file_name", "_records", F.get("_records", 0).alias("csv_header"), fault.alias("fault"))
+    numbered = headed.select("*", F.posexplode_outer("_records").alias("_place", "csv_line")).drop("_records")
+    lines = numbered.where((F.col("_place") > 0) | F.col("fault").isNotNull()).drop("_place")
+    return lines.withColumn("content", F.col("csv_line").cast("binary"))
 
 
 def header_columns(headers: DataFrame) -> list[str]:
     """Every column name that some header holds, by its earliest position and then by name."""
+    most = int(headers.sparkSession.conf.get(MAX_COLUMNS, "10000"))
     names = (
         headers.select("csv_header")
         .distinct()
@@ -84,10 +117,10 @@ def header_columns(headers: DataFrame) -> list[str]:
         .groupBy(F.col("col").alias("name"))
         .agg(F.min("pos").alias("pos"))
         .orderBy("pos", "name")
-        .take(MAX_COLUMNS + 1)
+        .take(most + 1)
     )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do these files have headers?")
+    if len(names) > most:
+        raise ValueError(f"the headers name more than {most} columns; if they really are headers, raise {MAX_COLUMNS}")
     columns = [row["name"] for row in names if row["name"]]
     spellings = Counter(map(str.lower, columns))
     clashing = sorted(name for name in columns if spellings[name.lower()] > 1)

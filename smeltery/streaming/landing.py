@@ -24,6 +24,8 @@ class LandOrderLines(StreamJob):
         parsed = parse_lines(lines, schemas.ORDER_COLUMNS)
         dated = computed_once(parsed, dt=F.when(F.col("reason").isNull(), leading_day(F.col("record.created_at"))))
         landed = with_timestamps(dated.where(F.col("dt").isNotNull()).select("line_id", "record.*", "dt"))
+        # A date's rows of a batch go to one file, unless they are so many that Spark divides them.
+        landed = landed.hint("rebalance", "dt")
         reason = F.coalesce("reason", F.lit("no_creation_date")).alias("reason")
         refused = dated.where(F.col("dt").isNull()).select(*lines.columns, reason)
         return {

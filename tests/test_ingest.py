@@ -12,14 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.ingest import landing, queries
-from smeltery.ingest.backfill import backfill, completed_ranges, pending_ranges
+from smeltery.ingest.backfill import backfill, completed_dates
 from smeltery.ingest.config import CsvFiles, IngestConfig, ParquetTable, Target
-from smeltery.ingest.job import run_ingestion
+from smeltery.ingest.job import QUARANTINE, run_ingestion
+from smeltery.session import scoped_settings
 from smeltery.sources.tables import table_path
 from smeltery.storage import files
 from smeltery.storage.table import StoredTable
 from tests.compare import in_order, rows_of, run_sql
-from tests.faults import stops_before_publishing
+from tests.faults import STOPPED, stops_before_publishing
 from tests.rows import DAY, NOON, december, order, orders, purchase, write_tables
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -60,7 +61,7 @@ def test_each_file_is_read_under_its_own_header(spark, exports, folder):
         "id\ncreated_at\n2024-12-01\n",
         "",
     )
-    assert run_ingestion(spark, config, "2024-12-01") == 3
+    assert run_ingestion(spark, config, "2024-12-01") == (3, 5, 1)
     expected = [("007", None, NOON, DAY), ("1", ' a, "b" ', NOON, DAY), ("2", "", None, DAY)]
     assert landed(spark, folder, "id", "note", "created_at", "dt") == expected
 
@@ -79,6 +80,34 @@ def test_a_bad_line_costs_only_itself(spark, exports, folder):
     assert landed(spark, folder, "id") == [("2",), ("4",)]
 
 
+def test_every_line_lands_or_is_quarantined_once_or_belongs_to_another_date(spark, exports, folder, tmp_path):
+    config = exports("id\n7", write_disposition="replace")
+    refused = {
+        b'5" nail,2024-12-01': "bad_quoting",
+        b'"two': "bad_quoting",
+        b'lines",2024-12-01': "bad_quoting",
+        b"caf\xe9,2024-12-01": "bad_encoding",
+        b"3,2024-12-01T10:00:00": "no_date",
+        b"4,2024-12-01,x": "too_many_fields",
+    }
+    lines = [b"id,created_at", b"1,2024-12-01", b"2,2024-12-02", *refused]
+    (tmp_path / "exports" / "mixed.csv").write_bytes(b"\n".join(lines))
+    for _ in range(2):
+        assert run_ingestion(spark, config, DAY) == (1, 8, 1)
+    assert landed(spark, folder, "id") == [("1",)]
+    quarantined = landed(spark, folder / QUARANTINE / "*", "content", "reason")
+    assert quarantined == sorted([*refused.items(), (b"id", "no_date_column"), (b"7", "no_date_column")])
+
+
+def test_a_large_file_with_quoted_line_breaks_is_divided_among_tasks(spark_at_scale, exports, folder):
+    notes = sorted(f'{number}\r\n"so"\n' + "\n" * (number % 3) for number in range(300))
+    quoted = (note.replace('"', '""') for note in notes)
+    config = exports("note,created_at\r\n" + "".join(f'"{note}",2024-12-01\r\n' for note in quoted), multiline=True)
+    with scoped_settings(spark_at_scale, {"spark.sql.files.maxPartitionBytes": 2048}):
+        assert run_ingestion(spark_at_scale, config, DAY) == (300, 0, 0)
+    assert landed(spark_at_scale, folder, "note") == [(note,) for note in notes]
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "cp1252"])
 def test_a_large_file_is_divided_among_tasks_without_losing_its_header(spark, exports, folder, encoding):
     ids = sorted(f"é€{number}" for number in range(2000))
@@ -86,7 +115,7 @@ def test_a_large_file_is_divided_among_tasks_without_losing_its_header(spark, ex
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
     assert config.source.exports(session).lines.rdd.getNumPartitions() > 1
-    assert run_ingestion(session, config, DAY) == 2000
+    assert run_ingestion(session, config, DAY) == (2000, 0, 0)
     assert landed(spark, folder, "id") == [(key,) for key in ids]
 
 
@@ -112,7 +141,7 @@ def test_the_text_of_a_bad_timestamp_can_be_kept(spark, exports, folder):
 
 @pytest.mark.parametrize("target", [{}, {"partition_column": None, "file_format": "jsonl"}])
 def test_an_empty_slice_writes_nothing(spark, exports, folder, target):
-    assert run_ingestion(spark, exports("id,created_at\n1,2024-12-02", **target), DAY) == 0
+    assert run_ingestion(spark, exports("id,created_at\n1,2024-12-02", **target), DAY) == (0, 0, 1)
     assert not folder.exists()
 
 
@@ -155,19 +184,20 @@ def test_a_backfill_resumes_after_a_stop_without_losing_or_doubling(spark, dump,
     finished = set(folder.glob("*/*.parquet"))
     with stops_before_publishing("2024-12-02_"):
         backfill(spark, dump, DAY, "2024-12-05", dates_per_step=2)
-    assert completed_ranges(spark, dump.target) == [(DAY, DAY)]
-    assert backfill(spark, dump, DAY, "2024-12-05") == [(date(2024, 12, 2), date(2024, 12, 5))]
+    assert list(completed_dates(spark, dump.target)) == [DAY]
+    assert backfill(spark, dump, DAY, "2024-12-05") == [date(2024, 12, day) for day in (2, 3, 5)]
     assert backfill(spark, dump, DAY, "2024-12-05") == []
     assert landed(spark, folder, "order_id", "dt") == [(day, date(2024, 12, day)) for day in (1, 2, 3, 5)]
     assert finished < set(folder.glob("*/*.parquet"))
 
 
-def test_pending_ranges_leave_out_overlapping_completed_ones():
-    def days(*ranges):
-        return [(date(2024, 12, first), date(2024, 12, last)) for first, last in ranges]
+def test_a_backfill_lands_what_arrives_later_and_keeps_what_the_source_has_lost(spark, exports, folder):
+    def landed_days(*lines: str) -> list[int]:
+        return [day.day for day in backfill(spark, exports("\n".join(["id,created_at", *lines])), date.min, date.max)]
 
-    completed = days((1, 3), (9, 12), (10, 11), (25, 31))
-    assert list(pending_ranges(*days((2, 16))[0], completed, 3)) == days((4, 6), (7, 8), (13, 15), (16, 16))
+    assert landed_days("a,2024-12-01", "b,2024-12-02", "c,2024-12-03", "d,2024-12-03") == [1, 2, 3]
+    assert landed_days("a,2024-12-01", "b,2024-12-02", "late,2024-12-02", "d,2024-12-03", "new,2024-12-04") == [2, 4]
+    assert landed(spark, folder, "id") == [(key,) for key in ("a", "b", "c", "d", "late", "new")]
 
 
 def test_a_bad_date_a_missing_source_and_a_missing_date_column_are_refused(spark, exports, tmp_path):
@@ -176,8 +206,9 @@ def test_a_bad_date_a_missing_source_and_a_missing_date_column_are_refused(spark
         run_ingestion(spark, config, "1/12/2024")
     with pytest.raises(FileNotFoundError):
         run_ingestion(spark, replace(config, source=CsvFiles(str(tmp_path / "absent.csv"))), DAY)
-    with pytest.raises(ValueError, match="no date column"):
-        run_ingestion(spark, config, DAY)
+    for columns in (None, ["id", "created_at"]):
+        with pytest.raises(ValueError, match="no date column"):
+            run_ingestion(spark, replace(config, source=replace(config.source, columns=columns)), DAY)
 
 
 @pytest.mark.parametrize(
@@ -213,7 +244,7 @@ def test_the_example_configurations_load_and_never_show_a_password(monkeypatch):
     pytest.importorskip("yaml")
     # A made-up password.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "made-up-password")
-    sources = (path for path in EXAMPLES.glob("*.yaml") if path.stem != "further_tables")
+    sources = (path for path in EXAMPLES.glob("*.yaml") if path.stem not in ("further_tables", "rules"))
     configs = {path.stem: IngestConfig.from_file(path) for path in sources}
     database = configs["users_from_postgres"].source
     assert (database.connection.url, database.schema) == ("jdbc:postgresql://db.example.com:5432/shop", "public")
@@ -242,14 +273,25 @@ def test_compaction_keeps_each_different_row_of_each_partition(spark, awkward_da
     assert rows_of(queries.landing_compaction(spark, awkward_data)) == rows_of(run_sql(counts, awkward_data))
 
 
-def test_compaction_can_be_repeated_and_never_publishes_wrong_counts(spark, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path))
-    different = [order(), order(dt=date(2024, 12, 2)), order(None, "x"), order("x", None)]
-    landing.compact(orders(spark, *different, *different), table)
-    assert rows_of(landing.compact(table.read(), table), "rows_removed") == [(0,), (0,)]
-
-    write = files.partitioned
-    monkeypatch.setattr(files, "partitioned", lambda rows, column: write(rows.dropna(), column))
-    with pytest.raises(landing.CompactionMismatch):
-        landing.compact(table.read(), table)
-    assert rows_of(table.read()) == rows_of(orders(spark, *different))
+def test_compaction_replaces_chosen_partitions_and_loses_nothing_when_it_fails(spark, folder, monkeypatch):
+    next_day = date(2024, 12, 2)
+    different = orders(spark, order(), order(dt=next_day), order(None, "x"), order("x", None))
+    for rows in (different, different, different.where("dt = '2024-12-01'").selectExpr("*", "'kept' AS note")):
+        rows.write.mode("append").partitionBy("dt").parquet(str(folder))
+
+    write, move = files.partitioned, files.move
+
+    def stop_before_moving_out(spark, names, source: str, into: str) -> None:
+        if landing.REPLACED in into:
+            raise OSError(STOPPED)
+        move(spark, names, source, into)
+
+    for name, faulty, error in (
+        ("partitioned", lambda rows, column: write(rows.dropna(), column), landing.CompactionMismatch),
+        ("move", stop_before_moving_out, OSError),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(error):
+            patch.setattr(files, name, faulty)
+            landing.compact(spark, str(folder), DAY, DAY)
+    assert rows_of(landing.compact(spark, str(folder), DAY, DAY)) == [(DAY, 15, 6, 9, 1)]
+    assert rows_of(landing.compact(spark, str(folder))) == [(DAY, 6, 6, 0, 1), (next_day, 2, 1, 1, 1)]

@@ -103,3 +103,11 @@ def test_both_ends_of_the_first_day_count_and_each_order_once(spark):
         local_table(spark, placed, "customer_id string, at timestamp_ntz, order_id string"),
     )
     assert rows_of(matched) == [("C1", NOON, 2, NOON), ("C2", NOON, 0, None)]
+
+
+def test_a_batch_from_many_files_writes_one_file_for_each_date(spark, tmp_path):
+    texts = "'f' AS file_name", "'created_at' AS csv_header", "concat('2024-12-0', id % 3 + 1) AS csv_line"
+    spark.range(90, numPartitions=6).selectExpr("id AS line_id", *texts).write.parquet(f"{tmp_path}/lines")
+    job = LandOrderLines(spark, f"{tmp_path}/job")
+    job.run(arriving_files(spark, f"{tmp_path}/lines", schemas.CSV_LINES))
+    assert (job.read().count(), len(job.read().inputFiles())) == (90, 3)
