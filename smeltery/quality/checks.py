@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import quoted_name
-from smeltery.operators.joins import lacking_key
+from smeltery.operators.joins import lookup
 
 Tables = Callable[[str], DataFrame]
 
@@ -30,11 +30,16 @@ class DataTest:
     def failing_rows(self, tables: Tables) -> DataFrame:
         raise NotImplementedError
 
-    def count_failures(self, tables: Tables) -> DataFrame:
-        """One row with the number of `failures`."""
-        return self.failing_rows(tables).agg(F.count("*").alias("failures"))
 
-    def _value_counts(self, rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ValueTest(DataTest):
+    """A test that needs only how often each value occurs, so that all such tests of a column can share one count."""
+
+    def failures_among(self, counts: DataFrame, tables: Tables) -> tuple[DataFrame, Column]:
+        """Given the column's `value_counts`, return them with what else the test needs, and the sum of its failures."""
+        raise NotImplementedError
+
+    def value_counts(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.value.isNotNull()).groupBy(self.value).agg(F.count("*").alias("n_records"))
 
 
@@ -49,28 +54,37 @@ class NotNull(DataTest):
 
 
 @dataclass(frozen=True)
-class Unique(DataTest):
+class Unique(ValueTest):
     """Fails once for every non-null value that more than one row holds."""
 
     kind = "unique"
 
     def failing_rows(self, tables: Tables) -> DataFrame:
-        return self._value_counts(tables(self.table)).where(F.col("n_records") > 1)
+        return self.value_counts(tables(self.table)).where(F.col("n_records") > 1)
+
+    def failures_among(self, counts: DataFrame, tables: Tables) -> tuple[DataFrame, Column]:
+        return counts, F.count_if(F.col("n_records") > 1)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(DataTest):
+class AcceptedValues(ValueTest):
     """Fails once for every different non-null value whose text is not `accepted`."""
 
     accepted: tuple[str, ...]
     kind = "accepted_values"
 
     def failing_rows(self, tables: Tables) -> DataFrame:
-        return self._value_counts(tables(self.table).where(~self.value.cast("string").isin(list(self.accepted))))
+        return self.value_counts(tables(self.table).where(self._is_unaccepted()))
+
+    def failures_among(self, counts: DataFrame, tables: Tables) -> tuple[DataFrame, Column]:
+        return counts, F.count_if(self._is_unaccepted())
+
+    def _is_unaccepted(self) -> Column:
+        return ~self.value.cast("string").isin(list(self.accepted))
 
 
 @dataclass(frozen=True)
-class Relationships(DataTest):
+class Relationships(ValueTest):
     """Fails once for every row whose non-null value the parent column lacks. Different types compare as text."""
 
     parent_table: str
@@ -78,15 +92,18 @@ class Relationships(DataTest):
     kind = "relationships"
 
     def failing_rows(self, tables: Tables) -> DataFrame:
-        return self._orphans(tables(self.table).where(self.value.isNotNull()), tables)
+        rows, is_orphan = self._with_parents(tables(self.table).where(self.value.isNotNull()), tables)
+        return rows.where(is_orphan).drop(rows.columns[-1])
 
-    def count_failures(self, tables: Tables) -> DataFrame:
-        orphans = self._orphans(self._value_counts(tables(self.table)), tables)
-        return orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures"))
+    def failures_among(self, counts: DataFrame, tables: Tables) -> tuple[DataFrame, Column]:
+        counts, is_orphan = self._with_parents(counts, tables)
+        return counts, F.coalesce(F.sum(F.when(is_orphan, F.col("n_records"))), F.lit(0))
 
-    def _orphans(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        parent = tables(self.parent_table)
+    def _with_parents(self, rows: DataFrame, tables: Tables) -> tuple[DataFrame, Column]:
+        """Add a last column that tells whether the parent has each value, and return the condition that it hasn't."""
+        parent, mark = tables(self.parent_table), f"_known_{len(rows.columns)}"
         own_type = rows.schema[self.column].dataType
         common = own_type if own_type == parent.schema[self.parent_column].dataType else "string"
-        known = parent.select(F.col(quoted_name(self.parent_column)).cast(common).alias("_value"))
-        return lacking_key(rows.withColumn("_value", self.value.cast(common)), known).drop("_value")
+        known = parent.select(F.col(quoted_name(self.parent_column)).cast(common).alias("_value")).distinct()
+        valued = rows.withColumn("_value", self.value.cast(common))
+        return lookup(valued, known.withColumn(mark, F.lit(True)), ["_value"]).drop("_value"), F.isnull(mark)

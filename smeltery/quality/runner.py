@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import warnings
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import stack
-from smeltery.plans.warehouse import TEST_RESULTS, Warehouse
-from smeltery.quality.checks import AcceptedValues, DataTest, NotNull, Relationships, Tables, Unique
+from smeltery.plans.warehouse import MODELS, TEST_RESULTS, Warehouse
+from smeltery.quality.checks import AcceptedValues, DataTest, NotNull, Relationships, Tables, Unique, ValueTest
 from smeltery.session import local_table
 from smeltery.storage.table import StoredTable
 
-MAX_RULES = 10_000
+# A longer list of tests is run as several queries, none of which is then too large to plan.
+TESTS_PER_QUERY = 500
 
 _RESULTS = "table_name string, column_name string, test_name string, rows_checked long, failures long, passed boolean"
 
@@ -70,15 +72,20 @@ def run_warehouse_tests(warehouse: Warehouse, tests: Sequence[DataTest]) -> Qual
     return run_tests(tests, tables, warehouse.table(TEST_RESULTS))
 
 
+def run_warehouse_rules(warehouse: Warehouse, rules: DataFrame) -> DataFrame:
+    """`run_rules` on a warehouse's landed tables and built models. Results go to rule_results."""
+    landed = {f"raw_{name}": warehouse.landed(name) for name, model in MODELS.items() if model.layer == "bronze"}
+    built = {name: warehouse.read(name) for name in MODELS if warehouse.table(name).exists()}
+    return run_rules(rules, landed | built, warehouse.table("rule_results"))
+
+
 def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], results: StoredTable) -> DataFrame:
     """Run the tests that a rule table declares, and store each rule's `outcome` and `failures` in `results`.
 
     The outcome is 'pass' or 'fail', or 'error' for a rule that is incomplete or names something unknown. Rules are
-    configuration, from which the query is planned, so there may be at most MAX_RULES of them.
+    configuration, from which the queries are planned, so they are collected.
     """
-    declared = rules.take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} rules; divide it among several runs")
+    declared = rules.collect()
     tests = [_test_of(rule, tables) for rule in declared]
     tallies = _tally([test for test in tests if test], tables.__getitem__)
     rows = []
@@ -109,21 +116,30 @@ def _test_of(rule: Row, tables: Mapping[str, DataFrame]) -> DataTest | None:
 
 
 def _tally(tests: Sequence[DataTest], tables: Tables) -> dict[DataTest, _Tally]:
-    """Count the failures of each different test. A table's size and all its not-null tests share one scan."""
-    tests = list(dict.fromkeys(tests))
-    if not tests:
-        return {}
-    labels = {test: f"test {number}" for number, test in enumerate(tests)}
-    parts = []
-    for table in dict.fromkeys(test.table for test in tests):
-        counts = [F.lit(f"table {table}"), F.count("*")]
-        for test in tests:
-            if test.table == table and isinstance(test, NotNull):
-                counts += [F.lit(labels[test]), F.count_if(test.value.isNull())]
-        parts.append(tables(table).agg(F.create_map(*counts).alias("counts")))
-    for test in tests:
-        if not isinstance(test, NotNull):
-            labelled = F.create_map(F.lit(labels[test]), "failures")
-            parts.append(test.count_failures(tables).select(labelled.alias("counts")))
-    found = {label: count for part in stack(parts).collect() for label, count in part.counts.items()}
-    return {test: _Tally(found[f"table {test.table}"], found[labels[test]]) for test in tests}
+    """Count the failures of each different test."""
+    tests, found = list(dict.fromkeys(tests)), {}
+    labelled = sorted(enumerate(tests), key=lambda entry: (entry[1].table, entry[1].column))
+    for start in range(0, len(tests), TESTS_PER_QUERY):
+        labels = {test: f"test {number}" for number, test in labelled[start : start + TESTS_PER_QUERY]}
+        for part in count_failures(labels, tables).collect():
+            found.update(part.counts)
+    return {test: _Tally(found[f"table {test.table}"], found[f"test {number}"]) for number, test in enumerate(tests)}
+
+
+def count_failures(labels: Mapping[DataTest, str], tables: Tables) -> DataFrame:
+    """Maps of `counts`: each test's failures under its label, and each table's rows under 'table <name>'.
+
+    A table's size and all its not-null tests share one scan, and a column's other tests one count of its values.
+    """
+    sources, sums = {}, defaultdict(list)
+    for test, label in labels.items():
+        if test.table not in sources:
+            sources[test.table], sums[test.table] = tables(test.table), [F.lit(f"table {test.table}"), F.count("*")]
+        if isinstance(test, ValueTest):
+            place = test.table, test.column
+            counts = sources[place] if place in sources else test.value_counts(sources[test.table])
+            sources[place], failures = test.failures_among(counts, tables)
+        else:
+            place, failures = test.table, F.count_if(test.value.isNull())
+        sums[place] += [F.lit(label), failures]
+    return stack(rows.agg(F.create_map(*sums[place]).alias("counts")) for place, rows in sources.items())

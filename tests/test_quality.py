@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from smeltery.plans import silver
-from smeltery.quality import queries, rejects
+from smeltery.quality import queries, rejects, runner
 from smeltery.quality.checks import AcceptedValues, NotNull, Relationships, Unique
 from smeltery.quality.runner import DataTestsFailed, run_tests
 from smeltery.quality.suites import SUITES
@@ -14,6 +14,7 @@ from smeltery.sources.tables import raw_customers, raw_orders
 from smeltery.storage.table import scratch_table
 from tests.compare import rows_of
 from tests.rows import DAY, order, orders
+from tests.test_scale import plan_of
 
 
 @pytest.fixture
@@ -47,6 +48,16 @@ def test_all_tests_run_and_are_stored_before_failure_is_signalled(spark, tables)
         report.raise_for_failures()
 
 
+def test_many_tests_of_a_column_share_one_count_and_can_run_in_groups(spark, monkeypatch):
+    tables = {"numbers": spark.range(200)}.get
+    tests = [AcceptedValues("numbers", "id", tuple(map(str, range(n % 5))) + (f"-{n}",)) for n in range(160)]
+    plan = plan_of(runner.count_failures({test: str(number) for number, test in enumerate(tests)}, tables))
+    assert plan.count(") Range") == 2
+    monkeypatch.setattr(runner, "TESTS_PER_QUERY", 100)
+    failed = run_tests(tests, tables, scratch_table(spark, "results")).failed
+    assert list(failed.values()) == [200 - number % 5 for number in range(160)]
+
+
 def test_a_filter_on_a_value_removes_the_null_that_fails_a_test(spark):
     both = local_table(spark, [(1,)], "id int").union(local_table(spark, [(None,)], "id int"))
     tables = {"both": both, "filtered": both.where("id = 1")}
