@@ -26,9 +26,9 @@ from smeltery.ingest.landing import compact
 from smeltery.plans.end_to_end import run_chain
 from smeltery.plans.warehouse import LAYERS, MODELS, Run, Warehouse
 from smeltery.quality.rejects import publish_passing_loads
-from smeltery.quality.runner import QualityReport, run_warehouse_tests
+from smeltery.quality.runner import QualityReport, run_warehouse_rules, run_warehouse_tests
 from smeltery.quality.suites import SUITES, TESTED_TABLES
-from smeltery.session import build_session
+from smeltery.session import build_session, local_table
 from smeltery.settings import read_settings
 from smeltery.sources.external import declare_tables, landing_tables
 from smeltery.sources.tables import find_table, read_table
@@ -76,13 +76,10 @@ def _declare(args: Namespace) -> int:
 
 
 def _compact(args: Namespace) -> int:
-    """Write the landed tables without repeated rows to a folder that builds and queries take as a landing folder."""
+    """Rewrite the partitions of the landed tables that have repeated rows or many small files."""
     spark = _session(args)
-    if files.absolute(spark, args.into) == files.absolute(spark, args.landing):
-        raise ValueError("--into must differ from --landing, where new dates keep arriving")
     for name in ("customers", "orders"):
-        table = StoredTable(spark, files.join(args.into, name))
-        report = compact(read_table(spark, args.landing, f"raw_{name}"), table)
+        report = compact(spark, find_table(spark, args.landing, name), *date_range(args.first, args.last))
         print(f"{name}: {report.groupBy().sum('rows_removed').first()[0] or 0} repeated rows left out")
     return SUCCEEDED
 
@@ -91,7 +88,9 @@ def _build(args: Namespace) -> int:
     """Build all models, or the selected layers and models."""
     given = {field.name: getattr(args, field.name, None) for field in fields(Run)}
     run = Run(**{name: value for name, value in given.items() if value is not None})
-    report = _warehouse(args).build(args.select, run)
+    warehouse = _warehouse(args)
+    report = warehouse.build(args.select, run)
+    _enter_in_catalog(warehouse, args)
     if report.errors:
         print(f"to resume, repeat the command with --run-id {run.run_id}", file=sys.stderr)
     return FAILED if report.errors else SUCCEEDED
@@ -121,7 +120,17 @@ def _publish(args: Namespace) -> int:
 
 
 def _test(args: Namespace) -> int:
-    """Run the declared data tests and store their results."""
+    """Run the declared data tests, or the rules of a file, and store their results."""
+    if args.rules:
+        warehouse, declared = _warehouse(args), read_settings(args.rules).get("rules")
+        if not declared:
+            raise ValueError(f"{args.rules} must list its rules under 'rules'")
+        numbered = [{"rule_id": number, **rule} for number, rule in enumerate(declared, 1)]
+        schema = schemas.TABLES["test_rules"]
+        rules = local_table(warehouse.spark, [tuple(map(rule.get, schema.names)) for rule in numbered], schema.toDDL())
+        outcomes = run_warehouse_rules(warehouse, rules)
+        outcomes.join(rules, "rule_id").orderBy("rule_id").show(len(declared), truncate=False)
+        return SUCCEEDED if outcomes.where("outcome <> 'pass'").isEmpty() else FAILED
     tests = [test for suite in args.suites for test in SUITES[suite] if test.table in args.tables]
     if not tests:
         raise ValueError("these suites declare no test on these tables")
@@ -132,7 +141,9 @@ def _run(args: Namespace) -> int:
     """Land two configured sources in the landing folder, declare them, build every layer and test the keys."""
     sources = [IngestConfig.from_file(path).source for path in (args.customers, args.orders)]
     places = {"landing_dir": args.landing, "warehouse_dir": args.warehouse, "database": args.database}
-    return _verdict(run_chain(_session(args), *sources, **places, first=args.first, last=args.last).tests)
+    result = run_chain(_session(args), *sources, **places, first=args.first, last=args.last)
+    _enter_in_catalog(result.warehouse, args)
+    return _verdict(result.tests)
 
 
 def _sql(args: Namespace) -> int:
@@ -176,6 +187,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.over(_session(args), args.landing, args.warehouse)
 
 
+def _enter_in_catalog(warehouse: Warehouse, args: Namespace) -> None:
+    if args.catalog is not None:
+        warehouse.enter_in_catalog(args.database, args.catalog)
+
+
 def _loads(args: Namespace, table: str) -> DataFrame:
     landed = read_table(_session(args), args.landing, table)
     return landed.where(landed.dt.between(*map(day_literal, date_range(args.execution_date, args.last))))
@@ -213,11 +229,13 @@ def _parser() -> ArgumentParser:
         own.set_defaults(handle=handle)
         return own.add_argument
 
-    config, landing, warehouse, database, dates, result = (ArgumentParser(add_help=False) for _ in range(6))
+    config, landing, warehouse, database, views, dates, result = (ArgumentParser(add_help=False) for _ in range(7))
     config.add_argument("--config", required=True, help="a YAML, TOML or JSON file with a source and a target")
     landing.add_argument("--landing", required=True, help="the folder that holds customers/ and orders/")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the silver and gold tables")
     database.add_argument("--database", default="bronze", help="the catalog database of the external tables")
+    explanation = "enter the models in the catalog, in databases named after their layers and this prefix"
+    views.add_argument("--catalog", nargs="?", const="", metavar="PREFIX", help=explanation)
     dates.add_argument("--execution-date", **day, default=yesterday(), help="by default yesterday")
     dates.add_argument("--last", **day, help="also take the following dates up to this one")
     result.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
@@ -238,16 +256,16 @@ def _parser() -> ArgumentParser:
     option("--continue-on-error", action="store_true")
 
     option = command("compact", _compact, landing)
-    option("--into", required=True, help="the folder whose tables are replaced, once their row counts are checked")
+    option("--first", **day, default=date.min, help="by default the earliest")
+    option("--last", **day, default=date.max, help="by default the latest")
 
-    option = command("build", _build, landing, warehouse)
+    option = command("build", _build, landing, warehouse, database, views)
     option("--select", nargs="+", default=LAYERS, choices=[*LAYERS, *MODELS], metavar="LAYER_OR_MODEL")
     option("--execution-date", **day, help="the orders of this date are upserted; by default yesterday")
     option("--as-of", **day, help="the date of the activity statuses; by default today")
     option("--full-refresh", action="store_true", help="rebuild silver_orders from all dates")
     option("--strict", action="store_true", help="fail on an unreadable amount or order date")
     option("--change-column", choices=("created_at", "updated_at"), help="what ties an order to an execution date")
-    option("--landed-within-days", type=int, help="read no partition later than this after the execution date")
     option("--run-id", help="resume the run of this name")
 
     command("snapshot", _snapshot, landing, warehouse, dates)
@@ -257,8 +275,9 @@ def _parser() -> ArgumentParser:
     option = command("test", _test, landing, warehouse)
     option("--suites", nargs="+", default=list(SUITES), choices=SUITES)
     option("--tables", nargs="+", default=TESTED_TABLES, choices=TESTED_TABLES, metavar="TABLE")
+    option("--rules", metavar="FILE", help="run these rules instead; they may name landed, silver and gold tables")
 
-    option = command("run", _run, landing, warehouse, database)
+    option = command("run", _run, landing, warehouse, database, views)
     option("--customers", required=True, metavar="CONFIG")
     option("--orders", required=True, metavar="CONFIG")
     option("--first", **day, default=date.min, help="by default the earliest")

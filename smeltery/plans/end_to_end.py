@@ -39,8 +39,8 @@ def run_chain(
 ) -> ChainResult:
     """Take two sources from the execution dates `first` to `last`, by default all, through to the selected models.
 
-    Started again after a stop, it lands no date twice. Many dates may land at once, so silver_orders is rebuilt
-    in full unless `run` says otherwise.
+    Each run lands the dates that are new or have gained records, and no date twice. A late customer can validate
+    orders of any earlier date, so silver_orders is rebuilt in full unless `run` says otherwise.
     """
     tables = landing_tables(landing_dir)
     configs = (IngestConfig(source, Target(table.location)) for source, table in zip((customers, orders), tables))

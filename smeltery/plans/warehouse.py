@@ -6,18 +6,20 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import dates
+from smeltery.functions.text import quoted_name
 from smeltery.functions.times import instant, on_dates
 from smeltery.history.snapshot import snapshot_customers
 from smeltery.operators.joins import stack
 from smeltery.plans import bronze, gold, silver
 from smeltery.session import concurrently
+from smeltery.sources.external import qualified_name
 from smeltery.sources.tables import read_table
 from smeltery.storage import files
 from smeltery.storage.scratch import scratch_dir
@@ -64,8 +66,8 @@ class Run:
     """The parameters of one build.
 
     An existing silver_orders table takes in only the orders whose `change_column` falls on `execution_date`, unless
-    `full_refresh` is set. They are sought in every partition, or with `landed_within_days` only in those from the
-    execution date to that many days later, which spares a large table nearly all of its scan.
+    `full_refresh` is set. They are sought in every partition, however late they landed; Parquet's statistics let
+    the scan skip the row groups that hold none.
 
     Activity statuses are as of `as_of`. `strict` fails on an unreadable amount or date. Building again under the
     same `run_id` resumes with the tables that run has not finished.
@@ -76,15 +78,12 @@ class Run:
     full_refresh: bool = False
     strict: bool = False
     change_column: str = "created_at"
-    landed_within_days: int | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     loaded_at: datetime = field(default_factory=dates.now)
 
     def batch_of(self, landed: DataFrame) -> DataFrame:
         """The landed records that this run takes in when it is incremental."""
         day = dates.as_date(self.execution_date)
-        if self.landed_within_days is not None:
-            landed = landed.where(F.col("dt").between(day, day + timedelta(self.landed_within_days)))
         return landed.where(on_dates(F.col(self.change_column), day, day))
 
 
@@ -157,6 +156,23 @@ class Warehouse:
             if name.isidentifier() and self.table(name).exists():
                 self.table(name).read().createOrReplaceTempView(name)
 
+    def enter_in_catalog(self, landed_database: str = "bronze", prefix: str = "") -> None:
+        """Keep a lasting view of each built model's current version, such as `gold.gold_daily_sales`, for any SQL tool.
+
+        Each layer is a database, whose name follows `prefix`. The bronze views, such as `bronze.bronze_orders`, read
+        the external tables of `landed_database`, if these are declared. Call this after every build.
+        """
+        for model in MODELS.values():
+            landed = qualified_name(landed_database, model.name)
+            if model.layer == "bronze" and self.spark.catalog.tableExists(landed):
+                name, query = f"bronze_{model.name}", f"SELECT {', '.join(bronze.COLUMNS[model.name])} FROM {landed}"
+            elif model.layer != "bronze" and self.table(model.name).exists():
+                name, query = model.name, self.table(model.name).as_sql()
+            else:
+                continue
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(prefix + model.layer)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(prefix + model.layer, name)} AS {query}")
+
     def summary(self) -> DataFrame:
         """One row per model: its layer, its row count and, where it holds money, the total."""
         return stack(

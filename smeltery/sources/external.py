@@ -6,28 +6,38 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from fnmatch import fnmatchcase
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import schemas
 from smeltery.functions.text import quoted_name
+from smeltery.functions.times import day_literal
+from smeltery.session import scoped_settings
 from smeltery.storage import files
 from smeltery.storage.scratch import scratch_dir
 
 log = logging.getLogger(__name__)
 
+_FILTER_REQUIRED = "smeltery.requirePartitionFilter"
+
 
 @dataclass(frozen=True)
 class Declaration:
-    """A table over a Parquet folder. A column that names subfolders, like dt, takes its values from the path."""
+    """A table over a Parquet folder. If it has a column dt, that partitions it and takes its values from the path.
+
+    With `require_partition_filter`, `read_declared` refuses to read the table without a range of dates.
+    """
 
     name: str
     location: str
     schema: StructType | str
+    require_partition_filter: bool = False
 
 
 @dataclass(frozen=True)
@@ -85,11 +95,16 @@ def require_declared(outcomes: Sequence[Outcome]) -> None:
         raise RuntimeError("tables could not be declared: " + "; ".join(errors))
 
 
-def read_declared(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """A declared table with every partition that has landed by now. A filter on dt reads only its partitions."""
-    with files.batched_listing(spark):
-        spark.catalog.refreshTable(_qualified(database, name))
-        return spark.table(_qualified(database, name))
+def read_declared(spark: SparkSession, database: str, name: str, dates: tuple[date, date] | None = None) -> DataFrame:
+    """A declared table, or its partitions from one of the `dates` to the other, after adding those landed since.
+
+    A filter on dt lists and reads only the files of its partitions.
+    """
+    qualified = qualified_name(database, name)
+    if not dates and dict(spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()).get(_FILTER_REQUIRED) == "True":
+        raise ValueError(f"{qualified} may only be read for a range of dates")
+    _refresh(spark, qualified)
+    return spark.table(qualified).where(F.col("dt").between(*map(day_literal, dates)) if dates else F.lit(True))
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -99,7 +114,7 @@ def scratch_database(spark: SparkSession) -> str:
     return database
 
 
-def _qualified(database: str, name: str) -> str:
+def qualified_name(database: str, name: str) -> str:
     return f"{quoted_name(database)}.{quoted_name(name)}"
 
 
@@ -112,15 +127,33 @@ def _checked_schema(spark: SparkSession, database: str, table: Declaration) -> S
         raise ValueError("the schema must list one or more columns, each once")
     if not files.exists(spark, table.location):
         raise FileNotFoundError(f"{table.location} does not exist")
-    qualified = _qualified(database, table.name)
+    qualified = qualified_name(database, table.name)
     if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
         raise ValueError(f"{qualified} is not an external table, and replacing it could delete its data")
     return schema
 
 
 def _create(spark: SparkSession, database: str, table: Declaration, schema: StructType) -> None:
-    qualified = _qualified(database, table.name)
+    """The table is made under another name first, so that a failure leaves the one it was to replace."""
+    qualified, draft = (qualified_name(database, name) for name in (table.name, f"draft_{uuid.uuid4().hex}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
-    with files.batched_listing(spark):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(qualified, files.absolute(spark, table.location), "parquet", schema)
+    partitioning = "PARTITIONED BY (dt)" if "dt" in schema.names else ""
+    properties = f"TBLPROPERTIES ('{_FILTER_REQUIRED}' = '{table.require_partition_filter}')"
+    statement = f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioning} {properties} LOCATION {{folder}}"
+    spark.sql(statement, folder=files.absolute(spark, table.location))
+    try:
+        _refresh(spark, draft)
+    except Exception:
+        spark.sql(f"DROP TABLE {draft}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {qualified}")
+
+
+def _refresh(spark: SparkSession, qualified: str) -> None:
+    """Enter new partitions, which takes a listing of the folders but not of their files, and forget listed files."""
+    if any(row.col_name == "# Partition Information" for row in spark.sql(f"DESCRIBE {qualified}").collect()):
+        with scoped_settings(spark, {"spark.sql.hive.gatherFastStats": False}):
+            spark.catalog.recoverPartitions(qualified)
+    else:
+        spark.catalog.refreshTable(qualified)

@@ -47,7 +47,7 @@ def test_two_days_in_the_life_of_the_warehouse(spark, run, tmp_path):
     for day, tests_exit_with in (("2024-12-01", 0), ("2024-12-02", 1)):
         assert run(f"ingest --config {{here}}/customers.json --execution-date {day}") == 0
         assert run(f"backfill --config {{here}}/orders.json --first 2024-12-01 --last {day}") == 0
-        assert run(f"build {{places}} --execution-date {day} --as-of 2025-01-01 --landed-within-days 0") == 0
+        assert run(f"build {{places}} --execution-date {day} --as-of 2025-01-01") == 0
         assert run(f"snapshot {{places}} --execution-date {day}") == 0
         assert run("test {places}") == tests_exit_with
     assert run("test {places} --tables silver_orders") == 0
@@ -68,6 +68,26 @@ def test_reports_and_streams_run_on_what_the_whole_chain_landed(spark, run, tmp_
     assert rows_of(StoredTable(spark, f"{tmp_path}/stream/orders").read(), "order_id") == [("R1",), ("R2",)]
 
 
+def test_a_new_date_and_a_late_export_reach_the_catalog_once_and_pass_the_rules(spark, run, tmp_path):
+    pytest.importorskip("yaml")
+    config = tmp_path / "orders.json"
+    config.write_text(config.read_text().replace("orders.csv", "orders*.csv"))
+    chain = "run {places} --customers {here}/customers.json --orders {here}/orders.json --database late --catalog shop_"
+    assert run(chain) == 0
+    late = [f"R{day}0,C1,2024-12-0{day},1,5,PENDING,2024-12-0{day} 11:00:00," for day in (1, 3)]
+    (tmp_path / "orders late.csv").write_text("\n".join([EXPORTS["orders"].splitlines()[0], *late]))
+    assert run(chain) == 0
+
+    other = spark.newSession()
+    sales = other.sql("SELECT day(sales_date) AS day, total_orders, total_revenue FROM shop_gold.gold_daily_sales")
+    assert rows_of(sales) == [(1, 2, 15.5), (2, 1, 20.0), (3, 1, 5.0)]
+    assert other.table("shop_bronze.bronze_orders").count() == 4
+    assert run(f"test {{places}} --rules {PROJECT}/examples/rules.yaml") == 0
+    failing = {"table_name": "silver_orders", "column_name": "customer_id", "test_name": "unique"}
+    (tmp_path / "rules.json").write_text(json.dumps({"rules": [failing]}))
+    assert run("test {places} --rules {here}/rules.json") == 1
+
+
 def test_refresh_releases_an_early_order_and_publish_holds_a_bad_load(spark, run, tmp_path):
     next_day = date(2024, 12, 2)
     landed = [order("R1", "late"), order("R1", "late"), order("R2", "late", amount="N/A", dt=next_day)]
@@ -91,8 +111,9 @@ def test_further_tables_are_declared_from_a_file(spark, run, tmp_path):
 def test_a_date_that_landed_twice_counts_once_after_compaction(spark, run, tmp_path):
     for name in ("customers", "orders", "orders"):
         run(f"ingest --config {{here}}/{name}.json --execution-date 2024-12-01")
-    assert run("compact --landing {here}/landing --into {here}/compacted") == 0
-    assert [raw_orders(spark, f"{tmp_path}/{folder}").count() for folder in ("landing", "compacted")] == [2, 1]
+    assert raw_orders(spark, f"{tmp_path}/landing").count() == 2
+    assert run("compact --landing {here}/landing") == 0
+    assert raw_orders(spark, f"{tmp_path}/landing").count() == 1
 
 
 @pytest.mark.parametrize(
@@ -101,7 +122,7 @@ def test_a_date_that_landed_twice_counts_once_after_compaction(spark, run, tmp_p
         ("build {places}", 1),
         ("declare --landing {here}/landing", 1),
         ("ingest --config {here}/absent.json --execution-date 2024-12-01", 2),
-        ("compact --landing {here}/landing --into {here}/landing/", 2),
+        ("compact --landing {here}/landing", 2),
         ("query no_such_query --data {here}", 2),
         ("query rfm_scores --data {here} --set colour=red", 2),
     ],

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from smeltery.sources import external
 from smeltery.sources.external import declare_tables, landing_tables, read_declared, require_declared
 from tests.compare import rows_of
 from tests.rows import DAY, customer, customers, order, orders
@@ -46,6 +47,22 @@ def test_a_filter_on_dt_opens_no_other_partition(spark, database, tables, tmp_pa
     assert rows_of(read_declared(spark, database, "orders").where("dt = '2024-12-01'"), "order_id") == [("R1",)]
 
 
+def test_the_catalog_knows_the_partitions_and_can_require_a_filter_on_them(spark, database, tables):
+    require_declared(declare_tables(spark, database, [replace(tables[1], require_partition_filter=True)]))
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {database}.orders")) == [("dt=2024-12-01",)]
+    assert read_declared(spark, database, "orders", (DAY, DAY)).count() == 1
+    with pytest.raises(ValueError, match="range of dates"):
+        read_declared(spark, database, "orders")
+
+
+def test_a_declaration_that_fails_midway_keeps_the_old_table(spark, database, tables, monkeypatch):
+    declare_tables(spark, database, tables)
+    monkeypatch.setattr(external, "_refresh", lambda *_: spark.sql("SELECT no_such_column"))
+    assert statuses(declare_tables(spark, database, tables)) == ["failed", "skipped"]
+    assert spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").count() == 2
+    assert spark.table(f"{database}.customers").count() == 1
+
+
 def test_a_dry_run_creates_nothing(spark, database, tables):
     assert statuses(declare_tables(spark, database, tables, dry_run=True, patterns=["ord*"])) == ["valid"]
     assert not spark.catalog.databaseExists(database)

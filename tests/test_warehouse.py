@@ -89,7 +89,6 @@ def test_a_failed_model_keeps_its_table_and_a_restart_resumes_with_it(warehouse)
     ("settings", "expected"),
     [
         ({}, {"old": 10, "again": 20, "new": 20, "late": 20}),
-        ({"landed_within_days": 3}, {"old": 10, "again": 20, "new": 20}),
         ({"change_column": "updated_at"}, {"old": 20, "again": 10}),
         ({"full_refresh": True}, {"old": 20, "again": 20, "new": 20, "late": 20}),
     ],
@@ -101,7 +100,7 @@ def test_a_later_run_takes_in_only_the_orders_of_its_date(warehouse, settings, e
         order("old", amount="20", updated_at=december(2)),
         order("again", **second),
         order("new", **second),
-        order("late", **{**second, "dt": date(2024, 12, 6)}),
+        order("late", **{**second, "dt": date(2024, 12, 2) + timedelta(60)}),
     )
     for _ in range(2):
         later.build(["silver_orders"], Run(execution_date=date(2024, 12, 2), **settings)).raise_for_failures()
@@ -125,7 +124,7 @@ def test_the_chain_lands_no_date_twice_after_a_stop(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("\n".join(map(",".join, lines)))
     sources = [CsvFiles(str(tmp_path / f"{name}.csv")) for name in exports]
     places = {"landing_dir": f"{tmp_path}/in", "warehouse_dir": f"{tmp_path}/out", "database": scratch_database(spark)}
-    with stops_before_publishing("orders/_completed"):
+    with stops_before_publishing("orders/_landed_dates"):
         run_chain(spark, *sources, **places)
     result = run_chain(spark, *sources, **places)
     assert rows_of(result.warehouse.read("gold_daily_sales"), "sales_date", "total_orders") == [(DAY, 3)]
