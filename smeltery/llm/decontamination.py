@@ -52,9 +52,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, criteria: Criter
     """One row for each input row: `doc_id`, whether it is `contaminated`, and its `matches` in order of `item_id`.
 
     A match also has the retrieval `score`, the `question_overlap` and the `answer_overlap`, null without an answer.
-    `benchmark` has an integer `item_id`, and either `question` and `answer` or a `text`, whose last sentence is taken
-    as the answer. Repeated items count once, and null texts on either side match nothing. Null and repeated document
-    ids pass through. The documents are not shuffled.
+    `benchmark` has an integer `item_id`, and a `text` whose last sentence is taken as the answer, or else a `question`
+    and an `answer`. Repeated items count once, and null texts on either side match nothing. Null and repeated
+    document ids pass through. The documents are not shuffled.
     """
     matched = _with_matches(id_and_text(docs), ["doc_id"], benchmark, criteria)
     return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -91,7 +91,7 @@ def _searched(rows: DataFrame, searcher: Broadcast[_Searcher], keep: Sequence[st
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """A unique number for each distinct `item`, its `item_id`, its hashed `words`, and how many are the question's."""
-    if "question" not in benchmark.columns:
+    if "text" in benchmark.columns:
         question, answer = (F.regexp_extract("text", _LAST_SENTENCE, group) for group in (1, 2))
         question = F.when(answer == "", F.col("text")).otherwise(question)
         benchmark = benchmark.select("item_id", question.alias("question"), answer.alias("answer"))

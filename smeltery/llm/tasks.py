@@ -36,8 +36,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in package.rglob("*.py"):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = files.TemporaryFolder(spark, shared_folder(spark), "library").path
-        path = files.absolute(spark, files.join(folder, f"{Path(folder).name}.zip"))
+        folder = files.TemporaryFolder(spark, shared_folder(spark), "library")
+        path = files.absolute(spark, files.join(folder.path, f"{folder.name}.zip"))
         files.publish_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _shipped_to.add(spark.sparkContext)

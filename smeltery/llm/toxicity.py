@@ -22,7 +22,7 @@ from smeltery.llm.tasks import Columns, map_texts
 # Cyrillic and Greek letters with the Latin ones they look like, and characters that cannot be seen.
 CYRILLIC_HOMOGLYPHS = "авекмнорстухѕіјԁ", "abekmhopctyxsijd"
 GREEK_HOMOGLYPHS = "αβεικνορτυχω", "abeikvoptuxw"
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs with the letters they stand in for.
 SUBSTITUTIONS = "0134578@$", "oieastbas"
 # Everyday phrases in which an insult is harmless.

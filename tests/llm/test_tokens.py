@@ -18,7 +18,7 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 
 # Fragments at whose borders the tokenizer's splitting rules interact.
 FRAGMENTS = (
-    *(" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00"),
+    *(" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"),
     *("'", "'s", "'re", "'ll", "'v", "e", "l", ".", "...", "!", "-" * 9, "<|", "|>", "<|endoftext|>"),
     *("the", "international", "aaaaaaa", "2024", "é", "à", "漢", "🙂", "“"),
 )

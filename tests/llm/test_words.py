@@ -27,5 +27,5 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_plain_words_ignore_case_and_punctuation_and_part_chinese_characters():
-    one, other = (plain_words(pa.array([text])).hashes for text in ("“ÉTÉ”—it's 漢字。", "été it s 漢 字"))
+    one, other = (plain_words(pa.array([text])).hashes for text in ("“ÉTÉ”—it's\u00a0漢字。", "été it s 漢 字"))
     assert one.tolist() == other.tolist() and len(one) == 5
