@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.llm import corpus, decontamination, minhash, packing, pii, quality
 from smeltery.llm.queries import QUALITY_FOLD, surrogate_key
 from smeltery.session import build_session
+from smeltery.storage.scratch import scratch_folder, short_lived_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +53,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written to shared storage, so a lost executor repeats none before it."""
-    docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = corpus.stored(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`.
+
+    Each result is written to shared storage, so a lost executor repeats no earlier stage, and what led to it is freed.
+    """
+    docs, previous = corpus.documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with short_lived_scratch():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
 
 
