@@ -113,7 +113,7 @@ class _PrefixCounter:
         if not text.isascii():
             counts = [counts[end] for end in accumulate((len(character.encode()) for character in text), initial=0)]
         starts = {start for _, (start, _) in pieces}
-        for ending in _SPLIT_ANEW.finditer(text):
+        for ending in reversed(list(_SPLIT_ANEW.finditer(text))):
             if ending.start() in starts:
                 alone = sum(self._piece(piece)[-1] for piece, _ in self._split(ending[0]))
                 counts[ending.end()] = counts[ending.start()] + alone
