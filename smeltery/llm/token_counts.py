@@ -28,22 +28,26 @@ _SPLIT_ANEW = re.compile(r"[^\S\x1c-\x1f]{2,}|'[rvl]")
 
 
 def count_prefixes(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """One row for each input row: `doc_id`, `text` and `prefix_tokens`. The documents are not shuffled.
+    """One row for each input row: `doc_id`, `text`, `prefix_tokens` and `longest_prefixes`. Nothing is shuffled.
 
     Element n of `prefix_tokens`, counted from 1, is the number of tokens that the first n code points have when
-    encoded by themselves. A null text becomes empty and has no elements. Null and repeated ids pass through.
+    encoded by themselves. Element n of `longest_prefixes` is the length of the longest prefix with at most n tokens.
+    A null text becomes empty and has no elements. Null and repeated ids pass through.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count(texts: pa.Array) -> Columns:
         steps, offsets = _count_steps(definition.value)(texts)
-        counts = np.empty_like(steps)
+        counts, inverses = np.empty_like(steps), []
         for start, end in pairwise(offsets.tolist()):
-            np.cumsum(steps[start:end], out=counts[start:end])
-        return [arrays.to_lists(counts, offsets)]
+            own = np.cumsum(steps[start:end], out=counts[start:end])
+            longest = np.zeros(own.max(initial=0) + 1, np.int32)
+            np.maximum.at(longest, own, np.arange(1, len(own) + 1, dtype=np.int32))
+            inverses.append(np.maximum.accumulate(longest[1:]))
+        return arrays.to_lists(counts, offsets), inverses
 
-    docs = id_and_text(docs).fillna("", "text")
-    return map_texts(docs, count, "prefix_tokens array<int>", keep=["doc_id", "text"], slice_bytes=2 * SLICE_BYTES)
+    docs, fields = id_and_text(docs).fillna("", "text"), "prefix_tokens array<int>, longest_prefixes array<int>"
+    return map_texts(docs, count, fields, keep=["doc_id", "text"], slice_bytes=2 * SLICE_BYTES)
 
 
 def total_tokens() -> Column:
@@ -53,7 +57,7 @@ def total_tokens() -> Column:
 
 def tokens_in_prefix(characters: Column | int) -> Column:
     """The tokens of the first so many code points of the text, for rows of `count_prefixes`."""
-    return F.coalesce(F.get("prefix_tokens", F.least(F.lit(characters), F.size("prefix_tokens")) - 1), F.lit(0))
+    return _element_or_last("prefix_tokens", characters)
 
 
 def characters_within(budget: Column | int) -> Column:
@@ -62,8 +66,7 @@ def characters_within(budget: Column | int) -> Column:
     A longer prefix can have fewer tokens, so this is the last prefix that fits, not the one before the first that
     doesn't.
     """
-    fits = F.transform("prefix_tokens", lambda count, place: F.when(count <= budget, place + 1).otherwise(0))
-    return F.when(total_tokens() <= budget, F.size("prefix_tokens")).otherwise(F.coalesce(F.array_max(fits), F.lit(0)))
+    return _element_or_last("longest_prefixes", budget)
 
 
 def truncated(budget: Column | int) -> Column:
@@ -71,6 +74,10 @@ def truncated(budget: Column | int) -> Column:
     return F.left("text", characters_within(budget))
 
 
+def _element_or_last(array: str, number: Column | int) -> Column:
+    return F.coalesce(F.get(array, F.least(F.lit(number), F.size(array)) - 1), F.lit(0))
+
+
 @lru_cache(maxsize=1)
 def _count_steps(definition: str) -> ChunkMemo:
     """This worker's function from texts to how much each of their code points changes the count."""
