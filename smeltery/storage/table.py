@@ -13,7 +13,6 @@ from __future__ import annotations
 import dataclasses
 import json
 import posixpath
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
