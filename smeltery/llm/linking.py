@@ -37,12 +37,14 @@ class Similarity:
 
     `sets` gives the sorted sets of some texts, and `summarize` the sketch and the buckets of each of these sets.
     `may_match` takes two matrices of sketches and says for each pair of their rows whether it could be similar.
+    `narrow` may thin out the table of each set's `digest`, `doc_id` and `set_size` with each of its bucket `key`s.
     """
 
     percent: int
     sets: Callable[[pa.Array], Ragged]
     summarize: Callable[[np.ndarray, np.ndarray], tuple[pa.ListArray, pa.ListArray]]
     may_match: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    narrow: Callable[[DataFrame], DataFrame] | None = None
 
 
 def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,7 +70,8 @@ def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
     originals = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("set_size", "buckets"))
     )
-    members = stored(_shared_buckets(originals))
+    filed = originals.select("digest", "doc_id", "set_size", F.explode("buckets").alias("key"))
+    members = stored(_shared_buckets(similarity.narrow(filed) if similarity.narrow else filed))
     sets = stored(map_texts(join_ids(docs, members, "left_semi").distinct(), full_sets, "members binary"))
     compare = _Comparison(similarity, linkable.select("doc_id", "sketch"), sets)
 
@@ -79,9 +82,8 @@ def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return labelled.withColumnRenamed("label", "component_id")
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that have several, with the `pivot` of each. Buckets with equal members become one."""
-    members = originals.select("doc_id", "set_size", F.explode("buckets").alias("key"))
     buckets = members.groupBy("key").agg(
         F.min("doc_id").alias("pivot"),
         F.max("doc_id").alias("last"),

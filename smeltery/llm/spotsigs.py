@@ -12,13 +12,15 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
+from smeltery.llm.corpus import stored
 from smeltery.llm.linking import Ragged, Similarity, group_similar
 from smeltery.llm.tasks import Columns, map_texts
 from smeltery.llm.words import plain_words
+from smeltery.operators.joins import lookup
 
 # Articles, prepositions, conjunctions and forms of "to be" in English, German, French and Spanish.
 COMMON_WORDS = (
@@ -108,26 +110,26 @@ def similar_groups(docs: DataFrame, percent: int = 75, method: SpotSigs = SpotSi
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
 
+    def summarize(signatures: np.ndarray, offsets: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+        return arrays.matrix_to_lists(np.diff(offsets)[:, None]), arrays.to_lists(signatures, offsets)
+
     def lengths_allow(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 100 * np.minimum(left, right.T) >= percent * np.maximum(left, right.T)
 
-    similarity = Similarity(percent, method.signatures, partial(_lengths_and_buckets, percent), lengths_allow)
+    similarity = Similarity(percent, method.signatures, summarize, lengths_allow, partial(_pruned_index, percent))
     return group_similar(docs, similarity).withColumnRenamed("set_size", "n_signatures")
 
 
-def _lengths_and_buckets(percent: int, signatures: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """File each set under its first signatures, in the partitions of its own length and of its shortest partner.
+def _pruned_index(percent: int, postings: DataFrame) -> DataFrame:
+    """File each set under its rarest signatures only, in the partitions of its length and of its shortest partner's.
 
-    Partitions grow so that similar sets lie in the same or in adjacent ones. Similar sets have so much in common that
-    they cannot differ in all of their first signatures.
+    Similar sets have so much in common that they cannot differ in all of their rarest signatures, so what many
+    documents share hardly enters the index. Partitions widen so that similar sets lie in the same or adjacent ones.
     """
-    bounds = [1]
-    while bounds[-1] < 2**31:
-        bounds.append(max(bounds[-1] * 100 // percent, bounds[-1] * 21 // 20) + 1)
-    lengths, row = np.diff(offsets), arrays.row_numbers(offsets)
-    shortest_partner = -(-lengths * percent // 100)
-    first = np.flatnonzero(arrays.places(offsets) <= (lengths - shortest_partner)[row])
-    partitions = np.searchsorted(bounds, np.stack([lengths, shortest_partner], axis=1), "right")
-    keys = partitions[row[first]] << 32 | signatures[first, None]
-    buckets = arrays.sorted_sets(keys.ravel(), 2 * np.searchsorted(first, offsets))
-    return arrays.matrix_to_lists(lengths[:, None]), arrays.to_lists(*buckets)
+    length = F.col("set_size")
+    shortest_partner = F.ceil(length * percent / 100)
+    rarity = F.row_number().over(Window.partitionBy("digest").orderBy("count", "key"))
+    ranked = lookup(postings, postings.groupBy("key").count(), ["key"]).withColumn("rarity", rarity)
+    partitions = F.array_distinct(F.array(*(F.floor(F.log(101 / percent, n)) for n in (length, shortest_partner))))
+    filed = ranked.where(F.col("rarity") <= length - shortest_partner + 1).withColumn("part", F.explode(partitions))
+    return stored(filed.select("doc_id", length, F.xxhash64("key", "part").alias("key")))

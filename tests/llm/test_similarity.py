@@ -78,8 +78,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distanc
 
 def test_fingerprints_depend_on_the_text_alone_and_are_empty_without_words(spark):
     signed = spotsigs.fingerprint(documents(spark, ODD_ROWS), {"marks": "text"}, keep=["text"])
-    results = {"marks": spotsigs.as_text("marks"), "to_itself": spotsigs.likeness("marks", "marks")}
-    rows = rows_of(signed.withColumns(results))
+    results = {"printed": spotsigs.as_text("marks"), "to_itself": spotsigs.likeness("marks", "marks")}
+    rows = rows_of(signed.withColumns(results), "text", *results)
     alone = {text: SpotSigs().signatures(pa.array([text], pa.string()))[0] for _, text in ODD_ROWS}
     assert rows == in_order((text, " ".join(f"{mark:X}" for mark in alone[text]), 1.0) for _, text in ODD_ROWS)
     assert {text for text, fingerprint, _ in rows if not fingerprint} == {None, "", " \t\n"}
