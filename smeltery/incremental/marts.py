@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import CANCELLED, DELIVERED, segment
-from smeltery.functions.measures import orders_in, revenue_in, trailing_revenue
+from smeltery.functions.measures import orders_in, revenue_in, sum_if, trailing_revenue
 from smeltery.functions.times import among_days
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.operators.calendar import distinct_days
@@ -22,6 +22,8 @@ from smeltery.storage.scratch import materialize
 from smeltery.storage.table import Notes, StoredTable
 
 _AVERAGED_DAYS = 7
+# Subtracting an amount this many times as large as what remains would leave too few correct digits.
+_CANCELLATION_LIMIT = 10_000
 
 
 class Mart(ABC):
@@ -45,15 +47,15 @@ class Mart(ABC):
         if reflected is None:
             self.table.replace(self._build(orders), notes)
         else:
-            self._update(orders, self.orders.affected_since(reflected, self.grain), notes)
+            self._update(orders, self.orders.changes_since(reflected), notes)
 
     @abstractmethod
     def _build(self, orders: DataFrame) -> DataFrame:
         """The whole mart."""
 
     @abstractmethod
-    def _update(self, orders: DataFrame, affected: DataFrame, notes: Notes) -> None:
-        """Store new rows for the `affected` values of the grain, and none for those that are left without orders."""
+    def _update(self, orders: DataFrame, changes: DataFrame, notes: Notes) -> None:
+        """Store new rows for the values of the grain that have `changes`, and none for those left without orders."""
 
 
 class CustomerTotals(Mart):
@@ -73,9 +75,35 @@ class CustomerTotals(Mart):
             segment(F.count("*")).alias("customer_segment"),
         )
 
-    def _update(self, orders: DataFrame, affected: DataFrame, notes: Notes) -> None:
-        customers = materialize(affected)
-        self.table.overwrite_keys(customers, self._build(having_key(orders, customers)), notes)
+    def _update(self, orders: DataFrame, changes: DataFrame, notes: Notes) -> None:
+        """Add the signed changes to the stored totals. Orders are read only for the customers where that won't do."""
+        copies, day, last_day = F.col("copies"), F.col("order_date_only"), F.col("last_order_date_only")
+        additive = {
+            "total_orders": F.sum(copies),
+            "delivered_orders": sum_if(F.col("status") == DELIVERED, "copies"),
+            "cancelled_orders": sum_if(F.col("status") == CANCELLED, "copies"),
+            "lifetime_value": F.sum(copies * F.col("amount")),
+        }
+        greatest = {
+            "last_order_date_only": F.max(F.when(copies > 0, day)),
+            "lost_day": F.nullif(F.max(F.when(copies < 0, day)), F.max(F.when(copies > 0, day))),
+            "lost_amount": F.max(F.when(copies < 0, F.col("amount"))),
+        }
+        sums = (value.alias(name) for name, value in (additive | greatest).items())
+        deltas = materialize(changes.groupBy(self.grain).agg(*sums))
+        totals = materialize(
+            stack([having_key(self.read(), deltas.select(self.grain)), deltas])
+            .groupBy(self.grain)
+            .agg(*(F.sum(name).alias(name) for name in additive), *(F.max(name).alias(name) for name in greatest))
+            .where(F.col("total_orders") > 0)
+            .withColumn("customer_segment", segment(F.col("total_orders")))
+        )
+        imprecise = F.col("lost_amount") > _CANCELLATION_LIMIT * F.col("lifetime_value")
+        doubtful = F.coalesce((F.col("lost_day") == last_day) | imprecise, F.lit(False))
+        rows, recounted = totals.where(~doubtful).drop("lost_day", "lost_amount"), totals.where(doubtful)
+        if not recounted.isEmpty():
+            rows = rows.unionByName(self._build(having_key(orders, recounted.select(self.grain))))
+        self.table.overwrite_keys(deltas.select(self.grain), rows, notes)
 
 
 class DailyTotals(Mart):
@@ -86,8 +114,8 @@ class DailyTotals(Mart):
     def _build(self, orders: DataFrame) -> DataFrame:
         return self._totals(orders).withColumn("revenue_7day_ma", trailing_revenue(_AVERAGED_DAYS))
 
-    def _update(self, orders: DataFrame, affected: DataFrame, notes: Notes) -> None:
-        days = distinct_days(affected, self.grain)
+    def _update(self, orders: DataFrame, changes: DataFrame, notes: Notes) -> None:
+        days = distinct_days(changes, self.grain)
         changed = local_table(orders.sparkSession, [(day, day) for day in days], "sales_date date, changed_on date")
         fresh = changed.join(self._totals(orders.where(among_days(self.grain, days))), "sales_date", "left")
         merged = stack([self.read().where(~among_days("sales_date", days)), fresh])

@@ -36,6 +36,6 @@ class CurrentOrders:
         if load_id not in applied:
             self.upsert(landed_orders, {"loads": [*applied, load_id][-REMEMBERED_LOADS:]})
 
-    def affected_since(self, version: int, column: str) -> DataFrame:
-        """The customer_ids or the order_date_onlys that have gained, lost or changed an order after `version`."""
-        return self.table.changes_since(version, _FACTS).select(column).distinct()
+    def changes_since(self, version: int) -> DataFrame:
+        """Each customer_id, order_date_only, amount and status that has gained or lost `copies` after `version`."""
+        return silver.with_order_types(self.table.changes_since(version, _FACTS))

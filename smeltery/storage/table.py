@@ -102,7 +102,8 @@ class StoredTable:
         return self._scan(state.paths[-1:], state.schema)
 
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that were added or removed after `version`.
+        """The values of `columns` that were added or removed after `version`, with the `copies` gained or, if
+        negative, lost.
 
         If both that version and the current one are settled, only the files that differ are read.
         """
@@ -113,9 +114,9 @@ class StoredTable:
             old_files, new_files = set(self._files(old)), set(self._files(new))
             removed = self._scan(sorted(old_files - new_files), old.schema)
             added = self._scan(sorted(new_files - old_files), new.schema)
-        signed = (rows.select(*columns, F.lit(sign).alias("_copies")) for rows, sign in ((added, 1), (removed, -1)))
-        balance = stack(signed).groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
-        return balance.where(F.col("_copies") != 0).drop("_copies")
+        signed = (rows.select(*columns, F.lit(sign).alias("copies")) for rows, sign in ((added, 1), (removed, -1)))
+        balance = stack(signed).groupBy(*columns).agg(F.sum("copies").alias("copies"))
+        return balance.where(F.col("copies") != 0)
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, *, check: Callable[[DataFrame], None] | None = None

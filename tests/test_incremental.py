@@ -42,7 +42,7 @@ def test_only_real_changes_affect_a_mart(spark, current):
     current.upsert(orders(spark, order("moved", "from"), order("touched", "same"), order("quiet", "other")))
     later = {"updated_at": december(2)}
     current.upsert(orders(spark, order("moved", "to", **later), order("touched", "same", quantity="2", **later)))
-    assert rows_of(current.affected_since(1, "customer_id")) == [("from",), ("to",)]
+    assert rows_of(current.changes_since(1), "customer_id", "copies") == [("from", -1), ("to", 1)]
 
 
 @pytest.mark.parametrize("kind", [CustomerTotals, DailyTotals])
@@ -67,6 +67,21 @@ def test_a_mart_equals_a_rebuild_after_moves_and_a_stopped_refresh(spark, curren
     assert (mart.table.version, mart.read().count()) == (2, 26)
 
 
+def test_customer_totals_follow_signed_changes_and_recover_a_lost_last_day_or_a_huge_amount(spark, current, tmp_path):
+    mart, later = CustomerTotals(current, str(tmp_path / "totals")), {"updated_at": december(2)}
+    earlier = (order(f"first of {buyer}", buyer, order_date="2024-11-05", amount="0.1") for buyer in "abc")
+    current.upsert(orders(spark, *earlier, order("a", "a"), order("b", "b"), order("c", "c", amount="2e16")))
+    mart.refresh()
+    corrections = [{"status": "delivered"}, {"order_date": "2024-11-01"}, {}]
+    current.upsert(orders(spark, *(order(name, name, **change, **later) for name, change in zip("abc", corrections))))
+    mart.refresh()
+    assert rows_of(mart.read(), "customer_id", "delivered_orders", "lifetime_value", "last_order_date_only") == [
+        ("a", 1, 10.1, DAY),
+        ("b", 0, 10.1, date(2024, 11, 5)),
+        ("c", 0, 10.1, DAY),
+    ]
+
+
 def test_a_held_order_is_accepted_once_even_if_the_releasing_run_stops(spark, tmp_path):
     hold, later = OrderHold(spark, str(tmp_path)), date(2024, 12, 4)
     hold.run(customers(spark, customer()), orders(spark, order(), order("R2", "late"), order("R3", "never")))

@@ -30,7 +30,7 @@ def test_upsert_replaces_all_rows_of_a_key_and_keeps_the_others(table):
     table.upsert(pairs(table, (1, "a"), (2, "b"), (2, "c"), (None, "d")), ["key"])
     table.upsert(pairs(table, (2, "x"), (3, "y"), (3, "y"), (None, "z")), ["key"])
     assert rows_of(table.read()) == [(None, "d"), (None, "z"), (1, "a"), (2, "x"), (3, "y"), (3, "y")]
-    assert rows_of(table.changes_since(1, ["value"])) == [("b",), ("c",), ("x",), ("y",), ("z",)]
+    assert rows_of(table.changes_since(1, ["value"])) == [("b", -1), ("c", -1), ("x", 1), ("y", 2), ("z", 1)]
 
 
 def test_a_key_that_is_overwritten_without_rows_disappears(table):
