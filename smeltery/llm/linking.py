@@ -144,7 +144,8 @@ class _Comparison:
 
         sketched = lookup(_tiles(stored(members)), self.sketches, ["doc_id"], "inner")
         passed = map_small_groups(sketched, "tile", screen, sketched.schema.toDDL())
-        return map_small_groups(lookup(passed, self.sets, ["doc_id"], "inner"), "tile", confirm, "one long, other long")
+        with_sets = lookup(passed, self.sets, ["doc_id"], "inner")
+        return map_small_groups(with_sets, "tile", confirm, "one long, other long", order=["doc_id", "members"])
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -83,8 +83,13 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (b for part in run(batches) for b in as_table(part).to_batches()), schema)
 
 
-def map_small_groups(rows: DataFrame, key: str, run: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-    """Give `run` tables of whole groups sorted by a number `key`, many at a time, which spares a call for each."""
+def map_small_groups(
+    rows: DataFrame, key: str, run: Callable[[pa.Table], Iterable[Columns]], schema: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Give `run` tables of whole groups sorted by a number `key`, many at a time, which spares a call for each.
+
+    If its result depends on the order within a group, `order` must fix that, so that a retried task gives the same.
+    """
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
@@ -97,7 +102,7 @@ def map_small_groups(rows: DataFrame, key: str, run: Callable[[pa.Table], Iterab
         if held:
             yield from run(pa.Table.from_batches(held))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), regrouped, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), regrouped, schema)
 
 
 def map_groups(rows: DataFrame, key: str, run: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
