@@ -45,6 +45,8 @@ def backfill(
                 log.warning("%s keeps its %d records; the source now has only %d", day, completed[day][0], digest[0])
             elif digest != completed.get(day):
                 pending.append(day)
+        # Even if nothing lands, a table can then be declared over the folder.
+        files.make_folder(spark, target.path)
         step = dates_per_step or len(pending) or 1
         for days in (pending[start : start + step] for start in range(0, len(pending), step)):
             land(records.where(among_days(target.partition_column, days)), target)

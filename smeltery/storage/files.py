@@ -73,6 +73,11 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, names: Iterable[str], folder: str, into: str) -> None:
     """Move the named files or folders, each in one step, from one folder into another, which is made if need be."""
     (system, destination), path = _open(spark, into), _path_class(spark._jvm)

@@ -102,8 +102,7 @@ class StoredTable:
         return self._scan(state.paths[-1:], state.schema)
 
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The values of `columns` that were added or removed after `version`, with the `copies` gained or, if
-        negative, lost.
+        """The values of `columns` that were added or removed after `version`, with the signed number of `copies`.
 
         If both that version and the current one are settled, only the files that differ are read.
         """
