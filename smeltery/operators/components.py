@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import sorted_aggregate
+from smeltery.session import rows_per_task
 from smeltery.storage.scratch import Successive, materialize
 
 
@@ -25,18 +27,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has the id columns `one` and `other`. In each step every node merges into whichever of itself and its
     neighbours draws the lowest lot. That shrinks any graph, even a long chain, by a steady share, so the number of
-    steps grows only with the logarithm of its size.
+    steps grows only with the logarithm of its size. They end when no more edges are left than a task may hold.
     """
     graphs, merges = Successive(), []
     edges = graphs.materialize(_simple_edges(links))
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > rows_per_task(links.sparkSession):
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         for end in ("one", "other"):
             edges = lookup(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
         edges = graphs.materialize(_simple_edges(edges))
 
-    roots = merges.pop().toDF("node", "root")
+    roots = _roots_of_few(edges)
     for leaders in reversed(merges):
         resolved = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
         roots = resolved.select("node", F.coalesce("root", "leader").alias("root"))
@@ -45,6 +47,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, names, ["root"]).drop("root")
 
 
+def _roots_of_few(edges: DataFrame) -> DataFrame:
+    """Each `node` of a bounded graph with the `root` of its component, by union-find."""
+
+    def solve(graph: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for one, other in zip(graph["one"].to_pylist(), graph["other"].to_pylist()):
+            low, high = sorted((root(one), root(other)))
+            parents[high] = low
+        nodes = list(parents)
+        return pa.table([nodes, list(map(root, nodes))], graph.select(["one", "other"]).schema)
+
+    return edges.groupBy(F.lit("all")).applyInArrow(solve, edges.schema).toDF("node", "root")
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
     return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
