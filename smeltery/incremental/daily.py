@@ -31,6 +31,8 @@ class IncrementalTables:
         """Apply the loads of the next dates. A run that stopped, or was started twice, can simply be repeated."""
         with short_lived_scratch():
             self.hold.run(landed_customers, landed_orders)
+            # Each mart would otherwise settle the orders, and a table takes one writer at a time.
+            self.hold.accepted.table.settle()
             concurrently(
                 self.spark,
                 self.daily_totals.refresh,
