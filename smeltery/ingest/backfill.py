@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from smeltery.dates import as_date, date_range
 from smeltery.functions.times import among_days
 from smeltery.ingest.config import IngestConfig, Target
-from smeltery.ingest.job import extraction, land
+from smeltery.ingest.job import Digests, extraction, land
+from smeltery.session import concurrently
 from smeltery.storage import files
 
 log = logging.getLogger(__name__)
@@ -38,30 +39,39 @@ def backfill(
     if dates_per_step is not None and dates_per_step < 1:
         raise ValueError("a step must take at least one date")
     target = replace(config.target, write_disposition="replace")
-    completed, pending = completed_dates(spark, target), []
-    with extraction(spark, config, *date_range(first, last)) as (records, tally, digests):
-        for day, digest in sorted(digests.items()):
-            if digest[0] < completed.get(day, digest)[0]:
-                log.warning("%s keeps its %d records; the source now has only %d", day, completed[day][0], digest[0])
-            elif digest != completed.get(day):
-                pending.append(day)
+    with extraction(spark, config, *date_range(first, last)) as (records, tally, digests, quarantine):
+        pending = _pending_dates(digests, completed_dates(spark, target))
+
+        def land_in_steps() -> None:
+            step = dates_per_step or len(pending) or 1
+            for days in (pending[start : start + step] for start in range(0, len(pending), step)):
+                land(records.where(among_days(target.partition_column, days)), target)
+                _record(spark, target, {str(day): digests[day] for day in days})
+
         # Even if nothing lands, a table can then be declared over the folder.
         files.make_folder(spark, target.path)
-        step = dates_per_step or len(pending) or 1
-        for days in (pending[start : start + step] for start in range(0, len(pending), step)):
-            land(records.where(among_days(target.partition_column, days)), target)
-            _record(spark, target, {str(day): digests[day] for day in days})
+        concurrently(spark, land_in_steps, quarantine)
     log.info("landed %d dates in %s; %d lines are in quarantine", len(pending), target.path, tally.quarantined)
     return pending
 
 
-def completed_dates(spark: SparkSession, target: Target) -> dict[date, tuple[int, int]]:
+def completed_dates(spark: SparkSession, target: Target) -> Digests:
     """The dates that backfills have landed in a target, each with the number and the checksum of its records."""
     ledger = files.join(target.path, _LEDGER)
     steps = (json.loads(files.read_text(spark, files.join(ledger, name))) for name in files.list_names(spark, ledger))
     return {as_date(day): tuple(digest) for step in steps for day, digest in step.items()}
 
 
+def _pending_dates(digests: Digests, completed: Digests) -> list[date]:
+    pending = []
+    for day, digest in sorted(digests.items()):
+        if digest[0] < completed.get(day, digest)[0]:
+            log.warning("%s keeps its %d records; the source now has only %d", day, completed[day][0], digest[0])
+        elif digest != completed.get(day):
+            pending.append(day)
+    return pending
+
+
 def _record(spark: SparkSession, target: Target, digests: dict[str, tuple[int, int]]) -> None:
     ledger = files.join(target.path, _LEDGER)
     name = f"{len(files.list_names(spark, ledger)):010d}_{min(digests)}_{max(digests)}.json"

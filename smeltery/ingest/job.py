@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from smeltery.dates import as_date
 from smeltery.functions.parsing import parse_timestamp, parse_zoned_timestamp
 from smeltery.ingest.config import NO_DATE_COLUMN, OTHER_DATE, REFUSAL, IngestConfig, Target
 from smeltery.ingest.merge import merge_newer
+from smeltery.session import concurrently
 from smeltery.storage import files
 from smeltery.storage.table import StoredTable
 
@@ -25,6 +27,8 @@ TIMESTAMP_COLUMNS = ("created_at", "updated_at")
 # Readers of a landing folder skip names that start with '_'.
 QUARANTINE = "_quarantine"
 
+Digests = dict[date, tuple[int, int]]
+
 _SPARK_FORMATS = {"parquet": "parquet", "jsonl": "json"}
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -45,29 +49,30 @@ class Tally(NamedTuple):
 
 
 class Extraction(NamedTuple):
-    """The `records` to land, the `tally`, and for each partition's date the number and a checksum of its records."""
+    """The `records` to land, the `tally`, and for each partition's date the number and a checksum of its records.
+
+    `quarantine` stores each refused line with its reason in the target, unless an earlier run has stored the same.
+    """
 
     records: DataFrame
     tally: Tally
-    digests: dict[date, tuple[int, int]]
+    digests: Digests
+    quarantine: Callable[[], None]
 
 
 def run_ingestion(spark: SparkSession, config: IngestConfig, execution_date: date | str) -> Tally:
     """Land the records of one execution date, and quarantine what is refused. A date without records lands nothing."""
     day = as_date(execution_date)
-    with extraction(spark, config, day, day) as (records, tally, _):
-        if tally.landed:
-            land(records, config.target)
+    with extraction(spark, config, day, day) as (records, tally, _, quarantine):
+        landing = [partial(land, records, config.target)] if tally.landed else []
+        concurrently(spark, quarantine, *landing)
     log.info("%s in %s: %s", day, config.target.path, tally)
     return tally
 
 
 @contextmanager
 def extraction(spark: SparkSession, config: IngestConfig, first: date, last: date) -> Iterator[Extraction]:
-    """Read the source once for the block, and store each refused line with its reason in the target's QUARANTINE.
-
-    A run that refuses the same lines as an earlier one stores nothing anew.
-    """
+    """Read the source for the dates `first` to `last` once, for all that the block does with it."""
     rows, reason, target = extract(spark, config, first, last).persist(), F.col(f"{REFUSAL}.reason"), config.target
     try:
         day = F.col(target.partition_column) if target.partition_column in rows.columns else F.lit(None)
@@ -78,11 +83,14 @@ def extraction(spark: SparkSession, config: IngestConfig, first: date, last: dat
         landing, elsewhere = ([group for group in groups if group.reason == fate] for fate in (None, OTHER_DATE))
         refused = [group for group in groups if group.reason not in (None, OTHER_DATE)]
         folder = files.join(target.path, QUARANTINE, f"{int(sum(group.checksum for group in refused)) % 2**64:016x}")
-        if refused and not files.exists(spark, files.join(folder, "_SUCCESS")):
-            rows.where(reason != OTHER_DATE).select(f"{REFUSAL}.*").write.mode("append").parquet(folder)
+
+        def quarantine() -> None:
+            if refused and not files.exists(spark, files.join(folder, "_SUCCESS")):
+                rows.where(reason != OTHER_DATE).select(f"{REFUSAL}.*").write.mode("append").parquet(folder)
+
         tally = Tally(*(sum(group.size for group in fate) for fate in (landing, refused, elsewhere)))
         digests = {group.day: (group.size, int(group.checksum)) for group in landing}
-        yield Extraction(rows.where(F.isnull(REFUSAL)).drop(REFUSAL), tally, digests)
+        yield Extraction(rows.where(F.isnull(REFUSAL)).drop(REFUSAL), tally, digests, quarantine)
     finally:
         rows.unpersist()
 
