@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from smeltery.llm import arrays, linking, spotsigs
+from smeltery.llm import arrays, corpus, linking, spotsigs
 from smeltery.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from smeltery.llm.spotsigs import COMMON_WORDS, SpotSigs
 from smeltery.session import local_table
@@ -40,6 +40,7 @@ def families() -> list[str]:
 
 def test_groups_equal_those_of_comparing_all_pairs_even_in_tiny_tiles(spark_at_scale, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 0)
     just_enough, too_little = ["a b c d e f g", "A\tb  c d e f g h"], ["i j k l m n", "i j k l m n o"]
     texts = [*families(), *just_enough, *too_little, "É b", "é b", "É B\n", " ", " "]
     rows = [*enumerate(texts), *ODD_ROWS, (500, prose("one id")), (501, prose("two texts")), (502, prose("no id"))]
