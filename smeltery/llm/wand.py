@@ -7,7 +7,9 @@ import numpy as np
 from smeltery.llm import arrays
 
 POSTINGS_PER_BLOCK = 16
-_QUERIES_IN_STEP = 2048
+_QUERIES_IN_STEP = 1024
+# With at most this many pairs of a term and an entry, the place of each in its list is tabulated, not searched for.
+MAX_TABULATED = 1 << 22
 
 
 class InvertedIndex:
@@ -32,18 +34,26 @@ class InvertedIndex:
         self._bound = np.where(self._entry < self._end, list_maxima[self._term], 0)
 
         blocks = np.flatnonzero(arrays.places(lists) % POSTINGS_PER_BLOCK == 0)
-        self._block_maxima = np.maximum.reduceat(self._impact[self._listed], blocks)
-        self._block_keys = np.maximum.reduceat(self._keys, blocks)
+        sizes = np.diff(blocks, append=len(self._listed))
+        self._listed_entry, self._listed_impact = self._entry[self._listed], self._impact[self._listed]
+        self._block_maximum = np.maximum.reduceat(self._listed_impact, blocks).repeat(sizes)
+        self._block_end = np.maximum.reduceat(self._listed_entry, blocks).repeat(sizes) + 1
+        pairs = len(vocabulary) * (self._end + 1)
+        self._places = np.searchsorted(self._keys, np.arange(pairs)).astype("i4") if pairs <= MAX_TABULATED else None
 
     def _key(self, cursors: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        return self._term[cursors] << 32 | entries
+        return self._term[cursors] * (self._end + 1) + entries
+
+    def _seek(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first posting at or after each key, when all postings are listed by term."""
+        return np.searchsorted(self._keys, keys) if self._places is None else self._places[keys].astype(np.intp)
 
     def retrieve(self, terms: np.ndarray, offsets: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Every query, entry and score that reaches a positive `threshold`. Each query is a row of distinct `terms`."""
         sizes, cursors, found = np.diff(offsets), self._first[terms], []
         reachable = np.bincount(arrays.row_numbers(offsets), self._bound[cursors], len(sizes)) >= threshold
         by_size = np.flatnonzero(reachable)[np.argsort(sizes[reachable])]
-        cursors = np.append(cursors, len(self._entry) - 1).astype(np.int32)
+        cursors = np.append(cursors, len(self._entry) - 1)
         for start in range(0, len(by_size), _QUERIES_IN_STEP):
             queries = by_size[start : start + _QUERIES_IN_STEP]
             column = np.arange(sizes[queries[-1]])
@@ -62,18 +72,20 @@ class InvertedIndex:
         entries = self._entry[cursors]
         pivots = entries[np.arange(len(queries)), enough.argmax(axis=1)]
         behind = entries <= pivots[:, None]
-        moving, rows = cursors[behind], arrays.offsets_of(behind.sum(axis=1))
-        row = arrays.row_numbers(rows)
+        sizes = behind.sum(axis=1)
+        rows, own_pivot = arrays.offsets_of(sizes)[:-1], pivots.repeat(sizes)
+        keys = self._key(cursors[behind], own_pivot)
 
         # If the maxima of the blocks at the pivot fall short, so does everything until one of these blocks ends.
-        blocks = np.searchsorted(self._block_keys, self._key(moving, pivots[row]))
-        promising = np.add.reduceat(self._block_maxima[blocks], rows[:-1]) >= threshold
-        after_blocks = np.minimum.reduceat(self._block_keys[blocks] & 0xFFFFFFFF, rows[:-1]) + 1
+        places = self._seek(keys)
+        promising = np.add.reduceat(self._block_maximum[places], rows) >= threshold
+        after_blocks = np.minimum.reduceat(self._block_end[places], rows)
         skip_to = np.minimum(after_blocks, np.where(behind, self._end, entries).min(axis=1))
-        places = np.searchsorted(self._keys, self._key(moving, np.where(promising, pivots, skip_to)[row]))
 
-        at_pivot = self._entry[self._listed[places]] == pivots[row]
-        scores = np.add.reduceat(self._impact[self._listed[places]] * at_pivot, rows[:-1])
-        found += zip(*(column[scores >= threshold].tolist() for column in (queries, pivots, scores)))
-        cursors[behind] = self._listed[places + at_pivot]
+        scored = promising.repeat(sizes)
+        impacts = self._listed_impact[places[scored]] * (self._listed_entry[places[scored]] == own_pivot[scored])
+        scores = np.add.reduceat(impacts, arrays.offsets_of(sizes[promising])[:-1])
+        hits = queries[promising], pivots[promising], scores
+        found += zip(*(column[scores >= threshold].tolist() for column in hits))
+        cursors[behind] = self._listed[self._seek(keys + np.where(promising, 1, skip_to - pivots).repeat(sizes))]
         return queries, cursors

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from smeltery.llm import arrays
+from smeltery.llm import arrays, wand
 from smeltery.llm.decontamination import Criteria, contamination_report, decontaminate
 from smeltery.llm.wand import InvertedIndex
 from smeltery.session import local_table
@@ -20,7 +20,9 @@ def items(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.2, 1.0, 2.0])
-def test_wand_retrieves_exactly_what_reaches_the_threshold(threshold):
+@pytest.mark.parametrize("max_tabulated", [0, wand.MAX_TABULATED])
+def test_wand_retrieves_exactly_what_reaches_the_threshold(monkeypatch, threshold, max_tabulated):
+    monkeypatch.setattr(wand, "MAX_TABULATED", max_tabulated)
     draw = np.random.default_rng(1)
     impacts = draw.random((60, 400)) ** 4 * (draw.random((60, 400)) < draw.random((60, 1)) ** 3)
     asked = draw.random((300, 60)) < draw.random((300, 1))
