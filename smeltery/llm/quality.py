@@ -60,19 +60,26 @@ def fit_voters(
 
     The bound also limits what is collected, 4 kB for each example, and broadcast, 4 bytes for each of its dimensions.
     """
+    weights, votes = _collected(labelled_examples(docs, labels, max_examples))
+    pa.default_memory_pool().release_unused()
+    rarity = (1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))).astype(np.float32)
+    tf_idf = _unit(weights * rarity)
+    _, directions = np.linalg.eigh(tf_idf.T @ tf_idf)
+    projection = rarity[:, None] * directions[:, -min(dimensions, max(len(weights), 1)) :]
+    return Voters(projection, _unit(weights @ projection), votes, neighbours)
+
+
+def _collected(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The term weights and labels of the examples, in an order that doesn't depend on their partitions."""
 
     def weigh(texts: pa.Array) -> Columns:
         return [arrays.matrix_to_lists(term_weights(texts))]
 
     keep = ["label", F.xxhash64("text", "label").alias("lot")]
-    examples = map_texts(labelled_examples(docs, labels, max_examples), weigh, "weights array<float>", keep=keep)
-    examples = examples.toArrow().sort_by("lot")
-    weights = arrays.from_lists(examples["weights"])[0].reshape(-1, TERMS)
-    rarity = (1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))).astype(np.float32)
-    tf_idf = _unit(weights * rarity)
-    _, directions = np.linalg.eigh(tf_idf.T @ tf_idf)
-    projection = rarity[:, None] * directions[:, -min(dimensions, max(len(weights), 1)) :]
-    return Voters(projection, _unit(weights @ projection), examples["label"].to_numpy(), neighbours)
+    table = map_texts(examples, weigh, "weights array<float>", keep=keep).toArrow()
+    order = np.argsort(table["lot"].to_numpy())
+    weights = np.array(list(table["weights"].to_numpy()[order]), np.float32).reshape(-1, TERMS)
+    return weights, table["label"].to_numpy()[order]
 
 
 def score_quality(docs: DataFrame, voters: Voters) -> DataFrame:

@@ -80,7 +80,14 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain lists of columns."""
     as_table = _table_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (b for part in run(batches) for b in as_table(part).to_batches()), schema)
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in run(batches):
+            yield from as_table(part).to_batches()
+            # Workers outlive their tasks, and Arrow would otherwise hold on to the most it ever needed.
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(as_batches, schema)
 
 
 def map_small_groups(
