@@ -22,7 +22,7 @@ from smeltery.storage.scratch import materialize
 
 TOKEN_ID = np.dtype("<u4")
 # The windows that this many partitions leave open are merged in one task, which ends with one short sequence.
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _ROOM = attrgetter("room")
