@@ -15,6 +15,7 @@ from smeltery.incremental.marts import CustomerTotals, DailyTotals, Mart
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.incremental.restatements import revenue_by_load
 from smeltery.incremental.retry import OrderHold
+from smeltery.incremental.rollback import ReversibleOrders
 from smeltery.plans.gold import with_customer_labels
 from smeltery.plans.silver import customer_copies, of_customers
 from smeltery.sources.tables import raw_customers, raw_orders, split_at
@@ -30,6 +31,17 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str, *, execution_date:
     return orders.read()
 
 
+def load_rollback(
+    spark: SparkSession, data_dir: str, *, withdrawn_dates: tuple[date, ...] = (EXECUTION_DATE,)
+) -> DataFrame:
+    """Every order of a table built from all loads, as kept, restored or removed once some loads are withdrawn."""
+    landed, orders = raw_orders(spark, data_dir), ReversibleOrders(spark, scratch_dir(spark, "orders"))
+    orders.upsert(landed)
+    before = orders.table.version
+    orders.withdraw(withdrawn_dates, landed)
+    return orders.effects_since(before)
+
+
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that daily loads by creation date miss or leave outdated."""
     return drifted_orders(raw_orders(spark, data_dir))

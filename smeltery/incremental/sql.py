@@ -6,6 +6,15 @@ LATEST_ACCEPTED_ORDERS = f"""{CLEANING}
 SELECT {ORDER_COLUMNS} FROM valid_orders SEMI JOIN valid_customers USING (customer_id)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ORDER_RECENCY}) = 1"""
 
+ORDERS_AFTER_WITHDRAWAL = f"""{CLEANING},
+remaining AS (
+    FROM valid_orders WHERE dt <> DATE '2024-12-01'
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ORDER_RECENCY}) = 1)
+SELECT c.order_id,
+       CASE WHEN c.dt <> DATE '2024-12-01' THEN 'kept' WHEN r.dt IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       r.customer_id, r.sold_on AS order_date_only, r.amount, r.status, r.updated_at, r.dt
+FROM current_orders c LEFT JOIN remaining r ON r.order_id = c.order_id"""
+
 DRIFTED_ORDERS = f"""{CLEANING},
 seen AS (
     FROM valid_orders WHERE dt = created_at::DATE
