@@ -1,6 +1,6 @@
 """Data quality as ready-made queries.
 
-The three test suites store their results and return them even when tests fail; failures are signalled with a
+The test suites store their results and return them even when tests fail; failures are signalled with a
 `DataTestsFailed` warning, which `warnings.simplefilter("error", DataTestsFailed)` turns into an exception.
 """
 
@@ -19,7 +19,7 @@ from smeltery.quality import failures, rejects
 from smeltery.quality.checks import DataTest, NotNull
 from smeltery.quality.inflation import sales_inflation
 from smeltery.quality.profile import text_profile
-from smeltery.quality.runner import run_rules, run_warehouse_tests
+from smeltery.quality.runner import run_layer_rules, run_rules, run_warehouse_tests
 from smeltery.quality.suites import GOLD_TESTS, SILVER_TESTS, SOURCE_TESTS
 from smeltery.sources.tables import raw_customers, raw_orders, read_table
 from smeltery.storage.table import scratch_table
@@ -48,6 +48,15 @@ def configured_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_rules(read_table(spark, data_dir, "test_rules"), tables, scratch_table(spark, "rule_results"))
 
 
+def layer_rule_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of the test_rules on the silver and gold models: which failures of the sources survive cleaning."""
+    warehouse = Warehouse.over(spark, data_dir)
+    warehouse.build(run=Run(as_of=AS_OF_DATE)).raise_for_failures()
+    report = run_layer_rules(warehouse, read_table(spark, data_dir, "test_rules"))
+    report.warn_of_failures()
+    return report.results
+
+
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order rows behind every failed not-null test."""
     tested = [test.column for test in SOURCE_TESTS if isinstance(test, NotNull) and test.table == "raw_orders"]

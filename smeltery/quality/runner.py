@@ -19,6 +19,12 @@ from smeltery.storage.table import StoredTable
 # A longer list of tests is run as several queries, none of which is then too large to plan.
 TESTS_PER_QUERY = 500
 
+# The models in which the records of a landed table end up, the silver one first.
+MODELS_OF = {
+    "raw_customers": ("silver_customers", "gold_customer_metrics"),
+    "raw_orders": ("silver_orders", "gold_daily_sales"),
+}
+
 _RESULTS = "table_name string, column_name string, test_name string, rows_checked long, failures long, passed boolean"
 
 
@@ -86,16 +92,44 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame], results: Stored
     configuration, from which the queries are planned, so they are collected.
     """
     declared = rules.collect()
-    tests = [_test_of(rule, tables) for rule in declared]
-    tallies = _tally([test for test in tests if test], tables.__getitem__)
-    rows = []
-    for rule, test in zip(declared, tests):
-        failures = tallies[test].failures if test else None
-        rows.append((rule.rule_id, "error" if failures is None else "fail" if failures else "pass", failures))
+    outcomes = _outcomes([_test_of(rule, tables) for rule in declared], tables)
+    rows = [(rule.rule_id, *outcome) for rule, outcome in zip(declared, outcomes)]
     results.replace(local_table(results.spark, rows, "rule_id long, outcome string, failures long"))
     return results.read()
 
 
+def run_layer_rules(warehouse: Warehouse, rules: DataFrame) -> QualityReport:
+    """Run a rule table on the built silver and gold models, and store a row per rule and model in layer_rule_results.
+
+    A rule on a landed table tests the models made from it, which shows the failures that survive cleaning; as a
+    parent, a landed table means its silver model. Rules on other tables are ignored. The outcomes are those of
+    `run_rules`, and 'absent' if the model lacks the column.
+    """
+    tables = {model: warehouse.read(model) for models in MODELS_OF.values() for model in models}
+    tables |= {landed: tables[models[0]] for landed, models in MODELS_OF.items()}
+    aimed = [
+        Row(**{**rule.asDict(), "table_name": model})
+        for rule in rules.where(F.col("table_name").isin(*tables)).toLocalIterator()
+        for model in MODELS_OF.get(rule.table_name, [rule.table_name])
+    ]
+    tests, rows, failed = [_test_of(rule, tables) for rule in aimed], [], {}
+    for rule, test, (outcome, failures) in zip(aimed, tests, _outcomes(tests, tables)):
+        is_present = rule.column_name in tables[rule.table_name].columns
+        rows.append((rule.rule_id, rule.table_name, outcome if is_present else "absent", failures))
+        if failures:
+            failed[test] = failures
+    results = warehouse.table("layer_rule_results")
+    results.replace(local_table(results.spark, rows, "rule_id long, model string, outcome string, failures long"))
+    return QualityReport(results.read(), failed)
+
+
+def _outcomes(tests: Sequence[DataTest | None], tables: Mapping[str, DataFrame]) -> list[tuple[str, int | None]]:
+    """The outcome and the failures of each test; None stands for a rule that cannot run."""
+    tallies = _tally([test for test in tests if test], tables.__getitem__)
+    counts = (tallies[test].failures if test else None for test in tests)
+    return [("error" if failures is None else "fail" if failures else "pass", failures) for failures in counts]
+
+
 def _test_of(rule: Row, tables: Mapping[str, DataFrame]) -> DataTest | None:
     def names_a_column(place: Row | None) -> bool:
         return bool(place) and place.table_name in tables and place.column_name in tables[place.table_name].columns

@@ -79,11 +79,9 @@ _VALUE_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS t, '{column}' AS c, {column}::VARCHAR AS v, count(*) AS n FROM {table} GROUP BY {column}"
     for table, column in _TESTABLE
 )
-RULE_OUTCOMES = f"""
-WITH cells AS MATERIALIZED ({_VALUE_COUNTS}),
-known(t, c) AS (VALUES {", ".join(map(str, _TESTABLE))}),
+_COUNTED_RULES = """
 runnable AS (
-    FROM test_rules SEMI JOIN known ON t = table_name AND c = column_name
+    FROM rules SEMI JOIN known ON t = table_name AND c = column_name
     WHERE test_name IN ('not_null', 'unique') OR test_name = 'accepted_values' AND accepted_values IS NOT NULL
        OR test_name = 'relationships' AND EXISTS (FROM known WHERE t = parent.table_name AND c = parent.column_name)),
 counted AS (
@@ -95,9 +93,40 @@ counted AS (
     FROM runnable r
     LEFT JOIN cells own ON own.t = r.table_name AND own.c = r.column_name
     LEFT JOIN cells above ON above.t = r.parent.table_name AND above.c = r.parent.column_name AND above.v = own.v
-    GROUP BY rule_id)
-SELECT rule_id, CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END AS outcome, failures
-FROM test_rules LEFT JOIN counted USING (rule_id)"""
+    GROUP BY rule_id)"""
+_OUTCOME = "CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END"
+RULE_OUTCOMES = f"""
+WITH cells AS MATERIALIZED ({_VALUE_COUNTS}),
+known(t, c) AS (VALUES {", ".join(map(str, _TESTABLE))}),
+rules AS (FROM test_rules), {_COUNTED_RULES}
+SELECT rule_id, {_OUTCOME} AS outcome, failures FROM rules LEFT JOIN counted USING (rule_id)"""
+
+_MODELS = {
+    "silver_customers": ("raw_customers", SILVER_CUSTOMERS),
+    "gold_customer_metrics": ("raw_customers", GOLD_CUSTOMER_METRICS),
+    "silver_orders": ("raw_orders", SILVER_ORDERS),
+    "gold_daily_sales": ("raw_orders", GOLD_DAILY_SALES),
+}
+# The row of weight 0 gives every column a cell, even in an empty model.
+_MODEL_VALUE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{model}' AS t, c, v, sum(weight) AS n
+        FROM (SELECT 1 AS weight, COLUMNS(*)::VARCHAR FROM ({rows}) UNION ALL BY NAME SELECT 0 AS weight)
+        UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(* EXCLUDE (weight)))) GROUP BY c, v"""
+    for model, (_, rows) in _MODELS.items()
+)
+_AIMS = [(name, model) for model, (landed, _) in _MODELS.items() for name in (model, landed)]
+MODEL_RULE_OUTCOMES = f"""
+WITH cells AS MATERIALIZED ({_MODEL_VALUE_COUNTS}),
+known AS (SELECT DISTINCT t, c FROM cells),
+aims(named, model) AS (VALUES {", ".join(map(str, _AIMS))}),
+rules AS (
+    SELECT r.rule_id AS declared_id, r.rule_id || model AS rule_id, model AS table_name, column_name, test_name,
+           accepted_values,
+           {{table_name: regexp_replace(r.parent.table_name, '^raw_', 'silver_'), column_name: r.parent.column_name}}
+               AS parent
+    FROM test_rules r JOIN aims ON named = r.table_name), {_COUNTED_RULES}
+SELECT declared_id AS rule_id, table_name AS model, if(c IS NULL, 'absent', {_OUTCOME}) AS outcome, failures
+FROM rules LEFT JOIN counted USING (rule_id) LEFT JOIN known ON t = table_name AND c = column_name"""
 
 ROWS_WITH_NULLS = " UNION ALL ".join(
     f"SELECT '{column}' AS failed_column, * FROM raw_orders WHERE {column} IS NULL"
