@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.dates import AS_OF_DATE, EXECUTION_DATE, ONE_DAY
 from smeltery.ingest.config import CsvLines
+from smeltery.operators.joins import stack
 from smeltery.plans.end_to_end import run_chain
+from smeltery.plans.publishing import Publication
 from smeltery.plans.warehouse import Run, Warehouse, with_inputs
+from smeltery.session import concurrently
 from smeltery.sources.external import scratch_database
-from smeltery.sources.tables import read_table, table_path
-from smeltery.storage.scratch import scratch_dir
+from smeltery.sources.tables import read_table, split_at, table_path
+from smeltery.storage import files
+from smeltery.storage.scratch import materialize, scratch_dir
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +88,27 @@ def csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.warehouse.read("gold_daily_sales").select(*figures)
 
 
+def publish_catalog_layers(
+    spark: SparkSession, data_dir: str, *, execution_date: date = EXECUTION_DATE, prefix: str = ""
+) -> DataFrame:
+    """What plain SQL finds in the published layers after a build up to `execution_date`, and after one of all loads.
+
+    This replaces the relations in the schemas landing, bronze, silver and gold; a `prefix` keeps a trial apart.
+    """
+    publication = Publication(scratch_dir(spark, "landing"), scratch_dir(spark, "warehouse"), prefix)
+
+    def land(name: str, build_no: int) -> None:
+        loads = split_at(read_table(spark, data_dir, f"raw_{name}"), "dt", [execution_date + ONE_DAY])
+        files.partitioned(loads[build_no - 1], "dt").parquet(files.join(publication.landing_dir, name), "append")
+
+    def build(build_no: int) -> DataFrame:
+        concurrently(spark, *(partial(land, name, build_no) for name in ("customers", "orders")))
+        publication.publish(spark, Run(as_of=AS_OF_DATE, full_refresh=True))
+        return materialize(publication.measure(spark), spark).select(F.lit(build_no).alias("build_no"), "*")
+
+    return stack(map(build, (1, 2)))
+
+
 def _build(spark: SparkSession, data_dir: str, model: str, run: Run | None = None) -> DataFrame:
     warehouse = Warehouse.over(spark, data_dir)
     warehouse.build(with_inputs(model), run).raise_for_failures()

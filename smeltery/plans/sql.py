@@ -144,9 +144,11 @@ SELECT * EXCLUDE (n),
        strftime(sales_date, '%A') AS day_of_week, isodow(sales_date) % 7 AS day_of_week_num
 FROM days ORDER BY n DESC"""
 
-LAYER_SUMMARY = f"""{CLEANING}
-SELECT 'customers' AS model, 'bronze' AS layer, count(*) AS row_count, NULL::DOUBLE AS total_amount FROM raw_customers
-UNION ALL SELECT 'orders', 'bronze', count(*), NULL FROM raw_orders
+
+def _layer_summary(customers: str, orders: str) -> str:
+    return f"""{cleaning(customers, orders)}
+SELECT 'customers' AS model, 'bronze' AS layer, count(*) AS row_count, NULL::DOUBLE AS total_amount FROM {customers}
+UNION ALL SELECT 'orders', 'bronze', count(*), NULL FROM {orders}
 UNION ALL SELECT 'silver_customers', 'silver', count(*), NULL FROM valid_customers
 UNION ALL SELECT 'silver_orders', 'silver', count(*), coalesce(sum(amount), 0) FROM clean_orders
 UNION ALL SELECT 'gold_customer_metrics', 'gold', (SELECT count(*) FROM valid_customers), coalesce(sum(amount), 0)
@@ -154,6 +156,18 @@ UNION ALL SELECT 'gold_customer_metrics', 'gold', (SELECT count(*) FROM valid_cu
 UNION ALL SELECT 'gold_daily_sales', 'gold', count(DISTINCT sold_on), coalesce(sum(amount), 0) FROM clean_orders"""
 
 
+LAYER_SUMMARY = _layer_summary("raw_customers", "raw_orders")
+
+
+def _published(build_no: int, loads: str) -> str:
+    customers, orders = (f"(FROM {table} WHERE {loads})" for table in ("raw_customers", "raw_orders"))
+    return f"""SELECT {build_no} AS build_no, layer || '.' || model AS relation_name, row_count, total_amount
+        FROM ({_layer_summary(customers, orders)})"""
+
+
+PUBLISHED_RELATIONS = " UNION ALL ".join([_published(1, "dt <= DATE '2024-12-01'"), _published(2, "true")])
+
+
 def _landed(table: str, columns: tuple[str, ...]) -> str:
     return f"(SELECT *, {first_token_day('created_at')} AS dt FROM {csv_records(table, columns)} WHERE dt IS NOT NULL)"
 

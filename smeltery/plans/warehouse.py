@@ -159,19 +159,26 @@ class Warehouse:
     def enter_in_catalog(self, landed_database: str = "bronze", prefix: str = "") -> None:
         """Keep a lasting view of each built model's current version, such as `gold.gold_daily_sales`, for any SQL tool.
 
-        Each layer is a database, whose name follows `prefix`. The bronze views, such as `bronze.bronze_orders`, read
-        the external tables of `landed_database`, if these are declared. Call this after every build.
+        Each layer is a database, whose name follows `prefix`. The bronze views read the external tables of
+        `landed_database`, if these are declared. They are called `bronze.bronze_orders` and, unless the external table
+        itself has that name, `bronze.orders`. Call this after every build.
         """
+        views = {}
         for model in MODELS.values():
-            landed = qualified_name(landed_database, model.name)
+            database, landed = prefix + model.layer, qualified_name(landed_database, model.name)
             if model.layer == "bronze" and self.spark.catalog.tableExists(landed):
-                name, query = f"bronze_{model.name}", f"SELECT {', '.join(bronze.COLUMNS[model.name])} FROM {landed}"
+                query = f"SELECT {', '.join(bronze.COLUMNS[model.name])} FROM {landed}"
+                views[database, f"bronze_{model.name}"] = query
+                if database.lower() != landed_database.lower():
+                    views[database, model.name] = query
             elif model.layer != "bronze" and self.table(model.name).exists():
-                name, query = model.name, self.table(model.name).as_sql()
-            else:
-                continue
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(prefix + model.layer)}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(prefix + model.layer, name)} AS {query}")
+                views[database, model.name] = self.table(model.name).as_sql()
+        for (database, name), query in views.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}")
+            # CREATE OR REPLACE drops the view first, and a reader could come in between.
+            view = qualified_name(database, name)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
 
     def summary(self) -> DataFrame:
         """One row per model: its layer, its row count and, where it holds money, the total."""

@@ -49,10 +49,15 @@ class Outcome:
     error: str | None = None
 
 
-def landing_tables(landing_dir: str, further: Mapping[str, str] | None = None) -> list[Declaration]:
+def landing_tables(
+    landing_dir: str, further: Mapping[str, str] | None = None, *, require_partition_filter: bool = False
+) -> list[Declaration]:
     """Tables over the folders of their names: customers, orders, and `further` ones given with their DDL columns."""
     columns = {"customers": schemas.RAW_CUSTOMERS, "orders": schemas.RAW_ORDERS, **(further or {})}
-    return [Declaration(name, files.join(landing_dir, name), schema) for name, schema in columns.items()]
+    return [
+        Declaration(name, files.join(landing_dir, name), schema, require_partition_filter)
+        for name, schema in columns.items()
+    ]
 
 
 def declare_tables(
