@@ -54,7 +54,9 @@ def decode_text(content: Column, encoding: Column) -> Column:
 
     def decode(data: bytes, name: str) -> str | None:
         try:
-            return bytes(data).decode(name).removeprefix("\N{BYTE ORDER MARK}")
+            text = bytes(data).decode(name).removeprefix("\N{BYTE ORDER MARK}")
+            # Some codecs let half a surrogate pair through, which is no text and cannot be encoded again.
+            return text.encode().decode()
         except (LookupError, ValueError):
             return None
 

@@ -30,9 +30,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}(?:[ T]{_CLOCK})?\z"), text.try_cast("timestamp_ntz"))
 
 
-def parse_zoned_timestamp(text: Column) -> Column:
-    """Like `parse_timestamp`, but seconds may be missing, and a time that ends in Z or an offset is put into UTC."""
-    zoned = r"\A(.{11}[0-9]{2}:[0-9]{2})(:[0-9.]++)?(?:Z|([+-])([01][0-9])(?::?([0-5][0-9]))?)?\z"
+def parse_zoned_timestamp(text: Column, short_offsets: bool = True) -> Column:
+    """Like `parse_timestamp`, but seconds may be missing, and a time that ends in Z or an offset is put into UTC.
+
+    An offset is written as +01:00, or with `short_offsets` also as +0100 or +01.
+    """
+    after_hours = "(?::?([0-5][0-9]))?" if short_offsets else ":([0-5][0-9])"
+    zoned = r"\A(.{11}[0-9]{2}:[0-9]{2})(:[0-9.]++)?(?:Z|([+-])([01][0-9]|2[0-3])" + after_hours + r")?\z"
     minute, seconds, sign, *offset = (F.regexp_extract(text, zoned, group) for group in range(1, 6))
     local = parse_timestamp(F.concat(minute, F.when(seconds == "", ":00").otherwise(seconds)))
     hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in offset)

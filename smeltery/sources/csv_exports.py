@@ -47,9 +47,9 @@ def split_files(spark: SparkSession, path: str, encoding: str, needed_column: st
     places = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_offset")
     lines = text.select(*places, F.monotonically_increasing_id().alias("_place"), "value")
     if multiline:
-        lines = _joined_within_quotes(materialize(lines))
+        lines = joined_within_quotes(materialize(lines))
     line = F.col("csv_line")
-    lines = lines.withColumn("csv_line", _decoded(F.col("value"), encoding)).withColumns(
+    lines = lines.withColumn("csv_line", decoded_line(F.col("value"), encoding)).withColumns(
         {
             "csv_line": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
             "fault": F.when(line.isNull(), "bad_encoding"),
@@ -67,7 +67,8 @@ def split_files(spark: SparkSession, path: str, encoding: str, needed_column: st
     return Exports(with_header.where(~line.eqNullSafe(F.col("csv_header"))), headers)
 
 
-def _decoded(value: Column, encoding: str) -> Column:
+def decoded_line(value: Column, encoding: str) -> Column:
+    """The text that a line's bytes stand for; null if they are not in the encoding."""
     match codecs.lookup(encoding).name:
         case "utf-8":
             return F.try_validate_utf8(value)
@@ -76,7 +77,7 @@ def _decoded(value: Column, encoding: str) -> Column:
     return decode_text(value.cast("binary"), F.lit(encoding))
 
 
-def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+def joined_within_quotes(lines: DataFrame) -> DataFrame:
     """Join each line that follows an odd number of quotes in its file to the line before it."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     number, opening = F.col("_number"), F.when(F.col("_quotes") % 2 == 0, F.col("_number"))
