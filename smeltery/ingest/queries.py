@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.dates import EXECUTION_DATE, ONE_DAY
 from smeltery.ingest import audit, landing
+from smeltery.ingest.accounting import AccountedLanding
 from smeltery.ingest.backfill import backfill
 from smeltery.ingest.config import CsvArchive, IngestConfig, ParquetTable, scratch_target
+from smeltery.ingest.erasure import erase_dormant_customers
 from smeltery.ingest.job import read_landed, run_ingestion, with_timestamps
 from smeltery.ingest.merge import merge_newer, with_merge_action
 from smeltery.operators.joins import stack_labelled
@@ -36,6 +38,13 @@ def ingest_users_csv(spark: SparkSession, data_dir: str, *, execution_date: date
     return read_landed(spark, target, schemas.LANDED_CSV_USERS)
 
 
+def ingest_csv_accounting(spark: SparkSession, data_dir: str, *, zoned_timestamps: bool = True) -> DataFrame:
+    """Land all dates of the user exports, and list every record as landed or as quarantined with its reason."""
+    users = AccountedLanding(spark, scratch_dir(spark, "users"), schemas.USER_COLUMNS, "created_at", zoned_timestamps)
+    users.take_archive(read_table(spark, data_dir, "user_csv_files"))
+    return users.account().drop("status")
+
+
 def ingest_jsonl_flat(spark: SparkSession, data_dir: str, *, execution_date: date = EXECUTION_DATE) -> DataFrame:
     """Land the users changed on one date as JSON Lines in a flat folder."""
     source = ParquetTable(table_path(data_dir, "db_users"), date_column="updated_at")
@@ -150,6 +159,14 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.compact(spark, folder, schema=schemas.RAW_ORDERS)
 
 
+def customer_data_erasure(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """The landed customers after erasing the names and emails of those with no record landed since `cutoff`."""
+    target = scratch_target(spark, "customers")
+    files.partitioned(read_table(spark, data_dir, "raw_customers"), "dt").mode("append").parquet(target.path)
+    erase_dormant_customers(target.path, read_table(spark, data_dir, "raw_orders"), cutoff)
+    return read_landed(spark, target, schemas.RAW_CUSTOMERS)
+
+
 def orders_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of both shops under one schema, every row with its origin."""
     return landing.orders_of_both_shops(*(read_table(spark, data_dir, name) for name in ("raw_orders", "db_orders")))

@@ -116,3 +116,17 @@ UNION ALL
 SELECT 'db_orders', order_id::VARCHAR, user_id::VARCHAR, product_name, amount::DOUBLE, upper(trim(status, ' ')),
        created_at
 FROM db_orders"""
+
+ERASED_CUSTOMERS = r"""
+WITH active AS (
+    SELECT customer_id FROM raw_customers WHERE dt >= DATE '2024-01-01'
+    UNION SELECT customer_id FROM raw_orders WHERE dt >= DATE '2024-01-01'),
+judged AS (
+    SELECT c.*, dt < DATE '2024-01-01' AND a.customer_id IS NULL AS dormant
+    FROM raw_customers c LEFT JOIN active a ON a.customer_id = c.customer_id)
+SELECT * EXCLUDE (dormant) REPLACE (
+    CASE WHEN NOT dormant OR email IS NULL THEN email
+         WHEN regexp_matches(email, '(?s)@.*\.') THEN 'erased@erased.invalid' ELSE 'erased' END AS email,
+    if(dormant AND first_name IS NOT NULL, 'erased', first_name) AS first_name,
+    if(dormant AND last_name IS NOT NULL, 'erased', last_name) AS last_name)
+FROM judged"""

@@ -87,6 +87,16 @@ def move(spark: SparkSession, names: Iterable[str], folder: str, into: str) -> N
             raise OSError(f"cannot move {name} from {folder} into {into}")
 
 
+def update(spark: SparkSession, path: str, draft: str) -> None:
+    """Make the file `draft` the new content of the file `path`, in one step where the file system renames in one."""
+    (system, location), (_, source) = _open(spark, path), _open(spark, draft)
+    if system.getUri().getScheme() != "file" or not system.rename(source, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, location, options)
+
+
 class NewFolder:
     """A folder made here and now under a new, unique name, and so the only kind that the library ever removes."""
 
