@@ -19,8 +19,11 @@ from smeltery import catalog, schemas
 from smeltery.dates import as_date, date_range, yesterday
 from smeltery.functions.times import day_literal
 from smeltery.incremental.daily import IncrementalTables
+from smeltery.incremental.rollback import ReversibleOrders
+from smeltery.ingest.accounting import AccountedLanding
 from smeltery.ingest.backfill import backfill
 from smeltery.ingest.config import IngestConfig
+from smeltery.ingest.erasure import erase_dormant_customers
 from smeltery.ingest.job import run_ingestion
 from smeltery.ingest.landing import compact
 from smeltery.plans.end_to_end import run_chain
@@ -65,10 +68,19 @@ def _backfill(args: Namespace) -> int:
     return SUCCEEDED
 
 
+def _land_files(args: Namespace) -> int:
+    """Land all dates of whole CSV files, with every record accounted for as landed or quarantined."""
+    landing = AccountedLanding(_session(args), args.target, args.columns, args.date_column, args.zoned_timestamps)
+    tally = landing.take_folder(args.source, args.encoding)
+    print(f"{tally.landed} records landed, {tally.quarantined} records or files quarantined")
+    return SUCCEEDED
+
+
 def _declare(args: Namespace) -> int:
     """Declare the landing folders as external tables in the session's catalog."""
     options = {"patterns": args.tables, "dry_run": args.dry_run, "continue_on_error": args.continue_on_error}
-    tables = landing_tables(args.landing, read_settings(args.schemas) if args.schemas else None)
+    further = read_settings(args.schemas) if args.schemas else None
+    tables = landing_tables(args.landing, further, require_partition_filter=args.require_partition_filter)
     outcomes = declare_tables(_session(args), args.database, tables, **options)
     for outcome in outcomes:
         print(": ".join(filter(None, (outcome.name, outcome.status, outcome.error))))
@@ -84,6 +96,14 @@ def _compact(args: Namespace) -> int:
     return SUCCEEDED
 
 
+def _erase(args: Namespace) -> int:
+    """Erase, for good, the landed names and emails of customers with no record landed since a cutoff."""
+    spark = _session(args)
+    folder, orders = find_table(spark, args.landing, "customers"), read_table(spark, args.landing, "raw_orders")
+    print(f"{erase_dormant_customers(folder, orders, args.cutoff)} customer rows erased")
+    return SUCCEEDED
+
+
 def _build(args: Namespace) -> int:
     """Build all models, or the selected layers and models."""
     given = {field.name: getattr(args, field.name, None) for field in fields(Run)}
@@ -108,6 +128,20 @@ def _refresh(args: Namespace) -> int:
     return SUCCEEDED
 
 
+def _upsert(args: Namespace) -> int:
+    """Take the order loads of one execution date, or a range, into latest_orders, from which they can be withdrawn."""
+    _latest_orders(args).upsert(_loads(args, "raw_orders"))
+    return SUCCEEDED
+
+
+def _withdraw(args: Namespace) -> int:
+    """Withdraw wrong loads from latest_orders, restoring the versions that they displaced."""
+    orders = _latest_orders(args)
+    change = orders.reinstate if args.undo else orders.withdraw
+    change(args.dates, read_table(_session(args), args.landing, "raw_orders"))
+    return SUCCEEDED
+
+
 def _publish(args: Namespace) -> int:
     """Publish the order loads of one execution date, or a range, that pass the quality gate; quarantine the others."""
     places = (files.join(args.warehouse, name) for name in ("published_orders", "quarantined_loads"))
@@ -187,6 +221,10 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.over(_session(args), args.landing, args.warehouse)
 
 
+def _latest_orders(args: Namespace) -> ReversibleOrders:
+    return ReversibleOrders(_session(args), files.join(args.warehouse, "latest_orders"))
+
+
 def _enter_in_catalog(warehouse: Warehouse, args: Namespace) -> None:
     if args.catalog is not None:
         warehouse.enter_in_catalog(args.database, args.catalog)
@@ -249,16 +287,28 @@ def _parser() -> ArgumentParser:
     option("--last", **day, required=True)
     option("--dates-per-step", type=int, help="record progress after this many dates")
 
+    option = command("land-files", _land_files)
+    option("--source", required=True, help="a CSV file, or a folder of them")
+    option("--target", required=True, help="the landing folder of their table")
+    option("--columns", nargs="+", required=True, metavar="NAME")
+    option("--date-column", default="created_at")
+    option("--encoding", default="utf-8")
+    option("--zoned-timestamps", action="store_true", help="also read times without seconds, with Z or with an offset")
+
     option = command("declare", _declare, landing, database)
     option("--schemas", metavar="FILE", help="the columns of further landed tables, by table name")
     option("--tables", nargs="+", default=["*"], metavar="PATTERN")
     option("--dry-run", action="store_true", help="check the declarations and create nothing")
     option("--continue-on-error", action="store_true")
+    option("--require-partition-filter", action="store_true", help="let the library read the tables only by dates")
 
     option = command("compact", _compact, landing)
     option("--first", **day, default=date.min, help="by default the earliest")
     option("--last", **day, default=date.max, help="by default the latest")
 
+    option = command("erase", _erase, landing)
+    option("--cutoff", **day, required=True, help="a record landed on or after this date keeps its customer's data")
+
     option = command("build", _build, landing, warehouse, database, views)
     option("--select", nargs="+", default=LAYERS, choices=[*LAYERS, *MODELS], metavar="LAYER_OR_MODEL")
     option("--execution-date", **day, help="the orders of this date are upserted; by default yesterday")
@@ -271,6 +321,11 @@ def _parser() -> ArgumentParser:
     command("snapshot", _snapshot, landing, warehouse, dates)
     command("refresh", _refresh, landing, warehouse, dates)
     command("publish", _publish, landing, warehouse, dates)
+    command("upsert", _upsert, landing, warehouse, dates)
+
+    option = command("withdraw", _withdraw, landing, warehouse)
+    option("dates", **day, nargs="+", help="the execution dates of the loads")
+    option("--undo", action="store_true", help="take these loads in again")
 
     option = command("test", _test, landing, warehouse)
     option("--suites", nargs="+", default=list(SUITES), choices=SUITES)

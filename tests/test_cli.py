@@ -152,3 +152,15 @@ def test_parameters_take_the_types_of_their_defaults():
     assert catalog.parse_parameters(queries["silver_orders"], {"strict": "False"}) == {"strict": False}
     moments = catalog.parse_parameters(queries["customers_as_of"], {"moments": "2024-01-01,2024-02-01"})
     assert moments == {"moments": (date(2024, 1, 1), date(2024, 2, 1))}
+
+
+def test_landing_files_withdrawing_a_load_and_erasing_a_dormant_customer(spark, run, tmp_path):
+    for name, text in EXPORTS.items():
+        places, columns = f"--source {{here}}/{name}.csv --target {{here}}/landing/{name}", text.split()[0].split(",")
+        assert run(f"land-files {places} --columns {' '.join(columns)}") == 0
+    assert run("upsert {places} --execution-date 2024-12-01 --last 2024-12-02") == 0
+    assert run("withdraw {places} 2024-12-02") == 0
+    assert rows_of(StoredTable(spark, f"{tmp_path}/warehouse/latest_orders").read(), "order_id") == [("R1",)]
+    assert run("erase --landing {here}/landing --cutoff 2024-12-02") == 0
+    landed = spark.read.parquet(f"{tmp_path}/landing/customers")
+    assert rows_of(landed, "customer_id", "first_name") == [("C1", "erased"), ("C2", "Bo")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from smeltery.analytics import sql as analytics_sql
-from smeltery.catalog import all_queries
+from smeltery.catalog import all_queries, parameters_of
 from smeltery.history import sql as history_sql
 from smeltery.identity import sql as identity_sql
 from smeltery.incremental import sql as incremental_sql
@@ -36,6 +37,7 @@ SQL = {
     "partition_rollup": ingest_sql.PARTITION_REVENUE,
     "partition_completeness": ingest_sql.PARTITION_COMPLETENESS,
     "landing_lag": ingest_sql.LAG_DISTRIBUTION,
+    "customer_data_erasure": ingest_sql.ERASED_CUSTOMERS,
     "orders_union_sources": ingest_sql.ORDERS_OF_BOTH_SHOPS,
     "bronze_customers": plans_sql.BRONZE_CUSTOMERS,
     "bronze_orders": plans_sql.BRONZE_ORDERS,
@@ -46,10 +48,12 @@ SQL = {
     "gold_daily_sales": plans_sql.GOLD_DAILY_SALES,
     "build_all_layers": plans_sql.LAYER_SUMMARY,
     "csv_to_gold_run": plans_sql.DAILY_SALES_FROM_EXPORTS,
+    "publish_catalog_layers": plans_sql.PUBLISHED_RELATIONS,
     "source_tests": quality_sql.SOURCE_TEST_RESULTS,
     "silver_tests": quality_sql.SILVER_TEST_RESULTS,
     "gold_tests": quality_sql.GOLD_TEST_RESULTS,
     "configured_tests": quality_sql.RULE_OUTCOMES,
+    "layer_rule_tests": quality_sql.MODEL_RULE_OUTCOMES,
     "not_null_failures": quality_sql.ROWS_WITH_NULLS,
     "unique_failures": quality_sql.REPEATED_VALUES,
     "accepted_values_failures": quality_sql.UNACCEPTED_STATUSES,
@@ -61,6 +65,7 @@ SQL = {
     "quality_gated_publish": quality_sql.GATE_VERDICTS,
     "column_profile": quality_sql.TEXT_PROFILE,
     "orders_upsert_latest": incremental_sql.LATEST_ACCEPTED_ORDERS,
+    "load_rollback": incremental_sql.ORDERS_AFTER_WITHDRAWAL,
     "incremental_drift_audit": incremental_sql.DRIFTED_ORDERS,
     "revenue_restatements": incremental_sql.REVENUE_BY_LOAD,
     "late_customer_retry": incremental_sql.HELD_ORDERS,
@@ -104,7 +109,9 @@ SQL = {
 
 
 def check(spark: SparkSession, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
+    # The cases run side by side in one catalog, so each that publishes there gets schemas of its own.
+    own_schemas = {"prefix": f"case_{uuid.uuid4().hex}_"} if "prefix" in parameters_of(QUERIES[name]) else {}
+    result = QUERIES[name](spark, data_dir, **own_schemas)
     if name in SQL:
         assert_matches_sql(result, SQL[name], data_dir)
     else:
