@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from smeltery.session import cores, is_small, scoped_settings
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 join = posixpath.join
 
 
@@ -88,13 +91,26 @@ def move(spark: SparkSession, names: Iterable[str], folder: str, into: str) -> N
 
 
 def update(spark: SparkSession, path: str, draft: str) -> None:
-    """Make the file `draft` the new content of the file `path`, in one step where the file system renames in one."""
+    """Make the file `draft` the new content of the file `path`: in one step on HDFS and on local disks."""
     (system, location), (_, source) = _open(spark, path), _open(spark, draft)
-    if system.getUri().getScheme() != "file" or not system.rename(source, location):
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, location, options)
+    if system.getUri().getScheme() == "file":
+        _update_local(*(Path(system.makeQualified(place).toUri().getPath()) for place in (location, source)))
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, location, options)
+
+
+def _update_local(path: Path, draft: Path) -> None:
+    """Hadoop would leave a local path without a file for a moment, or with the checksums of its former content."""
+    checksums, new_checksums = (file.with_name(f".{file.name}.crc") for file in (path, draft))
+    if checksums.exists():
+        # Readers ignore an empty checksum file.
+        checksums.write_bytes(b"")
+    draft.replace(path)
+    if new_checksums.exists():
+        new_checksums.replace(checksums)
 
 
 class NewFolder:
@@ -130,7 +146,7 @@ class TemporaryFolder(NewFolder):
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark lists many folders with one task per core instead of one task per folder."""
-    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)})
+    return scoped_settings(spark, {LISTING_TASKS: cores(spark)})
 
 
 def partitioned(rows: DataFrame, column: str) -> DataFrameWriter:

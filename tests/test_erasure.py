@@ -87,3 +87,17 @@ def test_a_stop_between_two_files_loses_and_doubles_nothing(spark, folder):
     assert rows_of(spark.read.parquet(folder), "customer_id") == [row[:1] for row in AFTERWARDS]
     assert erase(spark, folder) == 2
     assert rows_of(spark.read.parquet(folder), *PERSON) == AFTERWARDS
+
+
+def test_a_stop_between_a_file_and_its_checksums_leaves_the_folder_readable(spark, folder):
+    replace = Path.replace
+
+    def replace_and_stop(*arguments) -> None:
+        replace(*arguments)
+        raise OSError(STOPPED)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match=STOPPED):
+        patch.setattr(Path, "replace", replace_and_stop)
+        erase(spark, folder)
+    assert erase(spark, folder) == 2
+    assert rows_of(spark.read.parquet(folder), *PERSON) == AFTERWARDS
