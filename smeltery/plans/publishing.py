@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.warehouse import MODELS, Run, Warehouse
-from smeltery.sources.external import declare_tables, landing_tables, qualified_name, read_declared, require_declared
+from smeltery.session import cores
+from smeltery.sources.external import declare_tables, landing_tables, qualified_name, require_declared
+from smeltery.storage import files
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,7 @@ class Publication:
         database = f"{self.prefix}landing"
         tables = landing_tables(self.landing_dir, require_partition_filter=self.require_partition_filter)
         require_declared(declare_tables(spark, database, tables))
-        all_dates = (date.min, date.max) if self.require_partition_filter else None
-        warehouse = Warehouse(spark, self.warehouse_dir, partial(read_declared, spark, database, dates=all_dates))
+        warehouse = Warehouse(spark, self.warehouse_dir, partial(_whole_table, spark, database))
         warehouse.build(run=run or Run(full_refresh=True)).raise_for_failures()
         warehouse.enter_in_catalog(database, self.prefix)
 
@@ -46,4 +46,14 @@ class Publication:
             f"FROM {qualified_name(self.prefix + model.layer, model.name)}"
             for model in MODELS.values()
         )
-        return spark.newSession().sql(" UNION ALL ".join(parts))
+        reader = spark.newSession()
+        reader.conf.set(files.LISTING_TASKS, cores(spark))
+        return reader.sql(" UNION ALL ".join(parts))
+
+
+def _whole_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table that was just declared, with its files listed at once, as a scan would spend a task on each partition."""
+    with files.batched_listing(spark):
+        table = spark.table(qualified_name(database, name))
+        table.inputFiles()
+    return table
