@@ -105,12 +105,13 @@ def update(spark: SparkSession, path: str, draft: str) -> None:
 def _update_local(path: Path, draft: Path) -> None:
     """Hadoop would leave a local path without a file for a moment, or with the checksums of its former content."""
     checksums, new_checksums = (file.with_name(f".{file.name}.crc") for file in (path, draft))
+    # A file can be read without checksums, so these wait under another name until they match again.
+    waiting = checksums.with_suffix(".waiting")
     if checksums.exists():
-        # Readers ignore an empty checksum file.
-        checksums.write_bytes(b"")
+        checksums.rename(waiting)
     draft.replace(path)
     if new_checksums.exists():
-        new_checksums.replace(checksums)
+        new_checksums.replace(waiting).rename(checksums)
 
 
 class NewFolder:
