@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.corpus import id_and_text, stored
-from smeltery.llm.tasks import Columns, by_hash_range, join_groups, map_batches, map_groups, text_slices
+from smeltery.llm.blocks import counts_in, hash_lists, stored_blocks, with_counts
+from smeltery.llm.corpus import id_and_text
+from smeltery.llm.tasks import Columns, map_batches, text_slices
 from smeltery.llm.words import Words, plain_words
 from smeltery.operators.joins import stack
 
@@ -57,18 +58,17 @@ def score_documents(
     for length in range(1, order + 1):
         ngrams = _exploded(blocks, length, partitions)
         # An n-gram that occurs once can't occur in any other row, so the table needn't hold it.
-        table = _count_table(ngrams, 2) if leave_out else _count_table(_exploded(model, length, partitions), 1)
-        counts = join_groups(ngrams, table, "partition", _look_up, "block long, partition int, counts array<long>")
-        joined.append(stored(counts.withColumn("length", F.lit(length))))
+        counted, min_count = (ngrams, 2) if leave_out else (_exploded(model, length, partitions), 1)
+        joined.append(counts_in(ngrams, counted, partitions, min_count).withColumn("length", F.lit(length)))
 
     summing = partial(_sum_scores, order, backoff, leave_out, words, texts)
     fields = "doc_id long, n_words long, n_unknown long, log_score double"
-    sums = join_groups(blocks, stack(joined), "block", summing, fields)
+    sums = with_counts(blocks, stack(joined), partitions, summing, fields)
     return sums.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
-    """A row for each block of documents, with their hashed words. It is stored, so every later step sees the same."""
+    """A stored row for each block of documents, with their hashed words."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_slices(batches, BLOCK_BYTES):
@@ -77,56 +77,26 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             yield doc_ids, [words.offsets], [words.hashes.tobytes()], [len(words.hashes)], [texts]
 
     fields = "doc_ids array<long>, offsets array<long>, hashes binary, words long, texts long"
-    return stored(map_batches(id_and_text(docs), split, fields).withColumn("block", F.monotonically_increasing_id()))
+    return stored_blocks(map_batches(id_and_text(docs), split, fields))
 
 
 def _totals(blocks: DataFrame) -> tuple[int, int]:
     return tuple(total or 0 for total in blocks.agg(F.sum("words"), F.sum("texts")).first())
 
 
-def _words_of(blocks: pa.Table | pa.RecordBatch, row: int) -> Words:
-    hashes = np.frombuffer(blocks["hashes"][row].as_py(), np.uint64)
-    return Words(hashes, blocks["offsets"][row].values.to_numpy())
+def _words_of(block: pa.Table | pa.RecordBatch) -> Words:
+    return Words(np.frombuffer(block["hashes"][0].as_py(), np.uint64), block["offsets"][0].values.to_numpy())
 
 
 def _exploded(blocks: DataFrame, length: int, partitions: int) -> DataFrame:
-    """For each `block` and `partition`, the block's distinct `ngrams` there in ascending order, and their `counts`."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                ngrams = np.sort(_words_of(batch, row).ngrams(length))
-                runs = arrays.run_offsets(ngrams)
-                lists = by_hash_range(ngrams[runs[:-1]], partitions, np.diff(runs).astype(np.int32))
-                yield *lists, np.full(len(lists[0]), block)
-
-    fields = "partition int, ngrams array<long>, counts array<int>, block long"
-    return map_batches(blocks.select("block", "offsets", "hashes"), explode, fields)
-
-
-def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    def add_up(lists: pa.Table) -> Columns:
-        (ngrams, _), (counts, _) = arrays.from_lists(lists["ngrams"]), arrays.from_lists(lists["counts"])
-        order = np.argsort(ngrams)
-        firsts = np.flatnonzero(arrays.begins_run(ngrams[order]))
-        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-        return lists["partition"][:1], [ngrams[order[firsts[totals >= min_count]]]], [totals[totals >= min_count]]
-
-    return map_groups(exploded, "partition", add_up, "partition int, ngrams array<long>, counts array<long>")
-
-
-def _look_up(lists: pa.Table, table: pa.Table) -> Columns:
-    """The left join of one partition. The counts go back in the order of the n-grams, which needn't travel again."""
-    ngrams, offsets = arrays.from_lists(lists["ngrams"])
-    found = arrays.positions_in(arrays.from_lists(table["ngrams"])[0], ngrams)
-    counts = np.append(arrays.from_lists(table["counts"])[0], 0)[found]
-    return lists["block"], lists["partition"], arrays.to_lists(counts, offsets)
+    words = blocks.select("block", "offsets", "hashes")
+    return hash_lists(words, lambda block: _words_of(block).ngrams(length), partitions)
 
 
 def _sum_scores(
     order: int, backoff: float, leave_out: bool, model_words: int, model_texts: int, block: pa.Table, joined: pa.Table
 ) -> Columns:
-    words, joined = _words_of(block, 0), joined.sort_by([("length", "ascending"), ("partition", "ascending")])
+    words, joined = _words_of(block), joined.sort_by([("length", "ascending"), ("partition", "ascending")])
     text, sizes = arrays.row_numbers(words.offsets), np.diff(words.offsets)
 
     def counts_of(length: int) -> np.ndarray:

@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from smeltery.llm import language_model
 from smeltery.llm.language_model import score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, documents, edited, prose
@@ -55,3 +57,15 @@ def test_a_score_worked_out_by_hand(spark):
 
 def test_no_documents_give_no_scores(spark):
     assert rows_of(score_documents(documents(spark, []))) == []
+
+
+def test_a_task_writes_and_reads_its_blocks_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    (file,) = language_model._word_blocks(documents(spark, ROWS).coalesce(1)).inputFiles()
+    layout = pq.read_metadata(file)
+    assert layout.num_row_groups == layout.num_rows > 5
+
+
+def test_more_words_are_scored_by_more_tasks(spark):
+    docs = documents(spark, enumerate(["a b c d e"] * 48))
+    assert score_documents(docs, order=1, words_per_partition=10).rdd.getNumPartitions() >= 12
