@@ -37,7 +37,7 @@ class Similarity:
 
     `sets` gives the sorted sets of some texts, and `summarize` the sketch and the buckets of each of these sets.
     `may_match` takes two matrices of sketches and says for each pair of their rows whether it could be similar.
-    `narrow` may thin out the table of each set's `digest`, `doc_id` and `set_size` with each of its bucket `key`s.
+    `narrow` may file sets under fewer keys: from each set's `doc_id` and `buckets` to `doc_id`, `set_size` and `key`.
     """
 
     percent: int
@@ -70,8 +70,8 @@ def group_similar(docs: DataFrame, similarity: Similarity) -> DataFrame:
     originals = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("set_size", "buckets"))
     )
-    filed = originals.select("digest", "doc_id", "set_size", F.explode("buckets").alias("key"))
-    members = stored(_shared_buckets(similarity.narrow(filed) if similarity.narrow else filed))
+    filed = originals.select("doc_id", "set_size", F.explode("buckets").alias("key"))
+    members = stored(_shared_buckets(similarity.narrow(originals) if similarity.narrow else filed))
     sets = stored(map_texts(join_ids(docs, members, "left_semi").distinct(), full_sets, "members binary"))
     compare = _Comparison(similarity, linkable.select("doc_id", "sketch"), sets)
 

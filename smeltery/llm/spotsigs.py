@@ -6,21 +6,21 @@ are rare in menus and advertisements, so the signatures describe what a page say
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
+from smeltery.llm.blocks import counts_in, hash_lists, stored_blocks, with_counts
 from smeltery.llm.corpus import stored
 from smeltery.llm.linking import Ragged, Similarity, group_similar
-from smeltery.llm.tasks import Columns, map_texts
+from smeltery.llm.tasks import Columns, map_batches, map_texts
 from smeltery.llm.words import plain_words
-from smeltery.operators.joins import lookup
 
 # Articles, prepositions, conjunctions and forms of "to be" in English, German, French and Spanish.
 COMMON_WORDS = (
@@ -30,6 +30,11 @@ COMMON_WORDS = (
     "al con del el es las lo los no para por se su una y"
 )
 
+# Signatures are counted in blocks, and in partitions, of about this many.
+SIGNATURES_AT_ONCE = 1 << 20
+_SKETCH_BITS = 1024
+_SKETCHES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -111,16 +116,32 @@ def similar_groups(docs: DataFrame, percent: int = 75, method: SpotSigs = SpotSi
         raise ValueError("percent must be between 1 and 100")
 
     def summarize(signatures: np.ndarray, offsets: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
-        return arrays.matrix_to_lists(np.diff(offsets)[:, None]), arrays.to_lists(signatures, offsets)
-
-    def lengths_allow(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return 100 * np.minimum(left, right.T) >= percent * np.maximum(left, right.T)
+        return arrays.matrix_to_lists(_sketches(signatures, offsets)), arrays.to_lists(signatures, offsets)
 
-    similarity = Similarity(percent, method.signatures, summarize, lengths_allow, partial(_pruned_index, percent))
+    may_match, narrow = partial(_may_match, percent), partial(_pruned_index, percent)
+    similarity = Similarity(percent, method.signatures, summarize, may_match, narrow)
     return group_similar(docs, similarity).withColumnRenamed("set_size", "n_signatures")
 
 
-def _pruned_index(percent: int, postings: DataFrame) -> DataFrame:
+def _sketches(signatures: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set its length, and then a row of bits of which each signature has flipped one."""
+    bits, place = np.zeros((len(offsets) - 1, _SKETCH_BITS // 64), np.int64), signatures % _SKETCH_BITS
+    np.bitwise_xor.at(bits, (arrays.row_numbers(offsets), place // 64), 1 << place % 64)
+    return np.column_stack([np.diff(offsets), bits])
+
+
+def _may_match(percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two sets differ in at least as many signatures as their lengths or their bits do, so no similar pair fails."""
+    allowed = np.empty((len(left), len(right)), bool)
+    for start in range(0, len(left), _SKETCHES_AT_ONCE):
+        part = left[start : start + _SKETCHES_AT_ONCE]
+        flipped = np.bitwise_count((part[:, None, 1:] ^ right[:, 1:]).view(np.uint64)).sum(axis=2, dtype=np.int64)
+        unshared, both = np.maximum(flipped, np.abs(part[:, :1] - right[:, 0])), part[:, :1] + right[:, 0]
+        allowed[start : start + len(part)] = 100 * (both - unshared) >= percent * (both + unshared)
+    return allowed
+
+
+def _pruned_index(percent: int, sets: DataFrame) -> DataFrame:
     """File each set under its rarest signatures only, in the partitions of its length and of its shortest partner's.
 
     Similar sets have so much in common that they cannot differ in all of their rarest signatures, so what many
@@ -128,8 +149,38 @@ def _pruned_index(percent: int, postings: DataFrame) -> DataFrame:
     """
     length = F.col("set_size")
     shortest_partner = F.ceil(length * percent / 100)
-    rarity = F.row_number().over(Window.partitionBy("digest").orderBy("count", "key"))
-    ranked = lookup(postings, postings.groupBy("key").count(), ["key"]).withColumn("rarity", rarity)
     partitions = F.array_distinct(F.array(*(F.floor(F.log(101 / percent, n)) for n in (length, shortest_partner))))
-    filed = ranked.where(F.col("rarity") <= length - shortest_partner + 1).withColumn("part", F.explode(partitions))
+    filed = _rarest_signatures(percent, sets, SIGNATURES_AT_ONCE).withColumn("part", F.explode(partitions))
     return stored(filed.select("doc_id", length, F.xxhash64("key", "part").alias("key")))
+
+
+def _rarest_signatures(percent: int, sets: DataFrame, at_once: int) -> DataFrame:
+    """`doc_id`, `set_size` and, as `key`, each of a set's rarest signatures that some other set has too."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for start, end in arrays.bounded_ranges(batch["buckets"].value_lengths().to_numpy(), at_once):
+                signatures, offsets = arrays.from_lists(batch["buckets"][start:end])
+                doc_ids = arrays.to_lists(batch["doc_id"][start:end], [0, end - start])
+                yield doc_ids, [offsets], [signatures.astype(np.uint32).tobytes()], [len(signatures)]
+
+    def signatures_of(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.frombuffer(block["signatures"][0].as_py(), np.uint32).astype(np.uint64)
+
+    def choose(block: pa.Table, counted: pa.Table) -> Columns:
+        signatures, offsets = signatures_of(block), block["offsets"][0].values.to_numpy()
+        counts = arrays.from_lists(counted.sort_by("partition")["counts"])[0]
+        counts = counts[np.unique(signatures, return_inverse=True)[1]]
+        row = arrays.row_numbers(offsets)
+        # The sort is stable and the sets are sorted, so all sets put equally rare signatures in the same order.
+        by_rarity, length = np.lexsort((counts, row)), np.diff(offsets)[row]
+        rarest = by_rarity[arrays.places(offsets) <= length - np.ceil(length * percent / 100)]
+        shared = rarest[counts[rarest] > 0]
+        return block["doc_ids"][0].values.take(row[shared]), length[shared], signatures[shared].view(np.int64)
+
+    fields = "doc_ids array<long>, offsets array<long>, signatures binary, size long"
+    blocks = stored_blocks(map_batches(sets.select("doc_id", "buckets"), split, fields))
+    partitions = (blocks.agg(F.sum("size")).first()[0] or 0) // at_once + 1
+    lists = hash_lists(blocks.select("block", "signatures"), lambda block: signatures_of(block) << 32, partitions)
+    counts = counts_in(lists, lists, partitions, min_count=2)
+    return with_counts(blocks, counts, partitions, choose, "doc_id long, set_size long, key long")

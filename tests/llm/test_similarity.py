@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.llm import arrays, corpus, linking, spotsigs
 from smeltery.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -97,3 +98,21 @@ def test_partitions_by_length_lose_no_similar_fingerprints(spark):
 def test_no_documents_give_no_groups_and_no_fingerprints(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
     assert rows_of(spotsigs.fingerprint(documents(spark, []), {"marks": "text"})) == []
+
+
+def test_only_rare_signatures_that_sets_share_are_filed_whatever_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(spotsigs, "SIGNATURES_AT_ONCE", 4)
+    sets = [[1, 5, 6, 15], [2, 5, 6, 15], [3, 4, 7, 15], [8, 9, 10, 15]]
+    rows = [(doc_id, [member << 28 for member in members]) for doc_id, members in enumerate(sets)]
+    filed = spotsigs._pruned_index(75, local_table(spark, rows, "doc_id long, buckets array<long>"))
+    assert rows_of(filed.groupBy("key").agg(F.min("doc_id"), F.max("doc_id")).drop("key").distinct()) == [(0, 1)]
+
+
+def test_sketches_pass_every_similar_pair_and_stop_unrelated_texts_of_equal_length():
+    texts = [*families(), *(prose(f"unrelated {seed}", 150) for seed in range(20))]
+    signatures, offsets = SpotSigs().signatures(pa.array(texts))
+    sets, sketches = list(map(set, np.split(signatures, offsets[1:-1]))), spotsigs._sketches(signatures, offsets)
+    for percent in (50, 75, 100):
+        similar = np.array([[100 * len(one & other) >= percent * len(one | other) for other in sets] for one in sets])
+        assert spotsigs._may_match(percent, sketches, sketches)[similar].all()
+    assert (spotsigs._may_match(75, sketches[-20:], sketches[-20:]) == np.eye(20)).all()
