@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from smeltery.functions.text import quoted_name
 from smeltery.operators.joins import having_key, lacking_key, lookup, stack
 from smeltery.operators.latest import latest_per_key
-from smeltery.session import estimated_bytes, is_small
+from smeltery.session import estimated_bytes, is_small, local_table
 from smeltery.storage import files
 from smeltery.storage.scratch import materialize, scratch_dir
 
@@ -35,6 +35,11 @@ SETTLING_SHARE = 0.25
 # This many dates are spread over all shuffle partitions: one date each on a cluster, runs of them with few partitions.
 _DATES_PER_SHUFFLE = 256
 
+# The rows that a change replaces are marked in masks of 64 neighbours each. Up to this many masks are broadcast.
+MAX_BROADCAST_MASKS = 2_000_000
+# A row's place is the number of its file, followed by this many bits for its number within the file.
+_ROW_BITS = 40
+
 
 @dataclasses.dataclass(frozen=True)
 class _Version:
@@ -224,17 +229,48 @@ class StoredTable:
     def _rewrite(
         self, base: _Version, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None
     ) -> None:
-        touched, kept = self._locate(base, keys)
-        stored = self._scan(touched, base.schema)
-        combined = combine(having_key(stored, keys))
+        matching, others, kept = self._divide(base, keys)
+        combined = combine(matching)
         self._require_columns(base, combined.schema)
-        rewritten = self._write(self._untouched(stored, keys).unionByName(self._clustered(combined)))
+        rewritten = self._write(others.unionByName(self._clustered(combined)))
         self._publish(base, notes, paths=[*kept, rewritten], pending=[])
 
     def _measured(self, batch: DataFrame) -> DataFrame:
         """A batch that is cheap to read again, and whose true size lets Spark broadcast its keys if they are few."""
         return batch if is_small(self.read()) and is_small(batch) else materialize(batch, self.spark)
 
+    def _divide(self, state: _Version, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The settled rows that have `keys`, the other rows of their files, and the paths that a change can keep."""
+        if state.paths and not is_small(keys) and not is_small(self._scan(state.paths, state.schema)):
+            return self._divide_by_place(state, keys)
+        touched, kept = self._locate(state, keys)
+        stored = self._scan(touched, state.schema)
+        return having_key(stored, keys), self._untouched(stored, keys), kept
+
+    def _divide_by_place(self, state: _Version, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """`_divide` for keys too many to broadcast. Only the stored keys are shuffled; the rows stay where they are."""
+        paths = self._files(state)
+        names = local_table(self.spark, list(enumerate(map(posixpath.basename, paths))), "_file long, _name string")
+
+        def placed(chosen: Sequence[str]) -> DataFrame:
+            origin = F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row")
+            rows = self._scan(chosen, state.schema).select("*", *origin).join(F.broadcast(names), "_name")
+            place = F.shiftleft("_file", _ROW_BITS) + F.col("_row")
+            return rows.withColumn("_place", place).drop("_name", "_file", "_row")
+
+        run, bit = F.shiftright("_place", 6), F.expr("shiftleft(1L, int(_place % 64))")
+        found = having_key(placed(paths).select(*keys.columns, "_place"), keys)
+        masks = materialize(found.groupBy(run.alias("_run")).agg(F.bit_or(bit).alias("_mask")), self.spark)
+        masks_by_file = dict(masks.groupBy(F.shiftright("_run", _ROW_BITS - 6)).count().collect())
+        few = sum(masks_by_file.values()) <= MAX_BROADCAST_MASKS
+        touched = [path for number, path in enumerate(paths) if number in masks_by_file]
+        kept = [path for number, path in enumerate(paths) if number not in masks_by_file]
+
+        marked = placed(touched).withColumn("_run", run).join(F.broadcast(masks) if few else masks, "_run", "left")
+        matches = F.coalesce(F.col("_mask").bitwiseAND(bit), F.lit(0)) != 0
+        matching, others = (marked.where(part).drop("_run", "_place", "_mask") for part in (matches, ~matches))
+        return matching, others if few else self._clustered(others), kept
+
     def _locate(self, state: _Version, keys: DataFrame) -> tuple[list[str], list[str]]:
         """Divide a version's paths into those that a change to `keys` must rewrite and those it can keep."""
         stored = self._scan(state.paths, state.schema)

@@ -170,3 +170,18 @@ def test_settings_are_put_back_when_threads_change_them_at_once(spark):
 
     concurrently(spark, *[list_folders] * 4)
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+@pytest.mark.parametrize("masks", [1000, 0])
+def test_settling_many_keys_shuffles_the_other_rows_only_beyond_the_broadcast_masks(
+    spark_at_scale, tmp_path, monkeypatch, masks
+):
+    monkeypatch.setattr(stored_tables, "MAX_BROADCAST_MASKS", masks)
+    table, changed = StoredTable(spark_at_scale, str(tmp_path)), (0, 63, 64, 127, 199, 500)
+    table.replace(pairs(table, *((key, "old") for key in (*range(200), None, 63))))
+    table.upsert(pairs(table, *((key, "new") for key in changed)), ["key"])
+    table.settle()
+    others = [row.key for row in table.read().where("value = 'old'").collect()]
+    expected = [*(key for key in range(200) if key not in changed), None]
+    assert (others if masks else sorted(others, key=expected.index)) == expected
+    assert rows_of(table.read().where("value = 'new'"), "key") == [(key,) for key in changed]
