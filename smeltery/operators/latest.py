@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.session import is_small
+
 
 def hashed_first(key: Sequence[str]) -> list[Column]:
     """Grouping columns that form the same groups as `key` but sort much faster.
@@ -26,7 +28,12 @@ def sorted_aggregate(rows: DataFrame, key: Sequence[str], *aggregates: Column) -
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each `key`, the row that is greatest in the `recency` columns, read left to right with nulls lowest.
 
-    Spark applies the rank limit on both sides of the shuffle, so a hot key sends one row per input partition.
+    Spark applies the rank limit on both sides of the shuffle, so a hot key sends one row per input partition. For that
+    it sorts each input partition whole, and a split of compressed files can be gigabytes of rows. Large inputs are
+    therefore first dealt into partitions of the advisory size, among which a hot key is divided.
     """
+    if not is_small(rows):
+        # Dealt by the key itself, the rows would be ranked without a second shuffle, and a hot key would stay whole.
+        rows = rows.withColumn("_lot", F.hash(*key)).hint("rebalance", "_lot").drop("_lot")
     newest_first = Window.partitionBy(*hashed_first(key)).orderBy(*(F.desc_nulls_last(name) for name in recency))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")

@@ -15,6 +15,7 @@ from smeltery.operators.sequences import last_before, sequences, sum_before
 from smeltery.plans import gold, silver
 from smeltery.plans.current import current_orders
 from smeltery.plans.warehouse import Run
+from smeltery.quality.inflation import sales_inflation
 from smeltery.session import BROADCAST_LIMIT, ROWS_PER_TASK, scoped_settings
 from smeltery.sources.tables import raw_customers, raw_orders, table_path
 from tests.compare import rows_of
@@ -140,3 +141,14 @@ def test_an_incremental_run_prunes_row_groups(spark, tmp_path):
 def test_only_daily_totals_reach_the_single_task_of_the_moving_averages(spark, sample_data):
     plan = plan_of(gold.daily_sales(silver.valid_orders(raw_orders(spark, sample_data))))
     assert plan.count("SinglePartition") == 1 and plan.rindex("HashAggregate") < plan.index("SinglePartition")
+
+
+def ranks_in_sized_partitions(rows: DataFrame) -> bool:
+    """Whether the first rank limit lies between a shuffle that Spark may size and split, and the shuffle by key."""
+    steps = re.findall(r"Exchange .*|WindowGroupLimit .*", plan_of(rows, "simple"))
+    return bool(re.search(r"ENSURE_REQUIREMENTS.*\n.*Partial\n.*REBALANCE_PARTITIONS_BY_COL", "\n".join(steps)))
+
+
+def test_the_inflation_report_sorts_no_whole_input_split(cluster, sample_data):
+    report = sales_inflation(raw_orders(cluster, sample_data), raw_customers(cluster, sample_data))
+    assert ranks_in_sized_partitions(report)
