@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from smeltery.session import cores, is_small, scoped_settings
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# For files that last, and that are written again whenever a table is rebuilt or settled.
+COMPACT_CODEC = "zstd"
 
 join = posixpath.join
 

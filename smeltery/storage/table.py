@@ -127,7 +127,7 @@ class StoredTable:
     ) -> None:
         """Make `rows` the whole table. `check` sees them as written, and can raise to keep the previous version."""
         base = self._current()
-        folder = self._write(self._clustered(rows))
+        folder = self._write(self._clustered(rows), files.COMPACT_CODEC)
         if check:
             check(self._scan([folder], rows.schema))
         self._publish(base, notes, paths=[folder], schema=rows.schema, pending=[])
@@ -136,7 +136,7 @@ class StoredTable:
         """Add `rows`, creating the table if need be."""
         self.settle()
         base = self._changeable(rows.schema)
-        self._publish(base, notes, paths=[*base.paths, self._write(self._clustered(rows))])
+        self._publish(base, notes, paths=[*base.paths, self._write(self._clustered(rows), files.COMPACT_CODEC)])
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None, *, recency: Sequence[str] = ()
@@ -232,7 +232,7 @@ class StoredTable:
         matching, others, kept = self._divide(base, keys)
         combined = combine(matching)
         self._require_columns(base, combined.schema)
-        rewritten = self._write(others.unionByName(self._clustered(combined)))
+        rewritten = self._write(others.unionByName(self._clustered(combined)), files.COMPACT_CODEC)
         self._publish(base, notes, paths=[*kept, rewritten], pending=[])
 
     def _measured(self, batch: DataFrame) -> DataFrame:
@@ -304,10 +304,10 @@ class StoredTable:
         rows = lacking_key(stored, keys)
         return rows if is_small(keys) else self._clustered(rows)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, codec: str | None = None) -> str:
         folder = files.NewFolder(self.spark, files.join(self.path, "data"), "rows")
         self._last_needed[folder] = self._known.number
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.mode("append").parquet(folder.path, compression=codec)
         return files.join("data", folder.name)
 
     def _changeable(self, schema: StructType) -> _Version:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery.incremental.marts import CustomerTotals, DailyTotals
@@ -94,3 +95,13 @@ def test_a_held_order_is_accepted_once_even_if_the_releasing_run_stops(spark, tm
     assert rows_of(hold.accepted.read(), "order_id") == [("R1",), ("R2",)]
     expected = [("R2", "late", DAY, "released", later, 3), ("R3", "never", DAY, "held", None, None)]
     assert rows_of(hold.report()) == expected
+
+
+def test_the_orders_that_a_daily_refresh_writes_again_are_well_compressed(spark, current, tmp_path):
+    mart = DailyTotals(current, str(tmp_path / "totals"))
+    for amount in ("1", "2"):
+        current.upsert(orders(spark, order(amount=amount)))
+        mart.refresh()
+        layouts = map(pq.read_metadata, current.table.read().inputFiles())
+        assert {layout.row_group(0).column(0).compression for layout in layouts if layout.num_rows} == {"ZSTD"}
+    assert rows_of(mart.read(), "total_orders", "total_revenue") == [(1, 2)]
