@@ -105,3 +105,15 @@ def test_the_orders_that_a_daily_refresh_writes_again_are_well_compressed(spark,
         layouts = map(pq.read_metadata, current.table.read().inputFiles())
         assert {layout.row_group(0).column(0).compression for layout in layouts if layout.num_rows} == {"ZSTD"}
     assert rows_of(mart.read(), "total_orders", "total_revenue") == [(1, 2)]
+
+
+def test_a_customer_refresh_of_a_large_table_moves_no_unchanged_order(spark_at_scale, tmp_path):
+    current = CurrentOrders(spark_at_scale, str(tmp_path / "orders"))
+    mart = CustomerTotals(current, str(tmp_path / "totals"))
+    current.upsert(orders(spark_at_scale, order("stays", "a"), order("moves", "b")))
+    mart.refresh()
+    current.upsert(orders(spark_at_scale, order("moves", "a", updated_at=december(2))))
+    mart.refresh()
+    by_file = (pq.read_table(file)["order_id"].to_pylist() for file in current.table.read().inputFiles())
+    assert sorted(filter(None, by_file)) == [["moves"], ["stays"]]
+    assert rows_of(mart.read(), "customer_id", "total_orders") == [("a", 2)]
