@@ -48,9 +48,12 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
     The moving averages run over the last 7 and 30 days that had sales. day_of_week_num is 0 on Sunday.
     """
-    days = orders.groupBy(F.col("order_date_only").alias("sales_date")).agg(
+    # Beside a distinct count, every other figure would be shuffled once for each customer and day, not for each day.
+    buyers = orders.groupBy(F.col("order_date_only").alias("day")).agg(
+        F.count_distinct("customer_id").alias("unique_customers")
+    )
+    totals = orders.groupBy(F.col("order_date_only").alias("sales_date")).agg(
         F.count("*").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("amount").alias("total_revenue"),
         F.avg("amount").alias("avg_order_value"),
         F.min("amount").alias("min_order_value"),
@@ -58,6 +61,9 @@ def daily_sales(orders: DataFrame) -> DataFrame:
         *map(orders_in, ORDER_STATUSES),
         *map(revenue_in, (DELIVERED, CANCELLED)),
     )
+    days = totals.join(buyers, F.col("sales_date").eqNullSafe(F.col("day"))).select(
+        *totals.columns[:2], "unique_customers", *totals.columns[2:]
+    )
     return days.withColumns(
         {
             **{f"revenue_{span}day_ma": trailing_revenue(span) for span in (7, 30)},

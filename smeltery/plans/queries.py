@@ -99,7 +99,8 @@ def publish_catalog_layers(
 
     def land(name: str, build_no: int) -> None:
         loads = split_at(read_table(spark, data_dir, f"raw_{name}"), "dt", [execution_date + ONE_DAY])
-        files.partitioned(loads[build_no - 1], "dt").parquet(files.join(publication.landing_dir, name), "append")
+        folder = files.join(publication.landing_dir, name)
+        files.partitioned(loads[build_no - 1], "dt").parquet(folder, "append", compression=files.COMPACT_CODEC)
 
     def build(build_no: int) -> DataFrame:
         concurrently(spark, *(partial(land, name, build_no) for name in ("customers", "orders")))

@@ -152,3 +152,9 @@ def ranks_in_sized_partitions(rows: DataFrame) -> bool:
 def test_the_inflation_report_sorts_no_whole_input_split(cluster, sample_data):
     report = sales_inflation(raw_orders(cluster, sample_data), raw_customers(cluster, sample_data))
     assert ranks_in_sized_partitions(report)
+
+
+def test_daily_figures_are_not_shuffled_for_each_customer(spark, sample_data):
+    plan = plan_of(gold.daily_sales(silver.valid_orders(raw_orders(spark, sample_data))))
+    by_customer = re.findall(r"Keys \[2\]: .*customer_id.*\nFunctions(.*)", plan)
+    assert set(by_customer) == {": []"}
