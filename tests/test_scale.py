@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.incremental.orders import CurrentOrders
 from smeltery.ingest.config import CsvLines, IngestConfig, Target
 from smeltery.ingest.job import extract
 from smeltery.operators.joins import having_key, lacking_key, lookup, spread_join
@@ -154,6 +155,13 @@ def test_the_inflation_report_sorts_no_whole_input_split(cluster, sample_data):
     assert ranks_in_sized_partitions(report)
 
 
+def test_a_load_is_ranked_without_sorting_whole_input_splits(spark_at_scale, tmp_path):
+    current = CurrentOrders(spark_at_scale, str(tmp_path))
+    for amount in ("1", "2"):
+        current.upsert(orders(spark_at_scale, order(amount=amount)))
+    assert ranks_in_sized_partitions(current.read()) and rows_of(current.read(), "amount") == [(2,)]
+
+
 def test_daily_figures_are_not_shuffled_for_each_customer(spark, sample_data):
     plan = plan_of(gold.daily_sales(silver.valid_orders(raw_orders(spark, sample_data))))
     by_customer = re.findall(r"Keys \[2\]: .*customer_id.*\nFunctions(.*)", plan)
