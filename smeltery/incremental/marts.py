@@ -15,6 +15,7 @@ from smeltery.functions.labels import CANCELLED, DELIVERED, segment
 from smeltery.functions.measures import orders_in, revenue_in, sum_if, trailing_revenue
 from smeltery.functions.times import among_days
 from smeltery.incremental.orders import CurrentOrders
+from smeltery.operators.bloom import screened
 from smeltery.operators.calendar import distinct_days
 from smeltery.operators.joins import having_key, stack
 from smeltery.session import local_table
@@ -102,7 +103,8 @@ class CustomerTotals(Mart):
         doubtful = F.coalesce((F.col("lost_day") == last_day) | imprecise, F.lit(False))
         rows, recounted = totals.where(~doubtful).drop("lost_day", "lost_amount"), totals.where(doubtful)
         if not recounted.isEmpty():
-            rows = rows.unionByName(self._build(having_key(orders, recounted.select(self.grain))))
+            candidates, _ = screened(orders, recounted.select(self.grain))
+            rows = rows.unionByName(self._build(having_key(candidates, recounted.select(self.grain))))
         self.table.overwrite_keys(deltas.select(self.grain), rows, notes)
 
 

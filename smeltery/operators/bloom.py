@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.session import is_small
 from smeltery.storage.scratch import materialize
 
 # Three keys to a 64-bit word, each setting six of its bits, let about 0.15% of unknown keys pass for known ones.
@@ -16,6 +17,10 @@ KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
 MAX_BROADCAST_WORDS = 4_000_000
 
+# Ahead of an exact step, a filter can be fuller: a key that passes wrongly only costs the shuffle of its rows.
+_SCREEN_KEYS_PER_WORD = 6
+MAX_SCREEN_WORDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -44,11 +49,27 @@ class BloomFilter:
         return probed.where(_bits(key).bitwiseAND(unset) != 0).drop("_word", "_bits")
 
 
-def _word(key: str, size: int) -> Column:
+def screened(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without shuffling them, into those that may equal a row of `keys` and those that surely don't.
+
+    Null counts as a value here. Both inputs are read more than once, so they should be stored. With few rows there is
+    no shuffle worth saving, and all come back in the first part.
+    """
+    if is_small(rows):
+        return rows, rows.limit(0)
+    size, key = min(keys.count() // _SCREEN_KEYS_PER_WORD + 64, MAX_SCREEN_WORDS), F.xxhash64(*keys.columns)
+    word, bits = _word(key, size), _bits(key)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = bits.bitwiseAND(F.bitwise_not(F.coalesce("_bits", F.lit(0)))) == 0
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
+def _word(key: str | Column, size: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("word")), F.lit(size).cast("bigint"))
 
 
-def _bits(key: str) -> Column:
+def _bits(key: str | Column) -> Column:
     lot = F.xxhash64(key, F.lit("bits"))
     places = (F.shiftrightunsigned(lot, 6 * draw).bitwiseAND(63).cast("int") for draw in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)

@@ -42,13 +42,13 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage and read them back, in the session `spark` if one is given.
 
     The copy survives the loss of executors, has no lineage, and gives the planner its true size.
     """
     spark = spark or rows.sparkSession
-    return _write_and_read(rows, spark, scratch_dir(spark, "rows"))
+    return _write_and_read(rows, spark, scratch_dir(spark, "rows"), codec)
 
 
 class Successive:
@@ -65,8 +65,8 @@ class Successive:
         return state
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str, codec: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions.text import quoted_name
+from smeltery.operators.bloom import screened
 from smeltery.operators.joins import having_key, lacking_key, lookup, stack
 from smeltery.operators.latest import latest_per_key
 from smeltery.session import estimated_bytes, is_small, local_table
 from smeltery.storage import files
-from smeltery.storage.scratch import materialize, scratch_dir
+from smeltery.storage.scratch import materialize, scratch_dir, short_lived_scratch
 
 Notes = Mapping[str, object]
 
@@ -50,6 +51,8 @@ class _Version:
     pending: Sequence[str] = ()
     key: Sequence[str] = ()
     recency: Sequence[str] = ()
+    # The files of the pending batches that this version settled, if that is all it did.
+    settled: Sequence[str] = ()
 
 
 _UNWRITTEN = _Version(0, [], StructType(), {})
@@ -109,17 +112,23 @@ class StoredTable:
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
         """The values of `columns` that were added or removed after `version`, with the signed number of `copies`.
 
-        If both that version and the current one are settled, only the files that differ are read.
+        If both that version and the current one are settled, only the files that differ are read. If nothing but upserts
+        lies between them, only the rows of their keys are compared.
         """
-        old, new = self._load(version), self._current()
+        old, new, keys = self._load(version), self._current(), None
         if old.pending or new.pending:
             removed, added = self._rows(old), self._rows(new)
         else:
             old_files, new_files = set(self._files(old)), set(self._files(new))
             removed = self._scan(sorted(old_files - new_files), old.schema)
             added = self._scan(sorted(new_files - old_files), new.schema)
-        signed = (rows.select(*columns, F.lit(sign).alias("copies")) for rows, sign in ((added, 1), (removed, -1)))
-        balance = stack(signed).groupBy(*columns).agg(F.sum("copies").alias("copies"))
+            keys = self._upserted_keys(old, new)
+        sides = ((added, 1), (removed, -1))
+        signed = stack(rows.select(*columns, F.lit(sign).alias("_sign")) for rows, sign in sides)
+        if keys is not None:
+            # Both sides meet the same filter, so an unchanged row that passes it cancels itself out.
+            signed, _ = screened(stack(rows.withColumn("_sign", F.lit(sign)) for rows, sign in sides), keys)
+        balance = signed.groupBy(*columns).agg(F.sum("_sign").alias("copies"))
         return balance.where(F.col("copies") != 0)
 
     def replace(
@@ -151,7 +160,7 @@ class StoredTable:
             self.settle()
         base = self._changeable(rows.schema)
         if not base.number:
-            self.replace(latest_per_key(rows, key, recency) if recency else rows, notes)
+            self._create(rows, key, recency, notes)
             return
         state = self._publish(base, notes, pending=[*base.pending, self._write(rows)], **rule)
         if len(state.pending) >= MAX_PENDING:
@@ -166,7 +175,8 @@ class StoredTable:
         state = self._current()
         if state.pending:
             keys = self._scan(state.pending, state.schema).select(*state.key)
-            self._rewrite(state, keys, lambda stored: self._winners(state, stored), None)
+            batches = self._files(dataclasses.replace(state, paths=state.pending))
+            self._rewrite(state, keys, lambda stored: self._winners(state, stored), None, settled=batches)
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Hand the stored rows that match `keys` to `combine`, and store what it returns in their place."""
@@ -204,6 +214,29 @@ class StoredTable:
         written = self._files(dataclasses.replace(self._current(), paths=["data/*"])) if latest else []
         return [files.join(self.path, path) for path in written if path not in needed]
 
+    def _create(self, rows: DataFrame, key: Sequence[str], recency: Sequence[str], notes: Notes | None) -> None:
+        """The first upsert. Of a large load, only the keys that may occur twice are shuffled to be ranked."""
+        if not recency or is_small(rows):
+            self.replace(latest_per_key(rows, key, recency) if recency else rows, notes)
+            return
+        with short_lived_scratch():
+            load = materialize(rows, self.spark, files.COMPACT_CODEC).withColumn("_hash", F.xxhash64(*key))
+            repeated = materialize(load.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+            rivals, unrivalled = (part.drop("_hash") for part in screened(load, repeated))
+            self.replace(unrivalled.union(latest_per_key(rivals, key, recency)), notes)
+
+    def _upserted_keys(self, old: _Version, new: _Version) -> DataFrame | None:
+        """The keys in which two settled versions can differ, if only upserts that are still on file lie between."""
+        if not 0 < new.number - old.number <= self.keep_versions:
+            return None
+        rewrites = [state for state in map(self._load, range(old.number + 1, new.number + 1)) if not state.pending]
+        if not all(state.settled and state.key == new.key for state in rewrites):
+            return None
+        batches = [path for state in rewrites for path in state.settled]
+        if not all(files.exists(self.spark, files.join(self.path, path)) for path in batches):
+            return None
+        return self._scan(batches, new.schema).select(*new.key)
+
     def _rows(self, state: _Version) -> DataFrame:
         stored = self._scan(state.paths, state.schema)
         if not state.pending:
@@ -227,13 +260,13 @@ class StoredTable:
         self._rewrite(self._current(), keys, combine, notes)
 
     def _rewrite(
-        self, base: _Version, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None
+        self, base: _Version, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None, **changes
     ) -> None:
         matching, others, kept = self._divide(base, keys)
         combined = combine(matching)
         self._require_columns(base, combined.schema)
         rewritten = self._write(others.unionByName(self._clustered(combined)), files.COMPACT_CODEC)
-        self._publish(base, notes, paths=[*kept, rewritten], pending=[])
+        self._publish(base, notes, paths=[*kept, rewritten], pending=[], **changes)
 
     def _measured(self, batch: DataFrame) -> DataFrame:
         """A batch that is cheap to read again, and whose true size lets Spark broadcast its keys if they are few."""
@@ -259,7 +292,8 @@ class StoredTable:
             return rows.withColumn("_place", place).drop("_name", "_file", "_row")
 
         run, bit = F.shiftright("_place", 6), F.expr("shiftleft(1L, int(_place % 64))")
-        found = having_key(placed(paths).select(*keys.columns, "_place"), keys)
+        candidates, _ = screened(placed(paths).select(*keys.columns, "_place"), keys)
+        found = having_key(candidates, keys)
         masks = materialize(found.groupBy(run.alias("_run")).agg(F.bit_or(bit).alias("_mask")), self.spark)
         masks_by_file = dict(masks.groupBy(F.shiftright("_run", _ROW_BITS - 6)).count().collect())
         few = sum(masks_by_file.values()) <= MAX_BROADCAST_MASKS
@@ -340,6 +374,7 @@ class StoredTable:
         return _Version(**{**entry, "schema": StructType.fromJson(entry["schema"])})
 
     def _publish(self, base: _Version, notes: Notes | None, **changes) -> _Version:
+        changes.setdefault("settled", ())
         state = dataclasses.replace(base, number=base.number + 1, notes={**base.notes, **(notes or {})}, **changes)
         entry = {**vars(state), "schema": state.schema.jsonValue()}
         files.publish_text(self.spark, self._version_file(state.number), json.dumps(entry))

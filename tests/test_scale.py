@@ -12,6 +12,7 @@ from smeltery.incremental.orders import CurrentOrders
 from smeltery.ingest.config import CsvLines, IngestConfig, Target
 from smeltery.ingest.job import extract
 from smeltery.operators.joins import having_key, lacking_key, lookup, spread_join
+from smeltery.operators.latest import latest_per_key
 from smeltery.operators.sequences import last_before, sequences, sum_before
 from smeltery.plans import gold, silver
 from smeltery.plans.current import current_orders
@@ -19,6 +20,7 @@ from smeltery.plans.warehouse import Run
 from smeltery.quality.inflation import sales_inflation
 from smeltery.session import BROADCAST_LIMIT, ROWS_PER_TASK, scoped_settings
 from smeltery.sources.tables import raw_customers, raw_orders, table_path
+from smeltery.storage import table as stored_tables
 from tests.compare import rows_of
 from tests.rows import DAY, order, orders
 
@@ -166,3 +168,42 @@ def test_daily_figures_are_not_shuffled_for_each_customer(spark, sample_data):
     plan = plan_of(gold.daily_sales(silver.valid_orders(raw_orders(spark, sample_data))))
     by_customer = re.findall(r"Keys \[2\]: .*customer_id.*\nFunctions(.*)", plan)
     assert set(by_customer) == {": []"}
+
+
+def rows_shuffled(rows: DataFrame) -> float:
+    """How many rows pass through shuffles while `rows` are computed."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows))
+    assert counts
+    return sum(map(float, counts))
+
+
+def numbered_orders(spark, count: int, **changes) -> DataFrame:
+    """Orders that each have a customer of their own."""
+    usual = {name: F.lit(value) for name, value in order(**changes).items()}
+    ids = dict.fromkeys(("order_id", "customer_id"), F.col("id").cast("string"))
+    return spark.range(count, numPartitions=2).withColumns(usual | ids).drop("id")
+
+
+def test_a_first_load_ranks_only_the_orders_that_may_be_repeated(spark_at_scale, tmp_path, monkeypatch):
+    ranked = []
+
+    def counting(rows: DataFrame, *rule) -> DataFrame:
+        ranked.append(rows.count())
+        return latest_per_key(rows, *rule)
+
+    monkeypatch.setattr(stored_tables, "latest_per_key", counting)
+    current = CurrentOrders(spark_at_scale, str(tmp_path))
+    current.upsert(numbered_orders(spark_at_scale, 5000).union(numbered_orders(spark_at_scale, 50, amount="20")))
+    assert rows_of(current.read().groupBy("amount").count()) == [(10, 4950), (20, 50)]
+    assert 100 <= sum(ranked) < 500
+
+
+def test_the_changes_of_a_settled_load_are_found_without_shuffling_the_other_orders(spark_at_scale, tmp_path):
+    current = CurrentOrders(spark_at_scale, str(tmp_path))
+    current.upsert(numbered_orders(spark_at_scale, 5000))
+    current.upsert(numbered_orders(spark_at_scale, 50, amount="20"))
+    current.table.settle()
+    changes = current.changes_since(1)
+    assert rows_of(changes.groupBy("amount").sum("copies")) == [(10, -50), (20, 50)]
+    assert rows_shuffled(changes) < 500

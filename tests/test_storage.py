@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators import bloom
 from smeltery.session import BROADCAST_LIMIT, concurrently, is_small, local_table, scoped_settings
 from smeltery.storage import files
 from smeltery.storage import table as stored_tables
@@ -185,3 +186,33 @@ def test_settling_many_keys_shuffles_the_other_rows_only_beyond_the_broadcast_ma
     expected = [*(key for key in range(200) if key not in changed), None]
     assert (others if masks else sorted(others, key=expected.index)) == expected
     assert rows_of(table.read().where("value = 'new'"), "key") == [(key,) for key in changed]
+
+
+@pytest.mark.parametrize("words", [bloom.MAX_SCREEN_WORDS, 1])
+def test_upserts_and_their_changes_are_exact_however_full_the_filter_is(spark_at_scale, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(bloom, "MAX_SCREEN_WORDS", words)
+    table = StoredTable(spark_at_scale, str(tmp_path))
+    versions = [*((key, "a") for key in range(200)), *((key, "b") for key in range(20))]
+    table.upsert(pairs(table, *versions), ["key"], recency=["value"])
+    table.upsert(pairs(table, *((key, "c") for key in (*range(10, 30), None))), ["key"])
+    table.settle()
+    for version in (2, 3):
+        assert rows_of(table.read(version).groupBy("value").count()) == [("a", 170), ("b", 10), ("c", 21)]
+    assert rows_of(table.changes_since(1, ["value"])) == [("a", -10), ("b", -10), ("c", 21)]
+
+
+def test_changes_include_those_of_other_writes_between_upserts(table):
+    table.replace(pairs(table, (1, "a"), (2, "b"), (3, "c")))
+    table.upsert(pairs(table, (1, "x")), ["key"])
+    table.overwrite_keys(pairs(table, (2, "")).select("key"), pairs(table))
+    table.upsert(pairs(table, (4, "y")), ["key"])
+    table.settle()
+    assert rows_of(table.changes_since(1, ["value"])) == [("a", -1), ("b", -1), ("x", 1), ("y", 1)]
+
+
+def test_changes_are_found_after_their_batches_were_retired(spark_at_scale, tmp_path):
+    table = StoredTable(spark_at_scale, str(tmp_path), keep_versions=1)
+    table.replace(pairs(table, (1, "a")))
+    table.upsert(pairs(table, (2, "b")), ["key"])
+    table.settle()
+    assert rows_of(StoredTable(spark_at_scale, table.path).changes_since(1, ["value"])) == [("b", 1)]
