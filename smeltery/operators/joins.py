@@ -8,9 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.session import estimated_bytes, is_small
+
 # Adaptive execution sizes tasks by what they read, so no row may turn into many more rows than this within one.
 MAX_FAN_OUT = 32
 
+# A hash table cannot spill, so a task builds one only from as many bytes as Spark would broadcast by default.
+MAX_HASHED_BYTES = 10 * 1024**2
+
 _KEY_HASH = "_key_hash"
 
 
@@ -29,6 +34,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.select(*own, *(name for name in joined.columns if name not in (_KEY_HASH, *own)))
 
 
+def hashed_by_partition(table: DataFrame) -> DataFrame:
+    """Mark a `table` of unique keys, too large to broadcast, so that each task of a `lookup` hashes its share of it.
+
+    The other side then streams past. Otherwise each task would sort its rows, which for a hot key are very many.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if is_small(table) or estimated_bytes(table) > MAX_HASHED_BYTES * partitions:
+        return table
+    return table.hint("shuffle_hash")
+
+
 def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner `lookup` in which a key may be frequent on both sides. The rows of `table` must differ from each other.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import trimmed_lower, trimmed_upper
-from smeltery.operators.joins import lookup, once_per_key
+from smeltery.operators.joins import hashed_by_partition, lookup, once_per_key
 from smeltery.plans.rules import customer_is_valid, parse_orders, valid_order_records
 
 CUSTOMER_COLUMNS = ("customer_id", "email", "first_name", "last_name", "full_name", "created_at", "updated_at")
@@ -53,7 +53,7 @@ def customer_copies(customers: DataFrame) -> DataFrame:
 
 def of_customers(orders: DataFrame, accepted: DataFrame) -> DataFrame:
     """The order rows, each once, whose customer is in `accepted`, a table like that of `customer_copies`."""
-    return lookup(orders, accepted, ["customer_id"], "left_semi")
+    return lookup(orders, hashed_by_partition(accepted), ["customer_id"], "left_semi")
 
 
 def with_order_types(records: DataFrame) -> DataFrame:

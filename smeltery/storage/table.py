@@ -112,8 +112,8 @@ class StoredTable:
     def changes_since(self, version: int, columns: Sequence[str]) -> DataFrame:
         """The values of `columns` that were added or removed after `version`, with the signed number of `copies`.
 
-        If both that version and the current one are settled, only the files that differ are read. If nothing but upserts
-        lies between them, only the rows of their keys are compared.
+        If both that version and the current one are settled, only the files that differ are read. If all writes since
+        were upserts, only the rows that may have their keys are compared.
         """
         old, new, keys = self._load(version), self._current(), None
         if old.pending or new.pending:
@@ -242,7 +242,8 @@ class StoredTable:
         if not state.pending:
             return stored
         keys = self._scan(state.pending, state.schema).select(*state.key)
-        return lacking_key(stored, keys).unionByName(self._winners(state, having_key(stored, keys)))
+        candidates, others = (stored, stored.limit(0)) if is_small(keys) else screened(stored, keys)
+        return stack([others, lacking_key(candidates, keys), self._winners(state, having_key(candidates, keys))])
 
     def _winners(self, state: _Version, stored: DataFrame) -> DataFrame:
         """The rows that the keys of the pending batches have now, given the `stored` rows of these keys."""

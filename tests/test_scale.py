@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.incremental.orders import CurrentOrders
 from smeltery.ingest.config import CsvLines, IngestConfig, Target
 from smeltery.ingest.job import extract
+from smeltery.operators import joins
 from smeltery.operators.joins import having_key, lacking_key, lookup, spread_join
 from smeltery.operators.latest import latest_per_key
 from smeltery.operators.sequences import last_before, sequences, sum_before
@@ -21,6 +22,7 @@ from smeltery.quality.inflation import sales_inflation
 from smeltery.session import BROADCAST_LIMIT, ROWS_PER_TASK, scoped_settings
 from smeltery.sources.tables import raw_customers, raw_orders, table_path
 from smeltery.storage import table as stored_tables
+from smeltery.storage.scratch import materialize
 from tests.compare import rows_of
 from tests.rows import DAY, order, orders
 
@@ -207,3 +209,22 @@ def test_the_changes_of_a_settled_load_are_found_without_shuffling_the_other_ord
     changes = current.changes_since(1)
     assert rows_of(changes.groupBy("amount").sum("copies")) == [(10, -50), (20, 50)]
     assert rows_shuffled(changes) < 500
+
+
+def test_reading_past_a_pending_load_shuffles_few_of_the_stored_orders(spark_at_scale, tmp_path):
+    current = CurrentOrders(spark_at_scale, str(tmp_path))
+    current.upsert(numbered_orders(spark_at_scale, 5000))
+    current.upsert(numbered_orders(spark_at_scale, 50, amount="20"))
+    assert rows_of(current.read().groupBy("amount").count()) == [(10, 4950), (20, 50)]
+    assert rows_shuffled(current.read()) < 1000
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_orders_are_not_sorted_to_find_their_customers_while_a_share_of_these_fits(cluster, skewed, monkeypatch, fits):
+    if not fits:
+        monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 0)
+    accepted = materialize(cluster.range(4000).select(F.col("id").cast("string").alias("customer_id")))
+    known = silver.of_customers(skewed, accepted)
+    assert ("Sort" not in plan_of(known)) is fits
+    assert known.count() == skewed.where("int(customer_id) < 4000").count()
+    assert largest_task(known, "order_id") < ROWS / 10
